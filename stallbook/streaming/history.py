@@ -1,0 +1,26 @@
+"""What a stream has seen so far, kept as one shard per batch."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallbook.schema import TableSpec
+from stallbook.sinks.tables import shard_name
+from stallbook.sinks.warehouse import Warehouse
+
+
+class History:
+    """An append-only table. A batch writes only its own rows, and a repeated batch replaces them."""
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: Mapping[str, str]):
+        self.table = warehouse.table(TableSpec(name, {**columns, "batch_id": "bigint"}, shard="batch_id"))
+
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return them as read back."""
+        self.table.overwrite_shards(rows.withColumn("batch_id", F.lit(batch_id)))
+        return self.table.read([shard_name(batch_id)])
+
+    def through(self, batch_id: int) -> DataFrame:
+        """The rows of all batches up to and including this one."""
+        return self.table.read().where(F.col("batch_id") <= batch_id)
