@@ -30,12 +30,12 @@ def sum_where(condition: Column, amount: str) -> Column:
 
 
 def quotient(amount: Column, divisor: Column) -> Column:
-    """An amount of up to two decimals over `divisor`, carried to at least ten; null for a zero divisor.
+    """An amount of up to two decimals over a whole number, to twelve decimals; null for a zero divisor.
 
     Spark's `avg`, and any product of wide decimals, keeps only six decimals, which can tip a later
     rounding. Multiply first and divide here, once.
     """
-    return F.try_divide(amount.cast("decimal(28,2)"), divisor).cast("decimal(34,12)")
+    return F.try_divide(amount.cast("decimal(28,2)"), divisor.cast("decimal(20,0)")).cast("decimal(34,12)")
 
 
 def mean(value: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.text import family_codes
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup
+from stallbook.operators.shaping import union_all
 from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_inputs
 
@@ -27,17 +28,19 @@ def family_groups(vendor_codes: DataFrame) -> DataFrame:
     codes = checkpoint(spellings.select("nm_id", F.explode_outer(family_codes("vendor_code")).alias("code")))
     size = codes.count()
 
-    least_codes = codes.groupBy("nm_id").agg(F.min("code").alias("least_code"))
-    edges = lookup(codes, least_codes, ["nm_id"], max_facts=size).select("code", "least_code").toDF("a", "b")
+    products = codes.groupBy("nm_id").agg(F.min("code").alias("code"))
+    edges = lookup(codes.toDF("nm_id", "a"), products.toDF("nm_id", "b"), ["nm_id"], max_facts=size)
     components = connected_components(edges).toDF("code", "component")
 
-    # Codes never look like numbers, so a product without one can form a group under its own id.
+    # One row per product, under its least code, and one per code. Codes never look like numbers, so a
+    # product without any can form a group under its own id.
+    members = union_all(products, codes.select("code").dropna().distinct())
     group = F.coalesce("component", "code", F.col("nm_id").cast("string"))
-    members = checkpoint(lookup(codes, components, ["code"], max_facts=size).withColumn("component", group))
+    members = checkpoint(lookup(members, components, ["code"], max_facts=2 * size).withColumn("component", group))
     groups = members.groupBy("component").agg(
         F.min("nm_id").alias("group_id"),
-        F.count_distinct("nm_id").alias("group_size"),
-        F.count_distinct("code").alias("code_count"),
+        F.count("nm_id").alias("group_size"),
+        F.count_if(F.col("nm_id").isNull()).alias("code_count"),
     )
-    products = members.select("nm_id", "component").distinct()
-    return lookup(products, groups, ["component"], max_facts=size).drop("component")
+    grouped = lookup(members.where(F.col("nm_id").isNotNull()), groups, ["component"], max_facts=size)
+    return grouped.drop("component", "code")

@@ -19,6 +19,9 @@ RELATIVE_TOLERANCE = 0.0005
 ABSOLUTE_TOLERANCE = 0.025
 MAX_PASSES = 2000
 
+# Keeps the smallest factor of a day with orders from underflowing to zero.
+MAX_LOG_RANGE = 200
+
 
 def demand_day_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each product's demand level from the effect of the day, such as a weekend or a holiday."""
@@ -54,19 +57,45 @@ def fit_day_factors(observed: DataFrame) -> DataFrame:
 
 
 def _solve(patterns: DataFrame, day_orders: np.ndarray) -> list[float]:
-    factors = np.ones_like(day_orders)
+    """Rescale the factors until every day's expected orders meet its real ones.
+
+    Plain rescaling crawls when listings barely overlap, so each step is extrapolated from the earlier ones
+    (Anderson acceleration). An extrapolation that makes the fit worse is replaced by the plain step.
+    """
+    allowed = np.maximum(RELATIVE_TOLERANCE * day_orders, ABSOLUTE_TOLERANCE)
+    busy = day_orders > 0
+    if not busy.any():
+        return [1.0] * len(day_orders)
+
+    logs, best_fit, targets, steps = np.zeros(busy.sum()), -np.inf, [], []
     for _ in range(MAX_PASSES):
-        levels = patterns.withColumn("level", _level(_array_of(factors.tolist(), "double")))
-        sums = levels.select(F.explode("days").alias("day"), "level").groupBy("day").sum("level").collect()
-        listed_level = np.array([level for _, level in sorted(sums)])
-        allowed = np.maximum(RELATIVE_TOLERANCE * day_orders, ABSOLUTE_TOLERANCE)
+        factors = np.zeros_like(day_orders)
+        factors[busy] = np.exp(np.maximum(logs - logs.max(), -MAX_LOG_RANGE))
+        factors /= factors.mean()
+        listed_level, level_fit = _day_sums(patterns, factors)
         if np.all(np.abs(factors * listed_level - day_orders) <= allowed):
             return factors.tolist()
-        factors = np.divide(day_orders, listed_level, out=np.zeros_like(factors), where=listed_level > 0)
-        factors /= factors.mean()
+
+        fit = level_fit.sum() + day_orders[busy] @ np.log(factors[busy])
+        if fit < best_fit and len(targets) > 1:
+            logs, targets, steps = targets[-1], [], []
+            continue
+        step = np.log(day_orders[busy] / (factors * listed_level)[busy])
+        best_fit, targets, steps = fit, [*targets, logs + step], [*steps, step * np.sqrt(day_orders[busy])]
+        weights = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-10)[0]
+        logs = targets[-1] - np.diff(targets, axis=0).T @ weights
     raise RuntimeError(f"The day factors did not settle in {MAX_PASSES} passes")
 
 
+def _day_sums(patterns: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """Per day, the summed levels of the listed products, and the day's part of their log-likelihood."""
+    listings = patterns.withColumn("level", _level(_array_of(factors.tolist(), "double"))).selectExpr(
+        "days", "level", "coalesce(orders * ln(level) / size(days), 0) AS fit"
+    )
+    sums = listings.withColumn("day", F.explode("days")).groupBy("day").sum("level", "fit").collect()
+    return np.array(sorted(sums))[:, 1:].T
+
+
 def _level(factors: Column) -> Column:
     """The level at which a product's expected orders equal its real ones."""
     exposure = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + factors[day])

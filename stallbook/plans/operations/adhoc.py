@@ -36,7 +36,7 @@ ORDERS_BY_CATEGORY = """
 def adhoc_sql_report(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
     statement: str = ORDERS_BY_CATEGORY,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
@@ -45,16 +45,16 @@ def adhoc_sql_report(
     Parameters are written `:name` and are bound as values, never spliced into the text. `:first_day` and
     `:last_day` default to the 30 days before the default business day.
     """
-    register_tables(spark, data_dir, output_dir)
+    register_tables(spark, data_dir, warehouse_dir)
     return zero_fill(spark.sql(statement, args={**trailing_days(AS_OF, 30)._asdict(), **(parameters or {})}))
 
 
-def register_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
-    """Make the input tables, and the tables that jobs have stored in `output_dir`, available by name."""
+def register_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> None:
+    """Make the input tables, and the tables that jobs have stored in `warehouse_dir`, available by name."""
     for name in SCHEMAS:
         if list_paths(spark, input_path(data_dir, name)):
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
-    if output_dir:
-        shards = list_paths(spark, Warehouse(spark, output_dir).path("tables", "*", "shard=*"))
+    if warehouse_dir:
+        shards = list_paths(spark, Warehouse(spark, warehouse_dir).path("tables", "*", "shard=*"))
         for folder in {shard.rpartition("/")[0] for shard in shards}:
             spark.read.parquet(folder).drop("shard").createOrReplaceTempView(folder.rpartition("/")[2])

@@ -11,6 +11,7 @@ from stallbook.operators.shaping import require_columns
 # The dialect that spreadsheets use. Spaces, quotes, backslashes and line breaks inside cells are data.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
