@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 PRICE = "decimal(12,2)"
 MONEY = "decimal(22,2)"
+_KOPECK = Decimal("0.01")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -24,9 +25,20 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
-def sum_where(condition: Column, amount: str) -> Column:
+def sum_where(condition: Column, count: str) -> Column:
     """Aggregate: the sum over matching rows, to which every other row adds 0."""
-    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+    return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+
+def sum_money(amount: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the exact sum of two-decimal amounts, each below 10**13. Rows outside `where` add 0.
+
+    Spark adds decimals in a wide buffer that it unpacks for every row; whole kopecks add several times
+    faster. A double is the quickest way to get them, and holds all fifteen digits of such an amount.
+    """
+    kopecks = F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100.0).cast("bigint")
+    summed = F.sum(kopecks if where is None else F.when(where, kopecks).otherwise(0))
+    return (summed * _KOPECK).cast(MONEY)
 
 
 def quotient(amount: Column, divisor: Column) -> Column:
@@ -38,9 +50,9 @@ def quotient(amount: Column, divisor: Column) -> Column:
     return F.try_divide(amount.cast("decimal(28,2)"), divisor.cast("decimal(20,0)")).cast("decimal(34,12)")
 
 
-def mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values, with the precision of `quotient`."""
-    return quotient(F.sum(value), F.count(value))
+def mean(amount: Column | str) -> Column:
+    """Aggregate: the mean of the non-null amounts, with the precision of `quotient`."""
+    return quotient(sum_money(amount), F.count(amount))
 
 
 def whole(value: Column | str) -> Column:

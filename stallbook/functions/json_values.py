@@ -1,10 +1,13 @@
-"""Typed columns from JSON values held as VARIANT, which still tells a number from text that looks like one."""
+"""Typed columns from parsed JSON, read either strictly or leniently."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallbook.functions.parsing import parse_flag, parse_local_time, parse_number
+from stallbook.functions.parsing import parse_flag, parse_local_time
+
+# Decimal text with a comma or point, or the way the parser prints a very large or small JSON number.
+_SENT_NUMBER = r"\A(?: *-?[0-9]+(?:[.,][0-9]+)? *|-?[1-9]\.[0-9]+E(?:[7-9]|-[4-9]|-?[0-9]{2,3}))\z"
 
 # JSON parsers normalise numbers (1.50 becomes 1.5). To keep the spelling, such a number is rewritten
 # as {"__number__": "1.50"} before parsing. Plain integers survive parsing and are left alone.
@@ -14,58 +17,54 @@ _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,37}+)(?![0-9.eE])"
 _NEXT_SPELLED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)([0-9.eE+-]++)'
 
 
-def untyped_layout(data_type: T.DataType) -> T.DataType:
-    """The nesting of objects that `data_type` declares, with every other value left as VARIANT."""
+def parser_layout(data_type: T.DataType) -> T.DataType:
+    """What to ask the JSON parser for in order to read `data_type` strictly.
+
+    The parser is strict about objects and integers only. Everything else is taken as VARIANT, which still
+    tells a number from text that looks like one.
+    """
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(field.name, untyped_layout(field.dataType)) for field in data_type])
-    return T.VariantType()
+        return T.StructType([T.StructField(field.name, parser_layout(field.dataType)) for field in data_type])
+    return data_type if isinstance(data_type, T.IntegralType) else T.VariantType()
 
 
 def strictly_typed(value: str, data_type: T.DataType) -> str:
-    """SQL that converts `value` from its `untyped_layout`. A JSON value of another kind becomes null.
+    """SQL that converts `value` from its `parser_layout`. A JSON value of another kind becomes null.
 
     This is SQL text because a record has dozens of leaves, and each Column call is a trip to the JVM.
     """
-    cast = f"try_cast({value} AS {data_type.simpleString()})"
-    kind = f"schema_of_variant({value})"
+    kind, text = f"schema_of_variant({value})", f"cast({value} AS string)"
     match data_type:
         case T.StructType():
             members = (f"'{f.name}', {strictly_typed(f'{value}.{f.name}', f.dataType)}" for f in data_type)
             return f"named_struct({', '.join(members)})"
         case T.ArrayType(elementType=element):
-            items = f"try_cast({value} AS array<{untyped_layout(element).simpleString()}>)"
+            items = f"try_cast({value} AS array<{parser_layout(element).simpleString()}>)"
             return f"transform({items}, item -> {strictly_typed('item', element)})"
-        case T.VariantType():
+        case T.VariantType() | T.IntegralType():
             return value
         case T.StringType():
-            return f"if({kind} = 'STRING', {cast}, NULL)"
-        case T.IntegralType():
-            return f"if({kind} = 'BIGINT', {cast}, NULL)"
+            return f"if({kind} = 'STRING', {text}, NULL)"
         case T.FractionalType():
-            return f"if({kind} IN ('STRING', 'BOOLEAN'), NULL, {cast})"
+            return f"if({kind} = 'STRING', NULL, try_cast({text} AS {data_type.simpleString()}))"
         case T.DateType():
-            return f"if(try_cast({value} AS string) LIKE '____-__-__', {cast}, NULL)"
+            return f"try_cast(regexp_extract({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) AS date)"
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def leniently_typed(value: Column, data_type: str) -> Column:
-    """Convert a scalar however it was sent: numbers as text, text as numbers, flags as either."""
-    text = scalar_text(value)
+def leniently_typed(text: Column, data_type: str) -> Column:
+    """Convert a value that was parsed as text, however it was sent: numbers as text, flags as numbers.
+
+    Arrays and objects become null.
+    """
     if data_type == "string":
-        return text
+        return F.when(~text.rlike(r"\A[\[{]") | F.try_parse_json(text).isNull(), text)
     if data_type == "boolean":
         return parse_flag(text)
     if data_type in ("date", "timestamp_ntz"):
         return parse_local_time(text).cast(data_type)
-    if data_type in ("smallint", "int", "bigint"):
-        return leniently_typed(value, "decimal(19,0)").try_cast(data_type)
-    is_spelled_out = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_spelled_out, parse_number(text, data_type)).otherwise(value.try_cast(data_type))
-
-
-def scalar_text(value: Column) -> Column:
-    """Text without its quotes, or a number or boolean as text; null for null, arrays and objects."""
-    return F.when(~F.schema_of_variant(value).contains("<"), value.try_cast("string"))
+    digits = F.when(text.rlike(_SENT_NUMBER), F.replace(text, F.lit(","), F.lit(".")))
+    return (digits.try_cast("decimal(19,0)") if data_type.endswith("int") else digits).try_cast(data_type)
 
 
 def integer_member(record: Column, name: str) -> Column:
@@ -80,8 +79,9 @@ def protect_numbers(json_text: Column) -> Column:
 
 
 def spelled_scalar(value: Column) -> Column:
-    """`scalar_text` of a value parsed after `protect_numbers`, with numbers as the source spelled them."""
-    return F.coalesce(F.try_variant_get(value, f"$.{_NUMBER_KEY}", "string"), scalar_text(value))
+    """A value parsed after `protect_numbers` as it was spelled, less any quotes; null unless it is a scalar."""
+    scalar = F.when(~F.schema_of_variant(value).contains("<"), value.cast("string"))
+    return F.coalesce(F.try_variant_get(value, f"$.{_NUMBER_KEY}", "string"), scalar)
 
 
 def spelled_json(value: Column) -> Column:

@@ -31,10 +31,7 @@ from stallbook.plans.ledger.estimates import (
 )
 from stallbook.plans.ledger.load import ledger_backfill, ledger_weekly_load
 from stallbook.plans.ledger.payout import payout_by_account, payout_running_balance, payout_total
-from stallbook.plans.ledger.reconciliation import (
-    ledger_sales_reconciliation,
-    ledger_weekly_daily_reconciliation,
-)
+from stallbook.plans.ledger.reconciliation import ledger_sales_reconciliation, ledger_weekly_daily_reconciliation
 from stallbook.plans.ledger.statements import (
     ledger_subtotals,
     overhead_allocation,

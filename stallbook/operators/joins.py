@@ -1,45 +1,74 @@
-"""Many-to-one joins. None of them multiplies or drops a fact."""
+"""Many-to-one joins that stay balanced when one key is very common. None of them multiplies a fact."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.shaping import all_present
 
 # A key is hot if it has at least MIN_HOT_ROWS rows and 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS = 20_000
+
+# The sketches of all partitions are merged into at most this many, each by its own task.
+SKETCH_COUNT = 256
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for at most MAX_HOT_KEYS hot keys, or None if there are none.
+
+    This runs one pass over the key columns, with a frequent-items sketch of fixed size per partition.
+    """
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    sketches = rows.groupBy(F.spark_partition_id() % SKETCH_COUNT).agg(
+        F.count("*").alias("rows"), F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS)).alias("top")
+    )
+    frequent = F.filter("top", lambda entry: entry["count"] * MAX_HOT_KEYS >= F.col("rows"))
+    row_count, estimates = 0, Counter()
+    for sketch_rows, entries in sketches.select("rows", frequent).collect():
+        row_count += sketch_rows
+        estimates.update(dict(entries))
+    threshold = max(MIN_HOT_ROWS, row_count / MAX_HOT_KEYS)
+    hot_hashes = [value for value, count in estimates.most_common(MAX_HOT_KEYS) if count >= threshold]
+    return key_hash.isin(hot_hashes) if hot_hashes else None
 
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", max_facts: float = math.inf
 ) -> DataFrame:
-    """Join facts to a table of any size that has at most one row per key, however skewed the facts are.
+    """Join facts that are cheap to scan to a table of any size that has at most one row per key.
 
     Facts with a hot key, the null key included, are never shuffled: they meet a broadcast of just those
-    keys' rows, of which there are at most MAX_HOT_KEYS. All other facts take an ordinary join. Adaptive
-    execution cannot be left to do this, as it does not split a join whose other side is an aggregate.
+    keys' rows, of which there are at most MAX_HOT_KEYS. All other facts take an ordinary join. A caller
+    that knows a bound on the number of facts can pass it, which spares small inputs the search.
+    """
+    is_hot = hot_key_test(facts, on) if max_facts >= MIN_HOT_ROWS else None
+    if is_hot is None:
+        return facts.join(table, list(on), how)
+    hot = facts.where(is_hot).join(F.broadcast(table.where(all_present(*on) & is_hot)), list(on), how)
+    return facts.where(~is_hot).join(table, list(on), how).unionByName(hot)
+
+
+def adaptive_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for facts that are too costly to compute twice; adaptive execution splits the hot keys.
 
-    A caller that knows a bound on the number of facts can pass it, which spares small inputs the search.
+    Spark splits a skewed join only if both sides come straight from a shuffle, which a table grouped by the
+    join key does not. Joining on a hash of the key as well gives it one, and a cheap first sort column.
     """
-    on = list(on)
-    hot_hashes = _hot_key_hashes(facts, on) if max_facts >= MIN_HOT_ROWS else []
-    if not hot_hashes:
-        return facts.join(table, on, how)
-    key_types = dict(facts.dtypes)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in on)).isin(hot_hashes)
-    hot = facts.where(is_hot).join(F.broadcast(table.where(all_present(*on) & is_hot)), on, how)
-    return facts.where(~is_hot).join(table, on, how).unionByName(hot)
-
-
-def _hot_key_hashes(facts: DataFrame, on: list[str]) -> list[int]:
-    """Find the hot keys with a fixed-size sketch, in one pass over the key columns."""
-    commonest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS))
-    row_count, estimates = facts.agg(F.count("*"), commonest).first()
-    threshold = max(MIN_HOT_ROWS, row_count / MAX_HOT_KEYS)
-    return [key_hash for key_hash, count in estimates if count >= threshold]
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in on)).alias("_hash")
+    return facts.select("*", key_hash).join(table.select("*", key_hash), ["_hash", *on], how).drop("_hash")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys whose nulls equal each other, keeping the key columns of the left side."""
+    aliases = {key: f"_right_{key}" for key in on}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
@@ -52,7 +81,7 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str, valid_
     starts = versions.where(all_present(key, valid_from)).select(
         key, F.col(valid_from).alias(day), F.struct(*carried).alias("_version"), F.lit(False).alias("_asked")
     )
-    asked = facts.where(all_present(key, day)).select(key, day).distinct().withColumn("_asked", F.lit(True))
+    asked = facts.select(key, day).dropna().distinct().withColumn("_asked", F.lit(True))
     so_far = Window.partitionBy(key).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, 0)
     in_force = (
         starts.unionByName(asked, allowMissingColumns=True)
@@ -60,4 +89,4 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, day: str, valid_
         .where("_asked")
         .select(key, day, "_version.*")
     )
-    return lookup(facts, in_force, [key, day])
+    return adaptive_lookup(facts, in_force, [key, day])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import or_zero
+from stallbook.operators.joins import join_null_safe
 from stallbook.operators.ranking import Order
 from stallbook.session import checkpoint
 
@@ -22,39 +23,30 @@ def running_total(
     `order` must tell the rows of a group apart. `slice_by` is a non-null expression that never decreases
     along that order; without one, the rows are cut into ranges of about equal size and checkpointed.
     """
-    group = F.struct(*per) if per else F.lit(0)
     if slice_by is None:
+        # The constant column gives a total over all rows a group to be counted in.
         ranges = rows.repartitionByRange(*per, *order)
-        sliced = checkpoint(ranges.withColumns({"_group": group, "_slice": F.spark_partition_id()}))
+        sliced = checkpoint(ranges.withColumns({"_all": F.lit(0), "_slice": F.spark_partition_id()}))
     else:
-        sliced = rows.withColumns({"_group": group, "_slice": slice_by})
+        sliced = rows.withColumns({"_all": F.lit(0), "_slice": slice_by})
+    group = list(per) or ["_all"]
+    one_slice = [*group, "_slice"]
 
-    all_slices = Window.partitionBy("_group")
+    all_slices = Window.partitionBy(*group)
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum(value).alias("_sum"))
-        .select(
-            "_group",
-            "_slice",
-            or_zero(F.sum("_sum").over(earlier_slices)).alias("_offset"),
-            F.sum("_sum").over(all_slices).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_within", or_zero(F.sum(value).over(so_far)))
-        .join(offsets, ["_group", "_slice"])
-        .withColumn("running_total", F.col("_offset") + F.col("_within"))
-        .drop("_group", "_slice", "_within", "_offset")
+    offsets = sliced.groupBy(*one_slice).agg(F.sum(value).alias("_sum")).select(
+        *one_slice,
+        or_zero(F.sum("_sum").over(earlier_slices)).alias("_offset"),
+        F.sum("_sum").over(all_slices).alias("group_total"),
     )
+    so_far = Window.partitionBy(*one_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = join_null_safe(sliced.withColumn("_within", or_zero(F.sum(value).over(so_far))), offsets, one_slice)
+    return joined.select(*rows.columns, (F.col("_offset") + F.col("_within")).alias("running_total"), "group_total")
 
 
-def number_rows(
-    rows: DataFrame, order: Order, per: Sequence[str] = (), slice_by: Column | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """Put a `row_no` that counts each group's rows from 1 in front of the other columns."""
-    counted = running_total(rows, F.lit(1), order, per, slice_by)
+    counted = running_total(rows, F.lit(1), order, per)
     return counted.select(F.col("running_total").alias("row_no"), *rows.columns)
 
 
@@ -80,13 +72,6 @@ def with_previous(
     return linked.withColumn("previous", previous).drop("_slice", "_opens", "_closes")
 
 
-def weighted_median(counts: DataFrame, per: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Each group's exact lower `median` and total weight, from one row per distinct value."""
-    cumulative = running_total(counts, F.col(weight), [value], per)
-    upper_half = cumulative.where(2 * F.col("running_total") >= F.col("group_total"))
-    return upper_half.groupBy(*per).agg(F.min(value).alias("median"), F.max("group_total").alias(weight))
-
-
 def allocate(rows: DataFrame, amount: str, weight: str, order: Order, per: Sequence[str]) -> DataFrame:
     """Add `allocated`: each row's share of its group's `amount`, in proportion to `weight`.
 

@@ -16,7 +16,7 @@ from stallbook.schema import TableSpec
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
-from stallbook.sources.pages import bad_pages_of, read_pages, records_of, unpack, unpack_whole
+from stallbook.sources.pages import bad_pages_of, read_pages, records_of, unpack, unpack_verbatim
 
 CAMPAIGN_REGISTRY = TableSpec(
     "advert_general_info",
@@ -82,7 +82,7 @@ def ad_stats_daily(
 
 def _statistics_entries(pages: DataFrame) -> DataFrame:
     record = F.col("record")
-    return unpack_whole(pages, feeds.AD_STATS, keep_spelling=True).withColumns(
+    return unpack_verbatim(pages, feeds.AD_STATS).withColumns(
         {
             "date": F.col("period_start"),
             "advert_id": integer_member(record, "advertId"),

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import NON_CASH_PAYMENTS
-from stallbook.functions.amounts import MONEY, money, quotient, ratio, sum_where, total
+from stallbook.functions.amounts import MONEY, money, quotient, ratio, sum_money
 from stallbook.functions.periods import month_start
 from stallbook.functions.text import account_key
 from stallbook.operators.joins import lookup
 from stallbook.operators.shaping import all_present, union_all
+from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_inputs
 
 CAMPAIGN_DAY = ["advert_id", "date"]
@@ -42,7 +43,7 @@ def spend_by_campaign_owners(charges: DataFrame, statistics: DataFrame) -> DataF
 def _spend_by_owner(charges: DataFrame, statistics: DataFrame, on: list[str]) -> DataFrame:
     """Charges without an owner stay, under a null account."""
     spend = charges.where(F.col("date").isNotNull()).groupBy(*CAMPAIGN_DAY).agg(
-        sum_where(is_cash(), "upd_sum").alias("adv_spend"), sum_where(~is_cash(), "upd_sum").alias("bonuses")
+        sum_money("upd_sum", is_cash()).alias("adv_spend"), sum_money("upd_sum", ~is_cash()).alias("bonuses")
     )
     owners = statistics.withColumnRenamed("campaign_id", "advert_id").select(*on, account_key()).distinct()
     owned = spend.join(owners, on, "left").groupBy("account", "date")
@@ -61,15 +62,16 @@ def product_ad_share(spark: SparkSession, data_dir: str) -> DataFrame:
     A charge is split equally among the products its campaign showed that day, or goes to a null product.
     """
     charges, statistics, orders = read_inputs(spark, data_dir, "advert_spend", "advert_stat", "mp_orders")
-    shown = products_shown(statistics)
-    spend = charges.where(F.col("date").isNotNull()).groupBy(*CAMPAIGN_DAY).agg(total("upd_sum").alias("charged"))
+    shown = checkpoint(products_shown(statistics))
+    dated = charges.where(F.col("date").isNotNull())
+    spend = dated.groupBy(*CAMPAIGN_DAY).agg(money(sum_money("upd_sum")).alias("charged"))
     days = spend.join(shown.groupBy(*CAMPAIGN_DAY).count(), CAMPAIGN_DAY, "left")
     shares = union_all(lookup(shown, days, CAMPAIGN_DAY, "inner"), days.where(F.col("count").isNull()))
 
     product_month = ["article_id", "month_start"]
     share = quotient(F.col("charged"), F.coalesce("count", F.lit(1)))
     ads = shares.groupBy("article_id", month_start("date")).agg(F.sum(share).cast("double").alias("ad_spend"))
-    revenue = orders.groupBy("article_id", month_start("date")).agg(F.sum("price_with_disc").alias("ordered"))
+    revenue = orders.groupBy("article_id", month_start("date")).agg(sum_money("price_with_disc").alias("ordered"))
     return ads.join(revenue, product_month, "left").select(
         *product_month,
         "ad_spend",

@@ -20,3 +20,8 @@ def with_article(facts: DataFrame, articles: DataFrame) -> DataFrame:
         F.lit(True).alias("listed"),
     )
     return facts.join(products, "article_id", "left")
+
+
+def with_family(facts: DataFrame, articles: DataFrame) -> DataFrame:
+    """`with_article`, keeping only the family."""
+    return with_article(facts, articles).select(*facts.columns, "local_vendor_code")

@@ -7,17 +7,16 @@ from stallbook.functions.amounts import or_zero, total
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import all_present
 from stallbook.plans.funnel.records import (
-    FUNNEL_COLUMNS,
     PRODUCT_DAY,
     best_per_load,
     keyed_records,
-    monthly_records,
+    monthly_entries,
     read_current_funnel,
+    record_versions,
 )
 from stallbook.plans.orders.lines import daily_demand
-from stallbook.sources import feeds
 from stallbook.sources.inputs import read_input
-from stallbook.sources.pages import latest_first, read_pages, unpack
+from stallbook.sources.pages import latest_first, read_pages
 
 
 def funnel_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +25,10 @@ def funnel_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact copies are one version, so they are no conflict.
     """
     records = keyed_records(read_input(spark, data_dir, "funnel_records"))
-    versions = records.groupBy("load_date", *FUNNEL_COLUMNS).agg(F.count("*").alias("copies"))
-    keys = versions.groupBy("load_date", *PRODUCT_DAY).agg(
+    keys = record_versions(records).groupBy("load_date", *PRODUCT_DAY).agg(
         F.sum("copies").alias("record_count"),
         F.count("*").alias("version_count"),
-        F.count_distinct("account").alias("account_count"),
+        F.size(F.collect_set("account")).cast("bigint").alias("account_count"),
         or_zero(F.sum("orders_sum") - F.max("orders_sum")).alias("dropped_orders_sum"),
     )
     return keys.where(F.col("version_count") > 1)
@@ -72,8 +70,7 @@ def funnel_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def funnel_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly or month-to-date snapshot beside the sum of the daily funnel over the same period."""
-    records = monthly_records(unpack(read_pages(spark, data_dir), feeds.FUNNEL_MONTH))
-    complete = records.where(all_present("nm_id", "first_day", "date"))
+    complete = monthly_entries(read_pages(spark, data_dir)).where(all_present("nm_id", "first_day", "date"))
     snapshots = keep_best(complete, ["nm_id", "account", "date"], latest_first()).select(
         "nm_id",
         "account",

@@ -16,15 +16,15 @@ from stallbook.plans.funnel.records import (
     best_per_load,
     flatten,
     keyed_records,
-    monthly_records,
+    monthly_entries,
+    record_versions,
 )
 from stallbook.schema import TableSpec, by_month, by_week
 from stallbook.session import cached
 from stallbook.sinks.tables import Table
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.sources import feeds
 from stallbook.sources.inputs import read_input
-from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, unpack
+from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, records_of
 
 RELOAD_DAYS = 28
 RELOAD_MONTHS = 13
@@ -80,15 +80,15 @@ def funnel_monthly_load(
     pages = read_pages(spark, data_dir).where(landed(as_of, landed_since))
     oldest_day = F.add_months(F.trunc("load_date", "month"), 1 - RELOAD_MONTHS)
     is_due = F.col("date").between(oldest_day, F.date_sub("load_date", 1))
-    with cached(unpack(pages, feeds.FUNNEL_MONTH)) as entries:
+    with cached(monthly_entries(pages)) as entries:
         warehouse.set_aside("funnel_month_pages", bad_pages_of(entries))
-        records = monthly_records(entries).where(is_due | F.col("date").isNull())
+        records = records_of(entries).where(is_due | F.col("date").isNull())
         warehouse.set_aside("funnel_month_conflicts", _keys_sent_in_several_versions(records))
         return warehouse.load(FUNNEL_MONTH, records, latest_first())
 
 
 def _keys_sent_in_several_versions(records: DataFrame) -> DataFrame:
-    versions = records.dropna(subset=PRODUCT_DAY).select("load_date", *FUNNEL_COLUMNS).distinct()
+    versions = record_versions(records.dropna(subset=PRODUCT_DAY))
     counted = versions.groupBy("load_date", *FUNNEL_MONTH.keys).agg(F.count("*").alias("version_count"))
     return counted.where(F.col("version_count") > 1)
 

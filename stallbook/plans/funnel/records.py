@@ -7,8 +7,9 @@ from stallbook.functions.periods import duration_minutes, month_label
 from stallbook.functions.text import family_code
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import all_present
+from stallbook.sources import feeds
 from stallbook.sources.inputs import read_input
-from stallbook.sources.pages import records_of
+from stallbook.sources.pages import unpack
 
 PRODUCT_DAY = ("nm_id", "date")
 
@@ -86,9 +87,9 @@ def flatten(records: DataFrame) -> DataFrame:
     return flat.withColumns(derived).drop("product", "statistic")
 
 
-def monthly_records(entries: DataFrame) -> DataFrame:
-    """The flat records among the entries of the monthly feed."""
-    return flatten(records_of(entries).withColumn("nm_id", F.col("product.nmId")))
+def monthly_entries(pages: DataFrame) -> DataFrame:
+    """The entries of the monthly feed, with flat records."""
+    return flatten(unpack(pages, feeds.FUNNEL_MONTH).withColumn("nm_id", F.col("product.nmId")))
 
 
 def best_first() -> list[Column]:
@@ -114,3 +115,15 @@ def read_current_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_per_load(flat: DataFrame) -> DataFrame:
     """The record that each load would store for each product and day."""
     return keep_best(flat, [*PRODUCT_DAY, "load_date"], best_first())
+
+
+def record_versions(flat: DataFrame) -> DataFrame:
+    """The distinct records of each load, product and day, with their account, `orders_sum` and `copies`.
+
+    A 64-bit fingerprint is shuffled in place of the other columns; it only has to tell apart the versions of
+    one key. Hashing skips nulls, so the pattern of nulls is part of it.
+    """
+    content = ", ".join(f"{column}, {column} IS NULL" for column in FUNNEL_COLUMNS if column not in ("month", "wild"))
+    marked = flat.withColumn("fingerprint", F.expr(f"xxhash64({content})"))
+    versions = marked.groupBy("load_date", *PRODUCT_DAY, "account", "orders_sum", "fingerprint")
+    return versions.agg(F.count("*").alias("copies"))

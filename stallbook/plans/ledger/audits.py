@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import PRICE, money, or_zero, total
+from stallbook.functions.amounts import PRICE, or_zero, total
 from stallbook.functions.json_values import leniently_typed
 from stallbook.operators.ordered import with_previous
 from stallbook.operators.ranking import first_n
@@ -14,7 +14,7 @@ from stallbook.plans.ledger.lines import WITHHELD
 from stallbook.plans.ledger.load import ledger_entries
 from stallbook.session import checkpoint
 from stallbook.sources import feeds
-from stallbook.sources.pages import read_pages, records_of, unpack_fields, unpack_whole
+from stallbook.sources.pages import read_pages, records_of, unpack_as_map, unpack_as_text
 
 # The amounts from which a payout is computed.
 PAYOUT_AMOUNTS = dict.fromkeys(("ppvz_for_pay", *WITHHELD), PRICE)
@@ -45,8 +45,8 @@ def ledger_overflow_audit(
 
     With `absolute`, negative values beyond the limit count as well.
     """
-    records = records_of(unpack_fields(read_pages(spark, data_dir), feeds.LEDGER, AUDITED_FIELDS))
-    pairs = ", ".join(f"'{field}', {field}" for field in AUDITED_FIELDS)
+    records = records_of(unpack_as_text(read_pages(spark, data_dir), feeds.LEDGER, AUDITED_FIELDS))
+    pairs = ", ".join(f"'{field}', record.{field}" for field in AUDITED_FIELDS)
     cells = records.selectExpr("page_id", "position", f"stack({len(AUDITED_FIELDS)}, {pairs}) AS (field, sent)")
 
     def size(data_type: str) -> Column:
@@ -66,14 +66,14 @@ def ledger_overflow_audit(
 
 def ledger_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every declared or received settlement field: how many records have it, and in which loads."""
-    records = records_of(unpack_whole(read_pages(spark, data_dir), feeds.LEDGER))
-    members = F.map_entries(F.col("record").cast("map<string,variant>"))
+    records = records_of(unpack_as_map(read_pages(spark, data_dir), feeds.LEDGER))
+    members = F.map_entries("record")
     # Each record also yields a member without a name, whose count is the number of records.
     cells = records.select("load_date", F.inline(F.array_append(members, F.lit(None))))
     seen = checkpoint(
         cells.groupBy(F.col("key").alias("field")).agg(
             F.count("*").alias("present_count"),
-            F.count_if(F.is_variant_null("value")).alias("null_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
             F.min("load_date").alias("first_load"),
             F.max("load_date").alias("last_load"),
         )

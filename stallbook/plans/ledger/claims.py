@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import MONEY, PRICE
 from stallbook.operators.joins import lookup
-from stallbook.operators.ordered import weighted_median
+from stallbook.operators.medians import median_and_deviation
 from stallbook.operators.ranking import rows_at_max
 from stallbook.plans.ledger.lines import has_product, is_sale
 from stallbook.plans.profit.rates import rate_card, with_rate_in_force
@@ -40,21 +40,13 @@ def delivery_charge_outliers(
     """Delivery charges far above what the same product usually pays.
 
     A charge is flagged if it is above twice the product's median and more than `deviations` median absolute
-    deviations above it. Both medians are exact, and are taken from counts of each distinct charge.
+    deviations above it. Both medians are exact.
     """
-    charge, median = F.col("delivery_rub"), F.col("median_charge")
+    charge, median = F.col("delivery_rub"), F.col("median")
     lines = read_input(spark, data_dir, "daily_ledger").where((charge > 0) & has_product())
-    counts = checkpoint(lines.groupBy("nm_id", "delivery_rub").agg(F.count("*").alias("lines")))
-
-    medians = weighted_median(counts, ["nm_id"], "delivery_rub", "lines").where(F.col("lines") >= min_lines)
-    distances = (
-        lookup(counts, medians.select("nm_id", F.col("median").alias("median_charge")), ["nm_id"], "inner")
-        .groupBy("nm_id", "median_charge", F.abs(charge - median).cast(PRICE).alias("distance"))
-        .agg(F.sum("lines").alias("lines"))
-    )
-    usual = weighted_median(distances, ["nm_id", "median_charge"], "distance", "lines")
-
-    compared = lookup(lines, usual.withColumnRenamed("median", "median_deviation"), ["nm_id"], "inner")
-    return compared.where(charge > F.greatest(2 * median, median + deviations * F.col("median_deviation"))).select(
-        "rrd_id", "account", "date_from", "nm_id", "delivery_rub", "median_charge", "median_deviation"
+    usual = median_and_deviation(lines, "nm_id", "delivery_rub").where(F.col("row_count") >= min_lines)
+    compared = lookup(lines, checkpoint(usual), ["nm_id"], "inner")
+    return compared.where(charge > F.greatest(2 * median, median + deviations * F.col("deviation"))).select(
+        "rrd_id", "account", "date_from", "nm_id", "delivery_rub",
+        median.alias("median_charge"), F.col("deviation").cast(PRICE).alias("median_deviation"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import LOAN_KEYWORDS, RETURN, SALE
-from stallbook.functions.amounts import or_zero, sum_where
+from stallbook.functions.amounts import or_zero, sum_money
 from stallbook.functions.text import contains_any
 from stallbook.sources.inputs import read_input
 
@@ -31,10 +31,15 @@ def is_return() -> Column:
 
 
 def is_loan(keywords: Iterable[str] = LOAN_KEYWORDS) -> Column:
-    """Whether a line's deduction repays a loan."""
+    """Whether a line's reason speaks of a loan."""
     return contains_any("bonus_type_name", keywords)
 
 
+def repays_loan() -> Column:
+    """`is_loan`, without searching the reasons of the many lines that deduct exactly nothing."""
+    return ~F.col("deduction").eqNullSafe(0) & is_loan()
+
+
 def has_product() -> Column:
     """Whether a line concerns a product. Other lines carry a null or zero id."""
     return F.col("nm_id") != 0
@@ -61,12 +66,12 @@ def total_payable() -> Column:
 
     Unlike a sum of `net_payout`, this is null if a whole column is missing: the amount is then unknown.
     """
-    payable = sum_where(is_sale(), "ppvz_for_pay") - sum_where(is_return(), "ppvz_for_pay")
+    payable = sum_money("ppvz_for_pay", is_sale()) - sum_money("ppvz_for_pay", is_return())
     for charge in WITHHELD:
-        payable -= F.sum(charge)
+        payable -= sum_money(charge)
     return payable
 
 
 def loan_repayments() -> Column:
     """Aggregate: the part of the deductions that repaid loans."""
-    return sum_where(is_loan(), "deduction")
+    return sum_money("deduction", repays_loan())

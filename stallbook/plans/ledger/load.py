@@ -22,7 +22,7 @@ from stallbook.sources.pages import (
     latest_first,
     read_pages,
     records_of,
-    unpack_fields,
+    unpack_as_text,
 )
 
 RELOAD_WEEKS = 2
@@ -80,35 +80,32 @@ def read_full_ledger(warehouse: Warehouse) -> DataFrame:
 def merge_pages(warehouse: Warehouse, pages: DataFrame, run: object = None) -> None:
     """Upsert the last version of every line on the pages.
 
-    A number too large for its column is stored as null and the line is listed among the rejects with the
-    number intact. Dropping the line instead would lose its money over a stray percent.
+    A value that is junk or too large for its column is stored as null and listed among the rejects as it was
+    sent. Dropping its line instead would lose that line's money over a stray percent.
     """
-    unbounded = {field: _unbounded(kind) for field, kind in SENT_FIELDS.items()}
-    with cached(ledger_entries(pages, unbounded)) as entries:
+    with cached(ledger_entries(pages, SENT_FIELDS)) as entries:
         warehouse.set_aside("ledger_pages", bad_pages_of(entries), run)
-        lines = records_of(entries)
-        flagged = lines.withColumn("oversized", FULL_LEDGER.misfits(lines))
-        warehouse.set_aside("ledger_oversized", flagged.where(F.col("oversized") != ""), run)
-        warehouse.table(FULL_LEDGER).upsert_best(FULL_LEDGER.without_misfits(lines), latest_first())
+        unreadable = entries.select("page_id", "position", *LINE_KEY, F.inline("unreadable"))
+        warehouse.set_aside("ledger_values", unreadable, run)
+        warehouse.table(FULL_LEDGER).upsert_best(records_of(entries), latest_first())
 
 
 def ledger_entries(pages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Entries of the settlement pages with the given fields read leniently as the given types."""
+    """Entries of the settlement pages with the given fields read leniently as the given types.
+
+    `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
+    """
     fields_of = defaultdict(list)
     for field, kind in types.items():
         fields_of[kind].append(field)
     # Fields of one type go through one conversion as an array, which keeps a wide plan quick to compile.
-    arrays, columns = {}, []
+    arrays, columns, losses = {}, [], []
     for number, (kind, fields) in enumerate(fields_of.items()):
-        values = F.expr(f"array({', '.join(fields)})")
-        arrays[f"_typed{number}"] = F.transform(values, lambda value: leniently_typed(value, kind))
-        columns += [f"_typed{number}[{index}] AS {field}" for index, field in enumerate(fields)]
-    entries = unpack_fields(pages, feeds.LEDGER, list(types))
-    return entries.withColumns(arrays).selectExpr(*ENTRY_COLUMNS, *columns)
-
-
-def _unbounded(kind: str) -> str:
-    """The type that rounds like `kind` but still holds the numbers that are too large for it."""
-    if kind.startswith("decimal"):
-        return "decimal(38,2)"
-    return "decimal(38,0)" if kind.endswith("int") else kind
+        sent = f"array({', '.join(f'record.{field}' for field in fields)})"
+        arrays[f"typed{number}"] = F.transform(F.expr(sent), lambda text: leniently_typed(text, kind))
+        columns += [f"typed{number}[{index}] AS {field}" for index, field in enumerate(fields)]
+        losses.append(f"zip_with({sent}, typed{number}, (text, value) -> if(value IS NULL, text, NULL))")
+    names = ", ".join(f"'{field}'" for fields in fields_of.values() for field in fields)
+    lost = f"cast(arrays_zip(array({names}), concat({', '.join(losses)})) AS array<struct<field string, text string>>)"
+    entries = unpack_as_text(pages, feeds.LEDGER, types).withColumns(arrays)
+    return entries.selectExpr(*ENTRY_COLUMNS, *columns, f"filter({lost}, loss -> loss.text != '') AS unreadable")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, CREDIT_HEADER, PAYABLE_HEADER, REFRESHED_AT
-from stallbook.functions.amounts import money
+from stallbook.functions.amounts import money, sum_money
 from stallbook.plans.ledger.lines import loan_repayments, net_payout, read_dated_lines, total_payable
 from stallbook.sinks.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def payout_total(
 def payout_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, seven-day and cumulative amounts payable per account, on a calendar without gaps."""
     reported = read_dated_lines(spark, data_dir).groupBy("account", "date_from").agg(
-        F.sum(net_payout()).alias("paid"), loan_repayments().alias("repaid")
+        sum_money(net_payout()).alias("paid"), loan_repayments().alias("repaid")
     )
     # From here on an account has one row per day, so its windows are small.
     next_report = F.lead("date_from").over(Window.partitionBy("account").orderBy("date_from"))

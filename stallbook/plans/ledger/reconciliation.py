@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import money, sum_where
+from stallbook.functions.amounts import money, sum_money
 from stallbook.functions.text import has_order_id
+from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import union_all
 from stallbook.plans.ledger.audits import PAYOUT_AMOUNTS
 from stallbook.plans.ledger.lines import is_sale
 from stallbook.plans.ledger.load import ledger_entries
+from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_input, read_inputs
 from stallbook.sources.pages import latest_first, read_pages, records_of
 
@@ -24,8 +26,8 @@ def ledger_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     orders = both.where(has_order_id()).groupBy("srid").agg(
         F.count("sold").alias("sale_rows"),
         F.count("settled").alias("ledger_lines"),
-        money(F.sum("price_with_disc")).alias("sale_amount"),
-        money(F.sum("retail_amount")).alias("ledger_amount"),
+        money(sum_money("price_with_disc")).alias("sale_amount"),
+        money(sum_money("retail_amount")).alias("ledger_amount"),
     )
     difference = money(F.col("ledger_amount") - F.col("sale_amount"))
     status = (
@@ -41,18 +43,19 @@ def ledger_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def ledger_weekly_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and week, how many weekly settlement lines match, differ from or lack a daily line."""
     records = records_of(ledger_entries(read_pages(spark, data_dir), {"rrd_id": "bigint", **PAYOUT_AMOUNTS}))
-    weekly = keep_best(records.where(F.col("rrd_id").isNotNull()), ["rrd_id"], latest_first())
+    latest = keep_best(records.where(F.col("rrd_id").isNotNull()), ["rrd_id"], latest_first())
+    weekly = checkpoint(latest.select("rrd_id", "account", "period_start", *PAYOUT_AMOUNTS))
     daily = read_input(spark, data_dir, "daily_ledger")
 
-    # Two lookups of distinct values, so that a line repeated with many amounts multiplies nothing.
-    line = F.struct("rrd_id", *PAYOUT_AMOUNTS).alias("line")
-    known_ids = daily.select("rrd_id").distinct().withColumn("known", F.lit(True))
-    known_lines = daily.select("rrd_id", *PAYOUT_AMOUNTS).distinct().select(line, F.lit(True).alias("matched"))
-    checked = weekly.join(known_ids, "rrd_id", "left").select("*", line).join(known_lines, "line", "left")
+    # The daily lines look up their one weekly line, so that however often they repeat, nothing multiplies.
+    amounts = F.struct(*PAYOUT_AMOUNTS)
+    compared = lookup(daily, weekly.select("rrd_id", amounts.alias("weekly")), ["rrd_id"], "inner")
+    verdicts = compared.groupBy("rrd_id").agg(F.bool_or(amounts == F.col("weekly")).alias("equal"))
+    checked = weekly.join(verdicts, "rrd_id", "left").withColumn("matched", F.col("equal").eqNullSafe(True))
     return checked.groupBy("account", "period_start").agg(
         F.count("*").alias("line_count"),
-        F.count("matched").alias("matched_count"),
-        (F.count("known") - F.count("matched")).alias("differing_count"),
-        (F.count("*") - F.count("known")).alias("missing_count"),
-        money(sum_where(F.col("matched").isNull(), "ppvz_for_pay")).alias("unmatched_for_pay"),
+        F.count_if("matched").alias("matched_count"),
+        F.count_if(~F.col("equal")).alias("differing_count"),
+        F.count_if(F.col("equal").isNull()).alias("missing_count"),
+        money(sum_money("ppvz_for_pay", ~F.col("matched"))).alias("unmatched_for_pay"),
     )

@@ -3,28 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import MONEY, margin_percent, money, or_zero, ratio, sum_where, total
+from stallbook.functions.amounts import MONEY, margin_percent, money, or_zero, ratio, sum_money, sum_where, total
 from stallbook.functions.periods import month_start
 from stallbook.functions.text import has_order_id
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import allocate
 from stallbook.operators.ranking import first_n
-from stallbook.plans.catalog.articles import with_article
+from stallbook.operators.shaping import union_all
+from stallbook.plans.catalog.articles import with_family
 from stallbook.plans.ledger.lines import (
     FEES,
     WITHHELD,
     charges,
     has_product,
-    is_loan,
     is_return,
     is_sale,
     net_payout,
     read_dated_lines,
+    repays_loan,
     signed,
 )
 from stallbook.plans.profit.costs import with_carried_cost
+from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_input, read_inputs
 
 ACCOUNT_MONTH = ["account", "month_start"]
+STATEMENT_LEVELS = [*ACCOUNT_MONTH, "supplier_oper_name"]
 
 
 def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,34 +36,50 @@ def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `depth` is the number of those three columns that a row is grouped by.
     """
-    levels = [*ACCOUNT_MONTH, "supplier_oper_name"]
-    lines = read_input(spark, data_dir, "daily_ledger").select(
-        "account",
-        month_start("date_from"),
-        "supplier_oper_name",
-        F.when(has_order_id(), F.col("srid")).alias("order_id"),
-        signed("ppvz_for_pay").alias("proceeds"),
-        charges(WITHHELD + FEES).alias("charges"),
-    )
-    totals = lines.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+    lines = read_input(spark, data_dir, "daily_ledger").withColumn("month_start", month_start("date_from"))
+    cells = lines.groupBy(*STATEMENT_LEVELS).agg(
         F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
+        sum_money(signed("ppvz_for_pay")).alias("proceeds"),
+        sum_money(charges(WITHHELD + FEES)).alias("charges"),
+    )
+    first_sightings = _first_sightings(lines.where(has_order_id()))
+    depth = len(STATEMENT_LEVELS) - F.bit_count(F.grouping_id())
+    new_orders = F.array(*(total(f"new_at_{depth}") for depth in range(len(STATEMENT_LEVELS) + 1)))
+    totals = union_all(cells, first_sightings).rollup(*STATEMENT_LEVELS).agg(
+        depth.alias("depth"),
+        F.sum("line_count").alias("line_count"),
+        new_orders[depth].alias("order_count"),
         money(F.sum("proceeds")).alias("proceeds"),
         money(F.sum("charges")).alias("charges"),
     )
-    return totals.select("depth", *levels, "line_count", "order_count", "proceeds", "charges")
+    return totals.select("depth", *STATEMENT_LEVELS, "line_count", "order_count", "proceeds", "charges")
+
+
+def _first_sightings(lines: DataFrame) -> DataFrame:
+    """Per statement cell and depth, the orders that no earlier cell of the same subtotal holds.
+
+    Unlike distinct counts these add up, so the ledger is shuffled once and not once for every depth. An
+    order's set of cells is bounded by the size of the statement.
+    """
+    orders = lines.groupBy("srid").agg(F.sort_array(F.collect_set(F.struct(*STATEMENT_LEVELS))).alias("cells"))
+    pairs = orders.selectExpr("inline(transform(cells, (cell, i) -> struct(cell, get(cells, i - 1)))) AS (cell, before)")
+    same_so_far = [F.col("before").isNotNull()]
+    for level in STATEMENT_LEVELS:
+        same_so_far.append(same_so_far[-1] & F.col("cell")[level].eqNullSafe(F.col("before")[level]))
+    return pairs.groupBy(*(f"cell.{level}" for level in STATEMENT_LEVELS)).agg(
+        *(F.count_if(~same).alias(f"new_at_{depth}") for depth, same in enumerate(same_so_far))
+    )
 
 
 def top_products_by_account(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The best-selling products of each account and month by settled revenue, with their share of it."""
     lines = read_dated_lines(spark, data_dir).where((is_sale() | is_return()) & has_product())
     products = lines.groupBy("account", month_start("date_from"), "nm_id").agg(
-        money(F.sum(signed("retail_amount"))).alias("revenue"),
+        sum_money(signed("retail_amount")).alias("revenue"),
         F.count_if(is_sale()).alias("sale_lines"),
         F.count_if(is_return()).alias("return_lines"),
     )
-    months = lines.groupBy("account", month_start("date_from")).agg(F.sum(signed("retail_amount")).alias("all"))
+    months = lines.groupBy("account", month_start("date_from")).agg(sum_money(signed("retail_amount")).alias("all"))
     best = first_n(products, ACCOUNT_MONTH, [F.desc("revenue"), "nm_id"], places)
     return best.join(months, ACCOUNT_MONTH).select(
         *ACCOUNT_MONTH, "place", "nm_id", "revenue", "sale_lines", "return_lines",
@@ -72,15 +92,15 @@ def product_settled_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     articles, cost_price = read_inputs(spark, data_dir, "articles", "cost_price")
     lines = read_dated_lines(spark, data_dir).where(has_product())
     days = lines.groupBy(F.col("nm_id").alias("article_id"), F.col("date_from").alias("date")).agg(
-        F.sum(signed("retail_amount")).alias("revenue"),
-        F.sum(net_payout()).alias("net_payout"),
+        sum_money(signed("retail_amount")).alias("revenue"),
+        sum_money(net_payout()).alias("net_payout"),
         F.sum(signed("quantity")).alias("units"),
         F.count_if(is_sale() | is_return()).alias("goods_lines"),
     )
-    costed = with_carried_cost(with_article(days, articles), cost_price)
+    costed = with_carried_cost(checkpoint(with_family(days, articles)), cost_price)
     months = costed.groupBy(F.col("article_id").alias("nm_id"), month_start("date")).agg(
-        money(F.sum("revenue")).alias("revenue"),
-        money(F.sum("net_payout")).alias("net_payout"),
+        sum_money("revenue").alias("revenue"),
+        sum_money("net_payout").alias("net_payout"),
         money(F.sum(F.col("units") * F.col("cost"))).alias("goods_cost"),
         sum_where(F.col("cost").isNull(), "goods_lines").alias("uncosted_lines"),
     )
@@ -95,12 +115,17 @@ def overhead_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The shares add up to the kopeck. A month without sales keeps its overhead on one row without a product.
     """
-    lines = read_dated_lines(spark, data_dir).withColumn("month_start", month_start("date_from"))
-    overhead = charges(FEES) + F.when(is_loan(), 0).otherwise(or_zero("deduction"))
-    months = lines.groupBy(*ACCOUNT_MONTH).agg(money(F.sum(overhead)).alias("overhead"))
-    sales = lines.where(is_sale() & has_product()).groupBy(*ACCOUNT_MONTH, "nm_id")
-    products = sales.agg(total("retail_amount").alias("sold")).where(F.col("sold") > 0)
-    bearers = months.join(products, ACCOUNT_MONTH, "left").withColumn("weight", F.coalesce("sold", F.lit(1)))
-    return allocate(bearers, "overhead", "weight", ["nm_id"], ACCOUNT_MONTH).select(
+    overhead = charges(FEES) + F.when(repays_loan(), 0).otherwise(or_zero("deduction"))
+    sold_product = F.when(is_sale() & has_product(), F.col("nm_id")).alias("nm_id")
+    groups = read_dated_lines(spark, data_dir).groupBy("account", month_start("date_from"), sold_product)
+    parts = checkpoint(groups.agg(sum_money(overhead).alias("charged"), sum_money("retail_amount").alias("sold")))
+
+    has_sales = F.col("nm_id").isNotNull() & (F.col("sold") > 0)
+    months = parts.groupBy(*ACCOUNT_MONTH).agg(
+        money(F.sum("charged")).alias("overhead"), F.count_if(has_sales).alias("products")
+    )
+    bearers = union_all(lookup(parts.where(has_sales), months, ACCOUNT_MONTH), months.where(F.col("products") == 0))
+    weighted = bearers.withColumn("weight", F.coalesce("sold", F.lit(1)))
+    return allocate(weighted, "overhead", "weight", ["nm_id"], ACCOUNT_MONTH).select(
         *ACCOUNT_MONTH, "nm_id", money("sold").alias("sales_amount"), "overhead", "allocated"
     )

@@ -1,32 +1,23 @@
 """Tables derived from the daily ledger, and their refresh when lines arrive."""
 
-import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import MONEY, money, sum_where
+from stallbook.functions.amounts import MONEY, money, sum_money
 from stallbook.functions.periods import week_start
 from stallbook.operators.shaping import union_all
-from stallbook.plans.ledger.lines import (
-    FEES,
-    WITHHELD,
-    is_loan,
-    is_return,
-    is_sale,
-    loan_repayments,
-    total_payable,
-)
+from stallbook.plans.ledger.lines import FEES, WITHHELD, is_loan, is_return, is_sale, loan_repayments, total_payable
 from stallbook.schema import TableSpec, by_week
+from stallbook.session import run_side_by_side
 from stallbook.sinks.tables import shard_name
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -50,15 +41,15 @@ def deductions_by_reason(lines: DataFrame) -> DataFrame:
 
 def _charged(lines: DataFrame, charge: str, keys: Sequence[str]) -> DataFrame:
     charged = lines.where(F.col(charge) != 0)
-    return charged.groupBy(*keys).agg(F.count("*").alias("line_count"), F.sum(charge).alias(charge))
+    return charged.groupBy(*keys).agg(F.count("*").alias("line_count"), sum_money(charge).alias(charge))
 
 
 def weekly_totals(lines: DataFrame) -> DataFrame:
     """Proceeds, returns, every kind of charge, loan repayments and the amount payable per week and account."""
     measures = {
-        "sales_pay": sum_where(is_sale(), "ppvz_for_pay"),
-        "returns_pay": sum_where(is_return(), "ppvz_for_pay"),
-        **{charge: F.sum(charge) for charge in WITHHELD + FEES},
+        "sales_pay": sum_money("ppvz_for_pay", is_sale()),
+        "returns_pay": sum_money("ppvz_for_pay", is_return()),
+        **{charge: sum_money(charge) for charge in WITHHELD + FEES},
         "credit": loan_repayments(),
         "total_payable": total_payable(),
     }
@@ -149,19 +140,14 @@ def refresh_summaries(
     """
     weeks = [week for (week,) in new_lines.select(week_start("date_from")).distinct().collect()]
     changed = _in_weeks(old_lines, weeks).unionByName(new_lines)
-    failures = []
-    for summary in summaries:
+
+    def refresh(summary: Summary) -> None:
         table = warehouse.table(summary.spec)
-        try:
-            if not table.is_complete():
-                table.replace(summary.build(old_lines))
-            table.replace(summary.build(changed), [shard_name(week) for week in weeks])
-        except Exception as error:
-            log.error("The %s summary was not refreshed: %s", summary.name, error)
-            error.add_note(f"while refreshing the {summary.name} summary")
-            failures.append(error)
-    if failures:
-        raise ExceptionGroup("Some ledger summaries were not refreshed", failures)
+        if not table.is_complete():
+            table.replace(summary.build(old_lines))
+        table.replace(summary.build(changed), [shard_name(week) for week in weeks])
+
+    run_side_by_side(warehouse.spark, {summary.name: partial(refresh, summary) for summary in summaries})
 
 
 def _in_weeks(lines: DataFrame, weeks: Collection[date | None]) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, TAX_PERCENT
-from stallbook.functions.amounts import mean, money, net_of_fees, or_zero, ratio, total
+from stallbook.functions.amounts import mean, money, net_of_fees, or_zero, ratio, sum_money, total
 from stallbook.functions.periods import trailing_days
 from stallbook.functions.text import account_key
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import adaptive_lookup, lookup
 from stallbook.operators.ordered import allocate
 from stallbook.plans.ads.spend import CAMPAIGN_DAY, products_shown
-from stallbook.plans.catalog.articles import with_article
+from stallbook.plans.catalog.articles import with_family
 from stallbook.plans.orders.lines import daily_demand
 from stallbook.plans.profit.books import ARTICLE_DAY, Books
 from stallbook.plans.profit.costs import daily_costs
@@ -55,7 +55,7 @@ def _campaign_days(books: Books) -> DataFrame:
     prices = orders.where("price_with_disc > 0").groupBy("article_id").agg(mean("price_with_disc").alias("price"))
     costs = daily_costs(books.dated("cost_price")).groupBy("local_vendor_code")
     last_costs = costs.agg(F.max_by("cost", "date").alias("cost"))
-    products = with_article(prices, books.whole_table("articles")).join(last_costs, "local_vendor_code", "left")
+    products = adaptive_lookup(with_family(prices, books.whole_table("articles")), last_costs, ["local_vendor_code"])
     unit_margin = net_of_fees(F.col("price"), TAX_PERCENT, FLAT_COMMISSION_PERCENT) - F.col("cost")
 
     shown = checkpoint(products_shown(books.dated("advert_stat")))
@@ -70,7 +70,7 @@ def _campaign_days(books: Books) -> DataFrame:
         F.sum(F.when(F.col("unit_margin").isNotNull(), F.col("orders"))).alias("costed_orders"),
         F.sum(F.col("orders") * F.col("unit_margin")).alias("margin"),
     )
-    spend = books.dated("advert_spend").groupBy(*CAMPAIGN_DAY).agg(F.sum("upd_sum").alias("spend"))
+    spend = books.dated("advert_spend").groupBy(*CAMPAIGN_DAY).agg(sum_money("upd_sum").alias("spend"))
     return results.join(spend.where(F.col("spend") > 0), CAMPAIGN_DAY)
 
 

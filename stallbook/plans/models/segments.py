@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
-from stallbook.functions.amounts import money, or_zero, ratio
+from stallbook.functions.amounts import money, or_zero, ratio, sum_money
 from stallbook.functions.periods import trailing_weeks, week_start
 from stallbook.operators.ordered import running_total
 from stallbook.plans.funnel.records import read_current_funnel
@@ -28,7 +28,7 @@ def product_abc_xyz(spark: SparkSession, data_dir: str, as_of: date = AS_OF, wee
     sales = read_input(spark, data_dir, "mp_sales").where("is_realization AND price_with_disc > 0")
     counted = sales.where(trailing_weeks(as_of, weeks).holds() & F.col("article_id").isNotNull())
     weekly = counted.groupBy("article_id", week_start("date")).agg(
-        F.sum("price_with_disc").alias("amount"), F.count("*").cast("decimal(14,0)").alias("units")
+        sum_money("price_with_disc").alias("amount"), F.count("*").cast("decimal(14,0)").alias("units")
     )
     # The squared coefficient of variation is `spread / level`. Both are whole, so classes are exact.
     level = F.sum("units") * F.sum("units")

@@ -1,12 +1,10 @@
 """The nightly run: the scheduled loads and the reports that follow them."""
 
 import inspect
-import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,9 @@ from stallbook.plans.funnel.reports import funnel_family_rollup
 from stallbook.plans.ledger.load import ledger_weekly_load
 from stallbook.plans.ledger.payout import payout_by_account
 from stallbook.plans.profit.mart import pnl_export, pnl_from_mart
-from stallbook.session import list_paths
+from stallbook.session import list_paths, run_side_by_side
 from stallbook.sinks.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 Job = Callable[..., DataFrame]
 
 # Within a chain each job needs the one before it. Chains write to different places and run side by side.
@@ -84,23 +80,17 @@ def nightly_run(
     pending = set(wanted) - journal.done()
     settings = {"as_of": as_of, "refreshed_at": datetime.combine(as_of, time.min), "landed_since": landed_since}
 
-    def run_chain(chain: Sequence[Job]) -> Exception | None:
-        failure = None
-        for job in (job for job in chain if job.__name__ in pending):
-            if failure:
-                journal.record(job.__name__, "skipped")
-                continue
+    def run_chain(chain: Sequence[Job]) -> None:
+        due = [job for job in chain if job.__name__ in pending]
+        for place, job in enumerate(due):
             arguments = {name: settings[name] for name in inspect.signature(job).parameters if name in settings}
             try:
                 journal.record(job.__name__, "done", job(spark, data_dir, warehouse.root, **arguments).count())
             except Exception as error:
-                log.error("%s failed: %s", job.__name__, error)
                 journal.record(job.__name__, "failed", error=str(error))
-                failure = error
-        return failure
+                for held_back in due[place + 1 :]:
+                    journal.record(held_back.__name__, "skipped")
+                raise
 
-    with ThreadPoolExecutor(len(CHAINS)) as threads:
-        runs = [threads.submit(inheritable_thread_target(spark)(run_chain), chain) for chain in CHAINS]
-    if failures := [run.result() for run in runs if run.result()]:
-        raise ExceptionGroup(f"The nightly run for {as_of} failed", failures)
+    run_side_by_side(spark, {" > ".join(job.__name__ for job in chain): partial(run_chain, chain) for chain in CHAINS})
     return journal.read().where(F.col("job").isin(wanted)).select("job", "status", "row_count")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import money
+from stallbook.functions.amounts import money, sum_money
 from stallbook.functions.periods import week_start
 from stallbook.functions.text import has_order_id
 from stallbook.operators.joins import lookup
 from stallbook.operators.shaping import union_all
-from stallbook.plans.catalog.articles import with_article
+from stallbook.plans.catalog.articles import with_article, with_family
 from stallbook.plans.ledger.lines import net_payout
 from stallbook.plans.orders.lines import buyout_flag, order_events, order_outcomes
 from stallbook.plans.profit.costs import with_carried_cost
+from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_inputs
 
 BUYOUT_HORIZONS = (3, 7, 14)
@@ -35,9 +36,10 @@ def sales_with_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cost_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each realized sale at the last known purchase price, beside the same-day price of the profit models."""
     sales, articles, cost_price = read_inputs(spark, data_dir, "mp_sales", "articles", "cost_price")
-    families = articles.select(F.col("nm_id").alias("article_id"), "local_vendor_code")
-    costed = with_carried_cost(lookup(sales.where("is_realization"), families, ["article_id"]), cost_price)
-    return costed.select(
+    # Joining on a day number that is never null lets an undated sale still find its family.
+    realized = sales.where("is_realization").withColumn("day_no", F.coalesce(F.unix_date("date"), F.lit(-(2**31))))
+    days = checkpoint(with_family(realized.select("article_id", "day_no", "date").distinct(), articles))
+    return lookup(realized, with_carried_cost(days, cost_price).drop("date"), ["article_id", "day_no"]).select(
         "srid",
         "article_id",
         "date",
@@ -56,7 +58,7 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.min(step).alias(step) for step in ("order_date", "sale_date", "return_date")),
         F.max("date_from").alias("last_settled"),
         F.count("paid").alias("ledger_lines"),
-        money(F.sum("paid")).alias("net_payout"),
+        money(sum_money("paid")).alias("net_payout"),
     )
     status = (
         F.when(F.col("return_date").isNotNull(), "returned")

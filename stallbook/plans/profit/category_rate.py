@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, MISSING_TEXT, TAX_PERCENT
-from stallbook.functions.amounts import margin_percent, net_of_fees, or_zero, quotient, sum_where, whole
+from stallbook.functions.amounts import margin_percent, net_of_fees, or_zero, quotient, sum_money, sum_where, whole
 from stallbook.functions.periods import trailing_days
 from stallbook.plans.ads.spend import spend_by_campaign_owners
 from stallbook.plans.catalog.articles import with_article
@@ -80,11 +80,11 @@ def _sales(books: Books) -> DataFrame:
     """Means run over all of an account's sale rows, returns included, and are then scaled by its buyouts."""
     products = books.dated("mp_sales").groupBy(*ARTICLE_DAY).agg(
         F.count("*").alias("rows"),
-        F.sum("price_with_disc").alias("amount"),
+        sum_money("price_with_disc").alias("amount"),
         F.count("price_with_disc").alias("priced_rows"),
         F.sum(buyout_flag()).alias("buyouts"),
     )
-    mart = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(F.sum("net_profit").alias("net_profit"))
+    mart = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(sum_money("net_profit").alias("net_profit"))
     owned = with_article(products.join(mart, ARTICLE_DAY, "left"), books.whole_table("articles"))
 
     def rows_with(column: str) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import OPEN_END
-from stallbook.operators.joins import join_as_of
+from stallbook.functions.amounts import sum_money
+from stallbook.operators.joins import adaptive_lookup, join_as_of
 from stallbook.operators.shaping import all_present
 from stallbook.schema import TableSpec, by_month
 from stallbook.sinks.warehouse import Warehouse
@@ -27,14 +28,14 @@ def daily_costs(cost_price: DataFrame) -> DataFrame:
     """One row per priced family and day: `cost` is its highest price, `cost_sum / cost_count` its mean."""
     return cost_price.where(all_present(*FAMILY_DAY, "purchase_price")).groupBy(*FAMILY_DAY).agg(
         F.max("purchase_price").alias("cost"),
-        F.sum("purchase_price").alias("cost_sum"),
+        sum_money("purchase_price").alias("cost_sum"),
         F.count("*").alias("cost_count"),
     )
 
 
 def with_same_day_cost(facts: DataFrame, cost_price: DataFrame) -> DataFrame:
     """Add the `daily_costs` of each fact's family on its very date. Nothing is carried forward."""
-    return facts.join(daily_costs(cost_price), FAMILY_DAY, "left")
+    return adaptive_lookup(facts, daily_costs(cost_price), FAMILY_DAY)
 
 
 def with_carried_cost(facts: DataFrame, cost_price: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, TAX_PERCENT
-from stallbook.functions.amounts import MONEY, net_of_fees, quotient, sum_where
+from stallbook.functions.amounts import MONEY, net_of_fees, quotient, sum_money, sum_where
 from stallbook.functions.periods import trailing_days
 from stallbook.functions.text import account_key
 from stallbook.plans.ads.spend import spend_by_daily_owner
@@ -68,7 +68,7 @@ def _orders(books: Books) -> DataFrame:
 def _sales(books: Books) -> DataFrame:
     """A sale without a known cost is valued at the mean cost of the account's other sales that day."""
     products = books.dated("mp_sales").where("is_realization").groupBy(*ARTICLE_DAY).agg(
-        F.sum("price_with_disc").alias("amount"),
+        sum_money("price_with_disc").alias("amount"),
         F.count("*").alias("units"),
         F.count("price_with_disc").alias("priced_units"),
     )
@@ -83,6 +83,6 @@ def _sales(books: Books) -> DataFrame:
 
 
 def _general_profit(books: Books) -> DataFrame:
-    products = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(F.sum("sum_net_profit").alias("profit"))
+    products = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(sum_money("sum_net_profit").alias("profit"))
     owned = with_article(products, books.whole_table("articles"))
     return owned.groupBy(*ACCOUNT_DAY).agg(F.sum("profit").alias("general_profit_orders"))

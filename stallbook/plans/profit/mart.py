@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, MISSING_TEXT, REFRESHED_AT
+from stallbook.functions.amounts import sum_money
 from stallbook.functions.periods import Period, trailing_days
 from stallbook.operators.ordered import number_rows
 from stallbook.operators.shaping import stringify
@@ -17,20 +18,28 @@ PNL_MART = pnl_table("pnl_mart")
 # Exports reach further back than the daily job restates, so they keep a table of their own current.
 PNL_HISTORY = pnl_table("pnl_history")
 
+# Measures that are plain sums, and the mart columns they come from.
+_SUMMED_AMOUNTS = {
+    "orders_sum": "orders_sum_rub",
+    "sales_sum": "sales_sum",
+    "profit_by_ind_cond_orders": "profit_by_cond_orders",
+    "profit_by_ind_cond_sales": "profit_by_cond_sales",
+    "adv_spend": "adv_spend",
+    "bonuses": "bonuses",
+    "general_profit_orders": "profit_by_orders",
+}
+
 
 def mart_pnl(books: Books) -> DataFrame:
     """The mart's own estimates per assigned account and day."""
     assigned = books.dated("product_days").where(F.col("account") != MISSING_TEXT)
     measures = assigned.groupBy(*ACCOUNT_DAY).agg(
-        F.sum("orders_sum_rub").alias("orders_sum"),
+        *(sum_money(source).alias(measure) for measure, source in _SUMMED_AMOUNTS.items()),
         F.sum("orders_count").alias("order_count"),
-        *(F.sum(name).alias(name) for name in ("sales_sum", "sales_count", "adv_spend", "bonuses")),
-        F.sum("profit_by_cond_orders").alias("profit_by_ind_cond_orders"),
-        F.sum("profit_by_cond_sales").alias("profit_by_ind_cond_sales"),
-        F.sum("profit_by_orders").alias("general_profit_orders"),
+        F.sum("sales_count").alias("sales_count"),
         F.sum(F.col("orders_count") * F.col("purchase_price")).alias("cost_price_orders"),
         F.sum(F.col("sales_count") * F.col("purchase_price")).alias("cost_price_sales"),
-        (F.sum("profit_by_cond_sales") - F.sum("adv_spend")).alias("profit_cond_sales_minus_adv_spend"),
+        (sum_money("profit_by_cond_sales") - sum_money("adv_spend")).alias("profit_cond_sales_minus_adv_spend"),
     )
     return finished(measures)
 
@@ -53,7 +62,7 @@ def pnl_export(
 ) -> DataFrame:
     """Publish the stored profit and loss from a day on, sorted by date and account."""
     stored = _current_history(spark, data_dir, output_dir, Period(since, date.max))
-    rows = number_rows(stored, ["date", "account"], slice_by=F.col("date"))
+    rows = number_rows(stored, ["date", "account"])
     return Warehouse(spark, output_dir).report("pnl_export").replace(rows, ["row_no"])
 
 
@@ -67,7 +76,7 @@ def pnl_history_append(
 ) -> DataFrame:
     """Append the trailing days of stored profit and loss, as text and newest first, to a running report."""
     stored = _current_history(spark, data_dir, output_dir, trailing_days(as_of, days))
-    rows = number_rows(stored, [F.desc("date"), "account"], slice_by=-F.unix_date("date"))
+    rows = number_rows(stored, [F.desc("date"), "account"])
     report = Warehouse(spark, output_dir).report("pnl_history")
     return report.append(stringify(rows, stored.columns), ["row_no"], refreshed_at)
 

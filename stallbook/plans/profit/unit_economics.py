@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import RATE_CUTOVER, TAX_PERCENT
-from stallbook.functions.amounts import mean, money, quotient, whole
+from stallbook.functions.amounts import mean, money, quotient, sum_money, whole
 from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.profit.books import ARTICLE_DAY, Books
 from stallbook.plans.profit.costs import with_same_day_cost
@@ -83,7 +83,7 @@ def missing_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that drop out of the profit figures for lack of an article, account, purchase price or rate."""
     books = Books(spark, data_dir)
     orders = books.dated("mp_orders").groupBy(*ARTICLE_DAY).agg(
-        F.count("*").alias("rows"), F.sum("price_with_disc").alias("amount")
+        F.count("*").alias("rows"), sum_money("price_with_disc").alias("amount")
     )
     days = with_rate_in_force(_with_master_data(orders, books), rate_card(books.whole_table("rate_sheet")))
     lacking = F.array(*(F.when(F.col(name).isNull(), name) for name in ("account", "cost", "rate")))

@@ -68,23 +68,14 @@ class TableSpec:
 
     def misfits(self, rows: DataFrame) -> Column:
         """The names of a row's columns whose values are too long or too large, joined by commas."""
-        names = (f"if({test}, '{name}', NULL)" for name, test in self._misfit_tests(rows).items())
-        return F.expr(f"concat_ws(',', {', '.join(names) or 'NULL'})")
-
-    def without_misfits(self, rows: DataFrame) -> DataFrame:
-        """The rows with null in place of every value that is too long or too large."""
-        tests = self._misfit_tests(rows)
-        cells = (f"if({tests[name]}, NULL, {name}) AS {name}" if name in tests else name for name in rows.columns)
-        return rows.selectExpr(*cells)
-
-    def _misfit_tests(self, rows: DataFrame) -> dict[str, str]:
         given, tests = dict(rows.dtypes), {}
         for name, declared in self.columns.items():
             if name in given and (limit := _length_limit(declared)):
                 tests[name] = f"length({name}) > {limit}"
             elif name in given and given[name] != declared:
                 tests[name] = f"{name} IS NOT NULL AND try_{self._cast(name, given[name])} IS NULL"
-        return tests
+        names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+        return F.expr(f"concat_ws(',', {names or 'NULL'})")
 
     def _converted(self, name: str, given: Mapping[str, str]) -> str:
         if name not in given:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -13,6 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -66,6 +69,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
+    """Run independent steps at once, each to its end, and then raise all their failures together."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        runs = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+    if failures := {name: run.exception() for name, run in runs.items() if run.exception()}:
+        raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(failures.values()))
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
     file_system, path = _locate(spark, pattern)

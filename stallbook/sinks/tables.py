@@ -10,13 +10,17 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import join_null_safe
 from stallbook.operators.ranking import Order, keep_best
-from stallbook.schema import UNSHARDED, TableSpec
+from stallbook.schema import TableSpec
 from stallbook.session import cached, list_paths, touch
 
 NULL_SHARD = "none"
 _COMPLETE_MARK = "_COMPLETE"
 
+# A shard starts out with this many writing tasks, which adaptive execution merges or splits further.
+WRITERS_PER_SHARD = 16
+
 
 def shard_name(value: object) -> str:
     """The name of the shard that holds the rows whose shard expression has this value."""
@@ -85,7 +89,7 @@ class Table:
         """Rewrite the shards that `rows` touch as `combine(their stored rows, rows)`."""
         batch = self.spec.conform(rows)
         if not self.exists():
-            self.overwrite_shards(combine(batch.limit(0), batch))
+            self.overwrite_shards(combine(self.read(), batch))
             return
         with cached(batch):
             if shards := self.shards_of(batch):
@@ -116,17 +120,14 @@ class Table:
 
     def with_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key is among `others`. Null keys equal each other."""
-        return self._join_on_key(rows, others, "left_semi")
+        return join_null_safe(rows, others.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
 
     def without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key is not among `others`. Null keys equal each other."""
-        return self._join_on_key(rows, others, "left_anti")
-
-    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*self.spec.keys).alias("_key")
-        return rows.select("*", key).join(others.select(key).distinct(), "_key", how).drop("_key")
+        return join_null_safe(rows, others.select(*self.spec.keys).distinct(), self.spec.keys, "left_anti")
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small shards into few files and splits a large one over many tasks."""
         sharded = self.spec.conform(rows).withColumn("shard", self.shard())
-        return sharded.hint("rebalance") if self.spec.shard == UNSHARDED else sharded.hint("rebalance", "shard")
+        writer = F.pmod(F.hash(*self.spec.keys or self.spec.columns), WRITERS_PER_SHARD)
+        return sharded.withColumn("writer", writer).hint("rebalance", "shard", "writer").drop("writer")

@@ -6,14 +6,14 @@ position for every other page. A job can thus get its records and its rejects fr
 A record field that is named like a page column, such as `account`, becomes `record_account`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallbook.functions.json_values import protect_numbers, strictly_typed, untyped_layout
+from stallbook.functions.json_values import parser_layout, protect_numbers, strictly_typed
 from stallbook.sources.feeds import Feed
 from stallbook.sources.inputs import read_input
 
@@ -21,10 +21,11 @@ PAGE_COLUMNS = ("page_id", "feed", "account", "load_date", "period_start", "peri
 ENTRY_COLUMNS = (*PAGE_COLUMNS, "state", "rejected_body", "position")
 BAD_STATES = ("blank", "malformed", "error")
 
+_ANY_OBJECT = "struct<>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+    "columnNameOfCorruptRecord": "complaint",
 }
 
 
@@ -45,21 +46,24 @@ def latest_first() -> list[Column]:
     return [F.desc("page_id"), F.desc("position")]
 
 
-def parse_records(body: Column, envelope: Sequence[str], record_type: str = "struct<>") -> Column:
+def parse_records(body: Column, envelope: Sequence[str], record_type: str = _ANY_OBJECT) -> Column:
     """The records of a good page, or null. Fields that `record_type` leaves out are checked and skipped."""
     layout = f"array<{record_type}>"
     for key in reversed(envelope):
         layout = f"struct<{key} {layout}>"
     # Spark stops reading after the first JSON value. The wrapper makes it notice whatever follows.
     wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{layout}>, closed boolean, unparsed string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"values array<{layout}>, closed boolean, complaint string", _STRICT_JSON)
+    # The parser also complains of a field of the wrong type, which it reads as null. Such a page is
+    # still good if it passes when no field is looked at.
+    excused = F.lit(False) if record_type == _ANY_OBJECT else parse_records(body, envelope).isNotNull()
 
     def checked(page: Column) -> Column:
         found = F.get(page["values"], 0)
         for key in envelope:
             found = found[key]
-        is_one_value = page["closed"] & page["unparsed"].isNull() & (F.size(page["values"]) == 1)
-        return F.when(is_one_value & ~F.exists(found, F.isnull), found)
+        is_one_value = page["closed"] & (F.size(page["values"]) == 1)
+        return F.when(is_one_value & ~F.exists(found, F.isnull) & (page["complaint"].isNull() | excused), found)
 
     # Binding the parsed page to a lambda variable keeps Spark from parsing it once per use.
     return F.transform(F.array(parsed), checked)[0]
@@ -84,28 +88,30 @@ def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
     )
 
 
-def unpack_fields(pages: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
-    """Entries with one VARIANT column for each of the named top-level fields."""
-    records = parse_records(F.col("body"), feed.envelope, _variant_struct(fields))
-    return _with_field_columns(_entries(pages, feed, records), fields)
+def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False) -> DataFrame:
+    """Entries under the feed's declared schema. A field that is absent or of another type is null.
 
+    With `keep_spelling`, the numbers in VARIANT fields are protected as `protect_numbers` describes.
+    """
+    schema = T.StructType.fromDDL(feed.record_schema)
+    entries = _entries(pages, feed, parser_layout(schema).simpleString(), keep_spelling)
+    fields = (f"{strictly_typed(f'record.{field.name}', field.dataType)} AS {_column(field.name)}" for field in schema)
+    return entries.selectExpr(*ENTRY_COLUMNS, *fields)
 
-def unpack_whole(pages: DataFrame, feed: Feed, keep_spelling: bool = False) -> DataFrame:
-    """Entries with the whole `record` as VARIANT. For `keep_spelling`, see `protect_numbers`."""
-    return _entries(pages, feed, _reparsed(feed, "variant", keep_spelling))
 
+def unpack_as_text(pages: DataFrame, feed: Feed, fields: Iterable[str]) -> DataFrame:
+    """Entries with a `record` that holds the named fields as text, whatever kind of value they were."""
+    return _entries(pages, feed, f"struct<{', '.join(f'{field} string' for field in fields)}>")
+
+
+def unpack_as_map(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Entries with a `record` that maps the names of all its fields to their text."""
+    return _entries(pages, feed, "map<string,string>")
 
-def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False) -> DataFrame:
-    """Entries under the feed's declared schema. A field that is absent or of another type is null."""
-    schema = T.StructType.fromDDL(feed.record_schema)
-    if keep_spelling:
-        records = _reparsed(feed, _variant_struct(schema.names), keep_spelling)
-        entries = _with_field_columns(_entries(pages, feed, records), schema.names)
-    else:
-        entries = unpack_fields(pages, feed, schema.names)
-    types = {_column_name(field.name): field.dataType for field in schema}
-    nested = entries.withColumns({name: F.col(name).try_cast(untyped_layout(types[name])) for name in types})
-    return nested.withColumns({name: F.expr(strictly_typed(name, types[name])) for name in types})
+
+def unpack_verbatim(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Entries with the whole `record` as VARIANT, its numbers protected as `protect_numbers` describes."""
+    return _entries(pages, feed, "variant", keep_spelling=True)
 
 
 def records_of(entries: DataFrame) -> DataFrame:
@@ -119,25 +125,14 @@ def bad_pages_of(entries: DataFrame) -> DataFrame:
     return bad.select(*PAGE_COLUMNS, "state", F.col("rejected_body").alias("body"))
 
 
-def _column_name(field: str) -> str:
+def _column(field: str) -> str:
     return f"record_{field}" if field in ENTRY_COLUMNS else field
 
 
-def _with_field_columns(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return entries.selectExpr(*ENTRY_COLUMNS, *(f"record.{field} AS {_column_name(field)}" for field in fields))
-
-
-def _variant_struct(fields: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'{field} variant' for field in fields)}>"
-
-
-def _reparsed(feed: Feed, record_type: str, keep_spelling: bool) -> Column:
-    """Records from a second parse of the good pages, for readings that cannot tell a good page themselves."""
+def _entries(pages: DataFrame, feed: Feed, record_type: str, keep_spelling: bool = False) -> DataFrame:
     body = F.col("body")
     records = parse_records(protect_numbers(body) if keep_spelling else body, feed.envelope, record_type)
-    return F.when(parse_records(body, feed.envelope).isNotNull(), records)
-
-
-def _entries(pages: DataFrame, feed: Feed, records: Column) -> DataFrame:
+    if keep_spelling:
+        records = F.when(parse_records(body, feed.envelope).isNotNull(), records)
     classified = classify_pages(pages.where(F.col("feed") == feed.name), records)
     return classified.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records")

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import MONEY
+from stallbook.functions.amounts import MONEY, sum_money
 from stallbook.operators.ordered import running_total
 from stallbook.operators.shaping import all_present
 from stallbook.plans.ads.spend import CAMPAIGN_DAY, is_cash
 from stallbook.schema import TableSpec, by_month
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.streaming.history import History
+from stallbook.streaming.history import History, near_dates_of
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
 BUDGET_ALERTS = TableSpec(
@@ -51,7 +51,7 @@ def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame
     alerts = warehouse.table(BUDGET_ALERTS)
     new = history.record(_per_moment(charges), batch_id)
 
-    moments = _per_moment(alerts.with_keys(history.through(batch_id), new))
+    moments = _per_moment(alerts.with_keys(history.through(batch_id).where(near_dates_of(new)), new))
     minute = F.expr("cast(upd_time - cast(date AS timestamp_ntz) AS bigint) div 60")
     spent = running_total(moments, F.col("upd_sum"), ["upd_time"], CAMPAIGN_DAY, slice_by=minute)
     crossings = spent.where(F.col("running_total") > daily_limit).groupBy(*CAMPAIGN_DAY).agg(
@@ -63,4 +63,4 @@ def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame
 
 
 def _per_moment(charges: DataFrame) -> DataFrame:
-    return charges.groupBy(*CAMPAIGN_DAY, "upd_time").agg(F.sum("upd_sum").alias("upd_sum"))
+    return charges.groupBy(*CAMPAIGN_DAY, "upd_time").agg(sum_money("upd_sum").alias("upd_sum"))

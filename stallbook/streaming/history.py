@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.schema import TableSpec
@@ -24,3 +24,10 @@ class History:
     def through(self, batch_id: int) -> DataFrame:
         """The rows of all batches up to and including this one."""
         return self.table.read().where(F.col("batch_id") <= batch_id)
+
+
+def near_dates_of(rows: DataFrame, days: int = 0) -> Column:
+    """A filter on `date` that covers the rows' dates, give or take `days`, and lets a scan skip older files."""
+    first_day, last_day = rows.agg(F.min("date"), F.max("date")).first()
+    start, end = (F.date_add(F.lit(day).cast("date"), shift) for day, shift in ((first_day, -days), (last_day, days)))
+    return F.col("date").between(start, end) | F.col("date").isNull()

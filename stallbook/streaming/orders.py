@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import MONEY, PRICE, money
+from stallbook.functions.amounts import MONEY, PRICE, money, sum_money
 from stallbook.functions.text import has_order_id
 from stallbook.operators.shaping import union_all
 from stallbook.schema import TableSpec, by_month
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.streaming.history import History
+from stallbook.streaming.history import History, near_dates_of
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
 # The columns of an order's version, most significant first: the greatest version counts.
@@ -48,9 +48,10 @@ def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None
         booked = bookings.record(signed.where("version IS NOT NULL").select("srid", "version.*", "sign"), batch_id)
 
     totals = warehouse.table(DAILY_ORDERS)
-    affected = totals.with_keys(bookings.through(batch_id), booked).groupBy(*DAILY_ORDERS.keys).agg(
+    nearby = bookings.through(batch_id).where(near_dates_of(booked))
+    affected = totals.with_keys(nearby, booked).groupBy(*DAILY_ORDERS.keys).agg(
         F.sum("sign").alias("order_count"),
-        money(F.sum(F.col("sign") * F.col("price_with_disc"))).alias("orders_sum"),
+        money(sum_money(F.col("sign") * F.col("price_with_disc"))).alias("orders_sum"),
     )
     totals.replace_keys(booked, affected.where(F.col("order_count") > 0))
 
@@ -81,9 +82,11 @@ def match_events(warehouse: Warehouse, max_lag_days: int, events: DataFrame, bat
     """
     columns = {"srid": "string", "date": "date", "is_sale": "boolean"}
     seen = History(warehouse, "order_sale_events", columns)
-    new = seen.record(events.distinct().join(seen.through(batch_id - 1), list(columns), "left_anti"), batch_id)
+    nearby = near_dates_of(events, max_lag_days)
+    earlier = seen.through(batch_id - 1).where(nearby)
+    new = seen.record(events.distinct().join(earlier, list(columns), "left_anti"), batch_id)
 
-    related = seen.through(batch_id).join(new, "srid", "left_semi").select("srid", "date", "batch_id", "is_sale")
+    related = seen.through(batch_id).where(nearby).join(new, "srid", "left_semi")
     orders = related.where("NOT is_sale").drop("is_sale").toDF("srid", "order_date", "order_batch")
     sales = related.where("is_sale").drop("is_sale").toDF("srid", "sale_date", "sale_batch")
     pairs = orders.join(sales, "srid").withColumn("lag_days", F.datediff("sale_date", "order_date"))

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import csv
+import io
 import json
 import math
 from collections import Counter
@@ -145,6 +147,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(list(map(tuple, result.collect())), expected_rows)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def published_lines(folder: Path) -> list[list[str]]:
     """The lines of a report's files, in the order of their paths."""
     lines = []

@@ -69,6 +69,13 @@ def test_a_mean_just_below_a_half_is_not_rounded_twice(spark):
     assert kopecks.agg(F.round(amounts.mean("price"), 2)).first()[0] == 0
 
 
+def test_money_sums_are_exact_for_every_size_of_amount(spark):
+    kopecks = F.expr("xxhash64(id) % cast(pow(10, id % 15 + 1) AS bigint)")
+    rows = spark.range(300_000).select("id", (kopecks * Decimal("0.01")).cast("decimal(15,2)").alias("amount"))
+    sums = rows.groupBy(F.col("id") % 100_000).agg((amounts.sum_money("amount") == F.sum("amount")).alias("equal"))
+    assert sums.where("equal").count() == 100_000
+
+
 def test_margin_is_zero_without_revenue(spark):
     margins = evaluate(spark, amounts.MONEY, [2000, 0, None], lambda revenue: amounts.margin_percent(F.lit(300), revenue))
     assert margins == [15, 0, 0]

@@ -92,11 +92,11 @@ def test_the_full_ledger_holds_the_last_version_of_each_line(spark, data_dir, jo
 
 
 def test_an_oversized_percent_is_reported_and_its_line_kept(spark, inputs, tmp_path):
-    line = {"rrd_id": 1, "ppvz_kvw_prc": 1234.5, "ppvz_for_pay": "10,005", "sale_percent": 12.5}
+    line = {"rrd_id": 1, "ppvz_kvw_prc": 1234.5, "ppvz_for_pay": "10,005", "sale_percent": 12.5, "rr_dt": "soon"}
     stored = ledger_weekly_load(spark, inputs(api_pages=[page(1, "ledger", [line])]), tmp_path)
     assert tuples(stored, "ppvz_kvw_prc", "ppvz_for_pay", "sale_percent") == [(None, Decimal("10.01"), 13)]
-    reported = rejects(spark, tmp_path, "ledger_oversized")
-    assert tuples(reported, "oversized", "ppvz_kvw_prc") == [("ppvz_kvw_prc", Decimal("1234.5"))]
+    reported = tuples(rejects(spark, tmp_path, "ledger_values"), "rrd_id", "field", "text")
+    assert reported == [(1, "ppvz_kvw_prc", "1234.5"), (1, "rr_dt", "soon")]
 
 
 def test_a_backfill_does_not_undo_a_later_correction(spark, inputs, tmp_path):

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from stallbook.operators import joins
 from stallbook.operators.components import connected_components
-from stallbook.operators.ordered import allocate, number_rows, running_total, weighted_median, with_previous
+from stallbook.operators.medians import median_and_deviation
+from stallbook.operators.ordered import allocate, number_rows, running_total, with_previous
 from stallbook.operators.ranking import first_n, keep_best, rows_at_max
 from stallbook.operators.shaping import stringify, union_all, update_columns, zero_fill
-from tests.helpers import day, frame, tuples
+from tests.helpers import day, frame, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -80,11 +81,16 @@ def test_previous_values_cross_slices(spark, skewed, slice_width):
     assert tuples(linked, "at", "previous") == sorted(expected)
 
 
-def test_weighted_median_is_the_lower_middle_value(spark, skewed):
-    values = [(key, place % 37) for key, place, _ in skewed] + [(8, 1), (8, 2)]
-    counts = frame(spark, "k int, v int, n bigint", *((*pair, count) for pair, count in Counter(values).items()))
-    medians = {row.k: (row["median"], row.n) for row in weighted_median(counts, ["k"], "v", "n").collect()}
-    assert medians == {key: (statistics.median_low(v for _, v in rows), len(rows)) for key, rows in by_key(values).items()}
+@pytest.mark.parametrize("min_hot_rows", [100, 10**6])
+def test_medians_are_the_lower_middle_values(spark, skewed, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", min_hot_rows)
+    values = [(key or 0, place**2 % 1009) for key, place, _ in skewed + skewed[:90]] + [(8, 1), (8, 2)]
+    expected = []
+    for key, rows in by_key(values).items():
+        median = statistics.median_low(value for _, value in rows)
+        expected.append((key, len(rows), median, statistics.median_low(abs(value - median) for _, value in rows)))
+    rows = frame(spark, "k int, v int", *values, (8, None), (None, 1))
+    assert tuples(median_and_deviation(rows, "k", "v")) == sorted(expected)
 
 
 @pytest.mark.parametrize("amount", ["0", "0.01", "-100.00", "999999999999.99"])
@@ -114,6 +120,19 @@ def test_lookup_keeps_copies_of_a_hot_row_spread_over_tasks(spark):
     assert max(size for _, size in sizes) < 600_000 / 8
 
 
+def test_adaptive_lookup_lets_spark_split_a_join_with_an_aggregate(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    facts = spark.range(100_000, numPartitions=8).select("id", F.greatest("id", F.lit(90_000)).alias("k"))
+    joined = joins.adaptive_lookup(facts, facts.groupBy("k").count(), ["k"]).agg(F.count("count"), F.max("id"))
+    assert joined.collect() == [(100_000, 99_999)]
+    assert "skew=true" in plan_of(joined)
+
+
 def test_as_of_takes_the_latest_version_that_has_started(spark):
     start = day("2026-01-01")
     versions = frame(spark, "k int, since date, price int", (1, start + timedelta(2), 10), (1, start + timedelta(4), None),

@@ -41,11 +41,10 @@ def test_conform_adds_drops_orders_and_rounds(spark):
     assert tuples(spec.conform(rows)) == [(None, -3), (None, 2), (None, 3)]
 
 
-def test_values_that_do_not_fit_are_named_blanked_or_refused(spark):
+def test_values_that_do_not_fit_are_named_or_refused(spark):
     spec = TableSpec("t", {"percent": "decimal(5,2)", "name": "varchar(3)"})
     rows = frame(spark, "percent decimal(9,3), name string", ("999.994", "яяя"), ("999.995", "a"), (None, "long"))
     assert tuples(rows.select(spec.misfits(rows))) == [("",), ("name",), ("percent",)]
-    assert [name for _, name in tuples(spec.without_misfits(rows))] == [None, "a", "яяя"]
     for name, message in (("a", "NUMERIC_VALUE_OUT_OF_RANGE"), ("long", "longer than 3")):
         with pytest.raises(Exception, match=message):
             spec.conform(rows.where(F.col("name") == name)).collect()
