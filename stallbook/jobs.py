@@ -5,7 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stallbook.plans.ads.campaigns import ad_stats_daily, campaign_registry, campaign_request_batches
-from stallbook.plans.ads.spend import ad_spend_split_by_campaign, ad_spend_split_by_day, product_ad_share
+from stallbook.plans.ads.spend import (
+    ad_campaign_performance,
+    ad_spend_split_by_campaign,
+    ad_spend_split_by_day,
+    product_ad_share,
+)
 from stallbook.plans.catalog.cards import card_attribute_values, vat_due_by_month
 from stallbook.plans.catalog.families import product_family_groups
 from stallbook.plans.catalog.unit_sheet import unit_sheet_column_patch, unit_sheet_import, vat_enrichment
@@ -30,7 +35,13 @@ from stallbook.plans.ledger.estimates import (
     approx_rolling_distinct_orders,
 )
 from stallbook.plans.ledger.load import ledger_backfill, ledger_weekly_load
-from stallbook.plans.ledger.payout import payout_by_account, payout_running_balance, payout_total
+from stallbook.plans.ledger.payout import (
+    payout_by_account,
+    payout_incomplete_reports,
+    payout_running_balance,
+    payout_total,
+)
+from stallbook.plans.ledger.quality import ledger_arrival_delay, ledger_repeated_lines
 from stallbook.plans.ledger.reconciliation import ledger_sales_reconciliation, ledger_weekly_daily_reconciliation
 from stallbook.plans.ledger.statements import (
     ledger_subtotals,
@@ -51,6 +62,7 @@ from stallbook.plans.models.day_factors import demand_day_factors
 from stallbook.plans.models.elasticity import price_elasticity
 from stallbook.plans.models.forecast import order_demand_forecast
 from stallbook.plans.models.segments import product_abc_xyz, product_segments
+from stallbook.plans.operations.accounts import account_spelling_audit
 from stallbook.plans.operations.adhoc import adhoc_sql_report
 from stallbook.plans.operations.landing import landed_page_audit, reload_coverage
 from stallbook.plans.operations.nightly import nightly_run
@@ -84,6 +96,7 @@ _JOBS = (
     ad_spend_split_by_day,
     ad_spend_split_by_campaign,
     product_ad_share,
+    ad_campaign_performance,
     card_attribute_values,
     vat_due_by_month,
     product_family_groups,
@@ -116,6 +129,9 @@ _JOBS = (
     payout_by_account,
     payout_total,
     payout_running_balance,
+    payout_incomplete_reports,
+    ledger_arrival_delay,
+    ledger_repeated_lines,
     ledger_sales_reconciliation,
     ledger_weekly_daily_reconciliation,
     ledger_subtotals,
@@ -134,6 +150,7 @@ _JOBS = (
     order_demand_forecast,
     product_abc_xyz,
     product_segments,
+    account_spelling_audit,
     adhoc_sql_report,
     landed_page_audit,
     reload_coverage,

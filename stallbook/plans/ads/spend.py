@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import NON_CASH_PAYMENTS
-from stallbook.functions.amounts import MONEY, money, quotient, ratio, sum_money
-from stallbook.functions.periods import month_start
+from stallbook.functions.amounts import MONEY, money, quotient, ratio, sum_money, total
+from stallbook.functions.periods import month_start, week_start
 from stallbook.functions.text import account_key
 from stallbook.operators.joins import lookup
 from stallbook.operators.shaping import all_present, union_all
@@ -78,3 +78,22 @@ def product_ad_share(spark: SparkSession, data_dir: str) -> DataFrame:
         money("ordered").alias("orders_sum"),
         F.when(F.col("ordered") > 0, ratio(F.col("ad_spend"), F.col("ordered"))).alias("ad_share"),
     )
+
+
+def ad_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, clicks and spend per campaign and week, with the click rate and the cost of a click.
+
+    Statistics repeat as the day goes on, so each campaign, day and product counts with its highest figures.
+    """
+    charges, statistics = read_inputs(spark, data_dir, "advert_spend", "advert_stat")
+    shown = statistics.groupBy(F.col("campaign_id").alias("advert_id"), "date", "article_id").agg(
+        F.max("view_count").alias("views"), F.max("click_count").alias("clicks")
+    )
+    known = union_all(shown, charges).where(all_present(*CAMPAIGN_DAY))
+    weeks = known.groupBy("advert_id", week_start("date")).agg(
+        total("views").alias("views"), total("clicks").alias("clicks"), money(sum_money("upd_sum")).alias("spend")
+    )
+    views, clicks, spend = map(F.col, ("views", "clicks", "spend"))
+    return weeks.withColumns(
+        {"click_rate": ratio(clicks, views), "cost_per_click": quotient(spend, clicks).cast(MONEY)}
+    )

@@ -1,6 +1,6 @@
 """Product cards and the VAT rates they carry."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import VAT_CHARACTERISTIC
@@ -57,25 +57,24 @@ def vat_due_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """VAT contained in settled sales net of returns, per account, month and the rate known on each day."""
     lines = read_dated_lines(spark, data_dir).where(is_sale() | is_return())
     days = lines.groupBy("account", "nm_id", "date_from").agg(F.sum(signed("retail_amount")).alias("amount"))
-    day = F.col("date_from")
-    in_force = (day >= F.coalesce("known_from", day)) & (day <= F.coalesce("known_to", day))
-    rated = days.join(_rate_periods(read_pages(spark, data_dir)), (F.col("product") == F.col("nm_id")) & in_force, "left")
-    months = rated.groupBy("account", month_start(day), "vat_rate").agg(money(F.sum("amount")).alias("gross"))
+    rated = with_vat_rate_on(days, rate_histories(read_pages(spark, data_dir)), "date_from")
+    months = rated.groupBy("account", month_start("date_from"), "vat_rate").agg(money(F.sum("amount")).alias("gross"))
     rate = F.col("vat_rate").cast("bigint")
     return months.withColumn("vat", quotient(F.col("gross") * rate, 100 + rate).cast(MONEY))
 
 
-def _rate_periods(pages: DataFrame) -> DataFrame:
-    """The days on which each card was a product's latest. The very first card also covers all earlier days."""
+def rate_histories(pages: DataFrame) -> DataFrame:
+    """Per product, the first and last stated rate of each load, oldest first: one element per day at most."""
     cards = with_stated_rate(card_entries(pages)).where("states_rate")
     arrival = F.struct("page_id", "position", "vat_rate")
     loads = cards.groupBy("nm_id", "load_date").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    by_load = Window.partitionBy("nm_id").orderBy("load_date")
-    linked = loads.withColumns({"load_no": F.row_number().over(by_load), "next": F.lead("load_date").over(by_load)})
-    periods = linked.selectExpr(
-        "nm_id AS product",
-        "load_no",
-        """stack(2, NULL, load_date - 1, first.vat_rate,
-                    load_date, next - 1, last.vat_rate) AS (known_from, known_to, vat_rate)""",
+    return loads.groupBy("nm_id").agg(
+        F.sort_array(F.collect_list(F.struct("load_date", "first", "last"))).alias("loads")
     )
-    return periods.where(F.col("known_from").isNotNull() | (F.col("load_no") == 1))
+
+
+def with_vat_rate_on(product_days: DataFrame, histories: DataFrame, day: str) -> DataFrame:
+    """Add the `vat_rate` of the last card loaded by that day. The very first card covers all earlier days."""
+    known = F.try_element_at(F.filter("loads", lambda load: load["load_date"] <= F.col(day)), F.lit(-1))
+    card = F.coalesce(known["last"], F.get("loads", 0)["first"])
+    return product_days.join(histories, "nm_id", "left").withColumn("vat_rate", card["vat_rate"]).drop("loads")

@@ -76,8 +76,12 @@ def funnel_monthly_load(
     month-to-date snapshots of one month all stay and must never be summed. Once the table is filled, pass
     `landed_since` to read only the new pages.
     """
-    warehouse = Warehouse(spark, output_dir, as_of)
     pages = read_pages(spark, data_dir).where(landed(as_of, landed_since))
+    return merge_snapshots(Warehouse(spark, output_dir, as_of), pages)
+
+
+def merge_snapshots(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Upsert the last version of every snapshot on the pages and return the monthly table as read back."""
     oldest_day = F.add_months(F.trunc("load_date", "month"), 1 - RELOAD_MONTHS)
     is_due = F.col("date").between(oldest_day, F.date_sub("load_date", 1))
     with cached(monthly_entries(pages)) as entries:

@@ -10,9 +10,10 @@ from stallbook.functions.amounts import PRICE, mean, ratio, total
 from stallbook.functions.periods import week_start, year_to_date
 from stallbook.operators.ordered import number_rows
 from stallbook.operators.shaping import zero_fill
-from stallbook.plans.funnel.loads import funnel_monthly_load
+from stallbook.plans.funnel.loads import merge_snapshots
 from stallbook.plans.funnel.records import read_current_funnel
 from stallbook.sinks.warehouse import Warehouse
+from stallbook.sources.pages import landed, read_pages
 
 ROLLUP_SUMS = (
     "open_count", "cart_count", "order_count", "orders_sum",
@@ -53,12 +54,11 @@ def funnel_year_to_date(
     as_of: date = AS_OF,
     refreshed_at: datetime = REFRESHED_AT,
 ) -> DataFrame:
-    """Bring the monthly funnel table up to date and publish this year's snapshots."""
-    this_year = year_to_date(as_of)
-    snapshots = funnel_monthly_load(spark, data_dir, output_dir, as_of, landed_since=this_year.first_day)
+    """Bring this year's monthly funnel snapshots up to date and publish them."""
+    warehouse, this_year = Warehouse(spark, output_dir, "year-to-date"), year_to_date(as_of)
+    snapshots = merge_snapshots(warehouse, read_pages(spark, data_dir).where(landed(as_of, this_year.first_day)))
     rows = zero_fill(snapshots.where(this_year.holds()).select(*YEAR_TO_DATE_COLUMNS))
-    report = Warehouse(spark, output_dir).report("funnel_year_to_date")
-    return report.replace(rows, ["date", "account", "nm_id"], refreshed_at)
+    return warehouse.report("funnel_year_to_date").replace(rows, ["date", "account", "nm_id"], refreshed_at)
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

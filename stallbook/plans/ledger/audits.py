@@ -11,13 +11,12 @@ from stallbook.operators.ordered import with_previous
 from stallbook.operators.ranking import first_n
 from stallbook.plans.ledger.fields import LINE_KEY, SENT_FIELDS
 from stallbook.plans.ledger.lines import WITHHELD
-from stallbook.plans.ledger.load import ledger_entries
 from stallbook.session import checkpoint
 from stallbook.sources import feeds
-from stallbook.sources.pages import read_pages, records_of, unpack_as_map, unpack_as_text
+from stallbook.sources.pages import read_pages, records_of, unpack, unpack_as_map, unpack_as_text
 
 # The amounts from which a payout is computed.
-PAYOUT_AMOUNTS = dict.fromkeys(("ppvz_for_pay", *WITHHELD), PRICE)
+PAYOUT_AMOUNTS = ("ppvz_for_pay", *WITHHELD)
 
 # The fields that are searched for values too large for a decimal(5,2) column.
 AUDITED_FIELDS = (
@@ -34,6 +33,12 @@ AUDITED_FIELDS = (
 PAGES_PER_SLICE = 256
 
 
+def payout_records(pages: DataFrame) -> DataFrame:
+    """The key and the payout amounts of every record on the settlement pages, repeats included."""
+    records = records_of(unpack(pages, feeds.LEDGER, text_fields=PAYOUT_AMOUNTS))
+    return records.withColumns({name: leniently_typed(F.col(name), PRICE) for name in PAYOUT_AMOUNTS})
+
+
 def ledger_overflow_audit(
     spark: SparkSession,
     data_dir: str,
@@ -93,9 +98,8 @@ def ledger_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payout amount that changed when a settlement line was sent again; a load overwrites these."""
-    types = {"realizationreport_id": "bigint", "rrd_id": "bigint", "srid": "string", **PAYOUT_AMOUNTS}
     versions = with_previous(
-        records_of(ledger_entries(read_pages(spark, data_dir), types)),
+        payout_records(read_pages(spark, data_dir)),
         F.struct(*PAYOUT_AMOUNTS),
         order=["page_id", "position"],
         per=LINE_KEY,

@@ -1,6 +1,8 @@
 """What a settlement line means."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +63,21 @@ def net_payout() -> Column:
     return signed("ppvz_for_pay") - charges(WITHHELD)
 
 
+def payable_terms() -> dict[str, Column]:
+    """Aggregates: the proceeds of sales, followed by everything that is subtracted from them."""
+    return {
+        "sales_pay": sum_money("ppvz_for_pay", is_sale()),
+        "returns_pay": sum_money("ppvz_for_pay", is_return()),
+        **{charge: sum_money(charge) for charge in WITHHELD},
+    }
+
+
 def total_payable() -> Column:
     """Aggregate: proceeds of sales, less returns and withheld charges.
 
     Unlike a sum of `net_payout`, this is null if a whole column is missing: the amount is then unknown.
     """
-    payable = sum_money("ppvz_for_pay", is_sale()) - sum_money("ppvz_for_pay", is_return())
-    for charge in WITHHELD:
-        payable -= sum_money(charge)
-    return payable
+    return reduce(operator.sub, payable_terms().values())
 
 
 def loan_repayments() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.functions.json_values import leniently_typed
-from stallbook.functions.periods import Period
+from stallbook.functions.periods import trailing_weeks
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY, SENT_FIELDS
 from stallbook.schema import TableSpec
 from stallbook.session import cached
@@ -60,15 +60,11 @@ def ledger_weekly_load(
 
 
 def ledger_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date = date(2025, 10, 27),
-    last_day: date = AS_OF,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, weeks: int = 52
 ) -> DataFrame:
-    """Load the weeks that start in a range of days into the 82-column ledger, whenever their pages landed."""
-    warehouse = Warehouse(spark, output_dir)
-    merge_pages(warehouse, read_pages(spark, data_dir).where(Period(first_day, last_day).holds("period_start")))
+    """Load the whole weeks up to `as_of` into the 82-column ledger, however late their pages landed."""
+    warehouse = Warehouse(spark, output_dir, f"backfill-{as_of}")
+    merge_pages(warehouse, read_pages(spark, data_dir).where(trailing_weeks(as_of, weeks).holds("period_start")))
     return read_full_ledger(warehouse)
 
 
@@ -77,16 +73,16 @@ def read_full_ledger(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(FULL_LEDGER).read().drop("page_id", "position")
 
 
-def merge_pages(warehouse: Warehouse, pages: DataFrame, run: object = None) -> None:
+def merge_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert the last version of every line on the pages.
 
     A value that is junk or too large for its column is stored as null and listed among the rejects as it was
     sent. Dropping its line instead would lose that line's money over a stray percent.
     """
     with cached(ledger_entries(pages, SENT_FIELDS)) as entries:
-        warehouse.set_aside("ledger_pages", bad_pages_of(entries), run)
+        warehouse.set_aside("ledger_pages", bad_pages_of(entries))
         unreadable = entries.select("page_id", "position", *LINE_KEY, F.inline("unreadable"))
-        warehouse.set_aside("ledger_values", unreadable, run)
+        warehouse.set_aside("ledger_values", unreadable)
         warehouse.table(FULL_LEDGER).upsert_best(records_of(entries), latest_first())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, CREDIT_HEADER, PAYABLE_HEADER, REFRESHED_AT
 from stallbook.functions.amounts import money, sum_money
-from stallbook.plans.ledger.lines import loan_repayments, net_payout, read_dated_lines, total_payable
+from stallbook.plans.ledger.lines import loan_repayments, net_payout, payable_terms, read_dated_lines, total_payable
 from stallbook.sinks.warehouse import Warehouse
 
 HEADERS = {"total_payable": PAYABLE_HEADER, "credit": CREDIT_HEADER}
@@ -72,3 +72,16 @@ def payout_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         money(F.sum(paid).over(so_far)).alias("balance"),
         money(F.sum(repaid).over(so_far)).alias("loans_repaid"),
     )
+
+
+def payout_incomplete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report days that the payout report shows as 0 only because a whole money column is missing.
+
+    `known_payable` is what the columns that did arrive add up to.
+    """
+    terms = payable_terms()
+    missing = F.concat_ws(",", *(F.when(amount.isNull(), name) for name, amount in terms.items()))
+    days = read_dated_lines(spark, data_dir).groupBy("date_from", "account").agg(
+        F.count("*").alias("line_count"), missing.alias("missing"), sum_money(net_payout()).alias("known_payable")
+    )
+    return days.where(F.col("missing") != "")

@@ -8,12 +8,11 @@ from stallbook.functions.text import has_order_id
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import union_all
-from stallbook.plans.ledger.audits import PAYOUT_AMOUNTS
+from stallbook.plans.ledger.audits import PAYOUT_AMOUNTS, payout_records
 from stallbook.plans.ledger.lines import is_sale
-from stallbook.plans.ledger.load import ledger_entries
 from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_input, read_inputs
-from stallbook.sources.pages import latest_first, read_pages, records_of
+from stallbook.sources.pages import latest_first, read_pages
 
 
 def ledger_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def ledger_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def ledger_weekly_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and week, how many weekly settlement lines match, differ from or lack a daily line."""
-    records = records_of(ledger_entries(read_pages(spark, data_dir), {"rrd_id": "bigint", **PAYOUT_AMOUNTS}))
+    records = payout_records(read_pages(spark, data_dir))
     latest = keep_best(records.where(F.col("rrd_id").isNotNull()), ["rrd_id"], latest_first())
     weekly = checkpoint(latest.select("rrd_id", "account", "period_start", *PAYOUT_AMOUNTS))
     daily = read_input(spark, data_dir, "daily_ledger")

@@ -62,7 +62,8 @@ def _first_sightings(lines: DataFrame) -> DataFrame:
     order's set of cells is bounded by the size of the statement.
     """
     orders = lines.groupBy("srid").agg(F.sort_array(F.collect_set(F.struct(*STATEMENT_LEVELS))).alias("cells"))
-    pairs = orders.selectExpr("inline(transform(cells, (cell, i) -> struct(cell, get(cells, i - 1)))) AS (cell, before)")
+    neighbours = F.transform("cells", lambda cell, index: F.struct(cell, F.get("cells", index - 1)))
+    pairs = orders.select(F.inline(neighbours).alias("cell", "before"))
     same_so_far = [F.col("before").isNotNull()]
     for level in STATEMENT_LEVELS:
         same_so_far.append(same_so_far[-1] & F.col("cell")[level].eqNullSafe(F.col("before")[level]))

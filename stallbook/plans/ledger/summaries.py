@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.amounts import MONEY, money, sum_money
 from stallbook.functions.periods import week_start
 from stallbook.operators.shaping import union_all
-from stallbook.plans.ledger.lines import FEES, WITHHELD, is_loan, is_return, is_sale, loan_repayments, total_payable
+from stallbook.plans.ledger.lines import FEES, WITHHELD, is_loan, loan_repayments, payable_terms, total_payable
 from stallbook.schema import TableSpec, by_week
 from stallbook.session import run_side_by_side
 from stallbook.sinks.tables import shard_name
@@ -47,9 +47,8 @@ def _charged(lines: DataFrame, charge: str, keys: Sequence[str]) -> DataFrame:
 def weekly_totals(lines: DataFrame) -> DataFrame:
     """Proceeds, returns, every kind of charge, loan repayments and the amount payable per week and account."""
     measures = {
-        "sales_pay": sum_money("ppvz_for_pay", is_sale()),
-        "returns_pay": sum_money("ppvz_for_pay", is_return()),
-        **{charge: sum_money(charge) for charge in WITHHELD + FEES},
+        **payable_terms(),
+        **{fee: sum_money(fee) for fee in FEES},
         "credit": loan_repayments(),
         "total_payable": total_payable(),
     }

@@ -1,6 +1,5 @@
 """Classes of products for planning stock and advertising."""
 
-import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -17,7 +16,8 @@ from stallbook.session import checkpoint
 from stallbook.sources.inputs import read_input
 
 FEATURES = ("traffic", "cart_rate", "order_rate")
-PRODUCTS_PER_TASK = 100_000
+PRODUCTS_PER_TASK = 250_000
+MIN_TASKS = 8
 
 
 def product_abc_xyz(spark: SparkSession, data_dir: str, as_of: date = AS_OF, weeks: int = 12) -> DataFrame:
@@ -66,14 +66,15 @@ def product_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> D
 def cluster(products: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     """Add a k-means `segment` over the FEATURES, each scaled to unit variance."""
     products = checkpoint(products)
-    product_count, *deviations = products.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
+    unless_constant = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
+    product_count, *deviations = products.agg(F.count("*"), *unless_constant).first()
     scaled = [F.col(name) / deviation for name, deviation in zip(FEATURES, deviations) if deviation]
     if not scaled:
         return products.withColumn("segment", F.lit(0))
 
     # The starting centres are sampled per partition. A layout that depends on the rows alone makes them,
     # and so the segments, the same on every run.
-    layout = products.repartition(math.ceil(product_count / PRODUCTS_PER_TASK), "nm_id")
+    layout = products.repartition(MIN_TASKS + product_count // PRODUCTS_PER_TASK, "nm_id")
     points = layout.sortWithinPartitions("nm_id").withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -51,7 +51,7 @@ class Books:
 
 def pnl_table(name: str, measures: dict[str, str] | None = None) -> TableSpec:
     """A table of measures per account and day; by default the whole-number PNL_MEASURES."""
-    columns = {"account": "varchar(255)", **(measures or dict.fromkeys(PNL_MEASURES, "bigint")), "date": "date"}
+    columns = {"account": "string", **(measures or dict.fromkeys(PNL_MEASURES, "bigint")), "date": "date"}
     return TableSpec(name, columns, tuple(ACCOUNT_DAY), by_month("date"))
 
 

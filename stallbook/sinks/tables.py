@@ -46,7 +46,7 @@ class Table:
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some shards; no rows if the table does not exist."""
         if not self.exists():
-            return self.spec.conform(self.spark.range(0).select())
+            return self.spec.conform(self.spark.range(1).select()).limit(0)
         stored = self.spark.read.schema(f"{self.spec.ddl}, shard string").parquet(self.path)
         return (stored if shards is None else stored.where(F.col("shard").isin(*shards))).drop("shard")
 

@@ -1,7 +1,6 @@
 """The output folder of the jobs."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,18 @@ from stallbook.sinks.tables import Table
 class Warehouse:
     """A folder with `tables/`, `reports/`, `sheets/`, `rejects/`, `models/` and `streams/` inside.
 
-    Without a `root`, a new folder in the session's shared storage is used. `as_of` names the run, so that
-    running a day again replaces that day's rejects and keeps those of other days.
+    Without a `root`, a new folder in the session's shared storage is used. `run` labels the rejects, usually
+    with the business day, so that running a day again replaces its rejects and keeps those of other days.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, as_of: date | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, run: object = "latest"):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
-        self.as_of = as_of
+        self.run = run
+
+    def for_batch(self, batch_id: int) -> "Warehouse":
+        """The same folder, with rejects labelled by a stream's batch."""
+        return Warehouse(self.spark, self.root, f"batch-{batch_id}")
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
@@ -44,10 +47,9 @@ class Warehouse:
         sheet.orderBy("row_no").write.mode("overwrite").parquet(path)
         return self.spark.read.schema(sheet.schema).parquet(path)
 
-    def set_aside(self, name: str, rows: DataFrame, run: object = None) -> None:
+    def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep rows that need a person's attention under `rejects/<name>/run=<run>`."""
-        label = next(label for label in (run, self.as_of, "latest") if label is not None)
-        rows.hint("rebalance").write.mode("overwrite").parquet(self.path("rejects", name, f"run={label}"))
+        rows.hint("rebalance").write.mode("overwrite").parquet(self.path("rejects", name, f"run={self.run}"))
 
     def load(self, spec: TableSpec, rows: DataFrame, prefer: Order) -> DataFrame:
         """Upsert the preferred row of each key and return the table as read back.
@@ -56,7 +58,9 @@ class Warehouse:
         row takes its place, since that would pass off superseded figures as current.
         """
         has_key = all_present(*spec.keys)
-        chosen = keep_best(rows.where(has_key), spec.keys, prefer).unionByName(rows.where(~has_key))
+        # Rows without a key compete with nothing but their own exact copies, so one scan serves both kinds.
+        singled_out = rows.withColumn("_keyless", F.when(~has_key, F.to_json(F.struct("*"))))
+        chosen = keep_best(singled_out, [*spec.keys, "_keyless"], prefer).drop("_keyless")
         problem = F.when(has_key, spec.misfits(rows)).otherwise("null key")
         table = self.table(spec)
         with cached(chosen.withColumn("problem", problem)) as checked:

@@ -24,8 +24,8 @@ UNIFIED_CAMPAIGNS = Feed("campaigns_unified", (), "advertId bigint, status int,
 MANUAL_CAMPAIGNS = Feed("campaigns_manual", ("adverts",), "id bigint, status int")
 SUPPLY_ORDERS = Feed("supply_orders", (), "account string, order_id bigint, supply_id string")
 
-# Settlement lines are typed leniently by the ledger load, and ad statistics are passed on unread.
-LEDGER = Feed("ledger")
+# The other fields of a settlement line are loosely typed, and ad statistics are passed on unread.
+LEDGER = Feed("ledger", (), "realizationreport_id bigint, rrd_id bigint, srid string")
 AD_STATS = Feed("ad_stats")
 
 FEEDS = (FUNNEL_MONTH, CARDS, UNIFIED_CAMPAIGNS, MANUAL_CAMPAIGNS, SUPPLY_ORDERS, LEDGER, AD_STATS)

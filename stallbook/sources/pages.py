@@ -51,22 +51,18 @@ def parse_records(body: Column, envelope: Sequence[str], record_type: str = _ANY
     layout = f"array<{record_type}>"
     for key in reversed(envelope):
         layout = f"struct<{key} {layout}>"
-    # Spark stops reading after the first JSON value. The wrapper makes it notice whatever follows.
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{layout}>, closed boolean, complaint string", _STRICT_JSON)
     # The parser also complains of a field of the wrong type, which it reads as null. Such a page is
     # still good if it passes when no field is looked at.
-    excused = F.lit(False) if record_type == _ANY_OBJECT else parse_records(body, envelope).isNotNull()
+    excused = record_type != _ANY_OBJECT and parse_records(body, envelope).isNotNull()
 
     def checked(page: Column) -> Column:
         found = F.get(page["values"], 0)
         for key in envelope:
             found = found[key]
-        is_one_value = page["closed"] & (F.size(page["values"]) == 1)
-        return F.when(is_one_value & ~F.exists(found, F.isnull) & (page["complaint"].isNull() | excused), found)
+        return F.when(_is_one_value(page, excused) & ~F.exists(found, F.isnull), found)
 
     # Binding the parsed page to a lambda variable keeps Spark from parsing it once per use.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.transform(F.array(_parse_wrapped(body, layout)), checked)[0]
 
 
 def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
@@ -75,12 +71,11 @@ def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
     Only bad pages keep their body, as `rejected_body`; an explode would copy it onto every record.
     """
     body, records = F.col("body"), F.col("records")
-    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"closed"]'))).try_cast("array<string>")
     state = (
         F.when(F.array_size(records) > 0, "ok")
         .when(records.isNotNull(), "empty")
         .when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "blank")
-        .when(F.slice(values, 2, 2) == F.array(F.lit("closed")), "error")
+        .when(_is_one_value(_parse_wrapped(body, "string")), "error")
         .otherwise("malformed")
     )
     return pages.withColumn("records", parsed).select(
@@ -88,15 +83,17 @@ def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
     )
 
 
-def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False) -> DataFrame:
+def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False, text_fields: Sequence[str] = ()) -> DataFrame:
     """Entries under the feed's declared schema. A field that is absent or of another type is null.
 
     With `keep_spelling`, the numbers in VARIANT fields are protected as `protect_numbers` describes.
+    `text_fields` are read as well, as text, whatever kind of value they hold.
     """
     schema = T.StructType.fromDDL(feed.record_schema)
-    entries = _entries(pages, feed, parser_layout(schema).simpleString(), keep_spelling)
-    fields = (f"{strictly_typed(f'record.{field.name}', field.dataType)} AS {_column(field.name)}" for field in schema)
-    return entries.selectExpr(*ENTRY_COLUMNS, *fields)
+    layout = T.StructType([*parser_layout(schema), *(T.StructField(name, T.StringType()) for name in text_fields)])
+    declared = (f"{strictly_typed(f'record.{f.name}', f.dataType)} AS {_column(f.name)}" for f in schema)
+    entries = _entries(pages, feed, layout.simpleString(), keep_spelling)
+    return entries.selectExpr(*ENTRY_COLUMNS, *declared, *(f"record.{name}" for name in text_fields))
 
 
 def unpack_as_text(pages: DataFrame, feed: Feed, fields: Iterable[str]) -> DataFrame:
@@ -125,6 +122,16 @@ def bad_pages_of(entries: DataFrame) -> DataFrame:
     return bad.select(*PAGE_COLUMNS, "state", F.col("rejected_body").alias("body"))
 
 
+def _parse_wrapped(body: Column, layout: str) -> Column:
+    """Spark stops reading after the first JSON value. A wrapper makes it notice whatever follows."""
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+    return F.from_json(wrapped, f"values array<{layout}>, closed boolean, complaint string", _STRICT_JSON)
+
+
+def _is_one_value(parsed: Column, excused: Column | bool = False) -> Column:
+    return parsed["closed"] & (F.size(parsed["values"]) == 1) & (parsed["complaint"].isNull() | excused)
+
+
 def _column(field: str) -> str:
     return f"record_{field}" if field in ENTRY_COLUMNS else field
 

@@ -8,6 +8,8 @@ from stallbook.schema import TableSpec, by_month
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
+STATE_PARTITIONS = 4
+
 PAYOUT_TOTALS = TableSpec(
     "payout_totals",
     {"date_from": "date", "account": "string", "line_count": "bigint", "total_payable": MONEY, "credit": MONEY},
@@ -27,5 +29,5 @@ def stream_payout_totals(
     table = warehouse.table(PAYOUT_TOTALS)
     lines = stream_input(warehouse, data_dir, "daily_ledger", batches).where("date_from IS NOT NULL")
     totals = daily_payable(lines).fillna(0)
-    catch_up(warehouse, PAYOUT_TOTALS.name, totals, lambda changed, _: table.upsert_distinct(changed), "update")
+    catch_up(warehouse, PAYOUT_TOTALS.name, totals, lambda changed, _: table.upsert_distinct(changed), STATE_PARTITIONS)
     return table.read()

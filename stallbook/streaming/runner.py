@@ -36,11 +36,21 @@ def catch_up(
     name: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass everything that has arrived since the last run under this name to `apply_batch`, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=warehouse.path("streams", "progress", name))
+    """Pass everything that has arrived or changed since the last run under this name to `apply_batch`.
+
+    A stream with little state can name its `state_partitions`; each one writes files in every batch.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)
+    conf, setting = warehouse.spark.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    # A query copies the session's settings as it starts.
+    conf.set(setting, state_partitions or usual)
+    try:
+        query = writer.start(checkpointLocation=warehouse.path("streams", "progress", name))
+    finally:
+        conf.set(setting, usual)
     try:
         query.awaitTermination()
     finally:

@@ -1,6 +1,7 @@
 """Streams in which each key keeps its best record, whenever that record arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.plans.catalog.cards import card_entries, with_stated_rate
 from stallbook.plans.funnel.records import PRODUCT_DAY, best_first, keyed_records
@@ -9,6 +10,7 @@ from stallbook.plans.ledger.load import FULL_LEDGER, merge_pages, read_full_ledg
 from stallbook.schema import TableSpec, by_week
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
+from stallbook.sources import feeds
 from stallbook.sources.pages import bad_pages_of, latest_first
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
@@ -66,7 +68,7 @@ def stream_vat_rates(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as entries:
-            warehouse.set_aside("vat_rate_pages", bad_pages_of(entries), f"batch-{batch_id}")
+            warehouse.for_batch(batch_id).set_aside("vat_rate_pages", bad_pages_of(entries))
             table.upsert_best(entries.where("states_rate"), latest_first())
 
     pages = stream_input(warehouse, data_dir, "api_pages", batches)
@@ -88,6 +90,6 @@ def ingest_ledger_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     catch_up(
         warehouse,
         FULL_LEDGER.name,
-        pages.where("feed = 'ledger'"),
-        lambda batch, batch_id: merge_pages(warehouse, batch, f"batch-{batch_id}"),
+        pages.where(F.col("feed") == feeds.LEDGER.name),
+        lambda batch, batch_id: merge_pages(warehouse.for_batch(batch_id), batch),
     )

@@ -72,9 +72,13 @@ def page(page_id: int, feed: str, body, **columns) -> dict:
     return {"page_id": page_id, "feed": feed, "account": "A", "load_date": "2026-01-28", "body": text, **columns}
 
 
-def funnel_record(record_id: int, nm_id: int | None, on: str, loaded="2026-01-28", account="A", product=None, **figures):
+def funnel_record(
+    record_id: int, nm_id: int | None, on: str, loaded="2026-01-28", account="A", product=None, **figures
+):
     statistic = {"selected": {"period": {"start": on, "end": on}, **figures}}
-    return dict(record_id=record_id, account=account, load_date=loaded, nm_id=nm_id, product=product, statistic=statistic)
+    return dict(
+        record_id=record_id, account=account, load_date=loaded, nm_id=nm_id, product=product, statistic=statistic
+    )
 
 
 class Number(str):

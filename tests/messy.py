@@ -162,7 +162,9 @@ class _Maker:
         if feed == "ad_stats":
             nested = '[{"sum":0.0,"big":123456789012345678901234567890.10,"note":null,"text":"1.50 \\"2.0\\" \\\\"}]'
             return self.json_object({"advertId": ids, "sum": JSON_NUMBERS, "days": [nested]})
-        return self.json_object({"account": quoted(ACCOUNTS[:3]), "order_id": ids, "supply_id": quoted(["SUP-7100", 1])})
+        return self.json_object(
+            {"account": quoted(ACCOUNTS[:3]), "order_id": ids, "supply_id": quoted(["SUP-7100", 1])}
+        )
 
     def page(self, page_id: int) -> dict:
         envelopes = {
@@ -185,7 +187,9 @@ class _Maker:
             "load_date": self.any([date(2025, 12, 29), date(2026, 1, 26), date(2026, 1, 29)] + [date(2026, 1, 28)] * 3),
             "period_start": start,
             "period_end": start and start + timedelta(self.any([6, 26])),
-            "body": self.any([body] * 6 + [body[: len(body) * 3 // 4], self.any(BROKEN_BODIES), self.any(BROKEN_BODIES)]),
+            "body": self.any(
+                [body] * 6 + [body[: len(body) * 3 // 4], self.any(BROKEN_BODIES), self.any(BROKEN_BODIES)]
+            ),
         }
 
 

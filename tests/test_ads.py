@@ -44,5 +44,7 @@ def test_the_registry_filters_and_never_changes_a_row(spark, inputs, tmp_path):
         campaigns = [{"advertId": n, "status": 7, "type": 8 if n < 3 else 9, "nmId": nm_id} for n in (1, 2, 3)]
         return inputs(api_pages=[page(1, "campaigns_unified", campaigns)])
 
-    assert tuples(campaign_registry(spark, listing(None), tmp_path, campaign_type=8, advert_ids=[1, 3])) == [(1, None, 8, "A")]
+    assert tuples(
+        campaign_registry(spark, listing(None), tmp_path, campaign_type=8, advert_ids=[1, 3])
+    ) == [(1, None, 8, "A")]
     assert tuples(campaign_registry(spark, listing(5), tmp_path), "advert_id", "nm_id") == [(1, None), (2, 5), (3, 5)]

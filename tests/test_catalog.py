@@ -22,7 +22,9 @@ def test_attribute_values_keep_their_spelling(spark, data_dir):
         for number, attribute in enumerate(attributes if isinstance(attributes, list) and nm_id is not None else []):
             name, sent = map((attribute if isinstance(attribute, dict) else {}).get, ("name", "value"))
             for place, value in enumerate(sent if isinstance(sent, list) and sent else [sent]):
-                expected.append((nm_id, source["account"], number, place, name if type(name) is str else None, as_text(value)))
+                expected.append(
+                    (nm_id, source["account"], number, place, name if type(name) is str else None, as_text(value))
+                )
     assert expected
     assert_same_rows(tuples(card_attribute_values(spark, data_dir)), expected)
 
@@ -30,7 +32,9 @@ def test_attribute_values_keep_their_spelling(spark, data_dir):
 def test_family_groups_equal_a_merge_of_overlapping_sets(spark, data_dir):
     codes = defaultdict(set)
     spellings = [(row["nm_id"], row["local_vendor_code"]) for row in input_rows(data_dir, "articles")]
-    spellings += [(row["nm_id"], (row["product"] or {}).get("vendorCode")) for row in input_rows(data_dir, "funnel_records")]
+    spellings += [
+        (row["nm_id"], (row["product"] or {}).get("vendorCode")) for row in input_rows(data_dir, "funnel_records")
+    ]
     for nm_id, spelling in spellings:
         if nm_id is not None:
             codes[nm_id].update(re.findall("wild[0-9]+", spelling or ""))
@@ -60,7 +64,9 @@ def test_an_unreadable_rate_leaves_the_earlier_card_in_force(spark, inputs, tmp_
 
 
 @pytest.mark.parametrize(
-    "job, wrong", [(vat_enrichment, "target_column"), (vat_enrichment, "article_column"), (unit_sheet_column_patch, "cost_column")]
+    "job, wrong", [
+        (vat_enrichment, "target_column"), (vat_enrichment, "article_column"), (unit_sheet_column_patch, "cost_column")
+    ]
 )
 def test_an_unknown_column_fails_before_anything_is_written(spark, messy_dir, tmp_path, job, wrong):
     with pytest.raises(ValueError, match="'nonesuch'"):

@@ -77,7 +77,9 @@ def test_money_sums_are_exact_for_every_size_of_amount(spark):
 
 
 def test_margin_is_zero_without_revenue(spark):
-    margins = evaluate(spark, amounts.MONEY, [2000, 0, None], lambda revenue: amounts.margin_percent(F.lit(300), revenue))
+    margins = evaluate(
+        spark, amounts.MONEY, [2000, 0, None], lambda revenue: amounts.margin_percent(F.lit(300), revenue)
+    )
     assert margins == [15, 0, 0]
 
 

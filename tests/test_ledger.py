@@ -81,7 +81,7 @@ def is_due(source: dict) -> bool:
     "job, is_wanted",
     [
         (ledger_weekly_load, is_due),
-        (ledger_backfill, lambda source: source["period_start"] and source["period_start"] <= AS_OF),
+        (ledger_backfill, lambda source: source["period_start"] and source["period_start"] <= day("2026-01-25")),
         (stream_ledger_ingest, lambda source: True),
     ],
 )
@@ -109,7 +109,9 @@ def test_a_backfill_does_not_undo_a_later_correction(spark, inputs, tmp_path):
 def test_overflow_audit_compares_unrounded_values(spark, inputs, absolute, expected):
     values = ["1000,50", 999.99, -5000, "x", "999.99000000000000000001", 1e60]
     data_dir = inputs(api_pages=[page(1, "ledger", [{"penalty": value} for value in values])])
-    assert tuples(ledger_overflow_audit(spark, data_dir, absolute=absolute)) == [("penalty", len(expected), 1e60, expected)]
+    assert tuples(
+        ledger_overflow_audit(spark, data_dir, absolute=absolute)
+    ) == [("penalty", len(expected), 1e60, expected)]
 
 
 def test_schema_drift_counts_every_field(spark, data_dir):

@@ -25,7 +25,9 @@ def table_of(rows) -> pd.DataFrame:
 
 
 def assert_margins_fit(fitted: pd.DataFrame) -> None:
-    assert np.isfinite(fitted[["level", "day_factor"]]).all(axis=None) and fitted[["level", "day_factor"]].min(axis=None) >= 0
+    assert np.isfinite(
+        fitted[["level", "day_factor"]]
+    ).all(axis=None) and fitted[["level", "day_factor"]].min(axis=None) >= 0
     assert np.allclose(fitted.expected, fitted.level * fitted.day_factor)
     assert fitted.groupby("date").day_factor.first().mean() == pytest.approx(1, abs=0.001)
     for key, parameter in (("nm_id", "level"), ("date", "day_factor")):
@@ -42,7 +44,9 @@ def test_day_factors_settle_when_listings_barely_overlap(spark):
     start = day("2026-01-01")
     relay = [(n, start + timedelta(n + step), 1000 + 100 * step) for n in range(60) for step in (0, 1)]
     idle = [(99, start - timedelta(1), 0), (98, start - timedelta(2), 5)]
-    assert_margins_fit(table_of(fit_day_factors(frame(spark, "nm_id bigint, date date, order_count bigint", *relay, *idle))))
+    assert_margins_fit(
+        table_of(fit_day_factors(frame(spark, "nm_id bigint, date date, order_count bigint", *relay, *idle)))
+    )
 
 
 def test_forecast_is_no_worse_than_the_baseline_on_the_held_out_week(spark, large_sample_dir):
@@ -58,10 +62,14 @@ def test_forecast_rows_carry_the_real_demand_and_never_see_it(spark, messy_dir,
     demand, cutoff = Counter(line[:2] for line in lines if None not in line), day("2026-01-20")
     totals = {product: sum(demand[product, cutoff - timedelta(n)] for n in range(14)) for product, _ in list(demand)}
     week = [cutoff + timedelta(n) for n in range(1, 8)]
-    expected = sorted((product, on, demand[product, on], sold / 14) for product, sold in totals.items() if sold for on in week)
+    expected = sorted(
+        (product, on, demand[product, on], sold / 14) for product, sold in totals.items() if sold for on in week
+    )
 
     seeing = tuples(order_demand_forecast(spark, messy_dir))
-    blind = tuples(order_demand_forecast(spark, inputs(mp_orders=[row for row in orders if row["date"] and row["date"] <= cutoff])))
+    blind = tuples(
+        order_demand_forecast(spark, inputs(mp_orders=[row for row in orders if row["date"] and row["date"] <= cutoff]))
+    )
     assert [row[:4] for row in seeing] == expected
     assert [row[4] for row in seeing] == pytest.approx([row[4] for row in blind])
 
@@ -69,13 +77,16 @@ def test_forecast_rows_carry_the_real_demand_and_never_see_it(spark, messy_dir,
 def test_buyout_probability_is_no_worse_than_the_baseline(spark, large_sample_dir):
     scored = table_of(buyout_probability(spark, large_sample_dir).where("date <= '2026-01-14'"))
     assert len(scored) >= 5000 and scored.probability.between(0, 1, inclusive="neither").all()
-    model_loss, baseline_loss = (-np.log(np.where(scored.bought, p, 1 - p)).mean() for p in (scored.probability, scored.baseline))
+    model_loss, baseline_loss = (
+        -np.log(np.where(scored.bought, p, 1 - p)).mean() for p in (scored.probability, scored.baseline)
+    )
     assert model_loss <= baseline_loss
 
 
 def test_buyout_scores_ignore_the_outcomes_they_predict(spark, sample_dir, inputs):
     outcomes = duck(sample_dir).sql(
-        """SELECT srid, min(article_id), min(date), srid IN (SELECT srid FROM mp_sales WHERE is_realization AND srid <> '')
+        """SELECT srid, min(article_id), min(date),
+                  srid IN (SELECT srid FROM mp_sales WHERE is_realization AND srid <> '')
            FROM mp_orders WHERE srid <> '' AND date IS NOT NULL GROUP BY srid ORDER BY srid"""
     ).fetchall()
     later = [order for order in outcomes if order[2] >= day("2026-01-01")]
@@ -106,7 +117,9 @@ def test_segments_are_compact_settled_and_repeatable(spark, large_sample_dir, co
     assert distances[products.index, products.segment].sum() <= 0.6 * len(FEATURES) * len(products)
 
     configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert tuples(product_segments(spark, large_sample_dir), "nm_id", "segment") == list(zip(products.nm_id, products.segment))
+    assert tuples(
+        product_segments(spark, large_sample_dir), "nm_id", "segment"
+    ) == list(zip(products.nm_id, products.segment))
 
 
 def test_titles_predict_categories_as_well_as_their_first_word(spark, large_sample_dir):
@@ -123,7 +136,9 @@ def test_titles_predict_categories_as_well_as_their_first_word(spark, large_samp
 @pytest.mark.parametrize("listed", ["Чай", "Шапки", "Зонты", None])
 def test_a_products_own_category_does_not_sway_its_prediction(spark, listed):
     ddl = "nm_id int, title string, subject_name string"
-    products = frame(spark, ddl, (1, "ЧАЙ чёрный", listed), (2, "чай белый", "Чай"), (3, "Шапка", "Шапки"), (4, "Шапка", "Шапки"))
+    products = frame(
+        spark, ddl, (1, "ЧАЙ чёрный", listed), (2, "чай белый", "Чай"), (3, "Шапка", "Шапки"), (4, "Шапка", "Шапки")
+    )
     assert predict_categories(products).where("nm_id = 1").first().predicted == "Чай"
     assert predict_categories(products.where("nm_id IN (1, 3)")).where("nm_id = 1").first().predicted == "Шапки"
     assert predict_categories(products.where("nm_id = 1")).first().predicted is None
@@ -135,7 +150,9 @@ def test_reallocation_keeps_each_budget_and_its_bounds(spark, data_dir):
     assert len(plan) and plan.advert_id.is_unique
     assert (accounts.current_budget == accounts.new_budget).all() and (accounts.added_profit > -0.05).all()
     slack = Decimal("0.03")
-    assert ((plan.new_budget >= plan.current_budget / 2 - slack) & (plan.new_budget <= 2 * plan.current_budget + slack)).all()
+    assert (
+        (plan.new_budget >= plan.current_budget / 2 - slack) & (plan.new_budget <= 2 * plan.current_budget + slack)
+    ).all()
 
 
 def test_known_responses_are_recovered_and_the_budget_follows_them(spark):
@@ -146,8 +163,8 @@ def test_known_responses_are_recovered_and_the_budget_follows_them(spark):
             spend = dice.randint(10, 400)
             orders = 10 + response * math.sqrt(spend) + dice.gauss(0, 1)
             days.append((advert_id, spend, 100, orders, orders, 50 * orders))
-    ddl = "advert_id int, spend decimal(12,2), recent_spend decimal(12,2), orders double, costed_orders double, margin double"
-    observed = frame(spark, ddl, *days)
+    spent = "advert_id int, spend decimal(12,2), recent_spend decimal(12,2)"
+    observed = frame(spark, f"{spent}, orders double, costed_orders double, margin double", *days)
     owners = observed.select("advert_id", F.lit("A").alias("account")).distinct()
     plan = table_of(reallocate(fit_responses(observed, owners)).orderBy("advert_id"))
     assert list(plan.response) == pytest.approx(list(responses.values()), abs=0.05)

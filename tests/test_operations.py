@@ -33,7 +33,9 @@ def test_a_failure_holds_back_only_what_needs_it_and_a_restart_finishes(spark, i
     mart.write_bytes(b"not a table")
     with pytest.raises(ExceptionGroup):
         nightly_run(spark, data_dir, tmp_path, jobs=jobs)
-    assert tuples(spark.read.parquet(f"{tmp_path}/journal"), "job", "status") == list(zip(jobs, ["skipped", "failed", "done"]))
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/journal"), "job", "status"
+    ) == list(zip(jobs, ["skipped", "failed", "done"]))
 
     sheet_files = sorted(tmp_path.glob("sheets/*/*"))
     mart.write_bytes(intact)
@@ -49,7 +51,9 @@ def test_an_unknown_job_is_refused(spark, empty_dir):
 def test_bad_pages_are_set_aside_with_their_bodies(spark, messy_dir, tmp_path):
     states = dict(tuples(landed_page_audit(spark, messy_dir, tmp_path), "page_id", "state"))
     bad = [row for row in input_rows(messy_dir, "api_pages") if states.get(row["page_id"]) not in ("ok", "empty", None)]
-    assert tuples(rejects(spark, tmp_path, "pages"), "page_id", "body") == [(row["page_id"], row["body"]) for row in bad]
+    assert tuples(
+        rejects(spark, tmp_path, "pages"), "page_id", "body"
+    ) == [(row["page_id"], row["body"]) for row in bad]
 
 
 def test_parameters_are_values_and_stored_tables_have_names(spark, messy_dir, tmp_path):

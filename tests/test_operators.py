@@ -113,7 +113,9 @@ def test_lookup_equals_a_join_when_keys_are_hot(spark, skewed, monkeypatch, how)
 
 
 def test_lookup_keeps_copies_of_a_hot_row_spread_over_tasks(spark):
-    facts = spark.range(600_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
+    facts = spark.range(600_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
+    )
     table = spark.range(600_000).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("v"))
     sizes = joins.lookup(facts, table, ["k"]).groupBy(F.spark_partition_id()).agg(F.count("v")).collect()
     assert sum(size for _, size in sizes) == 600_000
@@ -134,13 +136,13 @@ def test_adaptive_lookup_lets_spark_split_a_join_with_an_aggregate(spark, config
 
 
 def test_as_of_takes_the_latest_version_that_has_started(spark):
-    start = day("2026-01-01")
-    versions = frame(spark, "k int, since date, price int", (1, start + timedelta(2), 10), (1, start + timedelta(4), None),
-                     (1, start + timedelta(5), 30), (None, start, 99), (1, None, 98))
-    facts = frame(spark, "id int, k int, on date", *((n, 1, start + timedelta(n)) for n in range(7)),
-                  (7, 1, None), (8, None, start), (9, 2, start), (10, 1, start + timedelta(2)))
-    joined = joins.join_as_of(facts, versions, "k", "on", "since")
-    assert [price for _, price in tuples(joined, "id", "price")] == [None, None, 10, 10, None, 30, 30, None, None, None, 10]
+    days = [day("2026-01-01") + timedelta(n) for n in range(7)]
+    prices = [(1, days[2], 10), (1, days[4], None), (1, days[5], 30), (None, days[0], 99), (1, None, 98)]
+    asked = [*((1, on) for on in days), (1, None), (None, days[0]), (2, days[0]), (1, days[2])]
+    facts = frame(spark, "id int, k int, on date", *((number, *fact) for number, fact in enumerate(asked)))
+    joined = joins.join_as_of(facts, frame(spark, "k int, since date, price int", *prices), "k", "on", "since")
+    found = [price for _, price in tuples(joined, "id", "price")]
+    assert found == [None, None, 10, 10, None, 30, 30, None, None, None, 10]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -23,7 +23,9 @@ def sale(price, article_id: int = 1) -> dict:
 
 
 def test_flat_rate_order_profit(spark, inputs):
-    record = funnel_record(1, 1, DAY, account="Shop", product={"vendorCode": "wild1"}, orderSum=16_102_468, orderCount=1)
+    record = funnel_record(
+        1, 1, DAY, account="Shop", product={"vendorCode": "wild1"}, orderSum=16_102_468, orderCount=1
+    )
     rows = pnl_flat_rate(spark, inputs(funnel_records=[record], cost_price=[cost(6_188_957), cost(1)]))
     assert tuples(rows, "account", "profit_by_ind_cond_orders") == [("SHOP", 4_760_721)]
 
@@ -42,7 +44,9 @@ def test_flat_rate_costs_an_unpriced_sale_at_the_mean_and_needs_an_ad_row(spark,
 
 def test_a_range_equals_its_parts_restated_one_after_another(spark, messy_dir, tmp_path):
     pnl_flat_rate(spark, messy_dir, tmp_path, last_day=day("2026-01-26"))
-    assert_matches_sql(pnl_flat_rate(spark, messy_dir, tmp_path, first_day=day("2026-01-25")), messy_dir, "pnl_flat_rate")
+    assert_matches_sql(
+        pnl_flat_rate(spark, messy_dir, tmp_path, first_day=day("2026-01-25")), messy_dir, "pnl_flat_rate"
+    )
 
 
 @pytest.mark.parametrize("charges, expected", [({}, (380, 0)), ({"Баланс": 100, "Бонусы": 20, None: 7}, (300, 15))])
@@ -54,7 +58,9 @@ def test_category_rate_profit_after_ads(spark, inputs, charges, expected):
         mp_sales=[sale(1000)],
         product_days=[{"article_id": 1, "date": DAY, "orders_sum_rub": 2000}],
         advert_stat=[{"campaign_id": 5, "date": "2025-01-01", "account": "shop"}],
-        advert_spend=[{"advert_id": 5, "date": DAY, "payment_type": kind, "upd_sum": paid} for kind, paid in charges.items()],
+        advert_spend=[
+            {"advert_id": 5, "date": DAY, "payment_type": kind, "upd_sum": paid} for kind, paid in charges.items()
+        ],
     )
     assert tuples(pnl_category_rate(spark, data_dir), "profit_cond_minus_adv_spend", "profit_percent") == [expected]
 
@@ -78,7 +84,9 @@ def test_unit_profit_around_the_cutover(spark, inputs, job, expected):
 
 def test_restating_the_mart_keeps_rows_that_vanished_upstream(spark, inputs, tmp_path):
     def mart(**amounts):
-        return inputs(product_days=[{"account": name, "date": DAY, "sales_sum": sold} for name, sold in amounts.items()])
+        return inputs(
+            product_days=[{"account": name, "date": DAY, "sales_sum": sold} for name, sold in amounts.items()]
+        )
 
     pnl_from_mart(spark, mart(A=1, B=2), tmp_path)
     assert tuples(pnl_from_mart(spark, mart(A="-2.5"), tmp_path), "account", "sales_sum") == [("A", -3), ("B", 2)]
@@ -93,7 +101,9 @@ def test_history_is_appended_newest_first_under_one_header(spark, inputs, tmp_pa
 
 def test_rate_card_load_reports_typos_and_refuses_a_sheet_without_a_column(spark, inputs, tmp_path):
     entry = {"upload_no": 1, "subject_name": "Чай", "date_from": DAY}
-    data_dir = inputs(rate_sheet=[{**entry, "row_no": 1}, {**entry, "row_no": 2}, {**entry, "row_no": 3, "date_from": None}])
+    data_dir = inputs(
+        rate_sheet=[{**entry, "row_no": 1}, {**entry, "row_no": 2}, {**entry, "row_no": 3, "date_from": None}]
+    )
     for _ in range(2):
         assert rate_card_load(spark, data_dir, tmp_path).count() == 1
     assert tuples(rejects(spark, tmp_path, "individual_conditions"), "row_no") == [(3,)]
