@@ -10,6 +10,9 @@ from datetime import date, datetime
 
 from stallbook.jobs import JOBS
 from stallbook.session import build_session
+from stallbook.sources.files import pack_landed_files
+
+COMMANDS = {**JOBS, pack_landed_files.__name__: pack_landed_files}
 
 # A scheduled job must never fall back on the library's default day or on a throwaway folder.
 _REQUIRED = ("data_dir", "output_dir", "as_of", "refreshed_at")
@@ -20,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master, save_to, show = (arguments.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = JOBS[job](build_session(master), **arguments)
+    result = COMMANDS[job](build_session(master), **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -31,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="stallbook", description="Run a seller analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(COMMANDS.items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

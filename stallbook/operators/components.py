@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup
-from stallbook.session import checkpoint
+from stallbook.operators.joins import MIN_HOT_ROWS, lookup
+from stallbook.session import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+        edges = materialize(ordered.where(F.col("a") != F.col("b")).distinct())
         edge_count = edges.count()
         if not edge_count:
             break
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         least = F.min(F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour"))["neighbour"]
-        merge = neighbours.groupBy("node").agg(least.alias("component"))
+        merge = _cut_if_large(neighbours.groupBy("node").agg(least.alias("component")), 2 * edge_count)
         merges.append((merge, 2 * edge_count))
         for end in ("a", "b"):
             edges = _relabel(edges, end, merge, edge_count)
@@ -33,10 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later merges are smaller, so they are folded into earlier ones and the large ones are joined once.
     labels = merges.pop()[0] if merges else edges.toDF("node", "component")
     for merge, max_nodes in reversed(merges):
-        labels = _relabel(merge, "component", labels, max_nodes)
+        labels = _cut_if_large(_relabel(merge, "component", labels, max_nodes), max_nodes)
     return labels
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, max_rows: int) -> DataFrame:
     joined = lookup(rows, labels.toDF(column, "_label"), [column], max_facts=max_rows)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+
+
+def _cut_if_large(labels: DataFrame, max_nodes: int) -> DataFrame:
+    """A lookup with hot keys reads its table twice, which must not compound from one merge to the next."""
+    return checkpoint(labels) if max_nodes >= MIN_HOT_ROWS else labels

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import or_zero
-from stallbook.operators.joins import join_null_safe
 from stallbook.operators.ranking import Order
+from stallbook.operators.shaping import union_all
 from stallbook.session import checkpoint
 
 
@@ -34,14 +34,20 @@ def running_total(
 
     all_slices = Window.partitionBy(*group)
     earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy(*one_slice).agg(F.sum(value).alias("_sum")).select(
+    openings = sliced.groupBy(*one_slice).agg(F.sum(value).alias("_sum")).select(
         *one_slice,
-        or_zero(F.sum("_sum").over(earlier_slices)).alias("_offset"),
+        or_zero(F.sum("_sum").over(earlier_slices)).alias("_opening"),
         F.sum("_sum").over(all_slices).alias("group_total"),
     )
-    so_far = Window.partitionBy(*one_slice).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = join_null_safe(sliced.withColumn("_within", or_zero(F.sum(value).over(so_far))), offsets, one_slice)
-    return joined.select(*rows.columns, (F.col("_offset") + F.col("_within")).alias("running_total"), "group_total")
+
+    # Each slice gets its opening balance as an extra first row, which spares the rows a join.
+    is_row = F.col("_opening").isNull()
+    so_far = Window.partitionBy(*one_slice).orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {
+        "running_total": F.sum(F.coalesce("_opening", value)).over(so_far),
+        "group_total": F.first("group_total").over(so_far),
+    }
+    return union_all(sliced, openings).withColumns(totals).where(is_row).select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ AUDITED_FIELDS = (
 )
 
 # The versions of one line are compared in slices of this many consecutive pages.
-PAGES_PER_SLICE = 256
+PAGES_PER_SLICE = 64
 
 
 def payout_records(pages: DataFrame) -> DataFrame:

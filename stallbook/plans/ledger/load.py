@@ -1,10 +1,10 @@
 """The weekly settlement pages, typed and merged into the full ledger table."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
@@ -79,29 +79,38 @@ def merge_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     A value that is junk or too large for its column is stored as null and listed among the rejects as it was
     sent. Dropping its line instead would lose that line's money over a stray percent.
     """
-    with cached(ledger_entries(pages, SENT_FIELDS)) as entries:
+    with cached(ledger_entries(pages)) as entries:
         warehouse.set_aside("ledger_pages", bad_pages_of(entries))
         unreadable = entries.select("page_id", "position", *LINE_KEY, F.inline("unreadable"))
         warehouse.set_aside("ledger_values", unreadable)
         warehouse.table(FULL_LEDGER).upsert_best(records_of(entries), latest_first())
 
 
-def ledger_entries(pages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Entries of the settlement pages with the given fields read leniently as the given types.
+def ledger_entries(pages: DataFrame) -> DataFrame:
+    """Entries of the settlement pages with every field read leniently as its declared type.
 
     `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
     """
     fields_of = defaultdict(list)
-    for field, kind in types.items():
+    for field, kind in SENT_FIELDS.items():
         fields_of[kind].append(field)
-    # Fields of one type go through one conversion as an array, which keeps a wide plan quick to compile.
-    arrays, columns, losses = {}, [], []
+
+    # The fields of one type go through one conversion as an array, which keeps the plan quick to compile.
+    arrays, columns = {}, []
     for number, (kind, fields) in enumerate(fields_of.items()):
-        sent = f"array({', '.join(f'record.{field}' for field in fields)})"
-        arrays[f"typed{number}"] = F.transform(F.expr(sent), lambda text: leniently_typed(text, kind))
-        columns += [f"typed{number}[{index}] AS {field}" for index, field in enumerate(fields)]
-        losses.append(f"zip_with({sent}, typed{number}, (text, value) -> if(value IS NULL, text, NULL))")
-    names = ", ".join(f"'{field}'" for fields in fields_of.values() for field in fields)
-    lost = f"cast(arrays_zip(array({names}), concat({', '.join(losses)})) AS array<struct<field string, text string>>)"
-    entries = unpack_as_text(pages, feeds.LEDGER, types).withColumns(arrays)
-    return entries.selectExpr(*ENTRY_COLUMNS, *columns, f"filter({lost}, loss -> loss.text != '') AS unreadable")
+        arrays[f"cells_{number}"] = _cells(fields, kind)
+        columns += [f"cells_{number}[{index}].value AS {field}" for index, field in enumerate(fields)]
+    entries = unpack_as_text(pages, feeds.LEDGER, SENT_FIELDS).withColumns(arrays)
+    unreadable = F.concat(*map(_unreadable, arrays))
+    return entries.withColumn("unreadable", unreadable).selectExpr(*ENTRY_COLUMNS, *columns, "unreadable")
+
+
+def _cells(fields: Sequence[str], kind: str) -> Column:
+    """An array with the `field` name, sent `text` and typed `value` of each field."""
+    sent = ", ".join(f"named_struct('field', '{field}', 'text', record.{field})" for field in fields)
+    return F.transform(F.expr(f"array({sent})"), lambda cell: cell.withField("value", leniently_typed(cell.text, kind)))
+
+
+def _unreadable(cells: str) -> Column:
+    lost = F.filter(cells, lambda cell: cell.value.isNull() & (cell.text != ""))
+    return F.transform(lost, lambda cell: cell.dropFields("value"))

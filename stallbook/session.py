@@ -62,6 +62,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose size Spark measures rather than estimates.
+
+    Loops of joins need this. A checkpoint inherits its plan's estimate, which every join multiplies, until
+    the planner spends hours on numbers with millions of digits.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.sources.inputs import input_path, read_input
+
 # Declaring the folder names as text keeps an account such as `007` from being read as a number.
 _LANDING_SCHEMA = "value string, feed string, account string, load_date date, period string"
 
@@ -27,6 +29,14 @@ def read_landed_files(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
+def pack_landed_files(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
+    """Append the JSON files that landed since the last run to the `api_pages` table, each exactly once."""
+    writer = read_landed_files(spark, landing_dir, streaming=True).writeStream.trigger(availableNow=True)
+    table = input_path(data_dir, "api_pages")
+    writer.start(table, format="parquet", checkpointLocation=f"{table}.progress").awaitTermination()
+    return read_input(spark, data_dir, "api_pages")
+
+
 def read_json_dump(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Saved JSON arrays of objects as a table, for a look by hand. A broken file raises."""
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")

@@ -81,15 +81,6 @@ def stream_ledger_ingest(
 ) -> DataFrame:
     """Keep the 82-column ledger current as settlement pages land, reading each page once."""
     warehouse = Warehouse(spark, output_dir)
-    ingest_ledger_pages(warehouse, stream_input(warehouse, data_dir, "api_pages", batches))
+    pages = stream_input(warehouse, data_dir, "api_pages", batches).where(F.col("feed") == feeds.LEDGER.name)
+    catch_up(warehouse, FULL_LEDGER.name, pages, lambda batch, number: merge_pages(warehouse.for_batch(number), batch))
     return read_full_ledger(warehouse)
-
-
-def ingest_ledger_pages(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Merge a stream of pages, such as `read_landed_files` gives, into the full ledger."""
-    catch_up(
-        warehouse,
-        FULL_LEDGER.name,
-        pages.where(F.col("feed") == feeds.LEDGER.name),
-        lambda batch, batch_id: merge_pages(warehouse.for_batch(batch_id), batch),
-    )

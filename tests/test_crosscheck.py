@@ -1,20 +1,43 @@
 """Every job against its statement in SQL, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallbook.crosscheck import has_crosscheck
 from stallbook.jobs import JOBS
+from stallbook.session import checkpoint
 from tests.helpers import assert_matches_sql
 
 # These jobs report on a fixed list of things, so they have rows even when the inputs have none.
 ROWS_WITHOUT_INPUT = {"ledger_schema_drift": 81, "ledger_summaries_refresh": 3, "nightly_run": 8}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs, all started at once, because on tables this small each one mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as threads:
+        yield {
+            (case["name"], case["tables"]): threads.submit(
+                run_alone, spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+        threads.shutdown(cancel_futures=True)
+
+
+def run_alone(spark, name: str, data_dir: str):
+    return checkpoint(JOBS[name](spark.newSession(), data_dir))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", list(filter(has_crosscheck, JOBS)))
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_equals_its_sql(request, results, name, tables):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), name)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_job_runs_on_empty_tables(results, name, tables):
+    assert results[name, tables].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)

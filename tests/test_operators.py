@@ -146,12 +146,13 @@ def test_as_of_takes_the_latest_version_that_has_started(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1200)]
-    edges = frame(spark, "a int, b int", *chain, *star, (5000, 5001), (5001, 5000), (7000, 7000), (8000, None))
+    chain = spark.range(10_000, 60_000).selectExpr("id AS a", "id + 1 AS b")
+    star = [(1000, n) for n in range(1001, 1200)]
+    edges = chain.union(frame(spark, "a int, b int", *star, (5000, 5001), (5001, 5000), (7000, 7000), (8000, None)))
     members = defaultdict(set)
     for node, component in connected_components(edges).collect():
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(range(301)), set(range(1000, 1200)), {5000, 5001}]
+    assert sorted(members.values(), key=min) == [set(range(1000, 1200)), {5000, 5001}, set(range(10_000, 60_001))]
 
 
 def test_zero_fill_leaves_dates_and_flags_alone(spark):

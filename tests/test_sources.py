@@ -12,7 +12,7 @@ from stallbook.sources.database import connect
 from stallbook.sources.files import read_json_dump, read_landed_files
 from stallbook.sources.pages import bad_pages_of, read_pages, records_of, unpack
 from stallbook.sources.sheets import read_sheet
-from tests.helpers import day, frame, page, tuples
+from tests.helpers import as_integer, day, frame, good_records, page, tuples
 
 STATES = {
     "ok": ["[{}]", ' [ {"a":[1,{"b":null}]} ]\n', '[{"order_id":1,"order_id":2}]'],
@@ -34,6 +34,20 @@ def test_every_kind_of_body_gets_its_state(spark, inputs):
     assert [row[1:] for row in tuples(bad_pages_of(entries), "page_id", "state", "body")] == cases[4:]
 
 
+def test_damaged_pages_yield_records_exactly_when_they_are_still_good(spark, inputs):
+    intact = '{"cards":[{"nmID":12,"characteristics":[{"name":"a\\"","value":[1.50,true]}]},{"x":{"y":-1e3}}],"z":null}'
+    cuts = range(len(intact))
+    bodies = [intact[:cut] for cut in cuts]
+    for character in ["", *'[]{}",:\\0 ']:
+        bodies += [intact[:cut] + character + intact[cut + gap :] for cut in cuts for gap in (0, 1)]
+    data_dir = inputs(api_pages=[page(number, "cards", body) for number, body in enumerate(bodies)])
+    good = good_records(data_dir, feeds.CARDS)
+    expected = [(source["page_id"], position, as_integer(card.get("nmID"))) for source, position, card in good]
+    for keep_spelling in (False, True):
+        records = records_of(unpack(read_pages(spark, data_dir), feeds.CARDS, keep_spelling))
+        assert tuples(records, "page_id", "position", "nmID") == expected
+
+
 def test_a_field_of_another_type_is_null_and_spoils_nothing_else(spark, inputs):
     records = [
         {"account": "007", "order_id": "5", "supply_id": 5},
