@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.shaping import all_present
 
+MAX_BROADCAST_ROWS = 50_000
+
 # A key is hot if it has at least MIN_HOT_ROWS rows and 1/MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20_000
@@ -17,6 +19,11 @@ MIN_HOT_ROWS = 20_000
 SKETCH_COUNT = 256
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a table that is expected to be tiny, and mark it for broadcast only if it is."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for at most MAX_HOT_KEYS hot keys, or None if there are none.
 

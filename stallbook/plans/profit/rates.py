@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import OPEN_END, RATE_CUTOVER
+from stallbook.operators.joins import broadcast_if_small
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import all_present, require_columns
 from stallbook.schema import TableSpec
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import read_upload
 
-# Goods ship from the seller's own warehouse, so this scheme's percent is the one that applies.
+# Percents are negotiated for two fulfilment schemes; all profit formulas use this one.
 APPLIED_RATE = "fbs_individual_conditions"
 
 RATE_CARD = TableSpec(
@@ -57,7 +58,7 @@ def with_rate_in_force(facts: DataFrame, card: DataFrame, day: str = "date") ->
         F.col(APPLIED_RATE).alias("rate"),
     )
     in_force = F.col(day).between(F.col("rate_from"), F.col("_rate_to"))
-    rated = facts.join(versions, (F.col("subject_name") == F.col("_category")) & in_force, "left")
+    rated = facts.join(broadcast_if_small(versions), (F.col("subject_name") == F.col("_category")) & in_force, "left")
     return rated.drop("_category", "_rate_to")
 
 
@@ -72,4 +73,5 @@ def with_cutover_rates(facts: DataFrame, card: DataFrame, cutover: date = RATE_C
         F.sum(APPLIED_RATE).alias("rate_sum"), F.count(APPLIED_RATE).alias("rate_count")
     )
     side = F.when(day < cutover, "before").when(day > cutover, "after")
-    return facts.withColumn("_side", side).join(rates, ["subject_name", "_side"], "left").drop("_side")
+    rated = facts.withColumn("_side", side).join(broadcast_if_small(rates), ["subject_name", "_side"], "left")
+    return rated.drop("_side")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import MONEY, sum_money
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import running_total
 from stallbook.operators.shaping import all_present
 from stallbook.plans.ads.spend import CAMPAIGN_DAY, is_cash
@@ -48,10 +49,10 @@ def stream_ad_budget_alerts(
 def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame, batch_id: int) -> None:
     """Go through the touched campaign-days again, since a late charge or refund can move or void an alert."""
     history = History(warehouse, "ad_cash_charges", CHARGE_COLUMNS)
-    alerts = warehouse.table(BUDGET_ALERTS)
     new = history.record(_per_moment(charges), batch_id)
 
-    moments = _per_moment(alerts.with_keys(history.through(batch_id).where(near_dates_of(new)), new))
+    nearby = history.through(batch_id).where(near_dates_of(new))
+    moments = _per_moment(lookup(nearby, new.select(*CAMPAIGN_DAY).distinct(), CAMPAIGN_DAY, "inner"))
     minute = F.expr("cast(upd_time - cast(date AS timestamp_ntz) AS bigint) div 60")
     spent = running_total(moments, F.col("upd_sum"), ["upd_time"], CAMPAIGN_DAY, slice_by=minute)
     crossings = spent.where(F.col("running_total") > daily_limit).groupBy(*CAMPAIGN_DAY).agg(
@@ -59,7 +60,7 @@ def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame
         F.min_by("running_total", "upd_time").alias("spend_at_crossing"),
         F.max("group_total").alias("day_spend"),
     )
-    alerts.replace_keys(new, crossings)
+    warehouse.table(BUDGET_ALERTS).replace_keys(new, crossings)
 
 
 def _per_moment(charges: DataFrame) -> DataFrame:

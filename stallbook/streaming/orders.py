@@ -49,11 +49,11 @@ def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None
 
     totals = warehouse.table(DAILY_ORDERS)
     nearby = bookings.through(batch_id).where(near_dates_of(booked))
-    affected = totals.with_keys(nearby, booked).groupBy(*DAILY_ORDERS.keys).agg(
+    days = nearby.groupBy(*DAILY_ORDERS.keys).agg(
         F.sum("sign").alias("order_count"),
         money(sum_money(F.col("sign") * F.col("price_with_disc"))).alias("orders_sum"),
     )
-    totals.replace_keys(booked, affected.where(F.col("order_count") > 0))
+    totals.replace_keys(booked, totals.with_keys(days.where(F.col("order_count") > 0), booked))
 
 
 def stream_order_sale_match(
