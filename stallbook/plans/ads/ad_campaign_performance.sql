@@ -1,6 +1,7 @@
 WITH shown AS (
     SELECT campaign_id AS advert_id, date_trunc('week', date)::DATE AS week_start, sum(v) AS v, sum(c) AS c
-    FROM (SELECT campaign_id, date, article_id, max(view_count) AS v, max(click_count) AS c FROM advert_stat GROUP BY ALL)
+    FROM (SELECT campaign_id, date, article_id, max(view_count) AS v, max(click_count) AS c
+          FROM advert_stat GROUP BY ALL)
     GROUP BY 1, 2
 ), charged AS (
     SELECT advert_id, date_trunc('week', date)::DATE AS week_start, sum(upd_sum) AS paid FROM advert_spend GROUP BY ALL

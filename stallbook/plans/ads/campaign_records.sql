@@ -2,7 +2,8 @@
 -- The records of both campaign lists.
 WITH typed AS (
     SELECT *, list_transform(
-        [record -> if(feed = 'campaigns_manual', 'id', 'advertId'), record -> 'status', record -> 'type', record -> 'nmId'],
+        [record -> if(feed = 'campaigns_manual', 'id', 'advertId'),
+         record -> 'status', record -> 'type', record -> 'nmId'],
         lambda v: CASE WHEN regexp_full_match(v::VARCHAR, '-?[0-9]+') THEN try_cast(v AS BIGINT) END) AS ints
     FROM page_records WHERE feed IN ('campaigns_unified', 'campaigns_manual')
 )

@@ -59,7 +59,9 @@ def funnel_daily_load(
     The marketplace keeps revising recent days, so every run takes the last `days` days again.
     """
     records = flatten(read_input(spark, data_dir, "funnel_records").where(landed(as_of)))
-    due = records.where(trailing_days(as_of, days).holds() | F.col("date").isNull())
+    period = trailing_days(as_of, days)
+    # Undated records of the same loads come along, to be set aside.
+    due = records.where(period.holds() | (F.col("date").isNull() & landed(as_of, period.first_day)))
     return Warehouse(spark, output_dir, as_of).load(FUNNEL_DAILY, due, best_first())
 
 

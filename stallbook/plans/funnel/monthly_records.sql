@@ -26,7 +26,8 @@ WITH sent AS (
 SELECT page_id, position, load_date, try_cast(texts[5] AS DATE) AS first_day,
        account, ints[1] AS nm_id, texts[1] AS vendor_code, texts[2] AS title, ints[2] AS subject_id,
        texts[3] AS subject_name, texts[4] AS brand_name,
-       try_cast(numbers[1] AS DECIMAL(5, 2)) AS product_rating, try_cast(numbers[2] AS DECIMAL(5, 2)) AS feedback_rating,
+       try_cast(numbers[1] AS DECIMAL(5, 2)) AS product_rating,
+       try_cast(numbers[2] AS DECIMAL(5, 2)) AS feedback_rating,
        ints[3] AS stocks_wb, ints[4] AS stocks_mp, ints[5] AS balance_sum,
        ints[6] AS open_count, ints[7] AS cart_count, ints[8] AS order_count, ints[9] AS orders_sum,
        ints[10] AS buyout_count, ints[11] AS buyout_sum, ints[12] AS cancel_count, ints[13] AS cancel_sum,

@@ -1,10 +1,8 @@
 """The weekly settlement pages, typed and merged into the full ledger table."""
 
-from collections import defaultdict
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
@@ -15,15 +13,7 @@ from stallbook.schema import TableSpec
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
-from stallbook.sources.pages import (
-    ENTRY_COLUMNS,
-    bad_pages_of,
-    landed,
-    latest_first,
-    read_pages,
-    records_of,
-    unpack_as_text,
-)
+from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, records_of, unpack_as_text
 
 RELOAD_WEEKS = 2
 
@@ -91,26 +81,10 @@ def ledger_entries(pages: DataFrame) -> DataFrame:
 
     `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
     """
-    fields_of = defaultdict(list)
-    for field, kind in SENT_FIELDS.items():
-        fields_of[kind].append(field)
-
-    # The fields of one type go through one conversion as an array, which keeps the plan quick to compile.
-    arrays, columns = {}, []
-    for number, (kind, fields) in enumerate(fields_of.items()):
-        arrays[f"cells_{number}"] = _cells(fields, kind)
-        columns += [f"cells_{number}[{index}].value AS {field}" for index, field in enumerate(fields)]
-    entries = unpack_as_text(pages, feeds.LEDGER, SENT_FIELDS).withColumns(arrays)
-    unreadable = F.concat(*map(_unreadable, arrays))
-    return entries.withColumn("unreadable", unreadable).selectExpr(*ENTRY_COLUMNS, *columns, "unreadable")
-
-
-def _cells(fields: Sequence[str], kind: str) -> Column:
-    """An array with the `field` name, sent `text` and typed `value` of each field."""
-    sent = ", ".join(f"named_struct('field', '{field}', 'text', record.{field})" for field in fields)
-    return F.transform(F.expr(f"array({sent})"), lambda cell: cell.withField("value", leniently_typed(cell.text, kind)))
-
-
-def _unreadable(cells: str) -> Column:
-    lost = F.filter(cells, lambda cell: cell.value.isNull() & (cell.text != ""))
-    return F.transform(lost, lambda cell: cell.dropFields("value"))
+    values = {field: leniently_typed(F.expr(f"record.{field}"), kind) for field, kind in SENT_FIELDS.items()}
+    losses = ", ".join(
+        f"if({field} IS NULL AND record.{field} != '', struct('{field}' AS field, record.{field} AS text), NULL)"
+        for field in SENT_FIELDS
+    )
+    typed = unpack_as_text(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
+    return typed.withColumn("unreadable", F.expr(f"array_compact(array({losses}))")).drop("record")

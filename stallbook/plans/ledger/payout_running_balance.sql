@@ -1,6 +1,7 @@
 -- uses: ledger_lines
 WITH reported AS (
-    SELECT account, date_from, sum(net) AS net, sum(loan) AS loan FROM ledger_lines WHERE date_from IS NOT NULL GROUP BY ALL
+    SELECT account, date_from, sum(net) AS net, sum(loan) AS loan
+    FROM ledger_lines WHERE date_from IS NOT NULL GROUP BY ALL
 ), calendar AS (
     SELECT account, unnest(generate_series(min(date_from), max(date_from), INTERVAL 1 DAY))::DATE AS date
     FROM reported GROUP BY account

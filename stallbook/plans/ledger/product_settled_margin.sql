@@ -11,5 +11,6 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT *, (net_payout - goods_cost)::DECIMAL(22, 2) AS margin,
-       coalesce(round((100 * margin::DOUBLE / nullif(revenue, 0))::DECIMAL(30, 9), 2), 0)::DECIMAL(22, 2) AS margin_percent
+       coalesce(round((100 * margin::DOUBLE / nullif(revenue, 0))::DECIMAL(30, 9), 2), 0)::DECIMAL(22, 2)
+           AS margin_percent
 FROM months

@@ -7,7 +7,7 @@ why no budget is moved far in one step.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, TAX_PERCENT
@@ -111,7 +111,7 @@ def reallocate(campaigns: DataFrame) -> DataFrame:
     )
     scaled = lookup(campaigns, accounts, ["account"])
 
-    def plan(step):
+    def plan(step: Column) -> Column:
         wanted = F.col("unit") * pull * F.pow(2.0, (step - SEARCH_STEPS / 4) / 4)
         bounded = F.least(F.greatest(wanted, MIN_FACTOR * current), MAX_FACTOR * current)
         return (

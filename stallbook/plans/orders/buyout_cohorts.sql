@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT srid, min(date) AS day, min(article_id) AS nm_id FROM mp_orders WHERE srid <> '' AND date IS NOT NULL GROUP BY srid
+    SELECT srid, min(date) AS day, min(article_id) AS nm_id
+    FROM mp_orders WHERE srid <> '' AND date IS NOT NULL GROUP BY srid
 ), sold AS (
     SELECT srid, min(date) FILTER (is_realization) AS sale_date, bool_or(NOT is_realization) AS came_back
     FROM mp_sales GROUP BY srid

@@ -12,7 +12,8 @@ WITH mart AS (
     LEFT JOIN mart USING (article_id, date)
     GROUP BY 1, 2
 )
-SELECT account, date, sum_sales, buyouts, round((0.68 * price - cost)::DECIMAL(30, 8))::BIGINT * buyouts AS sales_profit,
+SELECT account, date, sum_sales, buyouts, round((0.68 * price - cost)::DECIMAL(30, 8))::BIGINT * buyouts
+           AS sales_profit,
        cost * buyouts AS purchase_sales_price, net_profit * buyouts AS non_cond_profit, adv_spend, bonuses
 FROM sold FULL JOIN ad_spend_split_by_campaign USING (account, date)
 WHERE account <> '0'

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job still works at a thousand times the data."""
 
+import inspect
 import re
 
 import pytest

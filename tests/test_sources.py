@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.plans.operations.landing import audit_pages
 from stallbook.schema import TableSpec
 from stallbook.sources import feeds
-from stallbook.sources.database import connect
+from stallbook.sources.database import Database, connect
 from stallbook.sources.files import read_json_dump, read_landed_files
 from stallbook.sources.pages import bad_pages_of, read_pages, records_of, unpack
 from stallbook.sources.sheets import read_sheet
@@ -100,3 +100,18 @@ def test_rows_return_from_a_database_unchanged_and_in_parallel(spark, configure,
         stored = database.read(spec, split_by)
         assert tuples(stored) == tuples(frame(spark, spec.ddl, *rows, *rows))
         assert stored.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_task_that_ran_twice_doubles_no_row_in_the_database(spark, monkeypatch):
+    spec, insert, calls = TableSpec("stock", {"id": "int"}), Database._insert, []
+
+    def insert_with_one_repeat(database, rows, table):
+        insert(database, rows, table)
+        if not calls and not rows.isEmpty():
+            calls.append(table)
+            insert(database, rows.where("id = 1"), table)
+
+    monkeypatch.setattr(Database, "_insert", insert_with_one_repeat)
+    with connect(spark) as database:
+        database.append(spec, frame(spark, "id int", (1,), (2,), (2,)))
+        assert calls and tuples(database.read(spec, "id")) == [(1,), (2,), (2,)]
