@@ -20,12 +20,17 @@ _NEXT_SPELLED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)([0-9.e
 def parser_layout(data_type: T.DataType) -> T.DataType:
     """What to ask the JSON parser for in order to read `data_type` strictly.
 
-    The parser is strict about objects and integers only. Everything else is taken as VARIANT, which still
-    tells a number from text that looks like one.
+    The parser is strict about objects and integers only. Dates can be told by their text. Everything else is
+    taken as VARIANT, which still tells a number from text that looks like one.
     """
-    if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(field.name, parser_layout(field.dataType)) for field in data_type])
-    return data_type if isinstance(data_type, T.IntegralType) else T.VariantType()
+    match data_type:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, parser_layout(field.dataType)) for field in data_type])
+        case T.IntegralType():
+            return data_type
+        case T.DateType():
+            return T.StringType()
+    return T.VariantType()
 
 
 def strictly_typed(value: str, data_type: T.DataType) -> str:
@@ -33,7 +38,6 @@ def strictly_typed(value: str, data_type: T.DataType) -> str:
 
     This is SQL text because a record has dozens of leaves, and each Column call is a trip to the JVM.
     """
-    kind, text = f"schema_of_variant({value})", f"cast({value} AS string)"
     match data_type:
         case T.StructType():
             members = (f"'{f.name}', {strictly_typed(f'{value}.{f.name}', f.dataType)}" for f in data_type)
@@ -44,11 +48,12 @@ def strictly_typed(value: str, data_type: T.DataType) -> str:
         case T.VariantType() | T.IntegralType():
             return value
         case T.StringType():
-            return f"if({kind} = 'STRING', {text}, NULL)"
+            return f"if(schema_of_variant({value}) = 'STRING', cast({value} AS string), NULL)"
         case T.FractionalType():
-            return f"if({kind} = 'STRING', NULL, try_cast({text} AS {data_type.simpleString()}))"
+            # As JSON, text keeps its quotes and so fails the cast.
+            return f"try_cast(to_json({value}) AS {data_type.simpleString()})"
         case T.DateType():
-            return f"try_cast(regexp_extract({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) AS date)"
+            return f"try_cast(regexp_extract({value}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0) AS date)"
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
