@@ -44,7 +44,7 @@ def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     first_sightings = _first_sightings(lines.where(has_order_id()))
     depth = len(STATEMENT_LEVELS) - F.bit_count(F.grouping_id())
-    new_orders = F.array(*(total(f"new_at_{depth}") for depth in range(len(STATEMENT_LEVELS) + 1)))
+    new_orders = F.array(*(total(f"new_at_{level}") for level in range(len(STATEMENT_LEVELS) + 1)))
     totals = union_all(cells, first_sightings).rollup(*STATEMENT_LEVELS).agg(
         depth.alias("depth"),
         F.sum("line_count").alias("line_count"),
