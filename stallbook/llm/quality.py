@@ -7,6 +7,7 @@ only reward overfitting (Kiryo et al., 2017). π comes from best-bin estimation
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from stallbook.llm.batches import Columns, as_lists, map_slabs
 from stallbook.llm.corpus import store, texts_by_id
 from stallbook.llm.text_features import FEATURES, text_features
 
+# A better classifier gives a better class prior, so the two are estimated in turn.
+ALTERNATIONS = 2
 STEPS = 300
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 1e-3
@@ -62,19 +65,19 @@ def score_quality(
     corpus = rows.where(has_words)
     positives, unlabelled = (_sample(part, max_training_rows) for part in (corpus.where("trusted"), corpus))
 
-    score = F.lit(0.5)
+    score, prior = F.lit(0.5), class_prior
     if len(positives):
         basis = Basis(np.median(positives, axis=0), np.maximum(unlabelled.std(axis=0), 0.01))
         positives, unlabelled = basis.expand(positives), basis.expand(unlabelled)
-        contrast = _descend(lambda at: _contrast_gradient(at, positives, unlabelled), np.zeros(positives.shape[1]))
-        if class_prior is None:
-            class_prior = estimate_class_prior(corpus, basis.probability(contrast))
-        weights = _descend(lambda at: non_negative_risk(at, positives, unlabelled, class_prior)[1], contrast)
+        weights = _descend(partial(_contrast_gradient, positives, unlabelled), np.zeros(positives.shape[1]))
+        for _ in range(ALTERNATIONS):
+            prior = class_prior or estimate_class_prior(corpus, basis.probability(weights))
+            weights = _descend(partial(_risk_gradient, positives, unlabelled, prior), weights)
         score = basis.probability(weights)
     return rows.select(
         "doc_id",
         F.when(has_words, score).otherwise(0.0).alias("score"),
-        F.lit(class_prior).cast("double").alias("class_prior"),
+        F.lit(prior).cast("double").alias("class_prior"),
     )
 
 
@@ -107,7 +110,11 @@ def non_negative_risk(
     return risk, gradient
 
 
-def _contrast_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _risk_gradient(positives: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
+    return non_negative_risk(weights, positives, unlabelled, prior)[1]
+
+
+def _contrast_gradient(positives: np.ndarray, unlabelled: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Of the logistic loss for telling trusted from unlabelled rows, which ranks junk last."""
     towards_trusted = (1 - _sigmoid(positives @ weights)) @ positives / len(positives)
     return _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - towards_trusted
