@@ -13,7 +13,7 @@ AGAINST, ABSTAIN, FOR = -1, 0, 1
 # What is believed before any vote is seen, and how many candidates that belief is worth:
 # the share of true candidates, and how often a labeler is against, silent or for on false and on true ones.
 BELIEVED_SHARE = 0.3
-BELIEVED_VOTES = np.array([[0.30, 0.65, 0.05], [0.02, 0.48, 0.50]])
+BELIEVED_VOTES = np.array([[0.35, 0.60, 0.05], [0.02, 0.60, 0.38]])
 BELIEF_WEIGHT = 50.0
 
 MAX_ITERATIONS = 200
