@@ -15,7 +15,7 @@ class Period(NamedTuple):
 
     def holds(self, column: str = "date") -> Column:
         """Whether a date column lies in the period, in a form that reaches the file scan."""
-        return F.col(column).between(self.first_day, self.last_day)
+        return F.col(column).between(*(F.lit(day.isoformat()).cast("date") for day in self))
 
     def overridden(self, first_day: date | None, last_day: date | None) -> "Period":
         """This period with the given ends in place of its own."""

@@ -12,9 +12,9 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.shaping import require_columns, update_columns
 from stallbook.plans.catalog.cards import card_entries, current_rates, with_stated_rate
 from stallbook.plans.profit.costs import daily_costs
-from stallbook.session import cached
+from stallbook.session import cached, version_of
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.sources.inputs import read_inputs, read_upload
+from stallbook.sources.inputs import input_path, read_inputs, read_upload
 from stallbook.sources.pages import bad_pages_of, read_pages
 from stallbook.sources.sheets import read_sheet
 
@@ -38,14 +38,14 @@ def vat_enrichment(
     article_column: str = "article",
 ) -> DataFrame:
     """Write each product's VAT rate from its card into the sheet. A row without a known rate is blanked."""
-    sheet = read_upload(spark, data_dir, SHEET)
-    require_columns(sheet.columns, ["row_no", article_column, target_column], "The sheet")
     warehouse = Warehouse(spark, output_dir)
+    sheet, origin = _current_sheet(warehouse, data_dir)
+    require_columns(sheet.columns, ["row_no", article_column, target_column], "The sheet")
     with cached(with_stated_rate(card_entries(read_pages(spark, data_dir)), characteristic)) as entries:
         warehouse.set_aside("card_pages", bad_pages_of(entries))
         rates = current_rates(entries).select("nm_id", F.col("vat_rate").cast("string").alias(target_column))
         blanked = sheet.withColumn(target_column, F.lit(None).cast("string"))
-        return warehouse.write_sheet(SHEET, patch_by_article(blanked, rates, article_column))
+        return warehouse.write_sheet(SHEET, patch_by_article(blanked, rates, article_column), origin)
 
 
 def unit_sheet_column_patch(
@@ -57,7 +57,8 @@ def unit_sheet_column_patch(
     cost_column: str = "purchase_cost",
 ) -> DataFrame:
     """Overwrite the price and cost cells of the sheet's known products with the figures of the day before."""
-    sheet = read_upload(spark, data_dir, SHEET)
+    warehouse = Warehouse(spark, output_dir)
+    sheet, origin = _current_sheet(warehouse, data_dir)
     require_columns(sheet.columns, ["row_no", "article", price_column, cost_column], "The sheet")
     articles, orders, cost_price = read_inputs(spark, data_dir, "articles", "mp_orders", "cost_price")
     is_yesterday = F.col("date") == as_of - timedelta(1)
@@ -68,7 +69,14 @@ def unit_sheet_column_patch(
         with_decimal_comma(F.col("mean_price")).alias(price_column),
         with_decimal_comma(F.col("cost")).alias(cost_column),
     )
-    return Warehouse(spark, output_dir).write_sheet(SHEET, patch_by_article(sheet, figures))
+    return warehouse.write_sheet(SHEET, patch_by_article(sheet, figures), origin)
+
+
+def _current_sheet(warehouse: Warehouse, data_dir: str) -> tuple[DataFrame, str]:
+    """The sheet as earlier patches left it, or a new upload in its place, and the version of that upload."""
+    origin = version_of(warehouse.spark, input_path(data_dir, SHEET))
+    patched = warehouse.read_sheet(SHEET, origin)
+    return read_upload(warehouse.spark, data_dir, SHEET) if patched is None else patched, origin
 
 
 def patch_by_article(sheet: DataFrame, cells: DataFrame, article_column: str = "article") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 _INTEGERS = ("smallint", "int", "bigint")
 _KNOWN_TYPE = re.compile(
-    r"smallint|int|bigint|decimal\(\d+,\d+\)|date|timestamp_ntz|boolean|string|varchar\(\d+\)"
+    r"smallint|int|bigint|decimal\(\d+,\d+\)|double|date|timestamp_ntz|boolean|string|varchar\(\d+\)"
 )
 UNSHARDED = "'all'"
 
@@ -25,6 +25,11 @@ def by_month(column: str) -> str:
     return f"trunc({column}, 'month')"
 
 
+def by_hash(column: str, shards: int) -> str:
+    """Shard a table evenly by a column that has no useful order."""
+    return f"pmod(xxhash64({column}), {shards:d})"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table.

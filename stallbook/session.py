@@ -1,14 +1,18 @@
 """The Spark session and the shared storage that jobs use for intermediate results."""
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# What landed pages mean depends on these, so their readers switch them on in any session.
+JSON_SETTINGS = {"spark.sql.json.enablePartialResults": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,8 +20,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.json.enablePartialResults": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    **JSON_SETTINGS,
     # The JVM does not compile longer methods, and streams and the nightly run repeat many plans.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -94,8 +97,19 @@ def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], objec
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
+
+
+def list_empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files of zero length that match a glob. Spark's readers pass over these."""
+    return sorted(status.getPath().toString() for status in _statuses(spark, pattern) if not status.getLen())
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or a folder of files, which changes when they are written again."""
+    statuses = [*_statuses(spark, path), *_statuses(spark, f"{path}/*")]
+    files = sorted((one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in statuses)
+    return hashlib.sha256(repr(files).encode()).hexdigest()[:16]
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -104,6 +118,11 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def _statuses(spark: SparkSession, pattern: str) -> Iterable:
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or ()
+
+
 def _locate(spark: SparkSession, name: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,7 @@ The swap is not atomic across shards, and a table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,10 @@ class Table:
         """The shard that a row belongs to."""
         return F.expr(f"coalesce(cast({self.spec.shard} AS string), '{NULL_SHARD}')")
 
+    def shards(self) -> list[str]:
+        """The names of the shards that have been written."""
+        return [folder.rpartition("shard=")[2] for folder in list_paths(self.spark, f"{self.path}/shard=*")]
+
     def shards_of(self, rows: DataFrame) -> list[str]:
         """The shards that the rows belong to: one name per folder, however many rows there are."""
         return [shard for (shard,) in rows.select(self.shard()).distinct().collect()]
@@ -70,46 +75,55 @@ class Table:
         counted = self.spec.conform(rows).withColumn("_copies", copies)
         self.upsert_distinct(counted.where(F.assert_true(F.col("_copies") == 1, message).isNull()))
 
-    def upsert_distinct(self, rows: DataFrame) -> None:
+    def upsert_distinct(self, rows: DataFrame, cache: bool = True) -> None:
         """`upsert` for rows that are known to have distinct keys."""
-        self.merge(rows, lambda stored, batch: self.without_keys(stored, batch).unionByName(batch))
+        self.merge(rows, lambda stored, batch: self.without_keys(stored, batch).unionByName(batch), cache)
 
-    def upsert_best(self, rows: DataFrame, order: Order) -> None:
+    def upsert_best(self, rows: DataFrame, order: Order, cache: bool = True) -> None:
         """Keep each key's first row in `order`, stored or new. The order of batches does not matter."""
-        keys = self.spec.keys
-        best = keep_best(self.spec.conform(rows), keys, order)
-        self.merge(best, lambda stored, batch: keep_best(stored.unionByName(batch), keys, order))
+        self.merge(rows, lambda stored, batch: keep_best(stored.unionByName(batch), self.spec.keys, order), cache)
+
+    def insert_missing(self, rows: DataFrame, order: Order = ()) -> None:
+        """Append the first row in `order` of each key that is not stored yet. Stored files never change.
+
+        Without an `order`, the rows must have distinct keys.
+        """
+        batch = self.spec.conform(keep_best(rows, self.spec.keys, order) if order else rows)
+        if not self.exists():
+            self.append(batch)
+            return
+        with cached(batch):
+            if shards := self.shards_of(batch):
+                self.append(self.without_keys(batch, self.read(shards)))
 
-    def insert_missing(self, rows: DataFrame, order: Order) -> None:
-        """Insert the first row in `order` of each key that is not stored yet. Stored rows never change."""
-        first = keep_best(rows, self.spec.keys, order)
-        self.merge(first, lambda stored, batch: stored.unionByName(self.without_keys(batch, stored)))
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], cache: bool = True) -> None:
+        """Rewrite the shards that `rows` touch as `combine(their stored rows, rows)`.
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the shards that `rows` touch as `combine(their stored rows, rows)`."""
+        The rows are read more than once; those that come from a cache already need no `cache` of their own.
+        """
         batch = self.spec.conform(rows)
         if not self.exists():
             self.overwrite_shards(combine(self.read(), batch))
             return
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             if shards := self.shards_of(batch):
                 self.overwrite_shards(combine(self.read(shards), batch))
 
     def replace(self, rows: DataFrame, shards: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the given shards."""
-        files = f"{self.path}/shard=*/part-*"
+        scope = "*" if shards is None else "{" + ",".join(shards) + "}"
+        files = f"{self.path}/shard={scope}/part-*"
         files_before = set(list_paths(self.spark, files))
         self.overwrite_shards(rows)
         # A shard that kept its files got no rows from the write, so what it holds is out of date.
         kept_files = files_before and files_before.intersection(list_paths(self.spark, files))
         for folder in {file.rpartition("/")[0] for file in kept_files}:
-            if shards is None or folder.rpartition("shard=")[2] in shards:
-                self.read().limit(0).write.mode("overwrite").parquet(folder)
+            self.read().limit(0).write.mode("overwrite").parquet(folder)
         if shards is None:
             touch(self.spark, f"{self.path}/{_COMPLETE_MARK}")
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` all that is stored under the given keys; a key without a row is deleted."""
+        """Make `rows` all that is stored under the given distinct keys; a key without a row is deleted."""
         if shards := self.shards_of(keys):
             self.replace(self.without_keys(self.read(shards), keys).unionByName(self.spec.conform(rows)), shards)
 
@@ -118,13 +132,9 @@ class Table:
         writer = self._sharded(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("shard").parquet(self.path)
 
-    def with_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """The rows whose key is among `others`. Null keys equal each other."""
-        return join_null_safe(rows, others.select(*self.spec.keys).distinct(), self.spec.keys, "left_semi")
-
     def without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """The rows whose key is not among `others`. Null keys equal each other."""
-        return join_null_safe(rows, others.select(*self.spec.keys).distinct(), self.spec.keys, "left_anti")
+        """The rows whose key is not among the distinct keys of `others`. Null keys equal each other."""
+        return join_null_safe(rows, others.select(*self.spec.keys), self.spec.keys, "left_anti")
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small shards into few files and splits a large one over many tasks."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.operators.ranking import Order, keep_best
 from stallbook.operators.shaping import all_present
 from stallbook.schema import TableSpec
-from stallbook.session import cached, scratch_folder
+from stallbook.session import cached, checkpoint, list_paths, scratch_folder, touch
 from stallbook.sinks.reports import Report
 from stallbook.sinks.tables import Table
 
@@ -41,10 +41,16 @@ class Warehouse:
         """A published report."""
         return Report(self.spark, self.path("reports", name), headers)
 
-    def write_sheet(self, name: str, sheet: DataFrame) -> DataFrame:
-        """Store a worksheet in row order and return it as read back."""
+    def read_sheet(self, name: str, origin: str) -> DataFrame | None:
+        """A copy of the stored worksheet, if it was made from this version of its upload."""
+        path = self.path("sheets", f"{name}.parquet")
+        return checkpoint(self.spark.read.parquet(path)) if list_paths(self.spark, f"{path}/_FROM_{origin}") else None
+
+    def write_sheet(self, name: str, sheet: DataFrame, origin: str) -> DataFrame:
+        """Store a worksheet in row order, with the version of the upload behind it, and return it as read back."""
         path = self.path("sheets", f"{name}.parquet")
         sheet.orderBy("row_no").write.mode("overwrite").parquet(path)
+        touch(self.spark, f"{path}/_FROM_{origin}")
         return self.spark.read.schema(sheet.schema).parquet(path)
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
@@ -57,13 +63,17 @@ class Warehouse:
         Rows with a null key are set aside. So is a preferred row that does not fit the table; no lesser
         row takes its place, since that would pass off superseded figures as current.
         """
-        has_key = all_present(*spec.keys)
-        # Rows without a key compete with nothing but their own exact copies, so one scan serves both kinds.
-        singled_out = rows.withColumn("_keyless", F.when(~has_key, F.to_json(F.struct("*"))))
-        chosen = keep_best(singled_out, [*spec.keys, "_keyless"], prefer).drop("_keyless")
-        problem = F.when(has_key, spec.misfits(rows)).otherwise("null key")
         table = self.table(spec)
-        with cached(chosen.withColumn("problem", problem)) as checked:
+        with cached(screen(spec, rows, prefer)) as checked:
             self.set_aside(spec.name, checked.where(F.col("problem") != ""))
-            table.upsert_distinct(checked.where(F.col("problem") == ""))
+            table.upsert_distinct(checked.where(F.col("problem") == ""), cache=False)
         return table.read()
+
+
+def screen(spec: TableSpec, rows: DataFrame, prefer: Order) -> DataFrame:
+    """The preferred row of each key and the rows without a key. `problem` is empty for those that a load stores."""
+    has_key = all_present(*spec.keys)
+    # Rows without a key compete with nothing but their own exact copies, so one scan serves both kinds.
+    singled_out = rows.withColumn("_keyless", F.when(~has_key, F.to_json(F.struct("*"))))
+    chosen = keep_best(singled_out, [*spec.keys, "_keyless"], prefer).drop("_keyless")
+    return chosen.withColumn("problem", F.when(has_key, spec.misfits(rows)).otherwise("null key"))
