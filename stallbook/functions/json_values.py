@@ -1,17 +1,19 @@
 """Typed columns from parsed JSON, read either strictly or leniently."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallbook.functions.parsing import parse_flag, parse_local_time
 
-# Decimal text with a comma or point, or the way the parser prints a very large or small JSON number.
-_SENT_NUMBER = r"\A(?: *-?[0-9]+(?:[.,][0-9]+)? *|-?[1-9]\.[0-9]+E(?:[7-9]|-[4-9]|-?[0-9]{2,3}))\z"
+_DECIMAL_TEXT = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
 
 # JSON parsers normalise numbers (1.50 becomes 1.5). To keep the spelling, such a number is rewritten
-# as {"__number__": "1.50"} before parsing. Plain integers survive parsing and are left alone.
-_NUMBER_KEY = "__number__"
+# as {"<key>": "1.50"} before parsing. Plain integers survive parsing and are left alone. The key is drawn
+# afresh by every process and reaches no result, so no page can hold it.
+_NUMBER_KEY = f"n{token_hex(10)}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,37}+)(?![0-9.eE])"
 _NEXT_SPELLED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)([0-9.eE+-]++)'
@@ -57,18 +59,22 @@ def strictly_typed(value: str, data_type: T.DataType) -> str:
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def leniently_typed(text: Column, data_type: str) -> Column:
-    """Convert a value that was parsed as text, however it was sent: numbers as text, flags as numbers.
+def leniently_typed(value: Column, data_type: str) -> Column:
+    """Convert a VARIANT however it was sent: numbers as decimal text with a comma or point, flags as numbers.
 
-    Arrays and objects become null.
+    Arrays and objects become null; text that merely looks like them does not.
     """
+    text, kind = value.cast("string"), F.schema_of_variant(value)
     if data_type == "string":
-        return F.when(~text.rlike(r"\A[\[{]") | F.try_parse_json(text).isNull(), text)
+        # VARIANT shows 2.0 as 2, but its type still tells the two apart.
+        with_point = F.when(kind.endswith(",0)") & (F.length(text) < 19), F.concat(text, F.lit(".0")))
+        return F.when(kind == "STRING", text).when(~kind.contains("<"), F.coalesce(with_point, text))
     if data_type == "boolean":
         return parse_flag(text)
     if data_type in ("date", "timestamp_ntz"):
         return parse_local_time(text).cast(data_type)
-    digits = F.when(text.rlike(_SENT_NUMBER), F.replace(text, F.lit(","), F.lit(".")))
+    is_number = text.rlike(_DECIMAL_TEXT) | (kind != "STRING")
+    digits = F.when(is_number, F.replace(text, F.lit(","), F.lit(".")))
     return (digits.try_cast("decimal(19,0)") if data_type.endswith("int") else digits).try_cast(data_type)
 
 

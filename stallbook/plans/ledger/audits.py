@@ -13,7 +13,7 @@ from stallbook.plans.ledger.fields import LINE_KEY, SENT_FIELDS
 from stallbook.plans.ledger.lines import WITHHELD
 from stallbook.session import checkpoint
 from stallbook.sources import feeds
-from stallbook.sources.pages import read_pages, records_of, unpack, unpack_as_map, unpack_as_text
+from stallbook.sources.pages import read_pages, records_of, unpack, unpack_as_map, unpack_loosely
 
 # The amounts from which a payout is computed.
 PAYOUT_AMOUNTS = ("ppvz_for_pay", *WITHHELD)
@@ -35,7 +35,7 @@ PAGES_PER_SLICE = 64
 
 def payout_records(pages: DataFrame) -> DataFrame:
     """The key and the payout amounts of every record on the settlement pages, repeats included."""
-    records = records_of(unpack(pages, feeds.LEDGER, text_fields=PAYOUT_AMOUNTS))
+    records = records_of(unpack(pages, feeds.LEDGER, loose_fields=PAYOUT_AMOUNTS))
     return records.withColumns({name: leniently_typed(F.col(name), PRICE) for name in PAYOUT_AMOUNTS})
 
 
@@ -50,7 +50,7 @@ def ledger_overflow_audit(
 
     With `absolute`, negative values beyond the limit count as well.
     """
-    records = records_of(unpack_as_text(read_pages(spark, data_dir), feeds.LEDGER, AUDITED_FIELDS))
+    records = records_of(unpack_loosely(read_pages(spark, data_dir), feeds.LEDGER, AUDITED_FIELDS))
     pairs = ", ".join(f"'{field}', record.{field}" for field in AUDITED_FIELDS)
     cells = records.selectExpr("page_id", "position", f"stack({len(AUDITED_FIELDS)}, {pairs}) AS (field, sent)")
 

@@ -1,6 +1,7 @@
 """The weekly settlement pages, typed and merged into the full ledger table."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,27 @@ from stallbook.functions.json_values import leniently_typed
 from stallbook.functions.periods import trailing_weeks
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY, SENT_FIELDS
 from stallbook.schema import TableSpec
-from stallbook.session import cached
+from stallbook.session import cached, checkpoint, list_paths, run_side_by_side
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
-from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, records_of, unpack_as_text
+from stallbook.sources.inputs import input_path, read_input
+from stallbook.sources.pages import bad_pages_of, landed, records_of, unpack_loosely
 
 RELOAD_WEEKS = 2
+PAGES_PER_TASK = 1000
 
 # Reports are numbered as they are issued, so a reload touches only the last few ranges of numbers.
 REPORTS_PER_SHARD = 1000
 
-# Each stored line remembers where it came from, so that an old page loaded late cannot undo a correction.
+# Where a line came from, in order of arrival. Pages that were asked for again outside the schedule are `resent`.
+PAGE_KEY = ["page_id", "resent"]
+ARRIVAL = {"page_id": "bigint", "resent": "boolean", "position": "int"}
+
+# Each stored line remembers its arrival, so that an old page loaded late cannot undo a correction.
 FULL_LEDGER = TableSpec(
-    "fin_reports_full",
-    {**LEDGER_COLUMNS, "page_id": "bigint", "position": "int"},
-    LINE_KEY,
-    f"realizationreport_id div {REPORTS_PER_SHARD}",
+    "fin_reports_full", {**LEDGER_COLUMNS, **ARRIVAL}, LINE_KEY, f"realizationreport_id div {REPORTS_PER_SHARD}"
 )
+MERGED_PAGES = TableSpec("merged_ledger_pages", {name: ARRIVAL[name] for name in PAGE_KEY}, tuple(PAGE_KEY))
 
 
 def ledger_weekly_load(
@@ -37,15 +42,19 @@ def ledger_weekly_load(
     weeks: int = RELOAD_WEEKS,
     landed_since: date | None = None,
 ) -> DataFrame:
-    """Type the landed settlement pages and merge them into the 82-column ledger; the last version wins.
+    """Type the settlement pages that are not merged yet into the 82-column ledger; the last version wins.
 
-    Each load speaks for the `weeks` whole weeks before it. Once the table is filled, pass `landed_since`
-    to read only the new pages.
+    A page that landed `weeks` weeks or more after its period is left to `ledger_backfill`, and is listed under
+    `rejects/late_ledger_pages` until that has run.
     """
-    is_stale = F.datediff("load_date", "period_end") >= 7 * weeks
-    pages = read_pages(spark, data_dir).where(landed(as_of, landed_since) & ~is_stale.eqNullSafe(True))
     warehouse = Warehouse(spark, output_dir, as_of)
-    merge_pages(warehouse, pages)
+    pages = ledger_pages(spark, data_dir).where(landed(as_of, landed_since))
+    is_late = (F.datediff("load_date", "period_end") >= 7 * weeks).eqNullSafe(True)
+    steps = {
+        "late pages": lambda: warehouse.set_aside("late_ledger_pages", _unmerged(warehouse, pages.where(is_late))),
+        "due pages": lambda: _merge_new_pages(warehouse, pages.where(~is_late)),
+    }
+    run_side_by_side(spark, steps)
     return read_full_ledger(warehouse)
 
 
@@ -54,26 +63,49 @@ def ledger_backfill(
 ) -> DataFrame:
     """Load the whole weeks up to `as_of` into the 82-column ledger, however late their pages landed."""
     warehouse = Warehouse(spark, output_dir, f"backfill-{as_of}")
-    merge_pages(warehouse, read_pages(spark, data_dir).where(trailing_weeks(as_of, weeks).holds("period_start")))
+    _merge_new_pages(warehouse, ledger_pages(spark, data_dir).where(trailing_weeks(as_of, weeks).holds("period_start")))
     return read_full_ledger(warehouse)
 
 
+def ledger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settlement pages of `api_pages` and, if there is such a table, of `ledger_resends`."""
+    pages = read_input(spark, data_dir, "api_pages").withColumn("resent", F.lit(False))
+    if list_paths(spark, input_path(data_dir, "ledger_resends")):
+        pages = pages.union(read_input(spark, data_dir, "ledger_resends").withColumn("resent", F.lit(True)))
+    return pages.where(F.col("feed") == feeds.LEDGER.name)
+
+
 def read_full_ledger(warehouse: Warehouse) -> DataFrame:
     """The stored lines under the declared columns."""
-    return warehouse.table(FULL_LEDGER).read().drop("page_id", "position")
+    return warehouse.table(FULL_LEDGER).read().drop(*ARRIVAL)
 
 
 def merge_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert the last version of every line on the pages.
 
-    A value that is junk or too large for its column is stored as null and listed among the rejects as it was
-    sent. Dropping its line instead would lose that line's money over a stray percent.
+    A value that is junk or too large for its column is stored as null and listed among the rejects. Dropping its
+    line instead would lose that line's money over a stray percent. Only a line whose key or account cannot be
+    stored is set aside whole, because as null it would take the place of other lines.
     """
-    with cached(ledger_entries(pages)) as entries:
-        warehouse.set_aside("ledger_pages", bad_pages_of(entries))
-        unreadable = entries.select("page_id", "position", *LINE_KEY, F.inline("unreadable"))
-        warehouse.set_aside("ledger_values", unreadable)
-        warehouse.table(FULL_LEDGER).upsert_best(records_of(entries), latest_first())
+    problem = F.concat_ws(
+        ",",
+        F.array_intersect("unreadable.field", F.lit(list(LINE_KEY))),
+        F.nullif(FULL_LEDGER.misfits(pages), F.lit("")),
+    )
+    with cached(ledger_entries(pages).withColumn("problem", problem)) as entries:
+        lines = records_of(entries)
+        latest_first = [F.desc(name) for name in ARRIVAL]
+        writes = {
+            name: partial(warehouse.set_aside, name, rows)
+            for name, rows in (
+                ("ledger_pages", bad_pages_of(entries)),
+                ("ledger_values", lines.select(*ARRIVAL, *LINE_KEY, F.inline("unreadable"))),
+                ("ledger_lines", lines.where(F.col("problem") != "")),
+            )
+        }
+        storable = lines.where(F.col("problem") == "")
+        writes["ledger"] = partial(warehouse.table(FULL_LEDGER).upsert_best, storable, latest_first, cache=False)
+        run_side_by_side(warehouse.spark, writes)
 
 
 def ledger_entries(pages: DataFrame) -> DataFrame:
@@ -82,9 +114,28 @@ def ledger_entries(pages: DataFrame) -> DataFrame:
     `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
     """
     values = {field: leniently_typed(F.expr(f"record.{field}"), kind) for field, kind in SENT_FIELDS.items()}
+    sent = {field: f"cast(record.{field} AS string)" for field in SENT_FIELDS}
     losses = ", ".join(
-        f"if({field} IS NULL AND record.{field} != '', struct('{field}' AS field, record.{field} AS text), NULL)"
-        for field in SENT_FIELDS
+        f"if({field} IS NULL AND {text} != '', struct('{field}' AS field, {text} AS text), NULL)"
+        for field, text in sent.items()
     )
-    typed = unpack_as_text(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
+    typed = unpack_loosely(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
     return typed.withColumn("unreadable", F.expr(f"array_compact(array({losses}))")).drop("record")
+
+
+def _unmerged(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    return pages.drop("body").join(warehouse.table(MERGED_PAGES).read(), PAGE_KEY, "left_anti")
+
+
+def _merge_new_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Pages are noted as merged last, so a run that stops merges them again, which changes nothing."""
+    spark = warehouse.spark
+    new = checkpoint(_unmerged(warehouse, pages).select(*PAGE_KEY))
+    first_page, count = new.agg(F.min("page_id"), F.count("*")).first()
+    if not count:
+        return
+    # The bound adds nothing to the join, but it keeps the scan away from the bodies of older pages.
+    wanted = pages.where(F.col("page_id") >= first_page).join(new, PAGE_KEY, "left_semi")
+    tasks = max(spark.sparkContext.defaultParallelism, count // PAGES_PER_TASK)
+    merge_pages(Warehouse(spark, warehouse.root, f"{warehouse.run}-{first_page}"), wanted.repartition(tasks, "page_id"))
+    warehouse.table(MERGED_PAGES).append(new)

@@ -100,8 +100,8 @@ def product_settled_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     costed = with_carried_cost(checkpoint(with_family(days, articles)), cost_price)
     months = costed.groupBy(F.col("article_id").alias("nm_id"), month_start("date")).agg(
-        sum_money("revenue").alias("revenue"),
-        sum_money("net_payout").alias("net_payout"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("net_payout").cast(MONEY).alias("net_payout"),
         money(F.sum(F.col("units") * F.col("cost"))).alias("goods_cost"),
         sum_where(F.col("cost").isNull(), "goods_lines").alias("uncosted_lines"),
     )

@@ -1,42 +1,64 @@
 """Responses that land as one JSON file each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.sources.inputs import input_path, read_input
+from stallbook.session import list_empty_files
+from stallbook.sources.inputs import PAGES, input_path, read_input
 
 # Declaring the folder names as text keeps an account such as `007` from being read as a number.
-_LANDING_SCHEMA = "value string, feed string, account string, load_date date, period string"
+_FOLDERS = {"feed": "string", "account": "string", "load_date": "date", "period": "string"}
+_LANDING_SCHEMA = ", ".join(["value string", *map(" ".join, _FOLDERS.items())])
+_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.json"}
 
 
-def read_landed_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files as pages, ready for everything that reads the `api_pages` table.
 
     The layout is `feed=F/account=A/load_date=D/period=START_END/<page_id>.json`, with `period=none` for
-    feeds that have no period. Spark skips files of zero length.
+    feeds that have no period. A file of zero length is a page with an empty body.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.schema(_LANDING_SCHEMA).text(folder, wholetext=True, pathGlobFilter="*.json")
+    files = spark.read.schema(_LANDING_SCHEMA).text(folder, **_WHOLE_FILES)
+    return _as_pages(files, F.col("_metadata.file_name")).union(_empty_pages(spark, folder))
+
+
+def pack_landed_files(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
+    """Append the JSON files that landed since the last run to the `api_pages` table, each exactly once."""
+    table = input_path(data_dir, "api_pages")
+    # A stream passes over empty files too, so they reach it through a table of their own.
+    empties, found = f"{table}.empty_pages", _empty_pages(spark, landing_dir)
+    found.limit(0).write.mode("ignore").parquet(empties)
+    found.exceptAll(spark.read.schema(PAGES).parquet(empties)).write.mode("append").parquet(empties)
+
+    files = spark.readStream.schema(_LANDING_SCHEMA).text(landing_dir, **_WHOLE_FILES)
+    pages = _as_pages(files, F.col("_metadata.file_name")).union(spark.readStream.schema(PAGES).parquet(empties))
+    writer = pages.writeStream.trigger(availableNow=True)
+    writer.start(table, format="parquet", checkpointLocation=f"{table}.progress").awaitTermination()
+    return read_input(spark, data_dir, "api_pages")
+
+
+def _empty_pages(spark: SparkSession, folder: str) -> DataFrame:
+    paths = list_empty_files(spark, "/".join([folder, *(f"{name}=*" for name in _FOLDERS), "*.json"]))
+    rows = [[unquote(part.rpartition("=")[2]) for part in path.split("/")[-len(_FOLDERS) - 1 :]] for path in paths]
+    files = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in [*_FOLDERS, "file_name"]))
+    return _as_pages(files.withColumn("value", F.lit("")), F.col("file_name"))
+
+
+def _as_pages(files: DataFrame, file_name: Column) -> DataFrame:
     period = F.split("period", "_")
     return files.select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("page_id"),
+        F.substring_index(file_name, ".", 1).cast("bigint").alias("page_id"),
         "feed",
         "account",
-        "load_date",
+        F.col("load_date").cast("date"),
         F.get(period, 0).try_cast("date").alias("period_start"),
         F.get(period, 1).try_cast("date").alias("period_end"),
         F.col("value").alias("body"),
     )
 
 
-def pack_landed_files(spark: SparkSession, landing_dir: str, data_dir: str) -> DataFrame:
-    """Append the JSON files that landed since the last run to the `api_pages` table, each exactly once."""
-    writer = read_landed_files(spark, landing_dir, streaming=True).writeStream.trigger(availableNow=True)
-    table = input_path(data_dir, "api_pages")
-    writer.start(table, format="parquet", checkpointLocation=f"{table}.progress").awaitTermination()
-    return read_input(spark, data_dir, "api_pages")
-
-
 def read_json_dump(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Saved JSON arrays of objects as a table, for a look by hand. A broken file raises."""
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")

@@ -14,6 +14,8 @@ FUNNEL_STATISTIC = """struct<selected struct<
     avgPrice decimal(12,2), avgOrdersCountPerDay decimal(10,2), shareOrderPercent decimal(10,2),
     timeToReady struct<days bigint, hours bigint, mins bigint>, localizationPercent decimal(10,2)>>"""
 
+PAGES = "page_id bigint, feed string, account string, load_date date, period_start date, period_end date, body string"
+
 SCHEMAS = {
     "daily_ledger": """
         rrd_id bigint, realizationreport_id bigint, account string, date_from date, create_dt date,
@@ -26,9 +28,8 @@ SCHEMAS = {
     "funnel_records": f"""
         record_id bigint, account string, load_date date, nm_id bigint,
         product struct<{FUNNEL_PRODUCT_FIELDS}>, statistic {FUNNEL_STATISTIC}""",
-    "api_pages": """
-        page_id bigint, feed string, account string, load_date date, period_start date, period_end date,
-        body string""",
+    "api_pages": PAGES,
+    "ledger_resends": PAGES,
     "mp_orders": """
         srid string, article_id bigint, date date, price_with_disc decimal(12,2), loaded_at timestamp_ntz""",
     "mp_sales": """

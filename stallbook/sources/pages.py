@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallbook.functions.json_values import parser_layout, protect_numbers, strictly_typed
+from stallbook.session import JSON_SETTINGS
 from stallbook.sources.feeds import Feed
 from stallbook.sources.inputs import read_input
 
@@ -56,7 +57,7 @@ def parse_records(body: Column, envelope: Sequence[str], record_type: str = _ANY
     excused = record_type != _ANY_OBJECT and parse_records(body, envelope).isNotNull()
 
     def checked(page: Column) -> Column:
-        found = F.get(page["values"], 0)
+        found = F.get(page["members"]["values"], 0)
         for key in envelope:
             found = found[key]
         return F.when(_is_one_value(page, excused) & ~F.exists(found, F.isnull), found)
@@ -70,6 +71,8 @@ def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
 
     Only bad pages keep their body, as `rejected_body`; an explode would copy it onto every record.
     """
+    for setting, value in JSON_SETTINGS.items():
+        pages.sparkSession.conf.set(setting, value)
     body, records = F.col("body"), F.col("records")
     state = (
         F.when(F.array_size(records) > 0, "ok")
@@ -78,27 +81,26 @@ def classify_pages(pages: DataFrame, parsed: Column) -> DataFrame:
         .when(_is_one_value(_parse_wrapped(body, "string")), "error")
         .otherwise("malformed")
     )
-    return pages.withColumn("records", parsed).select(
-        *PAGE_COLUMNS, state.alias("state"), F.when(records.isNull(), body).alias("rejected_body"), "records"
-    )
+    verdicts = {"state": state, "rejected_body": F.when(records.isNull(), body)}
+    return pages.withColumn("records", parsed).withColumns(verdicts).drop("body")
 
 
-def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False, text_fields: Sequence[str] = ()) -> DataFrame:
+def unpack(pages: DataFrame, feed: Feed, keep_spelling: bool = False, loose_fields: Sequence[str] = ()) -> DataFrame:
     """Entries under the feed's declared schema. A field that is absent or of another type is null.
 
     With `keep_spelling`, the numbers in VARIANT fields are protected as `protect_numbers` describes.
-    `text_fields` are read as well, as text, whatever kind of value they hold.
+    `loose_fields` are read as well, as VARIANT, whatever kind of value they hold.
     """
     schema = T.StructType.fromDDL(feed.record_schema)
-    layout = T.StructType([*parser_layout(schema), *(T.StructField(name, T.StringType()) for name in text_fields)])
+    layout = T.StructType([*parser_layout(schema), *(T.StructField(name, T.VariantType()) for name in loose_fields)])
     declared = (f"{strictly_typed(f'record.{f.name}', f.dataType)} AS {_column(f.name)}" for f in schema)
     entries = _entries(pages, feed, layout.simpleString(), keep_spelling)
-    return entries.selectExpr(*ENTRY_COLUMNS, *declared, *(f"record.{name}" for name in text_fields))
+    return entries.selectExpr(*ENTRY_COLUMNS, *declared, *(f"record.{name}" for name in loose_fields))
 
 
-def unpack_as_text(pages: DataFrame, feed: Feed, fields: Iterable[str]) -> DataFrame:
-    """Entries with a `record` that holds the named fields as text, whatever kind of value they were."""
-    return _entries(pages, feed, f"struct<{', '.join(f'{field} string' for field in fields)}>")
+def unpack_loosely(pages: DataFrame, feed: Feed, fields: Iterable[str]) -> DataFrame:
+    """Entries with a `record` that holds the named fields as VARIANT, whatever kind of value they were."""
+    return _entries(pages, feed, f"struct<{', '.join(f'{field} variant' for field in fields)}>")
 
 
 def unpack_as_map(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -123,13 +125,26 @@ def bad_pages_of(entries: DataFrame) -> DataFrame:
 
 
 def _parse_wrapped(body: Column, layout: str) -> Column:
-    """Spark stops reading after the first JSON value. A wrapper makes it notice whatever follows."""
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"values array<{layout}>, closed boolean, complaint string", _STRICT_JSON)
+    """Spark stops reading after the first JSON value. A wrapper makes it notice whatever follows.
+
+    The wrapper is read as a map, which shows any member that the body slips in. Its first and last keys hold
+    a hash of the page's body, which a body that closes or reopens the wrapper by itself cannot supply.
+    """
+    seal = _seal()
+    wrapped = F.concat(
+        F.lit('{"members":{"'), seal, F.lit('":[],"values":['), body, F.lit('],"/'), seal, F.lit('":[]}}')
+    )
+    return F.from_json(wrapped, f"members map<string,array<{layout}>>, complaint string", _STRICT_JSON)
 
 
 def _is_one_value(parsed: Column, excused: Column | bool = False) -> Column:
-    return parsed["closed"] & (F.size(parsed["values"]) == 1) & (parsed["complaint"].isNull() | excused)
+    members, seal = parsed["members"], _seal()
+    is_intact = F.map_keys(members) == F.array(seal, F.lit("values"), F.concat(F.lit("/"), seal))
+    return is_intact & (F.size(members["values"]) == 1) & (parsed["complaint"].isNull() | excused)
+
+
+def _seal() -> Column:
+    return F.hex(F.xxhash64("body"))
 
 
 def _column(field: str) -> str:
