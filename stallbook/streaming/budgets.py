@@ -11,9 +11,9 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import running_total
 from stallbook.operators.shaping import all_present
 from stallbook.plans.ads.spend import CAMPAIGN_DAY, is_cash
-from stallbook.schema import TableSpec, by_month
+from stallbook.schema import TableSpec, by_week
+from stallbook.session import checkpoint
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.streaming.history import History, near_dates_of
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
 BUDGET_ALERTS = TableSpec(
@@ -26,10 +26,15 @@ BUDGET_ALERTS = TableSpec(
         "day_spend": MONEY,
     },
     tuple(CAMPAIGN_DAY),
-    by_month("date"),
+    by_week("date"),
 )
 CHARGE_COLUMNS = {"advert_id": "bigint", "date": "date", "upd_time": "timestamp_ntz", "upd_sum": MONEY}
 
+# The batch is part of the key, so a batch that is repeated after a stop adds nothing.
+CASH_CHARGES = TableSpec(
+    "ad_cash_charges", {**CHARGE_COLUMNS, "batch_id": "bigint"}, (*CAMPAIGN_DAY, "upd_time", "batch_id"), "date"
+)
+
 
 def stream_ad_budget_alerts(
     spark: SparkSession,
@@ -48,11 +53,11 @@ def stream_ad_budget_alerts(
 
 def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame, batch_id: int) -> None:
     """Go through the touched campaign-days again, since a late charge or refund can move or void an alert."""
-    history = History(warehouse, "ad_cash_charges", CHARGE_COLUMNS)
-    new = history.record(_per_moment(charges), batch_id)
+    history = warehouse.table(CASH_CHARGES)
+    history.insert_missing(_per_moment(charges).withColumn("batch_id", F.lit(batch_id)))
 
-    nearby = history.through(batch_id).where(near_dates_of(new))
-    moments = _per_moment(lookup(nearby, new.select(*CAMPAIGN_DAY).distinct(), CAMPAIGN_DAY, "inner"))
+    touched = checkpoint(charges.select(*CAMPAIGN_DAY).distinct())
+    moments = _per_moment(lookup(history.read(history.shards_of(touched)), touched, CAMPAIGN_DAY, "inner"))
     minute = F.expr("cast(upd_time - cast(date AS timestamp_ntz) AS bigint) div 60")
     spent = running_total(moments, F.col("upd_sum"), ["upd_time"], CAMPAIGN_DAY, slice_by=minute)
     crossings = spent.where(F.col("running_total") > daily_limit).groupBy(*CAMPAIGN_DAY).agg(
@@ -60,7 +65,7 @@ def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame
         F.min_by("running_total", "upd_time").alias("spend_at_crossing"),
         F.max("group_total").alias("day_spend"),
     )
-    warehouse.table(BUDGET_ALERTS).replace_keys(new, crossings)
+    warehouse.table(BUDGET_ALERTS).replace_keys(touched, crossings)
 
 
 def _per_moment(charges: DataFrame) -> DataFrame:

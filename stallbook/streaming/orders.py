@@ -1,59 +1,72 @@
 """Streams of orders and sales."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import MONEY, PRICE, money, sum_money
 from stallbook.functions.text import has_order_id
 from stallbook.operators.shaping import union_all
-from stallbook.schema import TableSpec, by_month
+from stallbook.schema import TableSpec, by_week
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.streaming.history import History, near_dates_of
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
 # The columns of an order's version, most significant first: the greatest version counts.
-ORDER_VERSION = {"loaded_at": "timestamp_ntz", "date": "date", "price_with_disc": PRICE, "article_id": "bigint"}
+ORDER_VERSION = ("loaded_at", "date", "price_with_disc", "article_id")
 
+CURRENT_ORDERS = TableSpec(
+    "current_orders",
+    {"srid": "string", "date": "date", "price_with_disc": PRICE, "article_id": "bigint"},
+    ("srid", "date"),
+    "date",
+)
 DAILY_ORDERS = TableSpec(
     "daily_orders",
     {"article_id": "bigint", "date": "date", "order_count": "bigint", "orders_sum": MONEY},
     ("article_id", "date"),
-    by_month("date"),
+    "date",
+)
+EVENTS = TableSpec(
+    "order_sale_events", {"srid": "string", "date": "date", "is_sale": "boolean"}, ("srid", "date", "is_sale"), "date"
+)
+MATCHES = TableSpec(
+    "order_sale_matches",
+    {"srid": "string", "order_date": "date", "sale_date": "date", "lag_days": "int"},
+    ("srid", "order_date", "sale_date"),
+    by_week("sale_date"),
 )
-MATCH_COLUMNS = {"srid": "string", "order_date": "date", "sale_date": "date", "lag_days": "int"}
 
 
 def stream_daily_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep order counts and revenue per product and day current while orders repeat and are corrected."""
+    """Keep order counts and revenue per product and day current while orders repeat and are corrected.
+
+    Spark's state store holds each order's greatest version and the days under which it has been sent.
+    """
     warehouse = Warehouse(spark, output_dir)
     orders = stream_input(warehouse, data_dir, "mp_orders", batches).where(has_order_id())
-    catch_up(warehouse, DAILY_ORDERS.name, orders, partial(apply_orders, warehouse))
+    latest = orders.groupBy("srid").agg(
+        F.max(F.struct(*ORDER_VERSION)).alias("version"),
+        F.collect_set(warehouse.table(CURRENT_ORDERS).shard()).alias("days"),
+    )
+    catch_up(warehouse, DAILY_ORDERS.name, latest, lambda changed, _: apply_orders(warehouse, changed))
     return warehouse.table(DAILY_ORDERS).read()
 
 
-def apply_orders(warehouse: Warehouse, orders: DataFrame, batch_id: int) -> None:
-    """Book each newer version with sign 1 and the one it displaces with sign -1, then total what changed."""
-    bookings = History(warehouse, "order_bookings", {"srid": "string", **ORDER_VERSION, "sign": "int"})
-    greatest = F.max(F.struct(*ORDER_VERSION))
-    with cached(orders.groupBy("srid").agg(greatest.alias("offered"))) as offers:
-        earlier = bookings.through(batch_id - 1).join(offers, "srid", "left_semi")
-        compared = offers.join(earlier.groupBy("srid").agg(greatest.alias("booked")), "srid", "left")
-        newer = compared.where(F.col("booked").isNull() | (F.col("offered") > F.col("booked")))
-        signed = newer.selectExpr("srid", "stack(2, 1, offered, -1, booked) AS (sign, version)")
-        booked = bookings.record(signed.where("version IS NOT NULL").select("srid", "version.*", "sign"), batch_id)
-
-    totals = warehouse.table(DAILY_ORDERS)
-    nearby = bookings.through(batch_id).where(near_dates_of(booked))
-    days = nearby.groupBy(*DAILY_ORDERS.keys).agg(
-        F.sum("sign").alias("order_count"),
-        money(sum_money(F.col("sign") * F.col("price_with_disc"))).alias("orders_sum"),
+def apply_orders(warehouse: Warehouse, changed: DataFrame) -> None:
+    """File the changed orders under their current days and total those days again. No other day is read."""
+    current = warehouse.table(CURRENT_ORDERS)
+    with cached(changed):
+        days = [day for (day,) in changed.select(F.explode("days")).distinct().collect()]
+        if not days:
+            return
+        unchanged = current.read(days).join(changed, "srid", "left_anti")
+        current.replace(union_all(unchanged, changed.select("srid", "version.*")), days)
+    totals = current.read(days).groupBy(*DAILY_ORDERS.keys).agg(
+        F.count("*").alias("order_count"), money(sum_money("price_with_disc")).alias("orders_sum")
     )
-    totals.replace_keys(booked, totals.with_keys(days.where(F.col("order_count") > 0), booked))
+    warehouse.table(DAILY_ORDERS).replace(totals, days)
 
 
 def stream_order_sale_match(
@@ -71,28 +84,22 @@ def stream_order_sale_match(
         orders.select("srid", "date", F.lit(False).alias("is_sale")),
         sales.select("srid", "date", F.lit(True).alias("is_sale")),
     ).where(has_order_id() & F.col("date").isNotNull())
-    catch_up(warehouse, "order_sale_matches", events, partial(match_events, warehouse, max_lag_days))
-    return _matches(warehouse).table.read().drop("batch_id")
+    catch_up(warehouse, MATCHES.name, events, lambda batch, _: match_events(warehouse, max_lag_days, batch))
+    return warehouse.table(MATCHES).read()
 
 
-def match_events(warehouse: Warehouse, max_lag_days: int, events: DataFrame, batch_id: int) -> None:
-    """Note the events not seen before. A match belongs to the batch that brought the later of its two events.
+def match_events(warehouse: Warehouse, max_lag_days: int, events: DataFrame) -> None:
+    """Note the events not seen before, and look for their partners on the days where those can lie.
 
     An order line has at most one noted event per kind and day, however often its rows repeat.
     """
-    columns = {"srid": "string", "date": "date", "is_sale": "boolean"}
-    seen = History(warehouse, "order_sale_events", columns)
-    nearby = near_dates_of(events, max_lag_days)
-    earlier = seen.through(batch_id - 1).where(nearby)
-    new = seen.record(events.distinct().join(earlier, list(columns), "left_anti"), batch_id)
-
-    related = seen.through(batch_id).where(nearby).join(new, "srid", "left_semi")
-    orders = related.where("NOT is_sale").drop("is_sale").toDF("srid", "order_date", "order_batch")
-    sales = related.where("is_sale").drop("is_sale").toDF("srid", "sale_date", "sale_batch")
+    seen = warehouse.table(EVENTS)
+    seen.insert_missing(events.distinct())
+    lags = F.sequence(F.lit(0), F.when(F.col("is_sale"), -max_lag_days).otherwise(max_lag_days))
+    in_reach = events.select("date", "is_sale").distinct().withColumn("lag", F.explode(lags))
+    days = seen.shards_of(in_reach.select(F.date_add("date", "lag").alias("date")))
+    related = seen.read(days).join(events.select("srid").distinct(), "srid", "left_semi")
+    orders = related.where("NOT is_sale").select("srid", F.col("date").alias("order_date"))
+    sales = related.where("is_sale").select("srid", F.col("date").alias("sale_date"))
     pairs = orders.join(sales, "srid").withColumn("lag_days", F.datediff("sale_date", "order_date"))
-    is_new = F.greatest("order_batch", "sale_batch") == batch_id
-    _matches(warehouse).record(pairs.where(is_new & F.col("lag_days").between(0, max_lag_days)), batch_id)
-
-
-def _matches(warehouse: Warehouse) -> History:
-    return History(warehouse, "order_sale_matches", MATCH_COLUMNS)
+    warehouse.table(MATCHES).insert_missing(pairs.where(F.col("lag_days").between(0, max_lag_days)))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stallbook.session import list_paths
+from stallbook.session import checkpoint, list_paths, touch, version_of
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import SCHEMAS, input_path, read_input
 
@@ -16,21 +16,29 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     """An input table as a stream that takes about `batches` batches to catch up with it.
 
     A table that is a folder is followed where it lies, and a later run picks up only its new files. A table
-    that is one file cannot be read in parts, so it is first cut into pieces inside the warehouse.
+    that is one file cannot be read in parts, so it is cut into pieces inside the warehouse, and whenever it has
+    changed, the rows that it has gained become further pieces.
     """
     spark, folder = warehouse.spark, input_path(data_dir, name)
     stored = read_input(spark, data_dir, name)
     files = stored.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        folder = warehouse.path("streams", "landing", name)
-        if not list_paths(spark, f"{folder}/_SUCCESS"):
-            piece_rows = math.ceil(stored.count() / batches)
-            stored.write.mode("overwrite").option("maxRecordsPerFile", piece_rows).parquet(folder)
+        version, folder = version_of(spark, folder), warehouse.path("streams", "landing", name)
+        if not list_paths(spark, f"{folder}/_FROM_{version}"):
+            _cut_new_rows(stored, folder, batches)
+            touch(spark, f"{folder}/_FROM_{version}")
         files = list_paths(spark, f"{folder}/part-*")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, len(files) // batches))
     return reader.parquet(folder)
 
 
+def _cut_new_rows(rows: DataFrame, folder: str, pieces: int) -> None:
+    spark = rows.sparkSession
+    if list_paths(spark, f"{folder}/part-*"):
+        rows = checkpoint(rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)))
+    rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+
+
 def catch_up(
     warehouse: Warehouse,
     name: str,

@@ -7,7 +7,7 @@ from stallbook.plans.catalog.cards import card_entries, with_stated_rate
 from stallbook.plans.funnel.records import PRODUCT_DAY, best_first, keyed_records
 from stallbook.plans.funnel.reports import ROLLUP_SUMS
 from stallbook.plans.ledger.load import FULL_LEDGER, merge_pages, read_full_ledger
-from stallbook.schema import TableSpec, by_week
+from stallbook.schema import TableSpec, by_hash, by_week
 from stallbook.session import cached
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
@@ -40,6 +40,7 @@ VAT_RATES = TableSpec(
         "position": "int",
     },
     ("nm_id",),
+    by_hash("nm_id", 64),
 )
 
 
@@ -69,7 +70,7 @@ def stream_vat_rates(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as entries:
             warehouse.for_batch(batch_id).set_aside("vat_rate_pages", bad_pages_of(entries))
-            table.upsert_best(entries.where("states_rate"), latest_first())
+            table.upsert_best(entries.where("states_rate"), latest_first(), cache=False)
 
     pages = stream_input(warehouse, data_dir, "api_pages", batches)
     catch_up(warehouse, VAT_RATES.name, with_stated_rate(card_entries(pages)), apply_batch)
@@ -82,5 +83,6 @@ def stream_ledger_ingest(
     """Keep the 82-column ledger current as settlement pages land, reading each page once."""
     warehouse = Warehouse(spark, output_dir)
     pages = stream_input(warehouse, data_dir, "api_pages", batches).where(F.col("feed") == feeds.LEDGER.name)
+    pages = pages.withColumn("resent", F.lit(False))
     catch_up(warehouse, FULL_LEDGER.name, pages, lambda batch, number: merge_pages(warehouse.for_batch(number), batch))
     return read_full_ledger(warehouse)
