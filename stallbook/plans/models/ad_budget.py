@@ -5,14 +5,14 @@ estimated from day-to-day changes within a campaign. That is an association, not
 why no budget is moved far in one step.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, TAX_PERCENT
 from stallbook.functions.amounts import mean, money, net_of_fees, or_zero, ratio, sum_money, total
-from stallbook.functions.periods import trailing_days
+from stallbook.functions.periods import Period, trailing_days
 from stallbook.functions.text import account_key
 from stallbook.operators.joins import adaptive_lookup, lookup
 from stallbook.operators.ordered import allocate
@@ -33,24 +33,32 @@ MIN_FACTOR, MAX_FACTOR = 0.5, 2.0
 SEARCH_STEPS = 64
 
 
-def ad_budget_reallocation(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, learning_days: int = 90, budget_days: int = 7
-) -> DataFrame:
+def ad_budget_reallocation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, budget_days: int = 7) -> DataFrame:
     """Learn how each campaign's spend adds orders, then shift every account's budget to where it earns most.
 
-    A campaign's current budget is its mean spend on the days it ran during the last `budget_days` days.
+    All days before `as_of` are learned from. A campaign's current budget is its mean spend on the days it was
+    charged for during the last `budget_days` days. One without an owner or without statistics keeps that budget.
     """
-    books = Books(spark, data_dir, trailing_days(as_of, learning_days))
-    is_recent = trailing_days(as_of, budget_days).holds()
-    days = _campaign_days(books).withColumn("recent_spend", F.when(is_recent, F.col("spend")))
+    books = Books(spark, data_dir, Period(date.min, as_of - timedelta(1)))
+    charged = books.dated("advert_spend").groupBy(*CAMPAIGN_DAY).agg(sum_money("upd_sum").alias("spend"))
+    spend = charged.where(F.col("spend") > 0)
+    recent = spend.where(trailing_days(as_of, budget_days).holds())
+    budgets = recent.groupBy("advert_id").agg(money(mean("spend")).alias("current_budget"))
+
     named = books.dated("advert_stat").where(F.col("account").isNotNull())
     latest_owner = F.max(F.struct("date", account_key(F.trim("account"))))["account"]
     owners = named.groupBy(F.col("campaign_id").alias("advert_id")).agg(latest_owner.alias("account"))
-    return reallocate(fit_responses(days, owners).where(F.col("current_budget") > 0))
+    responses = fit_responses(_campaign_days(books).join(spend, CAMPAIGN_DAY), owners)
+    campaigns = budgets.join(owners, "advert_id", "left").join(responses, "advert_id", "left")
+    campaigns = checkpoint(campaigns.select("account", "advert_id", "current_budget", "response", "unit_margin"))
+
+    is_fitted = F.col("response").isNotNull()
+    unchanged = {"new_budget": F.col("current_budget"), "added_orders": F.lit(0.0), "added_profit": F.lit(0.0)}
+    return reallocate(campaigns.where(is_fitted)).unionByName(campaigns.where(~is_fitted).withColumns(unchanged))
 
 
 def _campaign_days(books: Books) -> DataFrame:
-    """Spend, orders and margin per campaign and day. Campaigns that show the same product share its orders."""
+    """Orders and margin per campaign and day. Campaigns that show the same product share its orders."""
     orders = books.dated("mp_orders")
     prices = orders.where("price_with_disc > 0").groupBy("article_id").agg(mean("price_with_disc").alias("price"))
     costs = daily_costs(books.dated("cost_price")).groupBy("local_vendor_code")
@@ -65,13 +73,11 @@ def _campaign_days(books: Books) -> DataFrame:
         .join(products.select("article_id", unit_margin.alias("unit_margin")), "article_id", "left")
         .select(*ARTICLE_DAY, (F.col("demand") / F.col("count")).alias("orders"), "unit_margin")
     )
-    results = lookup(shown, credit, ARTICLE_DAY).groupBy(*CAMPAIGN_DAY).agg(
+    return lookup(shown, credit, ARTICLE_DAY).groupBy(*CAMPAIGN_DAY).agg(
         total("orders").alias("orders"),
         F.sum(F.when(F.col("unit_margin").isNotNull(), F.col("orders"))).alias("costed_orders"),
         F.sum(F.col("orders") * F.col("unit_margin")).alias("margin"),
     )
-    spend = books.dated("advert_spend").groupBy(*CAMPAIGN_DAY).agg(sum_money("upd_sum").alias("spend"))
-    return results.join(spend.where(F.col("spend") > 0), CAMPAIGN_DAY)
 
 
 def fit_responses(days: DataFrame, owners: DataFrame) -> DataFrame:
@@ -81,7 +87,6 @@ def fit_responses(days: DataFrame, owners: DataFrame) -> DataFrame:
     """
     root, orders = F.sqrt("spend"), F.col("orders")
     campaigns = days.groupBy("advert_id").agg(
-        money(mean("recent_spend")).alias("current_budget"),
         ratio(F.sum("margin"), F.sum("costed_orders")).alias("unit_margin"),
         (F.avg(orders) / F.avg(root)).alias("scale"),
         or_zero(ratio(F.regr_sxy(orders, root), F.avg(orders) * F.avg(root))).alias("sxy"),
@@ -91,9 +96,7 @@ def fit_responses(days: DataFrame, owners: DataFrame) -> DataFrame:
     pooled = owned.groupBy("account").agg((F.sum("sxy") / (F.sum("sxx") + POOLING)).alias("usual_share"))
     share = (F.col("sxy") + POOLING * F.col("usual_share")) / (F.col("sxx") + POOLING)
     response = F.col("scale") * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
-    return lookup(owned, pooled, ["account"]).select(
-        "account", "advert_id", "current_budget", response.alias("response"), "unit_margin"
-    )
+    return lookup(owned, pooled, ["account"]).select("advert_id", response.alias("response"), "unit_margin")
 
 
 def reallocate(campaigns: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.functions.amounts import sum_where
-from stallbook.functions.periods import Period
 from stallbook.plans.orders.lines import daily_demand
 from stallbook.session import checkpoint
 from stallbook.sinks.warehouse import Warehouse
@@ -27,16 +26,11 @@ PRIOR_ORDERS = 50.0
 
 
 def order_demand_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    training_weeks: int = 8,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Learn to forecast daily orders a week ahead, and test that on the held-out week before `as_of`."""
+    """Learn from all earlier orders to forecast a week ahead, and test that on the held-out week before `as_of`."""
     cutoff = as_of - timedelta(WEEK + 1)
-    used = Period(cutoff - timedelta(WEEK * (training_weeks + 2) - 1), cutoff + timedelta(WEEK))
-    demand = checkpoint(daily_demand(read_input(spark, data_dir, "mp_orders").where(used.holds())))
+    demand = checkpoint(daily_demand(read_input(spark, data_dir, "mp_orders").where(F.col("date") < as_of)))
     path = Warehouse(spark, output_dir).path("models", "order_demand_forecast")
     fit_forecast(demand, cutoff).write().overwrite().save(path)
     return forecast_week(LinearRegressionModel.load(path), demand, cutoff)
