@@ -9,7 +9,10 @@ WITH uses (table_name, spelling) AS (
     SELECT spelling AS account FROM uses GROUP BY spelling
     QUALIFY row_number() OVER (PARTITION BY upper(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling) = 1
 )
-SELECT account, table_name, spelling, count(*) AS row_count, upper(spelling) <> upper(account) AS splits_profit
+SELECT account, table_name, spelling, count(*) AS row_count,
+       CASE WHEN table_name = 'product_days' THEN true
+            WHEN table_name IN ('api_pages', 'daily_ledger') THEN false
+            ELSE upper(spelling) <> upper(account) END AS splits_profit
 FROM uses JOIN commonest ON upper(trim(spelling, ' ')) = upper(trim(account, ' '))
 WHERE spelling <> account
 GROUP BY ALL

@@ -7,19 +7,22 @@ from stallbook.functions.text import account_key
 from stallbook.operators.shaping import union_all
 from stallbook.sources.inputs import read_input
 
-TABLES_WITH_ACCOUNTS = ("advert_stat", "api_pages", "articles", "daily_ledger", "funnel_records", "product_days")
+# How the profit models compare the accounts of each table.
+AS_EXACT_TEXT = ("product_days",)
+IN_UPPER_CASE = ("advert_stat", "articles", "funnel_records")
+NOT_AT_ALL = ("api_pages", "daily_ledger")
 
 
 def account_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of an account that differ from its commonest one in case or padding, and where they occur.
 
-    The profit models join accounts in upper case but untrimmed, so rows marked `splits_profit` end up apart
-    from the rest of their account.
+    Rows marked `splits_profit` end up apart from the rest of their account in a profit model that reads their
+    table. The mart model groups by exact text; the others fold case but do not trim.
     """
     counts = union_all(
         *(
             read_input(spark, data_dir, table).groupBy(F.lit(table).alias("table_name"), "account").count()
-            for table in TABLES_WITH_ACCOUNTS
+            for table in (*AS_EXACT_TEXT, *IN_UPPER_CASE, *NOT_AT_ALL)
         )
     )
     spellings = counts.where(F.col("account").isNotNull()).toDF("table_name", "spelling", "row_count")
@@ -27,4 +30,6 @@ def account_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     commonest_first = Window.partitionBy(account_key(F.trim("spelling"))).orderBy(F.desc("uses"), "spelling")
     named = weighed.select(F.first("spelling").over(commonest_first).alias("account"), *spellings.columns)
     variants = named.where(F.col("spelling") != F.col("account"))
-    return variants.withColumn("splits_profit", account_key("spelling") != account_key())
+    source = F.col("table_name")
+    splits = source.isin(*AS_EXACT_TEXT) | (source.isin(*IN_UPPER_CASE) & (account_key("spelling") != account_key()))
+    return variants.withColumn("splits_profit", splits)
