@@ -2,18 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
+from stallbook.functions.amounts import or_zero
 from stallbook.functions.periods import trailing_days
-from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import union_all
 from stallbook.plans.funnel.records import (
     FUNNEL_COLUMNS,
     PRODUCT_DAY,
     best_first,
-    best_per_load,
     flatten,
     keyed_records,
     monthly_entries,
@@ -22,7 +21,7 @@ from stallbook.plans.funnel.records import (
 from stallbook.schema import TableSpec, by_month, by_week
 from stallbook.session import cached
 from stallbook.sinks.tables import Table
-from stallbook.sinks.warehouse import Warehouse
+from stallbook.sinks.warehouse import Warehouse, screen
 from stallbook.sources.inputs import read_input
 from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, records_of
 
@@ -78,19 +77,24 @@ def funnel_monthly_load(
     month-to-date snapshots of one month all stay and must never be summed. Once the table is filled, pass
     `landed_since` to read only the new pages.
     """
-    pages = read_pages(spark, data_dir).where(landed(as_of, landed_since))
-    return merge_snapshots(Warehouse(spark, output_dir, as_of), pages)
+    warehouse = Warehouse(spark, output_dir, as_of)
+    with cached(monthly_entries(read_pages(spark, data_dir).where(landed(as_of, landed_since)))) as entries:
+        warehouse.set_aside("funnel_month_pages", bad_pages_of(entries))
+        records = _due_snapshots(entries)
+        warehouse.set_aside("funnel_month_conflicts", _keys_sent_in_several_versions(records))
+        return warehouse.load(FUNNEL_MONTH, records, latest_first())
+
 
+def snapshots_on(pages: DataFrame) -> DataFrame:
+    """The monthly table that loading just these pages would leave. Nothing is written."""
+    checked = screen(FUNNEL_MONTH, _due_snapshots(monthly_entries(pages)), latest_first())
+    return FUNNEL_MONTH.conform(checked.where(F.col("problem") == ""))
 
-def merge_snapshots(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Upsert the last version of every snapshot on the pages and return the monthly table as read back."""
+
+def _due_snapshots(entries: DataFrame) -> DataFrame:
     oldest_day = F.add_months(F.trunc("load_date", "month"), 1 - RELOAD_MONTHS)
     is_due = F.col("date").between(oldest_day, F.date_sub("load_date", 1))
-    with cached(monthly_entries(pages)) as entries:
-        warehouse.set_aside("funnel_month_pages", bad_pages_of(entries))
-        records = records_of(entries).where(is_due | F.col("date").isNull())
-        warehouse.set_aside("funnel_month_conflicts", _keys_sent_in_several_versions(records))
-        return warehouse.load(FUNNEL_MONTH, records, latest_first())
+    return records_of(entries).where(is_due | F.col("date").isNull())
 
 
 def _keys_sent_in_several_versions(records: DataFrame) -> DataFrame:
@@ -123,17 +127,19 @@ def restate(table: Table, records: DataFrame, days: int = RELOAD_DAYS) -> None:
     A load ignores corrections older than `days` days. One that a key has already seen changes nothing.
     """
     in_reach = keyed_records(records).where(F.datediff("load_date", "date").between(1, days))
-    writes = best_per_load(in_reach).withColumn("load_count", F.lit(1))
-    table.merge(writes, _apply_loads)
-
-
-def _apply_loads(stored: DataFrame, writes: DataFrame) -> DataFrame:
-    # A key has one stored row and at most one write per day of the trailing range.
-    same_key = Window.partitionBy(*PRODUCT_DAY)
-    both = union_all(stored.withColumn("stored_load", F.col("load_date")), writes)
-    marked = both.withColumn("seen_through", F.max("stored_load").over(same_key))
-    is_new = F.col("seen_through").isNull() | (F.col("load_date") > F.col("seen_through"))
-    counted = marked.where(F.col("stored_load").isNotNull() | is_new).withColumn(
-        "load_count", F.sum("load_count").over(same_key)
+    stored = table.read(table.shards_of(in_reach) if table.exists() else None)
+    table.overwrite_shards(_apply_loads(stored, in_reach))
+
+
+def _apply_loads(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """One aggregate per key finds its best row and its loads, of which there is at most one per trailing day."""
+    is_stored = F.col("load_count").isNotNull()
+    merit = F.struct("load_date", is_stored, "orders_sum", "open_count", -F.col("record_id"))
+    keys = union_all(stored, records).groupBy(*PRODUCT_DAY).agg(
+        F.max_by(F.struct(*stored.drop("load_count").columns), merit).alias("best"),
+        F.collect_set("load_date").alias("loads"),
+        F.max(F.when(is_stored, F.col("load_date"))).alias("seen_through"),
+        F.max("load_count").alias("seen_count"),
     )
-    return keep_best(counted, PRODUCT_DAY, [F.desc("load_date")])
+    new_loads = F.filter("loads", lambda load: F.coalesce(load > F.col("seen_through"), F.lit(True)))
+    return keys.select("best.*", (or_zero("seen_count") + F.size(new_loads)).alias("load_count"))

@@ -10,7 +10,7 @@ from stallbook.functions.amounts import PRICE, mean, ratio, total
 from stallbook.functions.periods import week_start, year_to_date
 from stallbook.operators.ordered import number_rows
 from stallbook.operators.shaping import zero_fill
-from stallbook.plans.funnel.loads import merge_snapshots
+from stallbook.plans.funnel.loads import FUNNEL_DAILY, FUNNEL_MONTH, snapshots_on
 from stallbook.plans.funnel.records import read_current_funnel
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.pages import landed, read_pages
@@ -30,11 +30,19 @@ YEAR_TO_DATE_COLUMNS = (
 
 
 def funnel_family_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, refreshed_at: datetime = REFRESHED_AT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refreshed_at: datetime = REFRESHED_AT,
+    from_stored_funnel: bool = False,
 ) -> DataFrame:
-    """Publish the daily funnel summed per month, product family and account."""
-    rollup = family_rollup(read_current_funnel(spark, data_dir))
-    return Warehouse(spark, output_dir).report("funnel_family_rollup").replace(rollup, ["row_no"], refreshed_at)
+    """Publish the daily funnel summed per month, product family and account.
+
+    It covers all fetched records or, with `from_stored_funnel`, what the daily loads have stored.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    funnel = warehouse.table(FUNNEL_DAILY).read() if from_stored_funnel else read_current_funnel(spark, data_dir)
+    return warehouse.report("funnel_family_rollup").replace(family_rollup(funnel), ["row_no"], refreshed_at)
 
 
 def family_rollup(funnel: DataFrame) -> DataFrame:
@@ -54,9 +62,12 @@ def funnel_year_to_date(
     as_of: date = AS_OF,
     refreshed_at: datetime = REFRESHED_AT,
 ) -> DataFrame:
-    """Bring this year's monthly funnel snapshots up to date and publish them."""
-    warehouse, this_year = Warehouse(spark, output_dir, "year-to-date"), year_to_date(as_of)
-    snapshots = merge_snapshots(warehouse, read_pages(spark, data_dir).where(landed(as_of, this_year.first_day)))
+    """Publish this year's snapshots from the monthly funnel table, or from the landed pages if there is none."""
+    warehouse, this_year = Warehouse(spark, output_dir), year_to_date(as_of)
+    if (table := warehouse.table(FUNNEL_MONTH)).exists():
+        snapshots = table.read()
+    else:
+        snapshots = snapshots_on(read_pages(spark, data_dir).where(landed(as_of, this_year.first_day)))
     rows = zero_fill(snapshots.where(this_year.holds()).select(*YEAR_TO_DATE_COLUMNS))
     return warehouse.report("funnel_year_to_date").replace(rows, ["date", "account", "nm_id"], refreshed_at)
 
