@@ -29,6 +29,7 @@ from stallbook.plans.ledger.claims import (
     delivery_charge_outliers,
     ledger_max_cashback_lines,
 )
+from stallbook.plans.ledger.close import ledger_weekly_close
 from stallbook.plans.ledger.estimates import (
     approx_delivery_time_quantiles,
     approx_heavy_return_products,
@@ -76,8 +77,11 @@ from stallbook.plans.orders.supplies import supply_lookup, supply_order_counts
 from stallbook.plans.profit.category_rate import pnl_category_rate, pnl_effective_rate
 from stallbook.plans.profit.comparison import pnl_model_reconciliation
 from stallbook.plans.profit.costs import cost_price_periods, database_daily_cost
+from stallbook.plans.profit.exports import pnl_export, pnl_history_append, pnl_models_publish
 from stallbook.plans.profit.flat_rate import pnl_flat_rate
-from stallbook.plans.profit.mart import pnl_export, pnl_from_mart, pnl_history_append
+from stallbook.plans.profit.mart import pnl_from_mart
+from stallbook.plans.profit.product_mart import product_mart_build
+from stallbook.plans.profit.rate_workbooks import rate_workbook_import
 from stallbook.plans.profit.rates import rate_card_load
 from stallbook.plans.profit.unit_economics import (
     missing_master_data,
@@ -126,6 +130,7 @@ _JOBS = (
     approx_heavy_return_products,
     ledger_weekly_load,
     ledger_backfill,
+    ledger_weekly_close,
     payout_by_account,
     payout_total,
     payout_running_balance,
@@ -170,7 +175,10 @@ _JOBS = (
     pnl_from_mart,
     pnl_export,
     pnl_history_append,
+    pnl_models_publish,
+    product_mart_build,
     rate_card_load,
+    rate_workbook_import,
     product_unit_economics,
     unit_economics_effective_rate,
     missing_master_data,

@@ -12,22 +12,26 @@ from stallbook.defaults import AS_OF
 from stallbook.plans.catalog.unit_sheet import vat_enrichment
 from stallbook.plans.funnel.loads import funnel_daily_load, funnel_monthly_load
 from stallbook.plans.funnel.reports import funnel_family_rollup
+from stallbook.plans.ledger.close import ledger_weekly_close
 from stallbook.plans.ledger.load import ledger_weekly_load
 from stallbook.plans.ledger.payout import payout_by_account
-from stallbook.plans.profit.mart import pnl_export, pnl_from_mart
+from stallbook.plans.ledger.summaries import ledger_summaries_refresh
+from stallbook.plans.profit.exports import pnl_export
+from stallbook.plans.profit.mart import pnl_from_mart
 from stallbook.session import list_paths, run_side_by_side
 from stallbook.sinks.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
-# Within a chain each job needs the one before it. Chains write to different places and run side by side.
+# The jobs of a chain run in order. Chains write to different places and run side by side.
 CHAINS: tuple[tuple[Job, ...], ...] = (
     (funnel_daily_load, funnel_family_rollup),
     (funnel_monthly_load,),
-    (ledger_weekly_load, payout_by_account),
+    (ledger_weekly_load, ledger_weekly_close, ledger_summaries_refresh, payout_by_account),
     (pnl_from_mart, pnl_export),
     (vat_enrichment,),
 )
+ONLY_BY_NAME = (ledger_weekly_close, ledger_summaries_refresh)
 
 
 class Journal:
@@ -64,33 +68,43 @@ def nightly_run(
     as_of: date = AS_OF,
     jobs: Sequence[str] | None = None,
     landed_since: date | None = None,
+    from_stored_funnel: bool = False,
 ) -> DataFrame:
     """Run the scheduled loads and reports of one day, or the named ones, and return their outcomes.
 
     Jobs already done for that day are not repeated, so a stopped or failed run is resumed by starting it
     again. A failure holds back only the jobs that need the failed one, and is raised when the rest are done.
     """
-    scheduled = [job.__name__ for chain in CHAINS for job in chain]
-    wanted = list(jobs or scheduled)
-    if unknown := sorted(set(wanted) - set(scheduled)):
-        raise ValueError(f"Unknown jobs {unknown}; the nightly run has {scheduled}")
+    known = {job.__name__: job for chain in CHAINS for job in chain}
+    wanted = list(jobs or (name for name, job in known.items() if job not in ONLY_BY_NAME))
+    if unknown := sorted(set(wanted) - set(known)):
+        raise ValueError(f"Unknown jobs {unknown}; the nightly run has {list(known)}")
 
     warehouse = Warehouse(spark, output_dir)
     journal = Journal(warehouse, as_of)
     pending = set(wanted) - journal.done()
-    settings = {"as_of": as_of, "refreshed_at": datetime.combine(as_of, time.min), "landed_since": landed_since}
+    settings = {
+        "as_of": as_of,
+        "refreshed_at": datetime.combine(as_of, time.min),
+        "landed_since": landed_since,
+        "from_stored_funnel": from_stored_funnel,
+    }
+    reads_from = {pnl_export: pnl_from_mart, funnel_family_rollup: funnel_daily_load if from_stored_funnel else None}
 
     def run_chain(chain: Sequence[Job]) -> None:
-        due = [job for job in chain if job.__name__ in pending]
-        for place, job in enumerate(due):
+        failures = {}
+        for job in (job for job in chain if job.__name__ in pending):
+            if reads_from.get(job) in failures:
+                journal.record(job.__name__, "skipped")
+                continue
             arguments = {name: settings[name] for name in inspect.signature(job).parameters if name in settings}
             try:
                 journal.record(job.__name__, "done", job(spark, data_dir, warehouse.root, **arguments).count())
             except Exception as error:
                 journal.record(job.__name__, "failed", error=str(error))
-                for held_back in due[place + 1 :]:
-                    journal.record(held_back.__name__, "skipped")
-                raise
+                failures[job] = error
+        if failures:
+            raise ExceptionGroup(f"Failed: {', '.join(job.__name__ for job in failures)}", list(failures.values()))
 
     run_side_by_side(spark, {" > ".join(job.__name__ for job in chain): partial(run_chain, chain) for chain in CHAINS})
     return journal.read().where(F.col("job").isin(wanted)).select("job", "status", "row_count")

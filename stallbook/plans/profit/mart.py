@@ -1,23 +1,17 @@
-"""Profit and loss summed from the product-by-day mart, and its publication."""
+"""Profit and loss summed from the product-by-day mart."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.defaults import AS_OF, MISSING_TEXT, REFRESHED_AT
+from stallbook.defaults import AS_OF, MISSING_TEXT
 from stallbook.functions.amounts import sum_money
-from stallbook.functions.periods import Period, trailing_days
-from stallbook.operators.ordered import number_rows
-from stallbook.operators.shaping import stringify
+from stallbook.functions.periods import trailing_days
 from stallbook.plans.profit.books import ACCOUNT_DAY, Books, finished, pnl_table, store
-from stallbook.sinks.warehouse import Warehouse
 
 PNL_MART = pnl_table("pnl_mart")
 
-# Exports reach further back than the daily job restates, so they keep a table of their own current.
-PNL_HISTORY = pnl_table("pnl_history")
-
 # Measures that are plain sums, and the mart columns they come from.
 _SUMMED_AMOUNTS = {
     "orders_sum": "orders_sum_rub",
@@ -55,31 +49,3 @@ def pnl_from_mart(
     """Restate the trailing days of profit and loss per account from the product mart."""
     books = Books(spark, data_dir, trailing_days(as_of, days, until_days_ago))
     return store(spark, output_dir, PNL_MART, mart_pnl(books))
-
-
-def pnl_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = date(2025, 12, 1)
-) -> DataFrame:
-    """Publish the stored profit and loss from a day on, sorted by date and account."""
-    stored = _current_history(spark, data_dir, output_dir, Period(since, date.max))
-    rows = number_rows(stored, ["date", "account"])
-    return Warehouse(spark, output_dir).report("pnl_export").replace(rows, ["row_no"])
-
-
-def pnl_history_append(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    days: int = 52,
-    refreshed_at: datetime = REFRESHED_AT,
-) -> DataFrame:
-    """Append the trailing days of stored profit and loss, as text and newest first, to a running report."""
-    stored = _current_history(spark, data_dir, output_dir, trailing_days(as_of, days))
-    rows = number_rows(stored, [F.desc("date"), "account"])
-    report = Warehouse(spark, output_dir).report("pnl_history")
-    return report.append(stringify(rows, stored.columns), ["row_no"], refreshed_at)
-
-
-def _current_history(spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> DataFrame:
-    return store(spark, output_dir, PNL_HISTORY, mart_pnl(Books(spark, data_dir, period))).where(period.holds())

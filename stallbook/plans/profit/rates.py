@@ -42,10 +42,10 @@ def rate_card_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.load(RATE_CARD, uploads, [F.desc("row_no")])
 
 
-def rate_card(rate_sheet: DataFrame) -> DataFrame:
-    """The last entry of each category and start date, open-ended."""
+def rate_card(rate_sheet: DataFrame, last_day: date = date.max) -> DataFrame:
+    """The last entry of each category and start date, valid through `last_day`."""
     versions = keep_best(rate_sheet.where(all_present(*RATE_CARD.keys)), RATE_CARD.keys, [F.desc("row_no")])
-    return versions.withColumn("date_to", F.lit(OPEN_END))
+    return versions.withColumn("date_to", F.lit(last_day))
 
 
 def with_rate_in_force(facts: DataFrame, card: DataFrame, day: str = "date") -> DataFrame:

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.defaults import RATE_CUTOVER, TAX_PERCENT
+from stallbook.defaults import OPEN_END, RATE_CUTOVER, TAX_PERCENT
 from stallbook.functions.amounts import mean, money, quotient, sum_money, whole
 from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.profit.books import ARTICLE_DAY, Books
@@ -59,7 +59,7 @@ def unit_economics(
     )
     days = _with_master_data(prices.join(volumes, ARTICLE_DAY, "left"), books)
 
-    card = rate_card(books.whole_table("rate_sheet"))
+    card = rate_card(books.whole_table("rate_sheet"), OPEN_END)
     if RateMode(rate_mode) is RateMode.CUTOVER:
         rate_sum, rate_count = F.col("rate_sum"), F.col("rate_count")
         rated = with_cutover_rates(days, card, cutover).withColumn("rate", quotient(rate_sum, rate_count))
