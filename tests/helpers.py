@@ -97,10 +97,10 @@ def as_integer(value) -> int | None:
     return int(value) if fits else None
 
 
-def good_records(data_dir: str, feed: feeds.Feed) -> list[tuple[dict, int, dict]]:
+def good_records(data_dir: str, feed: feeds.Feed, tables=("api_pages",)) -> list[tuple[dict, int, dict]]:
     """The page, position and content of each record of a feed's good pages, in order of arrival."""
     records = []
-    for row in sorted(input_rows(data_dir, "api_pages"), key=lambda row: row["page_id"]):
+    for row in sorted((row for name in tables for row in input_rows(data_dir, name)), key=lambda row: row["page_id"]):
         try:
             found = load_json(row["body"])
             for key in feed.envelope:
@@ -125,6 +125,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shown(rows: DataFrame, *columns: str) -> list[str]:
+    """The rows in the order of `tuples`, each as its values between spaces, with `-` for null."""
+
+    def show(value) -> str:
+        return "-" if value is None else str(round(value, 4) if isinstance(value, float) else value)
+
+    return [" ".join(map(show, row)) for row in tuples(rows, *columns)]
+
+
+def listed(columns: str, *rows: tuple, **shared) -> list[dict]:
+    """Input rows from column names, their values, and the values that all rows share."""
+    return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as bags, with floating-point values equal to nine digits."""
 

@@ -1,5 +1,7 @@
 """Every job against its statement in SQL, and on tables without rows."""
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,23 +14,48 @@ from tests.helpers import assert_matches_sql
 # These jobs report on a fixed list of things, so they have rows even when the inputs have none.
 ROWS_WITHOUT_INPUT = {"ledger_schema_drift": 81, "ledger_summaries_refresh": 3, "nightly_run": 8}
 
+# As on a cluster, where nothing is small enough to be broadcast unasked.
+NO_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold", "-1"
+WATCHED_JOB = "tests.watched.job"
+
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def plans(spark):
+    """By job, the plan of everything that it writes or checkpoints in a watched session."""
+    seen, frame = defaultdict(list), type(spark.range(0))
+    write, cut = frame.write.fget, frame.checkpoint
+
+    def noted(rows):
+        if name := rows.sparkSession.conf.get(WATCHED_JOB, None):
+            seen[name].append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(frame, "checkpoint", lambda rows: cut(noted(rows)))
+        yield seen
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, plans):
     """The selected jobs, all started at once, because on tables this small each one mostly waits."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    chosen = (item.callspec.params for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(6) as threads:
         yield {
-            (case["name"], case["tables"]): threads.submit(
-                run_alone, spark, case["name"], request.getfixturevalue(case["tables"])
+            (name, tables): threads.submit(
+                run_alone, spark, name, request.getfixturevalue(tables), watched=tables == "messy_dir"
             )
-            for case in cases
+            for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in chosen)
         }
         threads.shutdown(cancel_futures=True)
 
 
-def run_alone(spark, name: str, data_dir: str):
-    return checkpoint(JOBS[name](spark.newSession(), data_dir))
+def run_alone(spark, name: str, data_dir: str, watched: bool):
+    session = spark.newSession()
+    if watched:
+        session.conf.set(WATCHED_JOB, name)
+        session.conf.set(*NO_BROADCASTS)
+    return checkpoint(JOBS[name](session, data_dir))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
@@ -41,3 +68,13 @@ def test_job_equals_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(results, name, tables):
     assert results[name, tables].result().count() == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["messy_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_no_step_pairs_all_rows_gathers_them_in_one_task_or_calls_python(results, plans, name, tables):
+    results[name, tables].result()
+    assert plans[name]
+    # A grand total gathers one partial sum per task, not rows.
+    gathers_rows = r"SinglePartition(?!.*\n.*Aggregate\(keys=\[\], functions=\[partial_)"
+    assert not re.search(f"CartesianProduct|NestedLoopJoin|{gathers_rows}|EvalPython|InPandas", "".join(plans[name]))

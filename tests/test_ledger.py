@@ -63,11 +63,12 @@ def read_cell(value, kind: str):
     return rounded if "decimal" in kind else int(rounded)
 
 
-def expected_ledger(data_dir: str, is_wanted) -> list[tuple]:
+def expected_ledger(data_dir: str, is_wanted, tables=("api_pages", "ledger_resends")) -> list[tuple]:
     lines = {}
-    for source, _, record in good_records(data_dir, feeds.LEDGER):
-        if is_wanted(source):
-            line = {name: read_cell(record.get(name), kind) for name, kind in SENT_FIELDS.items()}
+    for source, _, record in good_records(data_dir, feeds.LEDGER, tables):
+        line = {name: read_cell(record.get(name), kind) for name, kind in SENT_FIELDS.items()}
+        key_is_lost = any(line[key] is None and record.get(key) not in (None, "") for key in LINE_KEY)
+        if is_wanted(source) and not key_is_lost and len(source["account"]) <= 50:
             lines[tuple(line[key] for key in LINE_KEY)] = {**line, "account": source["account"]}
     return [tuple(line[name] for name in LEDGER_COLUMNS) for line in lines.values()]
 
@@ -88,7 +89,8 @@ def is_due(source: dict) -> bool:
 def test_the_full_ledger_holds_the_last_version_of_each_line(spark, data_dir, job, is_wanted):
     stored = job(spark, data_dir)
     assert stored.columns == list(LEDGER_COLUMNS) and len(stored.columns) == 82
-    assert_same_rows(tuples(stored), expected_ledger(data_dir, is_wanted))
+    tables = ["api_pages"] if job is stream_ledger_ingest else ["api_pages", "ledger_resends"]
+    assert_same_rows(tuples(stored), expected_ledger(data_dir, is_wanted, tables))
 
 
 def test_an_oversized_percent_is_reported_and_its_line_kept(spark, inputs, tmp_path):

@@ -9,6 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from stallbook.plans.models.ad_budget import ad_budget_reallocation, fit_responses, reallocate
@@ -17,7 +18,7 @@ from stallbook.plans.models.categories import category_from_title, predict_categ
 from stallbook.plans.models.day_factors import demand_day_factors, fit_day_factors
 from stallbook.plans.models.forecast import order_demand_forecast
 from stallbook.plans.models.segments import FEATURES, product_segments
-from tests.helpers import day, duck, frame, input_rows, tuples
+from tests.helpers import day, duck, frame, input_rows, listed, shown, tuples
 
 
 def table_of(rows) -> pd.DataFrame:
@@ -162,10 +163,42 @@ def test_known_responses_are_recovered_and_the_budget_follows_them(spark):
         for _ in range(600):
             spend = dice.randint(10, 400)
             orders = 10 + response * math.sqrt(spend) + dice.gauss(0, 1)
-            days.append((advert_id, spend, 100, orders, orders, 50 * orders))
-    spent = "advert_id int, spend decimal(12,2), recent_spend decimal(12,2)"
+            days.append((advert_id, spend, orders, orders, 50 * orders))
+    spent = "advert_id int, spend decimal(12,2)"
     observed = frame(spark, f"{spent}, orders double, costed_orders double, margin double", *days)
     owners = observed.select("advert_id", F.lit("A").alias("account")).distinct()
-    plan = table_of(reallocate(fit_responses(observed, owners)).orderBy("advert_id"))
+    campaigns = owners.withColumn("current_budget", F.lit(Decimal("100.00")))
+    plan = table_of(reallocate(campaigns.join(fit_responses(observed, owners), "advert_id")).orderBy("advert_id"))
     assert list(plan.response) == pytest.approx(list(responses.values()), abs=0.05)
     assert list(map(float, plan.new_budget)) == pytest.approx([250 / 2.69, 250 * 1.69 / 2.69, 50], rel=0.05)
+
+
+def test_every_campaign_with_recent_spend_has_its_mean_daily_spend_as_budget(spark, data_dir):
+    budgets = """
+        SELECT advert_id, round(avg(spend)::DECIMAL(30, 8), 2)
+        FROM (SELECT advert_id, date, sum(upd_sum) AS spend FROM advert_spend GROUP BY ALL)
+        WHERE spend > 0 AND date BETWEEN '2026-01-21' AND '2026-01-27' GROUP BY ALL ORDER BY 1 NULLS FIRST"""
+    plan = ad_budget_reallocation(spark, data_dir)
+    assert tuples(plan, "advert_id", "current_budget") == duck(data_dir).sql(budgets).fetchall()
+
+
+def test_old_history_is_learned_from_and_unknown_campaigns_keep_their_budget(spark, inputs):
+    old_days = ["2025-03-01", "2025-03-02"]
+    charges = [(1, old_days[0], 100), (1, old_days[1], 400), (1, "2026-01-27", 70), (2, "2026-01-27", 30)]
+    data_dir = inputs(
+        advert_spend=listed("advert_id date upd_sum", *charges),
+        advert_stat=listed("date", *zip(old_days), campaign_id=1, article_id=1, account="A"),
+        mp_orders=listed("srid date", *zip("abc", [old_days[0], *[old_days[1]] * 2]), article_id=1),
+    )
+    plan = ad_budget_reallocation(spark, data_dir).withColumn("response", F.col("response") > 0)
+    assert shown(plan, "advert_id", "account", "response", "new_budget") == ["1 A True 70.00", "2 - - 30.00"]
+
+
+def test_orders_of_any_age_train_the_forecast(spark, sample_dir, inputs, tmp_path):
+    orders = input_rows(sample_dir, "mp_orders")
+    year_before = [{**order, "date": order["date"] - timedelta(364)} for order in orders if order["date"]]
+    coefficients = []
+    for history in (orders, orders + year_before):
+        order_demand_forecast(spark, inputs(mp_orders=history), tmp_path)
+        coefficients.append(list(LinearRegressionModel.load(f"{tmp_path}/models/order_demand_forecast").coefficients))
+    assert coefficients[0] != pytest.approx(coefficients[1], abs=1e-4)

@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether a job still works at a thousand times the data."""
 
-import inspect
 import re
 
 import pytest
@@ -12,15 +11,6 @@ from stallbook.plans.profit.books import Books
 from stallbook.plans.profit.flat_rate import flat_rate_pnl
 from tests.helpers import plan_of
 
-# Jobs that write return a scan of what they wrote, which says nothing about how it was computed.
-REPORTS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_plan_pairs_all_rows_gathers_them_in_one_task_or_calls_python(spark, spread_out, messy_dir, name):
-    plan = plan_of(JOBS[name](spark, messy_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas", plan)
-
 
 def test_the_funnel_is_filtered_pruned_and_thinned_before_its_shuffle(spark, sample_dir):
     report = JOBS["stock_cover"](spark, sample_dir)

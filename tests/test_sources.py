@@ -65,12 +65,14 @@ def test_landed_files_become_pages(spark, tmp_path):
     for name, body in {
         "feed=ledger/account=007/load_date=2026-01-28/period=2026-01-19_2026-01-25/0012.json": "[\n{}\n]",
         "feed=cards/account=007/load_date=2026-01-28/period=none/13.json": "{}",
+        "feed=cards/account=007/load_date=2026-01-28/period=none/14.json": "",
     }.items():
-        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(body)
     assert tuples(read_landed_files(spark, str(tmp_path))) == [
         (12, "ledger", "007", day("2026-01-28"), day("2026-01-19"), day("2026-01-25"), "[\n{}\n]"),
         (13, "cards", "007", day("2026-01-28"), None, None, "{}"),
+        (14, "cards", "007", day("2026-01-28"), None, None, ""),
     ]
 
 
