@@ -9,11 +9,9 @@ from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, MISSING_TEXT, TAX
 from stallbook.functions.amounts import margin_percent, net_of_fees, or_zero, quotient, sum_money, sum_where, whole
 from stallbook.functions.periods import trailing_days
 from stallbook.plans.ads.spend import spend_by_campaign_owners
-from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.orders.lines import buyout_flag
 from stallbook.plans.profit.books import ACCOUNT_DAY, ARTICLE_DAY, Books, pnl_table, store
-from stallbook.plans.profit.costs import with_same_day_cost
-from stallbook.plans.profit.unit_economics import RateMode, unit_economics
+from stallbook.plans.profit.unit_economics import RateMode, stacked_days, with_unit_profit
 
 # The whole-number measures in table order. Readers of the table rely on the spelling `buyot_count`.
 MEASURES = (
@@ -27,6 +25,14 @@ TABLES = {
     RateMode.EFFECTIVE: pnl_table("pnl_effective_rate", _COLUMNS),
 }
 
+# Measures that are sums over the products with orders, and the columns they come from.
+_ORDER_SUMS = {
+    "revenue": "revenue",
+    "profit_by_cond_general_orders": "order_profit",
+    "orders_count": "orders_count",
+    "purchase_orders_price": "purchase_cost",
+}
+
 
 def pnl_category_rate(
     spark: SparkSession,
@@ -55,16 +61,27 @@ def category_rate_pnl(books: Books, rate_mode: RateMode = RateMode.CUTOVER) -> D
     Products without an account are reported under account '0', which has no sales or ad figures. Profit
     after ads treats a missing term as 0, whereas the margin percent is 0 as soon as one term is missing.
     """
-    products = unit_economics(books, rate_mode).fillna(MISSING_TEXT, ["account"])
-    days = products.groupBy(*ACCOUNT_DAY).agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("order_profit").alias("profit_by_cond_general_orders"),
-        F.sum("orders_count").alias("orders_count"),
-        F.sum("purchase_cost").alias("purchase_orders_price"),
+    sales = books.dated("mp_sales").select(
+        *ARTICLE_DAY, "is_realization", F.col("price_with_disc").alias("sale_price"), F.lit(True).alias("is_sale")
+    )
+    stacked = stacked_days(
+        books,
+        sales,
+        rows=F.count("is_sale"),
+        amount=sum_money("sale_price"),
+        priced_rows=F.count("sale_price"),
+        buyouts=F.sum(buyout_flag()),
+        net_profit=sum_money("net_profit"),
+    )
+    products = with_unit_profit(stacked.where("has_orders OR rows > 0"), books, rate_mode)
+    has_orders, is_assigned = F.col("has_orders"), F.col("account") != MISSING_TEXT
+    days = products.fillna(MISSING_TEXT, ["account"]).groupBy(*ACCOUNT_DAY).agg(
+        F.max(has_orders).alias("has_orders"),
+        *(F.sum(F.when(has_orders, F.col(source))).alias(name) for name, source in _ORDER_SUMS.items()),
+        *(F.when(is_assigned, measure).alias(name) for name, measure in _sales_measures().items()),
     )
     ads = spend_by_campaign_owners(books.dated("advert_spend"), books.whole_table("advert_stat"))
-    for part in (_sales(books), ads):
-        days = days.join(part.where(F.col("account") != MISSING_TEXT), ACCOUNT_DAY, "left")
+    days = days.where(has_orders).join(ads.where(is_assigned), ACCOUNT_DAY, "left")
 
     profit, bonuses, spend = map(F.col, ("profit_by_cond_general_sales", "bonuses", "adv_spend"))
     after_ads = or_zero(profit) + or_zero(bonuses) - or_zero(spend)
@@ -76,16 +93,8 @@ def category_rate_pnl(books: Books, rate_mode: RateMode = RateMode.CUTOVER) -> D
     )
 
 
-def _sales(books: Books) -> DataFrame:
+def _sales_measures() -> dict[str, Column]:
     """Means run over all of an account's sale rows, returns included, and are then scaled by its buyouts."""
-    products = books.dated("mp_sales").groupBy(*ARTICLE_DAY).agg(
-        F.count("*").alias("rows"),
-        sum_money("price_with_disc").alias("amount"),
-        F.count("price_with_disc").alias("priced_rows"),
-        F.sum(buyout_flag()).alias("buyouts"),
-    )
-    mart = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(sum_money("net_profit").alias("net_profit"))
-    owned = with_article(products.join(mart, ARTICLE_DAY, "left"), books.whole_table("articles"))
 
     def rows_with(column: str) -> Column:
         return sum_where(F.col(column).isNotNull(), "rows")
@@ -94,10 +103,10 @@ def _sales(books: Books) -> DataFrame:
     price = whole(quotient(F.sum("amount"), F.sum("priced_rows")))
     cost = F.try_divide(F.sum(quotient(rows * F.col("cost_sum"), F.col("cost_count"))), rows_with("cost_sum"))
     unit_profit = whole(net_of_fees(price, TAX_PERCENT, FLAT_COMMISSION_PERCENT) - cost)
-    return with_same_day_cost(owned, books.dated("cost_price")).groupBy(*ACCOUNT_DAY).agg(
-        F.sum("amount").alias("sum_sales"),
-        buyouts.alias("buyot_count"),
-        (unit_profit * buyouts).alias("profit_by_cond_general_sales"),
-        (cost * buyouts).alias("purchase_sales_price"),
-        quotient(F.sum(rows * F.col("net_profit")) * buyouts, rows_with("net_profit")).alias("non_cond_profit"),
-    )
+    return {
+        "sum_sales": F.sum("amount"),
+        "buyot_count": buyouts,
+        "profit_by_cond_general_sales": unit_profit * buyouts,
+        "purchase_sales_price": cost * buyouts,
+        "non_cond_profit": quotient(F.sum(rows * F.col("net_profit")) * buyouts, rows_with("net_profit")),
+    }

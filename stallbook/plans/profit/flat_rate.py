@@ -10,6 +10,7 @@ from stallbook.defaults import AS_OF, FLAT_COMMISSION_PERCENT, TAX_PERCENT
 from stallbook.functions.amounts import MONEY, net_of_fees, quotient, sum_money, sum_where
 from stallbook.functions.periods import trailing_days
 from stallbook.functions.text import account_key
+from stallbook.operators.shaping import union_all
 from stallbook.plans.ads.spend import spend_by_daily_owner
 from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.profit.books import ACCOUNT_DAY, ARTICLE_DAY, Books, finished, pnl_table, store
@@ -38,9 +39,7 @@ def flat_rate_pnl(
 ) -> DataFrame:
     """One row per account and day of the funnel. Only realized sales count, and bonuses are not income."""
     ads = spend_by_daily_owner(books.dated("advert_spend"), books.dated("advert_stat"))
-    days = _orders(books)
-    for part in (_sales(books), _general_profit(books), ads):
-        days = days.join(part, ACCOUNT_DAY, "left")
+    days = _trade(books).join(ads, ACCOUNT_DAY, "left")
 
     net_orders, net_sales = (
         net_of_fees(F.col(amount), tax_percent, commission_percent) for amount in ("orders_sum", "sales_sum")
@@ -54,35 +53,32 @@ def flat_rate_pnl(
     return finished(days.withColumns(profits))
 
 
-def _orders(books: Books) -> DataFrame:
+def _trade(books: Books) -> DataFrame:
+    """Orders, sales and general profit, stacked so that articles and costs are each joined once.
+
+    A sale without a known cost is valued at the mean cost of the account's other sales that day.
+    """
     families = books.funnel().groupBy(account_key(), "date", F.col("wild").alias("local_vendor_code")).agg(
-        F.sum("orders_sum").alias("amount"), F.sum("order_count").alias("units")
-    )
-    return with_same_day_cost(families, books.dated("cost_price")).groupBy(*ACCOUNT_DAY).agg(
-        F.sum("amount").alias("orders_sum"),
-        F.sum("units").alias("order_count"),
-        F.sum(F.col("units") * F.col("cost")).cast(MONEY).alias("cost_price_orders"),
+        F.sum("orders_sum").alias("orders_sum"), F.sum("order_count").alias("ordered"), F.count("*").alias("records")
     )
-
-
-def _sales(books: Books) -> DataFrame:
-    """A sale without a known cost is valued at the mean cost of the account's other sales that day."""
-    products = books.dated("mp_sales").where("is_realization").groupBy(*ARTICLE_DAY).agg(
+    facts = union_all(books.dated("mp_sales").where("is_realization"), books.dated("product_days"))
+    products = facts.groupBy(*ARTICLE_DAY).agg(
         sum_money("price_with_disc").alias("amount"),
-        F.count("*").alias("units"),
+        F.count("is_realization").alias("units"),
         F.count("price_with_disc").alias("priced_units"),
+        sum_money("sum_net_profit").alias("profit"),
     )
-    costed = with_same_day_cost(with_article(products, books.whole_table("articles")), books.dated("cost_price"))
+    owned = with_article(products, books.whole_table("articles")).where(F.col("account").isNotNull())
     known_cost = F.sum(F.col("units") * F.col("cost"))
     costed_units = sum_where(F.col("cost").isNotNull(), "units")
-    return costed.groupBy(*ACCOUNT_DAY).agg(
+    days = with_same_day_cost(union_all(families, owned), books.dated("cost_price")).groupBy(*ACCOUNT_DAY).agg(
+        F.sum("records").alias("records"),
+        F.sum("orders_sum").alias("orders_sum"),
+        F.sum("ordered").alias("order_count"),
+        F.sum(F.col("ordered") * F.col("cost")).cast(MONEY).alias("cost_price_orders"),
         F.sum("amount").alias("sales_sum"),
         F.sum("units").alias("sales_count"),
         quotient(F.sum("priced_units") * known_cost, costed_units).alias("cost_price_sales"),
+        F.sum("profit").alias("general_profit_orders"),
     )
-
-
-def _general_profit(books: Books) -> DataFrame:
-    products = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(sum_money("sum_net_profit").alias("profit"))
-    owned = with_article(products, books.whole_table("articles"))
-    return owned.groupBy(*ACCOUNT_DAY).agg(F.sum("profit").alias("general_profit_orders"))
+    return days.where(F.col("records") > 0)

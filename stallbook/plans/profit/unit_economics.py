@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import OPEN_END, RATE_CUTOVER, TAX_PERCENT
 from stallbook.functions.amounts import mean, money, quotient, sum_money, whole
+from stallbook.operators.shaping import union_all
 from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.profit.books import ARTICLE_DAY, Books
 from stallbook.plans.profit.costs import with_same_day_cost
@@ -47,18 +48,32 @@ def unit_economics_effective_rate(
 def unit_economics(
     books: Books, rate_mode: RateMode, cutover: date = RATE_CUTOVER, tax_percent: Decimal = TAX_PERCENT
 ) -> DataFrame:
-    """One row per product and day with orders. Prices come from order lines, volumes from the mart.
+    """One row per product and day with orders. Prices come from order lines, volumes from the mart."""
+    return with_unit_profit(stacked_days(books).where("has_orders"), books, rate_mode, cutover, tax_percent)
 
-    Means travel as a sum and a count, so that each figure is divided once, after all multiplications.
-    """
-    prices = books.dated("mp_orders").groupBy(*ARTICLE_DAY).agg(whole(mean("price_with_disc")).alias("price"))
-    volumes = books.dated("product_days").groupBy(*ARTICLE_DAY).agg(
+
+def stacked_days(books: Books, *more_facts: DataFrame, **more_measures: Column) -> DataFrame:
+    """Order lines, mart rows and any further facts, brought together per product and day in one shuffle."""
+    orders = books.dated("mp_orders").select(*ARTICLE_DAY, "price_with_disc", F.lit(True).alias("is_order"))
+    mart = books.dated("product_days").where(F.col("article_id").isNotNull())
+    return union_all(orders, mart, *more_facts).groupBy(*ARTICLE_DAY).agg(
+        (F.count("is_order") > 0).alias("has_orders"),
+        whole(mean("price_with_disc")).alias("price"),
         F.sum("orders_count").alias("volume_sum"),
         F.count("orders_count").alias("volume_count"),
         mean("orders_sum_rub").alias("revenue"),
+        *(measure.alias(name) for name, measure in more_measures.items()),
     )
-    days = _with_master_data(prices.join(volumes, ARTICLE_DAY, "left"), books)
 
+
+def with_unit_profit(
+    days: DataFrame, books: Books, rate_mode: RateMode, cutover: date = RATE_CUTOVER, tax_percent: Decimal = TAX_PERCENT
+) -> DataFrame:
+    """Add master data, the rate and the profit of the orders to `stacked_days`.
+
+    Means travel as a sum and a count, so that each figure is divided once, after all multiplications.
+    """
+    days = _with_master_data(days, books)
     card = rate_card(books.whole_table("rate_sheet"), OPEN_END)
     if RateMode(rate_mode) is RateMode.CUTOVER:
         rate_sum, rate_count = F.col("rate_sum"), F.col("rate_count")

@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallbook.plans.profit.category_rate import pnl_category_rate
+from stallbook.plans.profit.exports import pnl_history_append
 from stallbook.plans.profit.flat_rate import pnl_flat_rate
-from stallbook.plans.profit.mart import pnl_from_mart, pnl_history_append
+from stallbook.plans.profit.mart import pnl_from_mart
 from stallbook.plans.profit.rates import rate_card_load
 from stallbook.plans.profit.unit_economics import product_unit_economics, unit_economics_effective_rate
 from tests.helpers import assert_matches_sql, day, funnel_record, published_lines, rejects, tuples
