@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from stallbook.jobs import JOBS
-from stallbook.session import build_session
+from stallbook.session import build_session, temporary_tables
 from stallbook.sources.files import pack_landed_files
 
 COMMANDS = {**JOBS, pack_landed_files.__name__: pack_landed_files}
@@ -23,11 +23,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master, save_to, show = (arguments.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = COMMANDS[job](build_session(master), **arguments)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(show, truncate=40)
+    spark = build_session(master)
+    with temporary_tables(spark):
+        result = COMMANDS[job](spark, **arguments)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:

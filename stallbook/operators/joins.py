@@ -11,7 +11,7 @@ from stallbook.operators.shaping import all_present
 
 MAX_BROADCAST_ROWS = 50_000
 
-# A key is hot if it has at least MIN_HOT_ROWS rows and 1/MAX_HOT_KEYS of all rows.
+# A key is hot if it has 1/MAX_HOT_KEYS of all rows and, unless the caller says otherwise, MIN_HOT_ROWS rows.
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20_000
 
@@ -24,7 +24,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], min_hot_rows: int | None = None) -> Column | None:
     """A condition that holds for at most MAX_HOT_KEYS hot keys, or None if there are none.
 
     This runs one pass over the key columns, with a frequent-items sketch of fixed size per partition.
@@ -39,13 +39,18 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     for sketch_rows, entries in sketches.select("rows", frequent).collect():
         row_count += sketch_rows
         estimates.update(dict(entries))
-    threshold = max(MIN_HOT_ROWS, row_count / MAX_HOT_KEYS)
+    threshold = max(min_hot_rows or MIN_HOT_ROWS, row_count / MAX_HOT_KEYS)
     hot_hashes = [value for value, count in estimates.most_common(MAX_HOT_KEYS) if count >= threshold]
     return key_hash.isin(hot_hashes) if hot_hashes else None
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", max_facts: float = math.inf
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    max_facts: float = math.inf,
+    min_hot_rows: int | None = None,
 ) -> DataFrame:
     """Join facts that are cheap to scan to a table of any size that has at most one row per key.
 
@@ -53,7 +58,7 @@ def lookup(
     keys' rows, of which there are at most MAX_HOT_KEYS. All other facts take an ordinary join. A caller
     that knows a bound on the number of facts can pass it, which spares small inputs the search.
     """
-    is_hot = hot_key_test(facts, on) if max_facts >= MIN_HOT_ROWS else None
+    is_hot = hot_key_test(facts, on, min_hot_rows) if max_facts >= MIN_HOT_ROWS else None
     if is_hot is None:
         return facts.join(table, list(on), how)
     hot = facts.where(is_hot).join(F.broadcast(table.where(all_present(*on) & is_hot)), list(on), how)

@@ -93,3 +93,11 @@ def test_a_cluster_never_gets_a_local_scratch_folder():
         session.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert session.scratch_folder(configured).startswith("hdfs:///shared/stallbook-")
+
+
+def test_only_tables_materialized_inside_the_scope_are_removed(spark):
+    before = session.materialize(spark.range(3))
+    with session.temporary_tables(spark):
+        file = session.materialize(before).inputFiles()[0]
+        assert session.list_paths(spark, file)
+    assert not session.list_paths(spark, file) and before.count() == 3
