@@ -20,7 +20,7 @@ from stallbook.llm.language import identify_languages
 from stallbook.llm.packing import pack_documents
 from stallbook.llm.queries import END_ID, SEQUENCE_TOKENS, tokenizer_path
 from stallbook.llm.trigrams import TrigramModel
-from stallbook.session import build_session, scratch_folder
+from stallbook.session import build_session, scratch_folder, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_folder(spark)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
