@@ -25,6 +25,9 @@ CLASS_SHARE = 0.1
 _ALPHABET = "".join(CLASSES)
 _CODES = 128
 
+# A token may be megabytes long, so it is scored in stretches that overlap by one character.
+_STRETCHES = "(?=(.{2,1025})).{1,1024}"
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -54,7 +57,11 @@ class RandomnessModel:
     def bits(self, token: Column) -> Column:
         """The log-likelihood ratio of a token of two or more characters; above 0, random is the likelier."""
         ratios = F.split(F.lit(" ".join(f"{ratio:.4g}" for ratio in self.log_ratios.flat)), " ").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + ratios[transition])
+
+        def add(total: Column, stretch: Column) -> Column:
+            return F.aggregate(_transitions(stretch), total, lambda so_far, transition: so_far + ratios[transition])
+
+        return F.aggregate(F.regexp_extract_all(token, F.lit(_STRETCHES), F.lit(1)), F.lit(0.0), add)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_chars: int = 16, min_bits: float = 16.0) -> DataFrame:

@@ -64,6 +64,8 @@ def test_held_out_keys_are_found_and_identifiers_are_not(spark, model):
 def test_the_ratio_is_the_sum_over_transitions_and_follows_the_samples(spark):
     samples = [("abababab", False), ("aaaa é bbbb", True), (None, True), ("ab", None), ("", False)]
     model = RandomnessModel.fit(spark.createDataFrame(samples, "text string, is_random boolean"))
-    alternating, repeating = spark.range(1).select(model.bits(F.lit("abab")), model.bits(F.lit("aabb"))).first()
+    tokens = "abab", "aabb", "a" * 3000
+    alternating, repeating, long = spark.range(1).select(*(model.bits(F.lit(token)) for token in tokens)).first()
+    assert long == pytest.approx(2999 * model.log_ratios[ord("a"), ord("a")], rel=2e-4)
     assert alternating < 0 < repeating
     assert repeating == pytest.approx(np.sum(model.log_ratios[list(b"aab"), list(b"abb")]), abs=0.01)
