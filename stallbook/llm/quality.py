@@ -144,5 +144,8 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id")).limit(count).select("features").toArrow()
+    """The `count` rows with the lowest draws. About twice as many are sorted, however large the corpus."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    lucky = rows.where(draw * rows.count() <= 2 * count + 100)
+    chosen = lucky.orderBy(draw, "doc_id").limit(count).select("features").toArrow()
     return pc.list_flatten(chosen["features"]).to_numpy().astype(np.float64).reshape(-1, len(FEATURES))
