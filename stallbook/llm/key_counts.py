@@ -41,7 +41,7 @@ def sum_over_keys(
     `table` has a row, with its `occurrences`, for every key. Up to `max_broadcast` of the most frequent are
     looked up where the texts lie. All others are joined, and are too rare to unbalance that join.
     """
-    is_frequent = F.col("occurrences") >= _least_frequent_broadcast(table, max_broadcast)
+    is_frequent = among_most_frequent(table, "occurrences", max_broadcast)
     frequent = table.where(is_frequent).select("key", *(F.col(name).cast("double") for name in values))
     head = texts.sparkSession.sparkContext.broadcast(frequent.toArrow().to_pandas().set_index("key"))
 
@@ -61,10 +61,10 @@ def sum_over_keys(
     return store(parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *values])))
 
 
-def _least_frequent_broadcast(table: DataFrame, max_keys: int) -> int:
-    """The lowest power of two that the occurrences of at most `max_keys` keys reach."""
+def among_most_frequent(table: DataFrame, frequency: str, max_keys: int) -> Column:
+    """Whether a key's `frequency` reaches the lowest power of two that at most `max_keys` keys reach."""
     keys = 0
-    for bits, count in sorted(table.groupBy(F.length(F.bin("occurrences"))).count().collect(), reverse=True):
+    for bits, count in sorted(table.groupBy(F.length(F.bin(frequency))).count().collect(), reverse=True):
         if (keys := keys + count) > max_keys:
-            return 1 << bits
-    return 1
+            return F.col(frequency) >= 1 << bits
+    return F.lit(True)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, as_lists, map_partitions, map_slabs
 from stallbook.llm.corpus import store
+from stallbook.llm.key_counts import among_most_frequent
 from stallbook.llm.text_arrays import Ragged, bounds_of, owners, places, run_sums, scramble, word_hashes
 
 SHINGLE_SLAB_BYTES = 1 << 22
-MAX_HOT_SHINGLES = 200_000
+MAX_HOT_SHINGLES = 1 << 20
 
 # Only slabs in which this many documents hold a shingle count towards finding it hot.
 _MIN_HOLDERS_IN_SLAB = 4
@@ -62,7 +63,8 @@ def describe_sets(texts: DataFrame, width: int, hot_holders: int) -> tuple[DataF
     schema = "doc_id long, digest binary, size long, shingle long, holders long"
     described = store(map_slabs(texts, describe, schema, SHINGLE_SLAB_BYTES))
     common = described.dropna(subset="shingle").groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    hot = common.where(F.col("holders") >= hot_holders).orderBy(F.desc("holders"), "shingle").limit(MAX_HOT_SHINGLES)
+    common = common.where(F.col("holders") >= hot_holders)
+    hot = common.where(among_most_frequent(common, "holders", MAX_HOT_SHINGLES))
     sets = described.dropna(subset="doc_id").select("doc_id", "digest", "size")
     return sets, hot.toArrow().to_pandas().set_index("shingle")["holders"]
 
