@@ -8,10 +8,12 @@ id is left out and rows that share an id are one document (`unique_documents`).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import lookup
 from stallbook.session import materialize
 from stallbook.sources.inputs import input_path
 
 MAX_BROADCAST_IDS = 1_000_000
+MIN_HOT_GROUP = 500
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -55,6 +57,11 @@ def join_by_id(docs: DataFrame, table: DataFrame, how: str, key: str = "doc_id")
     return docs.join(table.hint("broadcast" if table.count() <= MAX_BROADCAST_IDS else "shuffle_hash"), key, how)
 
 
+def join_by_group(members: DataFrame, groups: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Give members the one row of their group. Those of the largest groups are not shuffled; see `lookup`."""
+    return lookup(members, groups, [key], how, min_hot_rows=MIN_HOT_GROUP)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive any executor, and let Spark free their shuffles."""
     settings = rows.sparkSession.conf

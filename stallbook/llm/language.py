@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, as_lists, map_slabs
-from stallbook.llm.corpus import store, text_of, texts_by_id
+from stallbook.llm.corpus import join_by_group, store, text_of, texts_by_id
 from stallbook.llm.trigrams import UNDETERMINED, TrigramModel, language_code
-from stallbook.operators.joins import lookup
 
 # The levels of an address, by the number of labels that they keep of the host name.
 LEVELS = {"suffix": 1, "domain": 2, "site": 3, "host": 127}
@@ -125,7 +124,7 @@ def _with_prior(evidence: DataFrame, corpus_votes: np.ndarray, smoothing: float)
     hosts = store(evidence.groupBy("host").agg(_total("vote", count).alias("host_votes")).withColumns(names))
     for level in list(LEVELS)[:-1]:
         totals = hosts.groupBy(level).agg(_total("host_votes", count).alias(f"{level}_votes"))
-        hosts = store(lookup(hosts, totals, [level]))
+        hosts = store(join_by_group(hosts, totals, level))
 
     def narrow(prior: Column, votes: Column) -> Column:
         others = F.zip_with(votes, "vote", lambda total, own: F.greatest(total - own, F.lit(0.0)))
@@ -139,7 +138,7 @@ def _with_prior(evidence: DataFrame, corpus_votes: np.ndarray, smoothing: float)
     levels = [F.when(F.col(level) != wider, F.col(f"{level}_votes")) for level, wider in zip(LEVELS, above)]
     uniform = F.array_repeat(F.lit(1 / count), count).cast("array<double>")
     prior = F.aggregate(F.array_compact(F.array(F.lit(corpus_votes), *levels)), uniform, narrow)
-    return lookup(evidence, hosts, ["host"]).withColumn("prior", prior)
+    return join_by_group(evidence, hosts, "host").withColumn("prior", prior)
 
 
 def _total(column: str, count: int) -> Column:
