@@ -5,8 +5,9 @@ overlap. The first order, rarest first, finds the candidates; they must then ove
 too before they are verified. All orders start with the private shingles, which match nothing and so are
 only counted.
 
-Similar sets are gathered into blocks of bounded size, and blocks are joined rather than documents. A pair of
-blocks reports one row per linked document, so the pairs within a group of near copies never become rows.
+Equal sets are joined once, and so are *twins*: sets of one size that differ only in private shingles, like the
+pages of a template. The rest are gathered into blocks of bounded size, and blocks are joined rather than
+documents. A pair of blocks reports one row per linked document, so the pairs within a group never become rows.
 """
 
 from collections.abc import Iterator
@@ -16,15 +17,16 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions
-from stallbook.llm.corpus import join_by_id, shuffle_partitions, store, texts_by_id
+from stallbook.llm.corpus import join_by_group, join_by_id, shuffle_partitions, store, texts_by_id
 from stallbook.llm.shingles import deliver, describe_sets, parcel_schema, parcels, shared_shingles
 from stallbook.llm.text_arrays import bounds_of, scramble
 from stallbook.operators.components import connected_components
-from stallbook.operators.joins import broadcast_if_small, lookup
+from stallbook.operators.joins import broadcast_if_small
 
 SHINGLES_PER_TASK = 1_500_000
 SHINGLES_PER_BLOCK = 1 << 17
@@ -64,9 +66,11 @@ def jaccard_groups(
     tasks = max(shuffle_partitions(docs.sparkSession), ceil(shingle_count / SHINGLES_PER_TASK))
 
     shared = shared_shingles(join_by_id(texts, later_copies, "left_anti"), width, hot, tasks)
-    blocks = store(_blocks(store(_ordered_sets(distinct, shared, tasks, similarity, prefixes)), block_sets, prefixes))
+    ordered = store(_ordered_sets(distinct, shared, tasks, similarity, prefixes))
+    twins = store(_twins(ordered, similarity))
+    blocks = store(_blocks(_first_twins(ordered, twins), block_sets, prefixes))
     links = store(_verify(_candidates(blocks, similarity, prefixes), similarity, prefixes))
-    return _label(sets, distinct, links)
+    return _label(sets, distinct, links.union(store(_links_of_twins(twins, links))))
 
 
 def _ordered_sets(
@@ -75,7 +79,8 @@ def _ordered_sets(
     """The sets that share enough shingles to have a partner, with those shingles and a prefix per order.
 
     A set's `anchor` is the rarest shingle of its first prefix that is at least half as common as the last.
-    Near copies tend to agree on it, whatever rarer shingles a few of them share by chance.
+    Near copies tend to agree on it, whatever rarer shingles a few of them share by chance. Twins have the same
+    `outline`.
     """
 
     def send_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -89,26 +94,52 @@ def _ordered_sets(
         min_overlap = -(-size * similarity.numerator // similarity.denominator)
         prefix_sizes = np.diff(bounds) - min_overlap + 1
         alive = np.flatnonzero(prefix_sizes > 0)
-        columns = {name: [] for name in ["anchor", "shared", *prefixes]}
+        columns = {name: [] for name in ["outline", "anchor", "shared", *prefixes]}
         for one in alive:
             own = by_set[bounds[one] : bounds[one + 1]]
-            shingles, counts = shingle[own], holders[own]
-            rarest = np.lexsort((shingles, counts))[: prefix_sizes[one]]
+            shingles, held = shingle[own], holders[own]
+            rarest = np.lexsort((shingles, held))[: prefix_sizes[one]]
             columns["shared"].append(shingles)
-            columns["anchor"].append(shingles[rarest[np.argmax(2 * counts[rarest] >= counts[rarest[-1]])]])
+            columns["outline"].append(xxhash.xxh3_128_digest(np.append(np.sort(shingles), size[one])))
+            columns["anchor"].append(shingles[rarest[np.argmax(2 * held[rarest] >= held[rarest[-1]])]])
             columns[prefixes[0]].append(shingles[rarest])
             for seed, name in enumerate(prefixes[1:], 1):
                 columns[name].append(shingles[np.argsort(scramble(shingles.view(np.uint64) + seed))[: len(rarest)]])
-        yield {"doc_id": owner[alive], "size": size[alive], "copies": copies[alive], **columns}
+        counts = {"size": size, "private": size - np.diff(bounds), "copies": copies}
+        yield {"doc_id": owner[alive], **{name: count[alive] for name, count in counts.items()}, **columns}
 
     sizes = map_partitions(
         distinct.select("doc_id", "size", "copies"), send_sizes, parcel_schema("owner", "size", "copies")
     )
     lists = ", ".join(f"{name} array<long>" for name in ["shared", *prefixes])
-    schema = f"doc_id long, size long, copies long, anchor long, {lists}"
+    schema = f"doc_id long, size long, private long, copies long, outline binary, anchor long, {lists}"
     return deliver(shared.unionByName(sizes, allowMissingColumns=True), tasks, order, schema)
 
 
+def _twins(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """For each set with a twin: the `first` of them, how many `documents` they all are, and its `twin_links`."""
+    families = sets.groupBy("outline").agg(F.min("doc_id").alias("first"), F.sum("copies").alias("documents"))
+    common, union = F.col("size") - F.col("private"), F.col("size") + F.col("private")
+    others = F.col("documents") - F.col("copies")
+    twin_links = F.when(common * similarity.denominator >= union * similarity.numerator, others).otherwise(0)
+    members = join_by_group(sets, families, "outline").where(others > 0)
+    return members.select("doc_id", "first", "documents", twin_links.alias("twin_links"))
+
+
+def _first_twins(sets: DataFrame, twins: DataFrame) -> DataFrame:
+    """Twins overlap any other set alike, so the first stands for all."""
+    marked = join_by_id(sets, twins.drop("twin_links"), "left")
+    return marked.where("first IS NULL OR first = doc_id").withColumn("copies", F.coalesce("documents", "copies"))
+
+
+def _links_of_twins(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """The links among twins, and those that later twins inherit from the first."""
+    degrees = links.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("degree"))
+    inherited = F.coalesce(F.when(F.col("doc_id") != F.col("first"), F.col("degree")), F.lit(0))
+    found = join_by_group(twins, degrees, "first").select("doc_id", "first", F.col("twin_links") + inherited)
+    return found.toDF(*links.columns).where(F.col("links") > 0)
+
+
 def _blocks(sets: DataFrame, block_sets: int, prefixes: list[str]) -> DataFrame:
     """Deal the sets of each anchor into blocks of about `block_sets` sets or SHINGLES_PER_BLOCK shingles at most."""
     parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / SHINGLES_PER_BLOCK))
@@ -214,14 +245,14 @@ def _smallest_reached(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -
 def _label(sets: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     components = store(connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    labels = lookup(components, smallest, ["component"]).select(F.col("node").alias("doc_id"), "component_id")
+    labels = join_by_group(components, smallest, "component").select(F.col("node").alias("doc_id"), "component_id")
     degrees = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     per_set = distinct.join(labels, "doc_id", "left").join(degrees, "doc_id", "left").select(
         "digest",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    return lookup(sets, per_set, ["digest"]).select(
+    return join_by_group(sets, per_set, "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, mutate, prose
 
 def brute_force(texts, width, threshold):
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(one[start : start + width]) for start in range(max(len(one) - width + 1, 1))} - {()} for one in words]
+    sets = [{tuple(one[at : at + width]) for at in range(max(len(one) - width + 1, 1))} - {()} for one in words]
     labels, links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -48,3 +48,18 @@ def test_the_threshold_is_inclusive_and_exact(spark):
     texts = [words("a", 20), words("a", 17), words("b", 1000), words("b", 849)]
     found = jaccard_groups(documents(spark, texts), width=1, threshold=0.85)
     assert sorted(found.collect()) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 1000, 2, 0), (3, 849, 3, 0)]
+
+
+def test_twins_link_through_others_even_when_they_do_not_link_with_each_other(spark):
+    def stamped(template, stamps, copies):
+        words = [f"{template}{number}" for number in range(20)]
+        return [" ".join(words + [f"{template}-{stamps}-{copy}-{n}" for n in range(stamps)]) for copy in range(copies)]
+
+    texts = stamped("a", 1, 4) * 2 + stamped("b", 4, 3) + stamped("c", 4, 3) + stamped("c", 0, 2) + stamped("c", 2, 2)
+    assert sorted(jaccard_groups(documents(spark, texts), 1, 0.8).collect()) == brute_force(texts, 1, 0.8)
+
+
+def test_a_template_that_fills_the_corpus_is_one_group(spark):
+    template = prose(random.Random(4), 40)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
+    assert jaccard_groups(docs).groupBy("component_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
