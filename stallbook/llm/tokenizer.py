@@ -23,7 +23,7 @@ ENCODING_SLAB_BYTES = 1 << 23
 MAX_REMEMBERED_BYTES = 1 << 26
 
 _IDS = pa.list_(pa.uint32())
-_SPACING_PROBE = " One\ttwo,  it's\n\nNew York\r\n12 34 .\x0b! ́e\x0cÉté ΟΔΟΣ 中 文 "
+_SPACING_PROBE = " One\ttwo,  it's\n\nNew York\r\n12 34 .\x0b! \u0301e\x0cÉté ΟΔΟΣ 中 文 "
 _WORDS_PER_CALL = 100
 _SEPARATOR = "~"
 

@@ -17,7 +17,7 @@ CLASHING_NAMES = """
     trusted declared host language accepted kept keep_id component_id item_id ids n_tokens running_total _slice
 """.split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\x00", "é", "😀 𝒳    İ ß", "12345", "one", "one two three"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\x00", "é", "😀 𝒳 \u00a0\u2003 İ ß", "12345", "one", "one two three"]
 
 
 def prose(chance: random.Random, words: int, language: str = "en") -> str:

@@ -16,7 +16,7 @@ def brute_force(texts):
 
 
 def test_the_longest_then_the_first_copy_stays(spark):
-    texts = ["ab", "a b", "a\tb", "a b", "AB", None, "", " ", "é é", "éé  "]
+    texts = ["ab", "a b", "a\tb", "a\u00a0b", "AB", None, "", " ", "é é", "éé  "]
     rows = by_id(exact_duplicates(documents(spark, texts)))
     assert [rows[number].keep_id for number in range(10)] == [1, 1, 1, 3, 4, 7, 7, 7, 9, 9]
 

@@ -28,7 +28,7 @@ def test_held_out_text_outweighs_wrong_markup(spark, model):
     chance = random.Random(7)
     truth = chance.choices(list(SYLLABLES), k=90)
     rows = [(prose(chance, 12, language), "en", "example.com") for language in truth]
-    rows += [("Это предложение написано совсем другими буквами, каких модель не видела", None, None), ("1 2", "en", None)]
+    rows += [("Это предложение написано буквами, каких модель не видела", None, None), ("1 2", "en", None)]
     found = identify(spark, model, rows, wanted=["de", "en"])
     assert model.languages == ("de", "en", "es", "und")
     assert [(found[n].language, found[n].accepted) for n in range(90)] == [(one, one != "es") for one in truth]

@@ -22,7 +22,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, folder)
     chance = random.Random(20)
     texts = [(prose(chance, 200, language), language) for language in ["en", "de", "es"] * 10]
     first = texts[0][0]
-    texts += [("12 34 !!", "en"), (first, "en"), (mutate(chance, first, 2), "en"), (f"{prose(chance, 90)} {ITEM}", "en")]
+    texts += [(text, "en") for text in ("12 34 !!", first, mutate(chance, first, 2), f"{prose(chance, 90)} {ITEM}")]
     rows = [(number, text, language, "site", len(text)) for number, (text, language) in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -70,7 +70,8 @@ def test_language_models_learn_from_four_folds(spark, sample_dir):
 
 def test_token_counts_and_the_packing_manifest_match_the_library(spark, sample_dir):
     tokenizer, texts = Tokenizer.from_file(queries.tokenizer_path()), column(sample_dir, "documents", "text")
-    ids = {doc: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc, text in texts.items()}
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc: np.array([*one.ids, 1], "<u4") for doc, one in zip(texts, encoded)}
     counts = queries.token_counts(spark, sample_dir).drop("n_bytes")
     assert sorted(counts.collect()) == sorted((doc, len(own) - 1, len(own) > 2049) for doc, own in ids.items())
 

@@ -29,7 +29,8 @@ def model(spark):
 
 def test_rules_equal_plain_regular_expressions(spark, tmp_path):
     chance = random.Random(15)
-    pieces = [*"=: \"'é😀\nK", "Token=", "API_key: ", "paſſwd=", "secret", "AKIA", "Z9Z9Z9", "0123456789abcdef" * 2, "abc"]
+    pieces = [*"=: \"'é😀\nK", "Token=", "API_key: ", "paſſwd=", "secret"]
+    pieces += ["AKIA", "Z9Z9Z9", "0123456789abcdef" * 2, "abc"]
     texts = [*ODD_TEXTS, "token=a token=12345678", "f" * 31, "f" * 300_000, "token" + " " * 300_000]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(600)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -20,7 +20,7 @@ from stallbook.llm.token_counts import count_tokens
 from stallbook.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
-PIECES = [*" \t\n\x0b\x0c\r\x1c\x85 ~'sAΣİ́é1.😀\x00", "<|endoftext|>", "'ll", "the", "ᄀ", "ᅡ"]
+PIECES = [*" \t\n\x0b\x0c\r\x1c\x85\u00a0~'sAΣİ\u0301é1.😀\x00", "<|endoftext|>", "'ll", "the", "\u1100", "\u1161"]
 
 
 def path_of(name):
@@ -98,14 +98,16 @@ def test_the_plan_stays_small_for_a_huge_corpus():
 
 def test_packed_sequences_give_every_document_back(spark):
     chance = random.Random(19)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *["same"] * 300, *(prose(chance, chance.randrange(60)) for _ in range(300))]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *["same"] * 300]
+    texts += [prose(chance, chance.randrange(60)) for _ in range(300)]
     placed = pack_documents(documents(spark, texts), tokenizer_path(), end_id=1, capacity=64)
     pieces, sequences = sorted(placed.collect()), by_id(assemble_sequences(placed, pad_id=7, capacity=64))
 
     restored = [[] for _ in texts]
     for piece in pieces:
         assert piece.start == len(restored[piece.doc_id])
-        restored[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length].tolist()
     assert restored == [[*library()(text or ""), 1] for text in texts]
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
 
