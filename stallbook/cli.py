@@ -10,9 +10,9 @@ from datetime import date, datetime
 
 from stallbook.jobs import JOBS
 from stallbook.session import build_session, temporary_tables
-from stallbook.sources.files import pack_landed_files
+from stallbook.sources.files import pack_landed_files, read_json_dump
 
-COMMANDS = {**JOBS, pack_landed_files.__name__: pack_landed_files}
+COMMANDS = JOBS | {tool.__name__: tool for tool in (pack_landed_files, read_json_dump)}
 
 # A scheduled job must never fall back on the library's default day or on a throwaway folder.
 _REQUIRED = ("data_dir", "output_dir", "as_of", "refreshed_at")

@@ -76,7 +76,8 @@ def cluster(products: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     # and so the segments, the same on every run.
     layout = products.repartition(MIN_TASKS + product_count // PRODUCTS_PER_TASK, "nm_id")
     points = layout.sortWithinPartitions("nm_id").withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*products.columns, numbers[F.col("prediction")].alias("segment"))

@@ -118,6 +118,17 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def list_empty_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files of zero length that match a glob. Spark's readers pass over these."""
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern) if not status.getLen())

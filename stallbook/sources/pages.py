@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallbook.functions.json_values import parser_layout, protect_numbers, strictly_typed
-from stallbook.session import JSON_SETTINGS
+from stallbook.session import JSON_SETTINGS, count_files
 from stallbook.sources.feeds import Feed
 from stallbook.sources.inputs import read_input
 
@@ -34,7 +34,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages. JSON packs tightly, so a table of few files is spread over all cores for parsing."""
     pages = read_input(spark, data_dir, "api_pages")
     cores = spark.sparkContext.defaultParallelism
-    return pages if len(pages.inputFiles()) >= cores else pages.repartition(cores, "page_id")
+    return pages if count_files(pages) >= cores else pages.repartition(cores, "page_id")
 
 
 def landed(as_of: date, since: date | None = None) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stallbook.session import checkpoint, list_paths, touch, version_of
+from stallbook.session import checkpoint, count_files, is_file, list_paths, touch, version_of
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import SCHEMAS, input_path, read_input
 
@@ -20,15 +20,13 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     changed, the rows that it has gained become further pieces.
     """
     spark, folder = warehouse.spark, input_path(data_dir, name)
-    stored = read_input(spark, data_dir, name)
-    files = stored.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+    if is_file(spark, folder):
         version, folder = version_of(spark, folder), warehouse.path("streams", "landing", name)
         if not list_paths(spark, f"{folder}/_FROM_{version}"):
-            _cut_new_rows(stored, folder, batches)
+            _cut_new_rows(read_input(spark, data_dir, name), folder, batches)
             touch(spark, f"{folder}/_FROM_{version}")
-        files = list_paths(spark, f"{folder}/part-*")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, len(files) // batches))
+    files = count_files(spark.read.schema(SCHEMAS[name]).parquet(folder))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, files // batches))
     return reader.parquet(folder)
 
 

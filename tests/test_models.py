@@ -18,7 +18,7 @@ from stallbook.plans.models.categories import category_from_title, predict_categ
 from stallbook.plans.models.day_factors import demand_day_factors, fit_day_factors
 from stallbook.plans.models.forecast import order_demand_forecast
 from stallbook.plans.models.segments import FEATURES, product_segments
-from tests.helpers import day, duck, frame, input_rows, listed, shown, tuples
+from tests.helpers import day, duck, frame, funnel_record, input_rows, listed, shown, tuples
 
 
 def table_of(rows) -> pd.DataFrame:
@@ -202,3 +202,17 @@ def test_orders_of_any_age_train_the_forecast(spark, sample_dir, inputs, tmp_pat
         order_demand_forecast(spark, inputs(mp_orders=history), tmp_path)
         coefficients.append(list(LinearRegressionModel.load(f"{tmp_path}/models/order_demand_forecast").coefficients))
     assert coefficients[0] != pytest.approx(coefficients[1], abs=1e-4)
+
+
+def test_models_start_from_the_current_records_and_the_latest_title(spark, inputs):
+    records = [
+        funnel_record(1, 1, "2026-01-05", loaded="2026-01-06", product={"title": "old"}, openCount=999, orderCount=9),
+        funnel_record(2, 1, "2026-01-05", product={"title": "new"}, openCount=20, cartCount=5, orderCount=2),
+        funnel_record(3, 1, "2026-01-06", orderCount=-1),
+        funnel_record(4, 2, "2026-01-05", openCount=0, orderCount=0),
+        funnel_record(5, 3, "2026-01-05", openCount=1),
+    ]
+    data_dir = inputs(funnel_records=records)
+    assert shown(demand_day_factors(spark, data_dir), "nm_id", "order_count") == ["1 2", "2 0"]
+    assert shown(product_segments(spark, data_dir), "nm_id", *FEATURES) == ["1 2.3026 0.25 0.4", "3 0.0 0.0 0.0"]
+    assert shown(category_from_title(spark, data_dir), "nm_id", "title") == ["1 new"]

@@ -44,12 +44,12 @@ def test_delimited_exports_give_the_card_that_the_table_gives(spark, sample_dir,
 
 
 def test_the_mart_splits_charges_and_rebuilds_only_the_given_days(spark, inputs, empty_dir, tmp_path):
-    today = {"date": "2026-01-27"}
+    today, charges = {"date": "2026-01-27"}, [(5, "Счет", 9), (5, "Бонусы", 1), (6, "Счет", 4)]
     data_dir = inputs(
         articles=[TEA],
         mp_orders=listed("article_id price_with_disc", (1, 100), (1, 100), (None, 7), **today),
         mp_sales=listed("date is_realization", ("2026-01-26", True), ("2026-01-27", False), article_id=1),
-        advert_spend=listed("advert_id payment_type upd_sum", (5, "Счет", 9), (5, "Бонусы", 1), (6, "Счет", 4), **today),
+        advert_spend=listed("advert_id payment_type upd_sum", *charges, **today),
         advert_stat=listed("article_id", (1,), (1,), (2,), campaign_id=5, **today),
         cost_price=listed("purchase_price", (30,), (20,), local_vendor_code="wild1", **today),
         rate_sheet=[{"row_no": 1, "subject_name": "Чай", "date_from": "2026-01-01", "fbs_individual_conditions": 14}],

@@ -9,6 +9,7 @@ SALE, RETURN = "Продажа", "Возврат"
 MON, TUE, WED, THU, FRI, NEXT_MON = (f"2026-01-{day:02d}" for day in (5, 6, 7, 8, 9, 12))
 JANUARY = "2026-01-01"
 
+SUPPLIED = listed("order_id supply_id", (1, "SUP-7100"), (1, "x"), (None, "x"), account="Зорвина")
 TABLES = {
     "articles": [{"nm_id": 1, "account": "a", "local_vendor_code": "wild1", "subject_name": "Чай"}],
     "cost_price": listed("date purchase_price", (MON, 30), (MON, 40), (TUE, 40), (THU, 50), local_vendor_code="wild1"),
@@ -63,7 +64,7 @@ TABLES = {
         page(1, "cards", {"cards": [{"nmID": 1, "characteristics": [{"name": "Ставка НДС", "value": ["20"]}]}]}),
         page(2, "ledger", listed("rrd_id ppvz_for_pay", (2, 25), (3, 90), (9, 1)), period_start=MON),
         page(3, "ledger", [{"rrd_id": 2, "ppvz_for_pay": "30,00"}], period_start=MON),
-        page(4, "supply_orders", listed("order_id supply_id", (1, "SUP-7100"), (1, "x"), (None, "x"), account="Зорвина")),
+        page(4, "supply_orders", SUPPLIED),
         page(
             5,
             "funnel_month",
