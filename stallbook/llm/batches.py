@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A batch is what Spark hands over at once, and it is copied several times on either side.
+BATCH_BYTES = 1 << 23
 SLAB_BYTES = 1 << 21
+WHOLE_BATCH = 2 * BATCH_BYTES
 
 Columns = Mapping[str, object]
 
@@ -23,8 +26,9 @@ def map_partitions(
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
+        for columns in function(_one_at_a_time(batches)):
             yield _record_batch(columns, arrow_schema)
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -36,7 +40,8 @@ def map_slabs(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            slab_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
+            lengths = pc.binary_length(batch["text"]).to_numpy()
+            slab_of_row = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
             for start, count in zip(*np.unique(slab_of_row, return_index=True, return_counts=True)[1:]):
                 yield from function(batch.slice(start, count))
 
@@ -58,6 +63,14 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, and Arrow would otherwise hold on to the most memory that any batch took."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     count = len(next(iter(columns.values())))
     arrays = [
@@ -68,7 +81,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Also lets Python workers import a checkout that is not installed, if they can see its folder."""
+    """Also limits the session's batches, and lets workers import a checkout that is not installed."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

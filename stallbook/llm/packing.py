@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, map_slabs
+from stallbook.llm.batches import WHOLE_BATCH, Columns, map_slabs
 from stallbook.llm.corpus import store, texts_by_id
 from stallbook.llm.text_arrays import bounds_of, owners, places
-from stallbook.llm.tokenizer import ENCODING_SLAB_BYTES, Vocabulary, encoder_for
+from stallbook.llm.tokenizer import Vocabulary, encoder_for
 from stallbook.operators.ordered import running_total
 
 ID_TYPE = np.dtype("<u4")
@@ -66,7 +66,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slabs(texts_by_id(docs), cut, schema, ENCODING_SLAB_BYTES)
+    return map_slabs(texts_by_id(docs), cut, schema, WHOLE_BATCH)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

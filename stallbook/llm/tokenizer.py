@@ -18,8 +18,6 @@ from stallbook.llm.text_arrays import Ragged
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# Large slabs pay off here, because the remembered words are searched once per slab.
-ENCODING_SLAB_BYTES = 1 << 23
 MAX_REMEMBERED_BYTES = 1 << 26
 
 _IDS = pa.list_(pa.uint32())
@@ -68,7 +66,7 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of non-null texts."""
+        """The ids of non-null texts. The remembered words are searched once per call, so pass many."""
         if not self.ignores_spacing:
             ids = pa.array((self._ask([text])[0] for text in texts.to_pylist()), _IDS, size=len(texts))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
