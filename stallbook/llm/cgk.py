@@ -26,13 +26,16 @@ MIN_ITEM_CHARS = WINDOWS[0] + SLACK
 # A walk takes two steps per character on average; with a few less it stays inside its window.
 STEPS_PER_CHARACTER = 1.75
 HASHES_PER_WALK = 4
-SAMPLES_PER_HASH = 11
+SAMPLES_PER_HASH = 10
 MAX_WALKS = 64
+
+# Recall is measured on this many edited copies. A longer item only has more windows to be found by.
 CALIBRATION_COPIES = 1000
+CALIBRATION_CHARS = 2000
 
 # Texts are cut into lanes, and many lanes are walked side by side.
 LANE_CHARS = 2048
-LANES_AT_ONCE = 2048
+LANES_AT_ONCE = 1024
 
 _END = 0
 _SPREAD = 0x9E3779B97F4A7C15
@@ -58,11 +61,12 @@ class Walk:
         for window in np.unique(window_of):
             offsets = bounds_of(np.where(window_of == window, lengths - window // 2, 0))
             items, steps = owners(offsets), int(window * STEPS_PER_CHARACTER)
-            embedded = self._embed(symbols, bounds[items] + places(offsets), steps)
-            for _ in range(HASHES_PER_WALK):
-                sampled = np.sort(generator.choice(steps, SAMPLES_PER_HASH, replace=False))
-                inside = embedded[sampled[-1]] != _END
-                self.tables.append(_HashTable(sampled, _keys(embedded[sampled])[inside], items[inside]))
+            samples = np.sort([generator.permutation(steps)[:SAMPLES_PER_HASH] for _ in range(HASHES_PER_WALK)])
+            lanes = np.array_split(bounds[items] + places(offsets), len(items) // LANES_AT_ONCE + 1)
+            seen = np.concatenate([self._embed(symbols, starts, steps)[samples] for starts in lanes], axis=2)
+            for sampled, rows in zip(samples, seen):
+                inside = rows[-1] != _END
+                self.tables.append(_HashTable(sampled, _keys(rows)[inside], items[inside]))
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of `(item, position)` for the windows of these lanes that hash like an item."""
@@ -176,8 +180,8 @@ def _from_strings(texts: Sequence[str]) -> Ragged:
 
 def _edited(item: str, edits: int, chance: random.Random) -> str:
     """The item with random insertions, substitutions and deletions, amid other characters."""
-    copy = list(item)
-    for _ in range(edits):
+    copy = list(item[:CALIBRATION_CHARS])
+    for _ in range(edits * len(copy) // len(item)):
         place, (removed, added) = chance.randrange(len(copy)), chance.choice([(0, 1), (1, 1), (1, 0)])
         copy[place : place + removed] = chance.choices(item, k=added)
     return "".join([*chance.choices(item, k=chance.randrange(2 * PERIOD)), *copy, *chance.choices(item, k=PERIOD)])

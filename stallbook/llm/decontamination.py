@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import SLAB_BYTES, Columns, map_slabs
+from stallbook.llm.batches import SLAB_BYTES, WHOLE_BATCH, Columns, map_slabs
 from stallbook.llm.cgk import MIN_ITEM_CHARS, WalkIndex, to_symbols
 from stallbook.llm.corpus import store, text_of, texts_by_id
 from stallbook.llm.text_arrays import Ragged, bounds_of, plain_characters
@@ -21,9 +21,6 @@ LEAKS = "doc_id long, item_id long, edit_distance int, item_chars int"
 # Letters, marks and numbers.
 _WORD_CATEGORIES = "LMN"
 
-# Walking needs a byte per character, and is cheaper the more lanes of equal length it has.
-_SEARCH_SLAB_BYTES = 1 << 26
-
 
 def find_leaks(
     docs: DataFrame,
@@ -41,9 +38,9 @@ def find_leaks(
     Every row is verified, and `target_recall` of the copies at that very limit are found (see `WalkIndex`).
 
     Items under `min_item_chars`, null and empty ones included, would match innocent text and are ignored.
-    Items with equal text are each reported, and repeated item rows once. Null and empty documents are clean, and
-    long ones are searched whole. Null and repeated document ids, extra columns and empty tables follow the rules
-    of `corpus`.
+    Items with equal text or a null id are each reported, and repeated item rows once. Null and empty documents
+    are clean, and long ones are searched whole. Null and repeated document ids, extra columns and empty tables
+    follow the rules of `corpus`.
 
     The items are indexed and broadcast in blocks of about `block_chars` characters. Each block takes one pass
     over the documents, which are never shuffled.
@@ -83,22 +80,23 @@ def distance_within(item: str, text: str) -> int:
 class _Matcher:
     """One block of items, ready to be looked for.
 
-    Items too short for a window are cut into one piece more than they may have edits. A copy then holds
-    one of the pieces verbatim, so these items are found without fail.
+    An item is cut into one piece more than it may have edits, so a copy holds one of its pieces verbatim. That
+    spares most false candidates the edit distance, and finds the items too short for a window without fail.
     """
 
     def __init__(self, block: pa.Table, max_edit_rate: float, target_recall: float, min_item_chars: int, seed: int):
         self.item_ids = block["item_id"].to_pylist()
         self.items = [text.strip() for text in _plain_texts(block["text"].combine_chunks())]
         self.budgets = [int(len(item) * max_edit_rate + 1e-9) for item in self.items]
+        self.pieces = [_cut(item, budget + 1) for item, budget in zip(self.items, self.budgets)]
         wanted = {number: item for number, item in enumerate(self.items) if len(item) >= min_item_chars}
         embeddable = {number: item for number, item in wanted.items() if len(item) >= MIN_ITEM_CHARS}
         self.walks = WalkIndex(embeddable, self.budgets, target_recall, seed) if embeddable else None
-        self.pieces = ahocorasick.Automaton()
+        self.short_pieces = ahocorasick.Automaton()
         for number in wanted.keys() - embeddable.keys():
-            for piece in map("".join, np.array_split(list(wanted[number]), self.budgets[number] + 1)):
-                self.pieces.add_word(piece, {number, *self.pieces.get(piece, ())})
-        self.pieces.make_automaton()
+            for piece in self.pieces[number]:
+                self.short_pieces.add_word(piece, {number, *self.short_pieces.get(piece, ())})
+        self.short_pieces.make_automaton()
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """The number of a text, and the id, edit distance and length of an item in it."""
@@ -108,8 +106,9 @@ class _Matcher:
         for row, text in zip(suspects, _plain_texts(texts.take(pa.array(list(suspects), pa.int64())))):
             for number, positions in suspects[row].items():
                 item, budget = self.items[number], self.budgets[number]
-                stretches = _around(sorted(positions), len(item) + budget)
-                distance = min(distance_within(item, text[start:end]) for start, end in stretches)
+                stretches = (text[start:end] for start, end in _around(sorted(positions), len(item) + budget))
+                close = (stretch for stretch in stretches if any(piece in stretch for piece in self.pieces[number]))
+                distance = min((distance_within(item, stretch) for stretch in close), default=len(item))
                 if distance <= budget:
                     yield row, self.item_ids[number], distance, len(item)
 
@@ -117,9 +116,9 @@ class _Matcher:
         if self.walks:
             symbols, sizes = zip(*((to_symbols(*part), np.diff(part[1])) for part in _plain_parts(texts)))
             yield from self.walks.candidates(np.concatenate(symbols), bounds_of(np.concatenate(sizes)))
-        if len(self.pieces):
+        if len(self.short_pieces):
             for row, text in enumerate(_plain_texts(texts)):
-                yield from ((row, number, end) for end, numbers in self.pieces.iter(text) for number in numbers)
+                yield from ((row, number, end) for end, numbers in self.short_pieces.iter(text) for number in numbers)
 
 
 def _search(texts: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -131,7 +130,8 @@ def _search(texts: DataFrame, matcher: _Matcher) -> DataFrame:
             doc_ids = slab["doc_id"].take(rows)
             yield {"doc_id": doc_ids, "item_id": item_ids, "edit_distance": distances, "item_chars": lengths}
 
-    leaks = store(map_slabs(texts, search, LEAKS, _SEARCH_SLAB_BYTES))
+    # Walking needs a byte per character, and is cheaper the more lanes of equal length it has.
+    leaks = store(map_slabs(texts, search, LEAKS, WHOLE_BATCH))
     shared.destroy()
     return leaks
 
@@ -148,6 +148,10 @@ def _plain_texts(texts: pa.Array) -> Iterator[str]:
         yield from (joined[start:end] for start, end in zip(bounds[:-1], bounds[1:]))
 
 
+def _cut(item: str, pieces: int) -> list[str]:
+    return [item[len(item) * number // pieces : len(item) * (number + 1) // pieces] for number in range(pieces)]
+
+
 def _around(positions: Sequence[int], reach: int) -> list[list[int]]:
     """The stretches within `reach` of ascending positions, merged so that no character is verified twice."""
     stretches: list[list[int]] = []

@@ -67,3 +67,10 @@ def test_case_punctuation_and_odd_items(spark):
     items = benchmark(spark, [item, item, "yes", "?!" * 30, *ODD_TEXTS])
     assert sorted(find_leaks(documents(spark, texts), items.union(items)).collect()) == [(0, 0, 0, 70), (0, 1, 0, 70)]
     assert find_leaks(documents(spark, texts), items.limit(0)).collect() == []
+
+
+def test_a_very_long_item_without_an_id(spark):
+    item = plain(prose(random.Random(6), 3000)).strip()
+    items = spark.createDataFrame([(None, item)], "item_id long, text string")
+    docs = documents(spark, [item[:9000], f"before {item[:9000]}x{item[9000:]} after"])
+    assert find_leaks(docs, items).collect() == [(1, None, 1, len(item))]
