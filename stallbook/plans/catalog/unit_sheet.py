@@ -12,7 +12,7 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.shaping import require_columns, update_columns
 from stallbook.plans.catalog.cards import card_entries, current_rates, with_stated_rate
 from stallbook.plans.profit.costs import daily_costs
-from stallbook.session import cached, version_of
+from stallbook.session import cached, run_side_by_side, version_of
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import input_path, read_inputs, read_upload
 from stallbook.sources.pages import bad_pages_of, read_pages
@@ -42,10 +42,13 @@ def vat_enrichment(
     sheet, origin = _current_sheet(warehouse, data_dir)
     require_columns(sheet.columns, ["row_no", article_column, target_column], "The sheet")
     with cached(with_stated_rate(card_entries(read_pages(spark, data_dir)), characteristic)) as entries:
-        warehouse.set_aside("card_pages", bad_pages_of(entries))
         rates = current_rates(entries).select("nm_id", F.col("vat_rate").cast("string").alias(target_column))
         blanked = sheet.withColumn(target_column, F.lit(None).cast("string"))
-        return warehouse.write_sheet(SHEET, patch_by_article(blanked, rates, article_column), origin)
+        writes = {
+            "rejects": lambda: warehouse.set_aside("card_pages", bad_pages_of(entries)),
+            "sheet": lambda: warehouse.write_sheet(SHEET, patch_by_article(blanked, rates, article_column), origin),
+        }
+        return run_side_by_side(spark, writes)["sheet"]
 
 
 def unit_sheet_column_patch(

@@ -1,9 +1,9 @@
 """The weekly settlement pages, typed and merged into the full ledger table."""
 
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
@@ -113,14 +113,21 @@ def ledger_entries(pages: DataFrame) -> DataFrame:
 
     `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
     """
+    values, unreadable = _typed_fields()
+    typed = unpack_loosely(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
+    return typed.withColumn("unreadable", unreadable).drop("record")
+
+
+@cache
+def _typed_fields() -> tuple[dict[str, Column], Column]:
+    """Built once, because that takes a thousand calls into the JVM and a stream needs them for every batch."""
     values = {field: leniently_typed(F.expr(f"record.{field}"), kind) for field, kind in SENT_FIELDS.items()}
     sent = {field: f"cast(record.{field} AS string)" for field in SENT_FIELDS}
     losses = ", ".join(
         f"if({field} IS NULL AND {text} != '', struct('{field}' AS field, {text} AS text), NULL)"
         for field, text in sent.items()
     )
-    typed = unpack_loosely(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
-    return typed.withColumn("unreadable", F.expr(f"array_compact(array({losses}))")).drop("record")
+    return values, F.expr(f"array_compact(array({losses}))")
 
 
 def _unmerged(warehouse: Warehouse, pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -105,12 +106,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
-    """Run independent steps at once, each to its end, and then raise all their failures together."""
+def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run independent steps at once, each to its end. Return their results, or raise all failures together."""
     with ThreadPoolExecutor(len(steps)) as threads:
         runs = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     if failures := {name: run.exception() for name, run in runs.items() if run.exception()}:
         raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(failures.values()))
+    return {name: run.result() for name, run in runs.items()}
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
