@@ -61,7 +61,7 @@ def score_quality(
     """
     marks = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("trusted", F.lit(True))
     rows = store(_measure(docs).join(marks, "doc_id", "left"))
-    has_words = F.col("features")[FEATURES.index("log_words")] > 0
+    has_words = F.col("features")[FEATURES.index("length")] > 0
     corpus = rows.where(has_words)
     positives, unlabelled = (_sample(part, max_training_rows) for part in (corpus.where("trusted"), corpus))
 

@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from stallbook.llm.text_arrays import owners, padded_bytes, run_sums, scramble, word_hashes
+from stallbook.llm.text_arrays import padded_bytes, places, run_sums, scramble, word_hashes
 
 # The kinds of bytes whose shares are measured.
 BYTE_KINDS = {
@@ -17,11 +17,14 @@ BYTE_KINDS = {
     "symbols": b"!#$%&*+/<=>@[\\]^_`{|}~",
     "non_ascii": bytes(range(128, 256)),
 }
-FEATURES = ("log_words", *BYTE_KINDS, "stutter", "repeated_words", "repeated_pairs")
+FEATURES = ("length", *BYTE_KINDS, "stutter", "repeated_words", "repeated_pairs")
+
+# Repetition is counted within passages and length levels off, so that a book looks like its chapters.
+PASSAGE_WORDS = 256
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of FEATURES per text. Shares come as square roots, which evens out their spread."""
+    """A row of FEATURES per text. All are square roots of shares, which evens out their spread."""
     data, byte_bounds = padded_bytes(texts, b"", b" ")
     content = data.tobytes()
     shares = []
@@ -30,12 +33,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
         shares.append(run_sums(is_member, byte_bounds) / np.diff(byte_bounds))
 
     words, bounds = word_hashes(texts)
-    counts, text_no = np.diff(bounds), owners(bounds).view(np.uint64)
-    previous = np.roll(words, 1)
+    counts, previous = np.diff(bounds), np.roll(words, 1)
     previous[bounds[:-1][counts > 0]] = 0
     shares.append(run_sums(words == previous, bounds) / np.maximum(counts, 1))
-    text_bits = len(texts).bit_length()
+    passage = np.cumsum(places(bounds) % PASSAGE_WORDS == 0, dtype=np.uint64)
     for hashes in (words, scramble(previous) + words):
-        by_text = np.sort(text_no << 64 - text_bits | hashes >> text_bits)
-        shares.append(run_sums(np.diff(by_text, prepend=~by_text[:1]) == 0, bounds) / np.maximum(counts, 1))
-    return np.column_stack([np.log1p(counts), *np.sqrt(shares)])
+        by_passage = np.sort(passage << 32 | hashes >> 32)
+        shares.append(run_sums(np.diff(by_passage, prepend=~by_passage[:1]) == 0, bounds) / np.maximum(counts, 1))
+    return np.sqrt(np.column_stack([counts / (counts + PASSAGE_WORDS), *shares]))

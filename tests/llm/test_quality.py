@@ -19,11 +19,13 @@ def test_held_out_accuracy_and_class_prior_without_any_negative_label(spark, goo
     chance = random.Random(9)
     good = int(1500 * good_share)
     texts = [prose(chance, chance.randrange(40, 200)) if number < good else junk(chance) for number in range(1500)]
+    texts.append(prose(chance, 100_000))
     trusted = spark.range(0, good, 3).toDF("doc_id")
     rows = by_id(score_quality(documents(spark, texts), trusted, max_training_rows=1000))
     held_out = [number for number in range(1500) if number % 3]
     assert np.mean([(rows[number].score >= 0.5) == (number < good) for number in held_out]) > 0.97
     assert rows[0].class_prior == pytest.approx(good_share, abs=0.04)
+    assert rows[1500].score >= 0.5
 
 
 def test_scores_when_nothing_can_be_learned(spark):
