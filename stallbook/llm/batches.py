@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 # A batch is what Spark hands over at once, and it is copied several times on either side.
 BATCH_BYTES = 1 << 23
-SLAB_BYTES = 1 << 21
+SLAB_BYTES = BATCH_BYTES // 4
+HALF_BATCH = BATCH_BYTES // 2
 WHOLE_BATCH = 2 * BATCH_BYTES
 
 Columns = Mapping[str, object]
@@ -28,7 +29,6 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(_one_at_a_time(batches)):
             yield _record_batch(columns, arrow_schema)
-        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -53,6 +53,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
+        _release_memory()
         return pa.Table.from_batches([_record_batch(function(group), arrow_schema)])
 
     return rows.groupBy(key).applyInArrow(run, schema)
@@ -64,11 +65,16 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 
 
 def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Workers outlive their tasks, and Arrow would otherwise hold on to the most memory that any batch took."""
     for batch in batches:
         if batch.num_rows:
             yield batch
-        pa.default_memory_pool().release_unused()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would otherwise keep the most memory that any batch took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -28,7 +28,7 @@ from stallbook.llm.text_arrays import bounds_of, scramble
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import broadcast_if_small
 
-SHINGLES_PER_TASK = 1_500_000
+SHINGLES_PER_BUCKET = 1_000_000
 SHINGLES_PER_BLOCK = 1 << 17
 
 
@@ -49,7 +49,7 @@ def jaccard_groups(
     and repeated ids, extra columns and empty tables follow the rules of `corpus`.
 
     The other parameters change only the cost: the number of global orders, the sets in a block, and the number
-    of holders from which a shingle is spread over all tasks.
+    of holders from which a shingle is spread over all buckets.
     """
     if width < 1 or orders < 1 or not 0 < threshold <= 1:
         raise ValueError("width and orders must be positive, and threshold above 0 and at most 1")
@@ -63,10 +63,10 @@ def jaccard_groups(
     )
     later_copies = store(sets.select("doc_id").join(distinct, "doc_id", "left_anti"))
     shingle_count = distinct.agg(F.sum("size")).first()[0] or 0
-    tasks = max(shuffle_partitions(docs.sparkSession), ceil(shingle_count / SHINGLES_PER_TASK))
+    buckets = max(shuffle_partitions(docs.sparkSession), ceil(shingle_count / SHINGLES_PER_BUCKET))
 
-    shared = shared_shingles(join_by_id(texts, later_copies, "left_anti"), width, hot, tasks)
-    ordered = store(_ordered_sets(distinct, shared, tasks, similarity, prefixes))
+    shared = shared_shingles(join_by_id(texts, later_copies, "left_anti"), width, hot, buckets)
+    ordered = store(_ordered_sets(distinct, shared, buckets, similarity, prefixes))
     twins = store(_twins(ordered, similarity))
     blocks = store(_blocks(_first_twins(ordered, twins), block_sets, prefixes))
     links = store(_verify(_candidates(blocks, similarity, prefixes), similarity, prefixes))
@@ -74,7 +74,7 @@ def jaccard_groups(
 
 
 def _ordered_sets(
-    distinct: DataFrame, shared: DataFrame, tasks: int, similarity: Fraction, prefixes: list[str]
+    distinct: DataFrame, shared: DataFrame, buckets: int, similarity: Fraction, prefixes: list[str]
 ) -> DataFrame:
     """The sets that share enough shingles to have a partner, with those shingles and a prefix per order.
 
@@ -86,9 +86,9 @@ def _ordered_sets(
     def send_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             owner, size, copies = (column.to_numpy() for column in batch.columns)
-            yield parcels(owner, tasks, owner=owner, size=size, copies=copies)
+            yield parcels(owner, buckets, owner=owner, size=size, copies=copies)
 
-    def order(doc_id, shingle, holders, owner, size, copies) -> Iterator[Columns]:
+    def order(doc_id, shingle, holders, owner, size, copies) -> Columns:
         set_no = pd.Index(owner).get_indexer(doc_id)
         by_set, bounds = np.argsort(set_no), bounds_of(np.bincount(set_no, minlength=len(owner)))
         min_overlap = -(-size * similarity.numerator // similarity.denominator)
@@ -106,14 +106,14 @@ def _ordered_sets(
             for seed, name in enumerate(prefixes[1:], 1):
                 columns[name].append(shingles[np.argsort(scramble(shingles.view(np.uint64) + seed))[: len(rarest)]])
         counts = {"size": size, "private": size - np.diff(bounds), "copies": copies}
-        yield {"doc_id": owner[alive], **{name: count[alive] for name, count in counts.items()}, **columns}
+        return {"doc_id": owner[alive], **{name: count[alive] for name, count in counts.items()}, **columns}
 
     sizes = map_partitions(
         distinct.select("doc_id", "size", "copies"), send_sizes, parcel_schema("owner", "size", "copies")
     )
     lists = ", ".join(f"{name} array<long>" for name in ["shared", *prefixes])
     schema = f"doc_id long, size long, private long, copies long, outline binary, anchor long, {lists}"
-    return deliver(shared.unionByName(sizes, allowMissingColumns=True), tasks, order, schema)
+    return deliver(shared.unionByName(sizes, allowMissingColumns=True), order, schema)
 
 
 def _twins(sets: DataFrame, similarity: Fraction) -> DataFrame:

@@ -7,14 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, as_lists, map_slabs
+from stallbook.llm.batches import HALF_BATCH, Columns, as_lists, map_slabs
 from stallbook.llm.corpus import store
 from stallbook.llm.text_arrays import Ragged, run_sums
 
 MAX_BROADCAST_KEYS = 1 << 20
 
-_COUNTING_SLAB_BYTES = 1 << 22
-
 KeysOf = Callable[[pa.Array], Ragged]
 
 
@@ -27,9 +25,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
             keys, occurrences = np.unique(keys_of(slab["text"].filter(learn == learned))[0], return_counts=True)
             yield {"key": keys.view(np.int64), "occurrences": occurrences, "count": occurrences * learned}
 
-    partial = map_slabs(
-        texts.select("text", "learn"), count, "key long, occurrences long, count long", _COUNTING_SLAB_BYTES
-    )
+    partial = map_slabs(texts.select("text", "learn"), count, "key long, occurrences long, count long", HALF_BATCH)
     return store(partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("occurrences", "count"))))
 
 

@@ -1,10 +1,10 @@
 """Sets of word shingles, and which of their shingles other sets hold too.
 
 A shingle is known by a 64-bit hash. There is one per word of the corpus, so they cross the network in arrays,
-one per slab and receiving task, which takes about half the bytes and a fraction of the time of single rows.
+one per slab and hash bucket, rather than as single rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,12 +14,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, as_lists, map_partitions, map_slabs
-from stallbook.llm.corpus import store
+from stallbook.llm.batches import HALF_BATCH, Columns, as_lists, map_groups, map_slabs
+from stallbook.llm.corpus import shuffle_partitions, store
 from stallbook.llm.key_counts import among_most_frequent
 from stallbook.llm.text_arrays import Ragged, bounds_of, owners, places, run_sums, scramble, word_hashes
 
-SHINGLE_SLAB_BYTES = 1 << 22
 MAX_HOT_SHINGLES = 1 << 20
 
 # Only slabs in which this many documents hold a shingle count towards finding it hot.
@@ -61,7 +60,7 @@ def describe_sets(texts: DataFrame, width: int, hot_holders: int) -> tuple[DataF
         yield {"shingle": distinct[is_common], "holders": holders[is_common]}
 
     schema = "doc_id long, digest binary, size long, shingle long, holders long"
-    described = store(map_slabs(texts, describe, schema, SHINGLE_SLAB_BYTES))
+    described = store(map_slabs(texts, describe, schema, HALF_BATCH))
     common = described.dropna(subset="shingle").groupBy("shingle").agg(F.sum("holders").alias("holders"))
     common = common.where(F.col("holders") >= hot_holders)
     hot = common.where(among_most_frequent(common, "holders", MAX_HOT_SHINGLES))
@@ -69,10 +68,10 @@ def describe_sets(texts: DataFrame, width: int, hot_holders: int) -> tuple[DataF
     return sets, hot.toArrow().to_pandas().set_index("shingle")["holders"]
 
 
-def shared_shingles(texts: DataFrame, width: int, hot: pd.Series, tasks: int) -> DataFrame:
+def shared_shingles(texts: DataFrame, width: int, hot: pd.Series, buckets: int) -> DataFrame:
     """Parcels of `doc_id, shingle, holders` for every shingle that is not private, addressed by document.
 
-    Each shingle is counted by one task. A hot one has its count already, and its holders go to all tasks.
+    Each shingle is counted in one bucket. A hot one has its count already, and its holders go to all buckets.
     """
     hot_shingles = texts.sparkSession.sparkContext.broadcast(hot)
 
@@ -80,43 +79,41 @@ def shared_shingles(texts: DataFrame, width: int, hot: pd.Series, tasks: int) ->
         shingles, bounds = shingle_sets(slab["text"], width)
         doc_ids = np.repeat(slab["doc_id"].to_numpy(), np.diff(bounds))
         is_hot = hot_shingles.value.index.get_indexer(shingles) >= 0
-        yield parcels(np.where(is_hot, doc_ids, shingles), tasks, doc_id=doc_ids, shingle=shingles)
+        yield parcels(np.where(is_hot, doc_ids, shingles), buckets, doc_id=doc_ids, shingle=shingles)
 
-    def count(doc_id: np.ndarray, shingle: np.ndarray) -> Iterator[Columns]:
+    def count(doc_id: np.ndarray, shingle: np.ndarray) -> Columns:
         codes, distinct = pd.factorize(shingle)
         hot_no = hot_shingles.value.index.get_indexer(distinct)
         counts = np.bincount(codes)
         counts[hot_no >= 0] = hot_shingles.value.to_numpy()[hot_no[hot_no >= 0]]
         holders = counts[codes]
         shared = holders > 1
-        yield parcels(doc_id[shared], tasks, doc_id=doc_id[shared], shingle=shingle[shared], holders=holders[shared])
+        return parcels(doc_id[shared], buckets, doc_id=doc_id[shared], shingle=shingle[shared], holders=holders[shared])
 
-    sent = map_slabs(texts, send, parcel_schema("doc_id", "shingle"), SHINGLE_SLAB_BYTES)
-    return deliver(sent, tasks, count, parcel_schema("doc_id", "shingle", "holders"))
+    sent = map_slabs(texts, send, parcel_schema("doc_id", "shingle"), HALF_BATCH)
+    return deliver(sent, count, parcel_schema("doc_id", "shingle", "holders"))
 
 
 def parcel_schema(*names: str) -> str:
     """The schema of parcels of these columns."""
-    return ", ".join(["task int", *(f"{name} array<long>" for name in names)])
+    return ", ".join(["bucket int", *(f"{name} array<long>" for name in names)])
 
 
-def parcels(keys: np.ndarray, tasks: int, **columns: np.ndarray) -> Columns:
-    """One row per receiving task, which holds the columns' values for the keys that hash to it."""
-    receivers = (scramble(keys.view(np.uint64)) % tasks).astype(np.min_scalar_type(tasks))
-    order = np.argsort(receivers, kind="stable")
-    in_order = receivers[order].astype(np.int32)
+def parcels(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> Columns:
+    """One row per bucket, which holds the columns' values for the keys that hash to it."""
+    bucket = (scramble(keys.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    in_order = bucket[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(in_order, prepend=-1))
     bounds = np.append(starts, len(order))
-    return {"task": in_order[starts], **{name: as_lists(values[order], bounds) for name, values in columns.items()}}
+    return {"bucket": in_order[starts], **{name: as_lists(values[order], bounds) for name, values in columns.items()}}
 
 
-def deliver(sent: DataFrame, tasks: int, receive: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
-    """Shuffle parcels, and call `receive` once per task with all the values of each column."""
-    names = [name for name in sent.columns if name != "task"]
+def deliver(sent: DataFrame, receive: Callable[..., Columns], schema: str) -> DataFrame:
+    """Deal the buckets evenly to the tasks, and call `receive` per bucket with all the values of each column."""
+    names = sent.drop("bucket").columns
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if received := list(batches):
-            table = pa.Table.from_batches(received)
-            yield from receive(**{name: pc.list_flatten(table[name]).to_numpy() for name in names})
+    def unpack(bucket: pa.Table) -> Columns:
+        return receive(**{name: pc.list_flatten(bucket[name]).to_numpy() for name in names})
 
-    return map_partitions(sent.repartitionById(tasks, "task"), unpack, schema)
+    return map_groups(sent.repartitionById(shuffle_partitions(sent.sparkSession), "bucket"), "bucket", unpack, schema)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import WHOLE_BATCH, Columns, map_slabs
+from stallbook.llm.batches import HALF_BATCH, Columns, map_slabs
 from stallbook.llm.corpus import join_by_id, store, texts_by_id
 from stallbook.llm.tokenizer import Vocabulary, encoder_for
 from stallbook.operators.joins import lookup
@@ -62,4 +62,4 @@ def _encode(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         _, bounds = encoder_for(shared.value).encode(slab["text"])
         yield {"content_digest": slab["content_digest"], "n_tokens": np.diff(bounds)}
 
-    return map_slabs(misses.select("content_digest", "text"), count, CACHE_SCHEMA, WHOLE_BATCH)
+    return map_slabs(misses.select("content_digest", "text"), count, CACHE_SCHEMA, HALF_BATCH)

@@ -23,6 +23,7 @@ MAX_REMEMBERED_BYTES = 1 << 26
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " One\ttwo,  it's\n\nNew York\r\n12 34 .\x0b! \u0301e\x0cÉté ΟΔΟΣ 中 文 "
 _WORDS_PER_CALL = 100
+_WORDS_PER_PART = 1 << 16
 _SEPARATOR = "~"
 
 
@@ -63,7 +64,7 @@ class Encoder:
         whole, *words = self._ask([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self.ignores_spacing = whole == sum(words, [])
         self._separator = self._ask([_SEPARATOR])[0]
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._memory = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of non-null texts. The remembered words are searched once per call, so pass many."""
@@ -71,23 +72,31 @@ class Encoder:
             ids = pa.array((self._ask([text])[0] for text in texts.to_pylist()), _IDS, size=len(texts))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
+        words, first_words = split.flatten().dictionary_encode(), np.array(split.offsets)
+        del split
         ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+        asked_as = pc.index_in(self._memory["word"], words)
+        known = asked_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = words.take(unknown)
+        calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new) or 1, _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays([self._encode_words(call) for call in calls])
+        ids = pa.concat_arrays([*self._memory["ids"].filter(asked_as.is_valid()).chunks, new_ids])
+        self._remember(pa.table({"word": new, "ids": new_ids}))
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _remember(self, words: pa.Table) -> None:
+        """The memory is kept in parts and only the last is rewritten, so it never exists twice."""
+        if self._memory.nbytes > MAX_REMEMBERED_BYTES:
             # Common words are met first, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(slots)
+            self._memory = self._memory[: len(self._memory) // 2]
+        settled = len(self._memory) - len(self._memory) % _WORDS_PER_PART
+        latest = pa.concat_tables([self._memory[settled:], words])
+        parts = [pa.concat_batches([part]) for part in latest.combine_chunks().to_batches(_WORDS_PER_PART)]
+        self._memory = pa.Table.from_batches([*self._memory[:settled].to_batches(), *parts], words.schema)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """One text with separators costs the library half as much as the words one by one."""

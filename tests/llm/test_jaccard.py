@@ -5,6 +5,8 @@ from itertools import combinations
 import pytest
 
 from stallbook.llm.jaccard import jaccard_groups
+from stallbook.llm.shingles import deliver, parcel_schema
+from tests.helpers import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, mutate, prose
 
 
@@ -63,3 +65,10 @@ def test_a_template_that_fills_the_corpus_is_one_group(spark):
     template = prose(random.Random(4), 40)
     docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
     assert jaccard_groups(docs).groupBy("component_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
+
+
+def test_parcels_of_more_buckets_than_tasks_are_shuffled_once(spark):
+    sent = spark.createDataFrame([(number % 20, [number]) for number in range(40)], parcel_schema("value"))
+    received = deliver(sent, lambda value: {"total": [value.sum()]}, "total long")
+    assert plan_of(received).count("Exchange") == 1
+    assert sorted(row.total for row in received.collect()) == list(range(20, 60, 2))
