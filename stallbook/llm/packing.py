@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import WHOLE_BATCH, Columns, map_slabs
+from stallbook.llm.batches import HALF_BATCH, Columns, map_slabs
 from stallbook.llm.corpus import store, texts_by_id
 from stallbook.llm.text_arrays import bounds_of, owners, places
 from stallbook.llm.tokenizer import Vocabulary, encoder_for
@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 MIN_SLICES = 256
 PIECES_PER_SLICE = 10_000
 
-_SLOTS = "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+_SLOT = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -66,7 +66,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_slabs(texts_by_id(docs), cut, schema, WHOLE_BATCH)
+    return map_slabs(texts_by_id(docs), cut, schema, HALF_BATCH)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -77,11 +77,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = store(pieces)
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
-    slots = pieces.sparkSession.createDataFrame(list(_slots(plan_packs(histogram, capacity))), _SLOTS)
+    plan = np.array(list(_slots(plan_packs(histogram, capacity))), np.int64).reshape(-1, len(_SLOT))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=_SLOT))
 
     slices = max(MIN_SLICES, max(histogram.values(), default=0) // PIECES_PER_SLICE)
     slice_no = F.pmod(F.xxhash64("doc_id", "start"), F.lit(slices))
-    ranked = running_total(pieces, F.lit(1), ["doc_id", "start"], ["length"], slice_no)
+    # Tasks put out their long pieces first, because a Parquet writer sizes its pages by the rows it has seen.
+    longest_first = pieces.withColumn("_room", capacity - F.col("length"))
+    ranked = running_total(longest_first, F.lit(1), ["doc_id", "start"], ["_room"], slice_no)
     rank = F.col("running_total") - 1
     in_slot = ranked.join(F.broadcast(slots), "length").where(rank.between(F.col("first_rank"), F.col("end_rank") - 1))
     turn = rank - F.col("first_rank")
