@@ -19,6 +19,9 @@ WHOLE_BATCH = 2 * BATCH_BYTES
 
 Columns = Mapping[str, object]
 
+# What a worker keeps from task to task. It is emptied when a task with another output schema comes.
+KEPT_BETWEEN_TASKS: dict = {}
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -27,6 +30,7 @@ def map_partitions(
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _take_up(schema)
         for columns in function(_one_at_a_time(batches)):
             yield _record_batch(columns, arrow_schema)
 
@@ -53,6 +57,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
+        _take_up(schema)
         _release_memory()
         return pa.Table.from_batches([_record_batch(function(group), arrow_schema)])
 
@@ -64,6 +69,12 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _take_up(schema: str) -> None:
+    if KEPT_BETWEEN_TASKS.get("schema") != schema:
+        KEPT_BETWEEN_TASKS.clear()
+        KEPT_BETWEEN_TASKS["schema"] = schema
+
+
 def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:

@@ -3,7 +3,6 @@
 import hashlib
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 from importlib.metadata import version
 from pathlib import Path
 
@@ -13,7 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from stallbook.llm.batches import as_lists
+from stallbook.llm.batches import KEPT_BETWEEN_TASKS, as_lists
 from stallbook.llm.text_arrays import Ragged
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -107,7 +106,8 @@ class Encoder:
         return as_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """This process's encoder, which its tasks share."""
-    return Encoder(vocabulary)
+    """This worker's encoder, which its tasks share."""
+    if vocabulary not in KEPT_BETWEEN_TASKS:
+        KEPT_BETWEEN_TASKS[vocabulary] = Encoder(vocabulary)
+    return KEPT_BETWEEN_TASKS[vocabulary]
