@@ -4,6 +4,7 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,8 @@ MAX_REMEMBERED_BYTES = 1 << 26
 
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " One\ttwo,  it's\n\nNew York\r\n12 34 .\x0b! \u0301e\x0cÉté ΟΔΟΣ 中 文 "
-_WORDS_PER_CALL = 100
+_WORDS_PER_TEXT = 25
+_WORDS_PER_CALL = 1000
 _WORDS_PER_PART = 1 << 16
 _SEPARATOR = "~"
 
@@ -81,8 +83,8 @@ class Encoder:
         known = asked_as.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new = words.take(unknown)
-        calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new) or 1, _WORDS_PER_CALL))
-        new_ids = pa.concat_arrays([self._encode_words(call) for call in calls])
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new) or 1, _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays([self._encode_words(call.to_numpy(zero_copy_only=False)) for call in calls])
         ids = pa.concat_arrays([*self._memory["ids"].filter(asked_as.is_valid()).chunks, new_ids])
         self._remember(pa.table({"word": new, "ids": new_ids}))
         return ids.take(np.argsort(np.concatenate([known, unknown])))
@@ -97,12 +99,14 @@ class Encoder:
         parts = [pa.concat_batches([part]) for part in latest.combine_chunks().to_batches(_WORDS_PER_PART)]
         self._memory = pa.Table.from_batches([*self._memory[:settled].to_batches(), *parts], words.schema)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """One text with separators costs the library half as much as the words one by one."""
-        ids = np.array(self._ask([f" {_SEPARATOR} ".join(["", *words, ""])])[0], np.uint32)
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        """Short texts of words and separators cost the library much less than the words one by one."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [f" {_SEPARATOR} ".join([*words[start : start + _WORDS_PER_TEXT], ""]) for start in starts]
+        ids = np.fromiter(chain(self._separator, *self._ask(texts)), np.uint32)
         cuts = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else ()
         if len(cuts) != len(words) + 1:
-            return pa.array(self._ask(words), _IDS)
+            return pa.array(self._ask(list(words)), _IDS)
         return as_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
 
 
