@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import HALF_BATCH, Columns, map_slabs
-from stallbook.llm.corpus import join_by_id, store, texts_by_id
-from stallbook.llm.tokenizer import Vocabulary, encoder_for
-from stallbook.operators.joins import lookup
+from stallbook.llm.corpus import join_by_group, join_by_id, store, texts_by_id
+from stallbook.llm.tokenizer import Encoder, Vocabulary, encoder_for
 from stallbook.session import list_paths
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
@@ -30,23 +29,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     cache = f"{cache_dir.rstrip('/')}/tokenizer_digest={vocabulary.digest}"
 
     content = F.col("text")
-    if encoder_for(vocabulary).ignores_spacing:
+    if Encoder(vocabulary).ignores_spacing:
         content = F.trim(F.regexp_replace(content, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digests = store(
-        texts.select(
-            "doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            F.unhex(F.sha2(content, 256)).alias("content_digest"),
-        )
-    )
+    texts = texts.withColumn("content_digest", F.unhex(F.sha2(content, 256)))
+    digests = store(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content_digest"))
 
     contents = digests.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = store(contents.join(_read_cache(spark, cache), "content_digest", "left_anti"))
+    misses = store(contents.join(_read_cache(spark, cache), "content_digest", "left_anti").select("doc_id"))
     if not misses.isEmpty():
-        _encode(join_by_id(texts, misses, "inner"), vocabulary).write.mode("append").parquet(cache)
+        _encode(_only(texts, misses, digests), vocabulary).write.mode("append").parquet(cache)
 
     counts = _read_cache(spark, cache).groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
-    return lookup(digests, counts, ["content_digest"]).select("doc_id", "n_bytes", "n_tokens")
+    return join_by_group(digests, counts, "content_digest").select("doc_id", "n_bytes", "n_tokens")
+
+
+def _only(texts: DataFrame, wanted: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The wanted texts, through the shorter list of ids: a cold cache misses nearly all, a warm one few."""
+    if 2 * wanted.count() <= everyone.count():
+        return join_by_id(texts, wanted, "left_semi")
+    return join_by_id(texts, store(everyone.select("doc_id").join(wanted, "doc_id", "left_anti")), "left_anti")
 
 
 def _read_cache(spark: SparkSession, cache: str) -> DataFrame:
