@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions
-from stallbook.llm.corpus import join_by_id, store, texts_by_id
-from stallbook.operators.joins import adaptive_lookup, lookup
+from stallbook.llm.corpus import join_by_group, join_by_id, store, texts_by_id
+from stallbook.operators.joins import adaptive_lookup
 
 # Pairs of a base and a prime below 2^31.
 POLYNOMIALS = ((1_103_515_245, 2_147_483_647), (1_664_525_017, 2_147_483_629))
@@ -41,7 +41,7 @@ def exact_duplicates(
     texts = texts_by_id(docs)
     prints = store(fingerprints(texts, chunk_bytes, polynomials))
     repeated = prints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = store(lookup(prints.select("doc_id", "fingerprint"), repeated, ["fingerprint"], "left_semi"))
+    suspects = store(join_by_group(prints.select("doc_id", "fingerprint"), repeated, "fingerprint", "left_semi"))
 
     variants = _variants(_chunks(join_by_id(texts, suspects, "inner"), chunk_bytes))
     if variants is not None:
@@ -51,8 +51,8 @@ def exact_duplicates(
     groups = prints.groupBy("fingerprint").agg(
         F.min(F.struct(-F.col("code_points"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
     )
-    kept = F.col("doc_id") == F.col("keep_id")
-    return lookup(prints, groups, ["fingerprint"]).select("doc_id", "keep_id", "group_size", kept.alias("kept"))
+    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    return join_by_group(prints, groups, "fingerprint").select("doc_id", "keep_id", "group_size", kept)
 
 
 def fingerprints(texts: DataFrame, chunk_bytes: int, polynomials: Sequence[tuple[int, int]]) -> DataFrame:
