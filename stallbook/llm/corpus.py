@@ -19,7 +19,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `pages`."""
+    """One of the tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
     return spark.read.parquet(input_path(data_dir, name))
 
 

@@ -1,5 +1,6 @@
 """Each operator as a job over a folder of corpus tables, with production parameters."""
 
+import hashlib
 import os
 from collections.abc import Sequence
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import personal_data_rules, secret_scan
-from stallbook.llm.corpus import read_corpus, texts_by_id
+from stallbook.llm.best_fit import fit_pieces
+from stallbook.llm.corpus import join_by_group, read_corpus, store, texts_by_id
 from stallbook.llm.decontamination import find_leaks
 from stallbook.llm.exact_dedup import exact_duplicates, without_white_space
 from stallbook.llm.jaccard import jaccard_groups
@@ -16,9 +18,11 @@ from stallbook.llm.lm_scoring import context_tree_scores, unigram_scores
 from stallbook.llm.packing import cut_documents, place_pieces
 from stallbook.llm.personal_data import find_personal_data
 from stallbook.llm.quality import score_quality
+from stallbook.llm.resampling import resample
 from stallbook.llm.secret_samples import labelled_strings
 from stallbook.llm.token_counts import count_tokens
 from stallbook.llm.trigrams import TrigramModel
+from stallbook.llm.vector_codes import compress_vectors, usable_vectors
 from stallbook.session import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -110,6 +114,34 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's four-byte code and error, the error of its label, and a digest of the codebooks."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    codes, codebooks = compress_vectors(embeddings)
+    # Inside a struct, a null label equals other null labels.
+    labelled = store(codes.join(usable_vectors(embeddings).select("vec_id", F.struct("label").alias("key")), "vec_id"))
+    label_errors = labelled.groupBy("key").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    return join_by_group(labelled, label_errors, "key").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the texts of `benchmark`, and its rank if it is among the 5% drawn."""
+    return resample(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+
+
+def best_fit_manifest(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, end_id: int = 0
+) -> DataFrame:
+    """Where each piece lies when only over-long documents are cut, with a checksum in place of its ids."""
+    docs = read_corpus(spark, data_dir, "documents")
+    pieces = cut_documents(docs, tokenizer_path(tokenizer_dir), end_id, SEQUENCE_TOKENS)
+    placed = fit_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def _in_fold(number: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == number
 

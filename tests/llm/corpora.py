@@ -15,6 +15,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     count row kind value start end offset length size shingle digest fingerprint chunk key learn features score
     trusted declared host language accepted kept keep_id component_id item_id ids n_tokens running_total _slice
+    weight rank n_words bucket piece group sequence_id vector code error
 """.split()
 
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\x00", "é", "😀 𝒳 \u00a0\u2003 İ ß", "12345", "one", "one two three"]

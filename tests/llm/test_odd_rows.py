@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm import corpus
+from stallbook.llm.best_fit import pack_best_fit
 from stallbook.llm.corpus import join_by_id, texts_by_id, unique_documents
 from stallbook.llm.decontamination import find_leaks
 from stallbook.llm.exact_dedup import exact_duplicates
@@ -14,6 +15,7 @@ from stallbook.llm.packing import pack_documents
 from stallbook.llm.personal_data import find_personal_data
 from stallbook.llm.quality import score_quality
 from stallbook.llm.queries import tokenizer_path
+from stallbook.llm.resampling import resample
 from stallbook.llm.secret_samples import labelled_strings
 from stallbook.llm.secret_scan import RandomnessModel, find_secrets
 from stallbook.llm.token_counts import count_tokens
@@ -48,6 +50,8 @@ OPERATORS = {
     "packing": (lambda docs: pack_documents(docs, tokenizer_path(), 1).where("start = 0"), EVERY_ID),
     "secrets": (secrets, []),
     "exact": (exact_duplicates, EVERY_ID),
+    "resampling": (lambda docs: resample(docs, docs, share=1, min_words=0), EVERY_ID),
+    "best_fit": (lambda docs: pack_best_fit(docs, tokenizer_path(), 0).where("piece = 0"), EVERY_ID),
 }
 
 
