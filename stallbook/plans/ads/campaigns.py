@@ -14,6 +14,7 @@ from stallbook.operators.ordered import number_rows
 from stallbook.operators.shaping import union_all
 from stallbook.schema import TableSpec
 from stallbook.session import cached
+from stallbook.sinks.loading import Load
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
 from stallbook.sources.pages import bad_pages_of, read_pages, records_of, unpack, unpack_verbatim
@@ -101,15 +102,15 @@ def campaign_registry(
 ) -> DataFrame:
     """Register each campaign with the product, type and account it was first seen with, once and for all."""
     warehouse = Warehouse(spark, output_dir)
-    wanted = F.col("advertId").isNotNull() & F.col("status").isin(*statuses)
+    wanted, has_id = F.col("status").isin(*statuses), F.col("advertId").isNotNull()
     if campaign_type is not None:
         wanted &= F.col("type") == campaign_type
     if advert_ids is not None:
         wanted &= F.col("advertId").isin(*advert_ids)
 
-    registry = warehouse.table(CAMPAIGN_REGISTRY)
-    with cached(unpack(read_pages(spark, data_dir), feeds.UNIFIED_CAMPAIGNS)) as entries:
-        warehouse.set_aside("campaign_pages", bad_pages_of(entries))
-        campaigns = entries.where(wanted).withColumnsRenamed({"advertId": "advert_id", "nmId": "nm_id"})
-        registry.insert_missing(campaigns, ["page_id", "position"])
-    return registry.read()
+    parsed = unpack(read_pages(spark, data_dir), feeds.UNIFIED_CAMPAIGNS)
+    with Load(warehouse, "campaign_registry") as load, cached(parsed) as entries:
+        load.take_pages("campaign_pages", entries, wanted, has_id)
+        campaigns = entries.where(wanted & has_id).withColumnsRenamed({"advertId": "advert_id", "nmId": "nm_id"})
+        load.table(CAMPAIGN_REGISTRY).insert_missing(campaigns, ["page_id", "position"])
+    return warehouse.table(CAMPAIGN_REGISTRY).read()

@@ -1,14 +1,15 @@
 """Loads of the daily and monthly funnel tables."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.functions.amounts import or_zero
 from stallbook.functions.periods import trailing_days
-from stallbook.operators.shaping import union_all
+from stallbook.operators.shaping import all_present, union_all
 from stallbook.plans.funnel.records import (
     FUNNEL_COLUMNS,
     PRODUCT_DAY,
@@ -19,17 +20,20 @@ from stallbook.plans.funnel.records import (
     record_versions,
 )
 from stallbook.schema import TableSpec, by_month, by_week
-from stallbook.session import cached
+from stallbook.session import cached, run_side_by_side
+from stallbook.sinks.lineage import Lineage, PageBatch
+from stallbook.sinks.loading import Load, screen
 from stallbook.sinks.tables import Table
-from stallbook.sinks.warehouse import Warehouse, screen
+from stallbook.sinks.warehouse import Warehouse
+from stallbook.sources import feeds
 from stallbook.sources.inputs import read_input
-from stallbook.sources.pages import bad_pages_of, landed, latest_first, read_pages, records_of
+from stallbook.sources.pages import ARRIVAL, landed, latest_first, read_feed, records_of
 
 RELOAD_DAYS = 28
 RELOAD_MONTHS = 13
 
 FUNNEL_DAILY = TableSpec("funnel_daily", FUNNEL_COLUMNS, PRODUCT_DAY, by_week("date"))
-FUNNEL_MONTH = TableSpec("funnel_month", FUNNEL_COLUMNS, (*PRODUCT_DAY, "account"), by_month("date"))
+FUNNEL_MONTH = TableSpec("funnel_month", {**FUNNEL_COLUMNS, **ARRIVAL}, (*PRODUCT_DAY, "account"), by_month("date"))
 FUNNEL_RESTATED = TableSpec(
     "funnel_restated",
     {
@@ -57,11 +61,17 @@ def funnel_daily_load(
 
     The marketplace keeps revising recent days, so every run takes the last `days` days again.
     """
+    warehouse = Warehouse(spark, output_dir, as_of)
     records = flatten(read_input(spark, data_dir, "funnel_records").where(landed(as_of)))
-    period = trailing_days(as_of, days)
-    # Undated records of the same loads come along, to be set aside.
-    due = records.where(period.holds() | (F.col("date").isNull() & landed(as_of, period.first_day)))
-    return Warehouse(spark, output_dir, as_of).load(FUNNEL_DAILY, due, best_first())
+    # Undated records come along, to be set aside.
+    is_due, has_key = trailing_days(as_of, days).holds() | F.col("date").isNull(), all_present(*PRODUCT_DAY)
+    with Load(warehouse, "funnel_daily_load") as load:
+        steps = {
+            "totals": lambda: load.take_rows(records, is_due, has_key),
+            FUNNEL_DAILY.name: lambda: load.save_preferred(FUNNEL_DAILY, records.where(is_due), best_first(), has_key),
+        }
+        run_side_by_side(spark, steps)
+    return warehouse.table(FUNNEL_DAILY).read()
 
 
 def funnel_monthly_load(
@@ -74,27 +84,44 @@ def funnel_monthly_load(
     """Merge landed monthly and month-to-date snapshots into the monthly funnel table.
 
     Each load speaks for its own month and the twelve before. A snapshot is keyed by its last day, so the
-    month-to-date snapshots of one month all stay and must never be summed. Once the table is filled, pass
-    `landed_since` to read only the new pages.
+    month-to-date snapshots of one month all stay and must never be summed. Only pages that are not merged yet
+    are parsed, and those of a shard that was lost.
     """
-    warehouse = Warehouse(spark, output_dir, as_of)
-    with cached(monthly_entries(read_pages(spark, data_dir).where(landed(as_of, landed_since)))) as entries:
-        warehouse.set_aside("funnel_month_pages", bad_pages_of(entries))
-        records = _due_snapshots(entries)
-        warehouse.set_aside("funnel_month_conflicts", _keys_sent_in_several_versions(records))
-        return warehouse.load(FUNNEL_MONTH, records, latest_first())
+    warehouse, pages = Warehouse(spark, output_dir, as_of), read_feed(spark, data_dir, feeds.FUNNEL_MONTH)
+    lineage = Lineage(warehouse, FUNNEL_MONTH)
+    with Load(warehouse, "funnel_monthly_load") as load:
+        batch = lineage.next_batch(pages.where(landed(as_of, landed_since)), pages)
+        if batch.count:
+            _merge_snapshots(load, lineage, batch)
+    return warehouse.table(FUNNEL_MONTH).read().drop(*ARRIVAL)
+
+
+def _merge_snapshots(load: Load, lineage: Lineage, batch: PageBatch) -> None:
+    load.label_rejects(batch.name)
+    has_key = all_present(*FUNNEL_MONTH.keys)
+    merge = partial(Table.upsert_best, order=latest_first(), cache=False, damaged=batch.damaged)
+    with cached(monthly_entries(batch.pages)) as entries:
+        records = records_of(entries).where(_is_due_snapshot())
+        conflicts = _keys_sent_in_several_versions(records)
+        writes = {
+            "pages": lambda: load.take_pages("funnel_month_pages", entries, _is_due_snapshot(), has_key),
+            "conflicts": lambda: load.warehouse.set_aside("funnel_month_conflicts", conflicts),
+            FUNNEL_MONTH.name: lambda: load.save_preferred(FUNNEL_MONTH, records, latest_first(), has_key, merge),
+        }
+        run_side_by_side(load.warehouse.spark, writes)
+        lineage.record(entries, _is_due_snapshot() & has_key)
 
 
 def snapshots_on(pages: DataFrame) -> DataFrame:
     """The monthly table that loading just these pages would leave. Nothing is written."""
-    checked = screen(FUNNEL_MONTH, _due_snapshots(monthly_entries(pages)), latest_first())
+    records = records_of(monthly_entries(pages)).where(_is_due_snapshot())
+    checked = screen(FUNNEL_MONTH, records, latest_first(), all_present(*FUNNEL_MONTH.keys))
     return FUNNEL_MONTH.conform(checked.where(F.col("problem") == ""))
 
 
-def _due_snapshots(entries: DataFrame) -> DataFrame:
+def _is_due_snapshot() -> Column:
     oldest_day = F.add_months(F.trunc("load_date", "month"), 1 - RELOAD_MONTHS)
-    is_due = F.col("date").between(oldest_day, F.date_sub("load_date", 1))
-    return records_of(entries).where(is_due | F.col("date").isNull())
+    return F.col("date").between(oldest_day, F.date_sub("load_date", 1)) | F.col("date").isNull()
 
 
 def _keys_sent_in_several_versions(records: DataFrame) -> DataFrame:

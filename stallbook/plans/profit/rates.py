@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.defaults import OPEN_END, RATE_CUTOVER
@@ -10,16 +10,19 @@ from stallbook.operators.joins import broadcast_if_small
 from stallbook.operators.ranking import keep_best
 from stallbook.operators.shaping import all_present, require_columns
 from stallbook.schema import TableSpec
+from stallbook.sinks.loading import Load
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import read_upload
 
 # Percents are negotiated for two fulfilment schemes; all profit formulas use this one.
 APPLIED_RATE = "fbs_individual_conditions"
 
+MAX_CATEGORY_CHARS = 255
+
 RATE_CARD = TableSpec(
     "individual_conditions",
     {
-        "subject_name": "varchar(255)",
+        "subject_name": f"varchar({MAX_CATEGORY_CHARS})",
         "fbo_individual_conditions": "decimal(5,2)",
         "fbs_individual_conditions": "decimal(5,2)",
         "date_from": "date",
@@ -39,7 +42,15 @@ def rate_card_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     entries = uploads.where(all_present(*RATE_CARD.keys)).groupBy("upload_no", *RATE_CARD.keys).count()
     warehouse.set_aside("individual_conditions_repeats", entries.where(F.col("count") > 1))
-    return warehouse.load(RATE_CARD, uploads, [F.desc("row_no")])
+    with Load(warehouse, "rate_card_load") as load:
+        load.take_rows(uploads, F.lit(True), has_valid_key())
+        load.save_preferred(RATE_CARD, uploads, [F.desc("row_no")], has_valid_key())
+    return warehouse.table(RATE_CARD).read()
+
+
+def has_valid_key() -> Column:
+    """Whether a row has a category and a start date that the card can hold."""
+    return all_present(*RATE_CARD.keys) & (F.length("subject_name") <= MAX_CATEGORY_CHARS)
 
 
 def rate_card(rate_sheet: DataFrame, last_day: date = date.max) -> DataFrame:

@@ -36,13 +36,15 @@ class TableSpec:
 
     `columns` maps names to types, in order; `varchar(n)` is text with a length limit. `shard` is a SQL
     expression that names the folder of a row. It may depend on key columns only, or a corrected row would
-    leave its old copy behind in another folder.
+    leave its old copy behind in another folder. Files are sorted and indexed by `lookup_column`, if there is one,
+    so that a filter on one of its values skips nearly all of them.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     shard: str = UNSHARDED
+    lookup_column: str | None = None
 
     def __post_init__(self) -> None:
         for column, declared in self.columns.items():
@@ -62,14 +64,15 @@ class TableSpec:
         """The Spark schema as text."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *more: str) -> DataFrame:
         """Give rows exactly the declared columns: missing ones are null and extra ones are dropped.
 
         Fractions are rounded, not cut, on their way into whole-number columns. A value that is too long
-        or too large fails the job; use `misfits` first to set such rows aside.
+        or too large fails the job; use `misfits` first to set such rows aside. `more` are SQL expressions for
+        working columns that follow the declared ones.
         """
         given = dict(rows.dtypes)
-        return rows.selectExpr(*(f"{self._converted(name, given)} AS {name}" for name in self.columns))
+        return rows.selectExpr(*(f"{self._converted(name, given)} AS {name}" for name in self.columns), *more)
 
     def misfits(self, rows: DataFrame) -> Column:
         """The names of a row's columns whose values are too long or too large, joined by commas."""

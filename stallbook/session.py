@@ -3,11 +3,11 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back on leaving."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -120,6 +136,49 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
 
 
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those that match a glob. The others stay in the JVM."""
+    statuses = _statuses(spark, pattern)
+    return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and absolute."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+class Size(NamedTuple):
+    """What a folder holds, at any depth."""
+
+    files: int
+    bytes: int
+
+
+def folder_size(spark: SparkSession, path: str) -> Size:
+    """The size of a folder or file; nothing if it does not exist."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return Size(0, 0)
+    summary = file_system.getContentSummary(located)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """Up to `count` bytes from the start of a file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
     file_system, located = _locate(spark, path)
@@ -140,7 +199,8 @@ def version_of(spark: SparkSession, path: str) -> str:
     """A name for the present state of a file or a folder of files, which changes when they are written again."""
     statuses = [*_statuses(spark, path), *_statuses(spark, f"{path}/*")]
     files = sorted((one.getPath().getName(), one.getLen(), one.getModificationTime()) for one in statuses)
-    return hashlib.sha256(repr(files).encode()).hexdigest()[:16]
+    nested = folder_size(spark, path) if any(one.isDirectory() for one in statuses[1:]) else ""
+    return hashlib.sha256(f"{files}{nested}".encode()).hexdigest()[:16]
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -149,11 +209,12 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
-def _statuses(spark: SparkSession, pattern: str) -> Iterable:
+def _statuses(spark: SparkSession, pattern: str) -> Sequence:
     file_system, path = _locate(spark, pattern)
     return file_system.globStatus(path) or ()
 
 
 def _locate(spark: SparkSession, name: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    # Naming the class at once takes one call into the JVM instead of one per package.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

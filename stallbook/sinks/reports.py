@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.ranking import Order
 from stallbook.session import list_paths
+from stallbook.sinks.staging import StagedFolder
 from stallbook.sources.sheets import CSV_DIALECT, CSV_READING
 
 STAMP_COLUMN = "updated_at"
@@ -16,17 +17,20 @@ STAMP_COLUMN = "updated_at"
 class Report:
     """One report. `headers` maps column names to the titles under which they are published."""
 
-    def __init__(self, spark: SparkSession, path: str, headers: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.path = path
+    def __init__(self, folder: StagedFolder, headers: Mapping[str, str] | None = None):
+        self.folder = folder
+        self.spark = folder.spark
+        self.path = folder.path
         self.headers = dict(headers or {})
 
     def replace(self, rows: DataFrame, order: Order, refreshed_at: datetime | None = None) -> DataFrame:
         """Publish `rows` in place of all earlier ones, and return them as read back.
 
-        Each file starts with the header and holds one range of `order`.
+        Each file starts with the header and holds one range of `order`. If the write fails, the earlier report
+        stays as it is.
         """
-        self._write(_stamped(rows.orderBy(*order), refreshed_at), self.path, header=True)
+        stamped = _stamped(rows.orderBy(*order), refreshed_at)
+        self.folder.publish(lambda staged: self._write(stamped, staged, header=True))
         return self._read_back(rows, refreshed_at, self.path, header=True)
 
     def append(self, rows: DataFrame, order: Order, refreshed_at: datetime | None = None) -> DataFrame:

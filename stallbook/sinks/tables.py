@@ -6,7 +6,7 @@ The swap is not atomic across shards, and a table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from stallbook.operators.joins import join_null_safe
 from stallbook.operators.ranking import Order, keep_best
 from stallbook.schema import TableSpec
-from stallbook.session import cached, list_paths, touch
+from stallbook.session import cached, folder_size, list_paths, touch
 
 NULL_SHARD = "none"
 _COMPLETE_MARK = "_COMPLETE"
+_SEAL_MARK = "_SEALED_AT_"
+
+# A working column that tells the rows of a batch from the stored rows that are rewritten with them.
+IS_NEW = "_is_new"
+
+# A lookup reads whole row groups, so tables that serve lookups keep them small.
+LOOKUP_ROW_GROUP_BYTES = 8 << 20
 
 # A shard starts out with this many writing tasks, which adaptive execution merges or splits further.
 WRITERS_PER_SHARD = 16
@@ -28,13 +35,34 @@ def shard_name(value: object) -> str:
     return NULL_SHARD if value is None else str(value)
 
 
-class Table:
-    """The rows of one `TableSpec` under one path. The first write creates it."""
+def lookup_options(column: str) -> dict[str, object]:
+    """Parquet options for files sorted by a column. A Bloom filter rules out the row group whose range fits."""
+    return {
+        "parquet.block.size": LOOKUP_ROW_GROUP_BYTES,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+        f"parquet.enable.dictionary#{column}": False,
+    }
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+
+class Table:
+    """The rows of one `TableSpec` under one path. The first write creates it.
+
+    `watch` wraps every write and may observe its rows, with IS_NEW, after their last shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        watch: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
+    ):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self.watch = watch
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -46,10 +74,15 @@ class Table:
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some shards; no rows if the table does not exist."""
-        if not self.exists():
-            return self.spec.conform(self.spark.range(1).select()).limit(0)
-        stored = self.spark.read.schema(f"{self.spec.ddl}, shard string").parquet(self.path)
-        return (stored if shards is None else stored.where(F.col("shard").isin(*shards))).drop("shard")
+        return self._scan(shards).drop("shard")
+
+    def salvage(self, shards: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but passing over unreadable files, and with the `shard` in which each row was found."""
+        return self._scan(shards, ignoreCorruptFiles=True)
+
+    def folder(self, shard: str) -> str:
+        """Where a shard is stored."""
+        return f"{self.path}/shard={shard}"
 
     def shard(self) -> Column:
         """The shard that a row belongs to."""
@@ -63,9 +96,24 @@ class Table:
         """The shards that the rows belong to: one name per folder, however many rows there are."""
         return [shard for (shard,) in rows.select(self.shard()).distinct().collect()]
 
+    def seal(self, shards: Collection[str]) -> None:
+        """Vouch for the shards as they are now, by noting the size of each inside it."""
+        for folder in map(self.folder, shards):
+            touch(self.spark, f"{folder}/{_SEAL_MARK}{folder_size(self.spark, folder).bytes}")
+
+    def sealed_shards(self) -> list[str]:
+        """The shards that have been neither rewritten nor changed in size since they were sealed."""
+        seals = (mark.split(f"/{_SEAL_MARK}") for mark in list_paths(self.spark, f"{self.folder('*')}/{_SEAL_MARK}*"))
+        intact = (folder for folder, size in seals if folder_size(self.spark, folder).bytes == int(size))
+        return [folder.rpartition("shard=")[2] for folder in intact]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at keys."""
-        self._sharded(rows).write.mode("append").partitionBy("shard").parquet(self.path)
+        self._write(rows, "append")
+
+    def clear(self) -> None:
+        """Leave the table without rows and shards."""
+        self.spec.conform(self.spark.range(0, numPartitions=1).select()).write.mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones whole, nulls included. A key repeated in `rows` fails."""
@@ -79,35 +127,68 @@ class Table:
         """`upsert` for rows that are known to have distinct keys."""
         self.merge(rows, lambda stored, batch: self.without_keys(stored, batch).unionByName(batch), cache)
 
-    def upsert_best(self, rows: DataFrame, order: Order, cache: bool = True) -> None:
-        """Keep each key's first row in `order`, stored or new. The order of batches does not matter."""
-        self.merge(rows, lambda stored, batch: keep_best(stored.unionByName(batch), self.spec.keys, order), cache)
+    def upsert_best(
+        self,
+        rows: DataFrame,
+        order: Order,
+        cache: bool = True,
+        damaged: Collection[str] = (),
+        on_change: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Keep each key's first row in `order`, the new one of a tie. The order of batches does not matter.
+
+        Before anything is written, `on_change` gets the stored rows that the batch competes with, and the batch.
+        """
+        keys = self.spec.keys
+
+        def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            if on_change:
+                on_change(join_null_safe(stored, batch.select(*keys).distinct(), keys, "left_semi"), batch)
+            return keep_best(stored.unionByName(batch), keys, [*order, F.desc(IS_NEW)])
 
-    def insert_missing(self, rows: DataFrame, order: Order = ()) -> None:
+        self.merge(rows, combine, cache, damaged)
+
+    def insert_missing(self, rows: DataFrame, order: Order = ()) -> list[str]:
         """Append the first row in `order` of each key that is not stored yet. Stored files never change.
 
-        Without an `order`, the rows must have distinct keys.
+        Without an `order`, the rows must have distinct keys. Returns the shards of an existing table that may
+        have gained files.
         """
         batch = self.spec.conform(keep_best(rows, self.spec.keys, order) if order else rows)
         if not self.exists():
             self.append(batch)
-            return
+            return []
         with cached(batch):
             if shards := self.shards_of(batch):
                 self.append(self.without_keys(batch, self.read(shards)))
+        return shards
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], cache: bool = True) -> None:
-        """Rewrite the shards that `rows` touch as `combine(their stored rows, rows)`.
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        cache: bool = True,
+        damaged: Collection[str] = (),
+    ) -> None:
+        """Rewrite the shards that `rows` touch as `combine(their stored rows, rows)`. Both have IS_NEW.
 
         The rows are read more than once; those that come from a cache already need no `cache` of their own.
+        They must hold the whole content of the `damaged` shards, whose files are not read.
         """
-        batch = self.spec.conform(rows)
+
+        def stored(shards: Collection[str]) -> DataFrame:
+            return self.read(shards).withColumn(IS_NEW, F.lit(False))
+
+        batch = self.spec.conform(rows, f"true AS {IS_NEW}")
         if not self.exists():
-            self.overwrite_shards(combine(self.read(), batch))
+            self.overwrite_shards(combine(stored(()), batch))
             return
         with cached(batch) if cache else nullcontext():
-            if shards := self.shards_of(batch):
-                self.overwrite_shards(combine(self.read(shards), batch))
+            shards = set(self.shards_of(batch))
+            if damaged:
+                self.replace(combine(stored(shards.difference(damaged)), batch), damaged)
+            elif shards:
+                self.overwrite_shards(combine(stored(shards), batch))
 
     def replace(self, rows: DataFrame, shards: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the given shards."""
@@ -129,15 +210,24 @@ class Table:
 
     def overwrite_shards(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the shards they belong to."""
-        writer = self._sharded(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("shard").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key is not among the distinct keys of `others`. Null keys equal each other."""
         return join_null_safe(rows, others.select(*self.spec.keys), self.spec.keys, "left_anti")
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
+    def _scan(self, shards: Collection[str] | None, **options: object) -> DataFrame:
+        if not self.exists():
+            return self.spec.conform(self.spark.range(1).select(), "'' AS shard").limit(0)
+        stored = self.spark.read.schema(f"{self.spec.ddl}, shard string").options(**options).parquet(self.path)
+        return stored if shards is None else stored.where(F.col("shard").isin(*shards))
+
+    def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
         """Rebalancing merges small shards into few files and splits a large one over many tasks."""
-        sharded = self.spec.conform(rows).withColumn("shard", self.shard())
+        marked = self.spec.conform(rows, IS_NEW if IS_NEW in rows.columns else f"true AS {IS_NEW}")
         writer = F.pmod(F.hash(*self.spec.keys or self.spec.columns), WRITERS_PER_SHARD)
-        return sharded.withColumn("writer", writer).hint("rebalance", "shard", "writer").drop("writer")
+        sharded = marked.withColumns({"shard": self.shard(), "writer": writer}).hint("rebalance", "shard", "writer")
+        if column := self.spec.lookup_column:
+            sharded, options = sharded.sortWithinPartitions("shard", column), options | lookup_options(column)
+        with self.watch(sharded) as watched:
+            watched.drop("writer", IS_NEW).write.options(**options).parquet(self.path, mode, partitionBy="shard")

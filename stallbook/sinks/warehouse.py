@@ -3,18 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallbook.operators.ranking import Order, keep_best
-from stallbook.operators.shaping import all_present
 from stallbook.schema import TableSpec
-from stallbook.session import cached, checkpoint, list_paths, scratch_folder, touch
+from stallbook.session import scratch_folder, touch
 from stallbook.sinks.reports import Report
+from stallbook.sinks.staging import StagedFolder
 from stallbook.sinks.tables import Table
 
 
 class Warehouse:
-    """A folder with `tables/`, `reports/`, `sheets/`, `rejects/`, `models/` and `streams/` inside.
+    """A folder with `tables/`, `reports/`, `sheets/`, `rejects/` and the records of past runs inside.
 
     Without a `root`, a new folder in the session's shared storage is used. `run` labels the rejects, usually
     with the business day, so that running a day again replaces its rejects and keeps those of other days.
@@ -37,43 +35,34 @@ class Warehouse:
         """The stored table that `spec` declares."""
         return Table(self.spark, self.path("tables", spec.name), spec)
 
+    def staged(self, *parts: str) -> StagedFolder:
+        """A folder that is replaced as a whole. Its earlier content moves to the same place under `editions/`."""
+        return StagedFolder(self.spark, self.path(*parts), self.path("editions", *parts))
+
     def report(self, name: str, headers: Mapping[str, str] | None = None) -> Report:
         """A published report."""
-        return Report(self.spark, self.path("reports", name), headers)
+        return Report(self.staged("reports", name), headers)
 
     def read_sheet(self, name: str, origin: str) -> DataFrame | None:
-        """A copy of the stored worksheet, if it was made from this version of its upload."""
-        path = self.path("sheets", f"{name}.parquet")
-        return checkpoint(self.spark.read.parquet(path)) if list_paths(self.spark, f"{path}/_FROM_{origin}") else None
+        """The stored worksheet, if it was made from this version of its upload."""
+        folder = self.staged("sheets", f"{name}.parquet")
+        return self.spark.read.parquet(folder.path) if folder.marks(f"_FROM_{origin}") else None
 
     def write_sheet(self, name: str, sheet: DataFrame, origin: str) -> DataFrame:
-        """Store a worksheet in row order, with the version of the upload behind it, and return it as read back."""
-        path = self.path("sheets", f"{name}.parquet")
-        sheet.orderBy("row_no").write.mode("overwrite").parquet(path)
-        touch(self.spark, f"{path}/_FROM_{origin}")
-        return self.spark.read.schema(sheet.schema).parquet(path)
+        """Store a worksheet in row order, with the version of the upload behind it, and return it as read back.
+
+        If the write fails, the earlier sheet stays as it is, with all its patches.
+        """
 
-    def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Keep rows that need a person's attention under `rejects/<name>/run=<run>`."""
-        rows.hint("rebalance").write.mode("overwrite").parquet(self.path("rejects", name, f"run={self.run}"))
+        def write(staged: str) -> None:
+            sheet.orderBy("row_no").write.parquet(staged)
+            touch(self.spark, f"{staged}/_FROM_{origin}")
 
-    def load(self, spec: TableSpec, rows: DataFrame, prefer: Order) -> DataFrame:
-        """Upsert the preferred row of each key and return the table as read back.
+        folder = self.staged("sheets", f"{name}.parquet")
+        folder.publish(write)
+        return self.spark.read.schema(sheet.schema).parquet(folder.path)
 
-        Rows with a null key are set aside. So is a preferred row that does not fit the table; no lesser
-        row takes its place, since that would pass off superseded figures as current.
-        """
-        table = self.table(spec)
-        with cached(screen(spec, rows, prefer)) as checked:
-            self.set_aside(spec.name, checked.where(F.col("problem") != ""))
-            table.upsert_distinct(checked.where(F.col("problem") == ""), cache=False)
-        return table.read()
-
-
-def screen(spec: TableSpec, rows: DataFrame, prefer: Order) -> DataFrame:
-    """The preferred row of each key and the rows without a key. `problem` is empty for those that a load stores."""
-    has_key = all_present(*spec.keys)
-    # Rows without a key compete with nothing but their own exact copies, so one scan serves both kinds.
-    singled_out = rows.withColumn("_keyless", F.when(~has_key, F.to_json(F.struct("*"))))
-    chosen = keep_best(singled_out, [*spec.keys, "_keyless"], prefer).drop("_keyless")
-    return chosen.withColumn("problem", F.when(has_key, spec.misfits(rows)).otherwise("null key"))
+    def set_aside(self, name: str, rows: DataFrame, gather: bool = True) -> None:
+        """Keep rows that need a person's attention under `rejects/<name>/run=<run>`, in few files if `gather`."""
+        writer = (rows.hint("rebalance") if gather else rows).write.mode("overwrite")
+        writer.parquet(self.path("rejects", name, f"run={self.run}"))

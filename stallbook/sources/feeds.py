@@ -28,4 +28,7 @@ SUPPLY_ORDERS = Feed("supply_orders", (), "account string, order_id bigint, supp
 LEDGER = Feed("ledger", (), "realizationreport_id bigint, rrd_id bigint, srid string")
 AD_STATS = Feed("ad_stats")
 
+# The same statistics, for the job that unfolds them.
+AD_PLACEMENTS = Feed(AD_STATS.name, (), "advertId bigint, sum double")
+
 FEEDS = (FUNNEL_MONTH, CARDS, UNIFIED_CAMPAIGNS, MANUAL_CAMPAIGNS, SUPPLY_ORDERS, LEDGER, AD_STATS)

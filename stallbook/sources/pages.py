@@ -22,6 +22,9 @@ PAGE_COLUMNS = ("page_id", "feed", "account", "load_date", "period_start", "peri
 ENTRY_COLUMNS = (*PAGE_COLUMNS, "state", "rejected_body", "position")
 BAD_STATES = ("blank", "malformed", "error")
 
+# A table that stores where each row came from can take pages in any order: an old one cannot undo a correction.
+ARRIVAL = {"page_id": "bigint", "position": "int"}
+
 _ANY_OBJECT = "struct<>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -37,6 +40,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages if count_files(pages) >= cores else pages.repartition(cores, "page_id")
 
 
+def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The stored pages of one feed, as they lie."""
+    return read_input(spark, data_dir, "api_pages").where(F.col("feed") == feed.name)
+
+
 def landed(as_of: date, since: date | None = None) -> Column:
     """Whether a row was loaded on or before `as_of`, and not before `since`."""
     return F.col("load_date").between(since, as_of) if since else F.col("load_date") <= as_of

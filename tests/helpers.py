@@ -186,3 +186,28 @@ def published_lines(folder: Path) -> list[list[str]]:
 
 def rejects(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/rejects/{name}")
+
+
+def watch_parsing(monkeypatch, module, parser: str) -> list[int]:
+    """A list that gains the id of every page that is handed to a module's parsing function."""
+    parsed, parse = [], getattr(module, parser)
+
+    def noted(pages: DataFrame, *arguments, **options) -> DataFrame:
+        parsed.extend(page_id for (page_id,) in tuples(pages, "page_id"))
+        return parse(pages, *arguments, **options)
+
+    monkeypatch.setattr(module, parser, noted)
+    return parsed
+
+
+def scan_metrics(rows: DataFrame) -> Counter:
+    """Run a query without a shuffle, and add up the `numFiles` and `numOutputRows` of its file scans."""
+    rows.collect()
+    scans, totals = rows._jdf.queryExecution().executedPlan().collectLeaves(), Counter()
+    for metrics in (scans.apply(number).metrics() for number in range(scans.size())):
+        totals.update({name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")})
+    return totals
+
+
+def power_cut(*_, **__) -> None:
+    raise RuntimeError("power cut")

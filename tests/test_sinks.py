@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stallbook.schema import TableSpec
+from stallbook.sinks.loading import Load
 from stallbook.sinks.warehouse import Warehouse
 from tests.helpers import frame, published_lines, rejects, tuples
 
@@ -108,8 +109,9 @@ def test_upsert_best_ends_with_the_best_row_however_batches_are_cut(spark, thing
 
 
 def test_load_sets_aside_a_misfit_without_promoting_a_lesser_row(spark, warehouse, things, tmp_path):
-    stored = warehouse.load(SPEC, things((1, "a"), (1, "long"), (2, "b"), (None, "c")), [F.desc("name")])
-    assert tuples(stored) == [(2, "b")]
+    rows = things((1, "a"), (1, "long"), (2, "b"), (None, "c"))
+    Load(warehouse, "things").save_preferred(SPEC, rows, [F.desc("name")], F.col("id").isNotNull())
+    assert tuples(warehouse.table(SPEC).read()) == [(2, "b")]
     assert tuples(rejects(spark, tmp_path, "things"), "name", "problem") == [("c", "null key"), ("long", "name")]
 
 
