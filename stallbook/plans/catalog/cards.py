@@ -9,9 +9,26 @@ from stallbook.functions.json_values import spelled_scalar
 from stallbook.functions.periods import month_start
 from stallbook.operators.ranking import keep_best
 from stallbook.plans.ledger.lines import is_return, is_sale, read_dated_lines, signed
+from stallbook.schema import TableSpec, by_hash
+from stallbook.sinks.small_writes import BufferedTable
+from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
 from stallbook.sources.pages import latest_first, read_pages, unpack
 
+VAT_RATES = TableSpec(
+    "vat_rates",
+    {
+        "nm_id": "bigint",
+        "vat_rate": "int",
+        "account": "string",
+        "page_id": "bigint",
+        "load_date": "date",
+        "position": "int",
+    },
+    ("nm_id",),
+    by_hash("nm_id", 64),
+)
+
 _RATE = r"\A *([0-9]{1,9}) *\z"
 
 
@@ -40,6 +57,11 @@ def current_rates(rated_entries: DataFrame) -> DataFrame:
     return keep_best(rated_entries.where("states_rate"), ["nm_id"], latest_first())
 
 
+def stored_vat_rates(warehouse: Warehouse) -> BufferedTable:
+    """The `current_rates` as the stream of card pages keeps them."""
+    return BufferedTable(warehouse.table(VAT_RATES), latest_first())
+
+
 def card_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per characteristic and value of each product's latest card, with values as text."""
     cards = card_entries(read_pages(spark, data_dir), keep_spelling=True).where(F.col("nm_id").isNotNull())

@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.operators.shaping import union_all
-from stallbook.plans.ledger.load import FULL_LEDGER, RELOAD_WEEKS, ledger_weekly_load
-from stallbook.plans.ledger.summaries import SUMMARIES, WEEKLY, Summary
+from stallbook.plans.ledger.load import (
+    FULL_LEDGER,
+    RELOAD_WEEKS,
+    ledger_changes,
+    ledger_weekly_load,
+    read_full_ledger,
+    shards_of_weeks,
+)
+from stallbook.plans.ledger.summaries import SUMMARIES, WEEKLY, Summary, in_weeks
 from stallbook.session import run_side_by_side
+from stallbook.sinks.tables import shard_name
 from stallbook.sinks.warehouse import Warehouse
 
 # The summaries of the daily ledger keep their own tables.
@@ -31,20 +39,28 @@ def ledger_weekly_close(
 ) -> DataFrame:
     """Load the weekly pages and refresh the penalty, deduction and weekly summaries from the stored ledger.
 
-    A resent line counts once, in its last version. Books that do not exist yet are first closed as of
-    `opened_on`. A summary that fails keeps its earlier content and is raised after the others are refreshed.
-    Returns the rows of all three under their `summary` name.
+    A resent line counts once, in its last version. Only the report weeks that lines have left or entered since a
+    summary's last refresh are read, whichever load, stream or repair changed them. Books that do not exist yet are
+    first closed as of `opened_on`. A summary that fails keeps its earlier content and is raised after the others
+    are refreshed. Returns the rows of all three under their `summary` name.
     """
     warehouse = Warehouse(spark, output_dir)
-
-    def refresh(summary: Summary, lines: DataFrame) -> None:
-        warehouse.table(summary.spec).replace(summary.build(lines))
-
     needs_opening = opened_on < as_of and not warehouse.table(FULL_LEDGER).exists()
     for day in [opened_on, as_of] if needs_opening else [as_of]:
-        lines = ledger_weekly_load(spark, data_dir, warehouse.root, day, weeks)
-        run_side_by_side(spark, {summary.name: partial(refresh, summary, lines) for summary in CLOSED_SUMMARIES})
+        ledger_weekly_load(spark, data_dir, warehouse.root, day, weeks)
+        ledger_changes(warehouse).open()
+        run_side_by_side(spark, {summary.name: partial(_refresh, warehouse, summary) for summary in CLOSED_SUMMARIES})
 
     stored = (warehouse.table(one.spec).read().withColumn("summary", F.lit(one.name)) for one in CLOSED_SUMMARIES)
     dated = (rows.withColumnRenamed("week_start", "date_from") for rows in stored)
     return union_all(*dated).select(*_GROUP_COLUMNS, *_AMOUNTS)
+
+
+def _refresh(warehouse: Warehouse, summary: Summary) -> None:
+    table = warehouse.table(summary.spec)
+    with ledger_changes(warehouse).unseen_by(summary.spec.name) as weeks:
+        if weeks is None or not table.is_complete():
+            table.replace(summary.build(read_full_ledger(warehouse)))
+        elif weeks:
+            lines = in_weeks(read_full_ledger(warehouse, shards_of_weeks(warehouse, weeks)), weeks)
+            table.replace(summary.build(lines), [shard_name(week) for week in weeks])

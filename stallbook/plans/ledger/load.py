@@ -1,24 +1,28 @@
 """The weekly settlement pages, typed and merged into the full ledger table."""
 
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.functions.json_values import leniently_typed
-from stallbook.functions.periods import trailing_weeks
+from stallbook.functions.periods import trailing_weeks, week_start
+from stallbook.operators.shaping import union_all
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY, SENT_FIELDS
 from stallbook.schema import TableSpec
-from stallbook.session import cached, checkpoint, list_paths, run_side_by_side
+from stallbook.session import cached, list_paths, run_side_by_side
+from stallbook.sinks.lineage import Lineage
+from stallbook.sinks.loading import Load
+from stallbook.sinks.logs import ChangeFeed
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources import feeds
 from stallbook.sources.inputs import input_path, read_input
-from stallbook.sources.pages import bad_pages_of, landed, records_of, unpack_loosely
+from stallbook.sources.pages import landed, records_of, unpack_loosely
 
 RELOAD_WEEKS = 2
-PAGES_PER_TASK = 1000
 
 # Reports are numbered as they are issued, so a reload touches only the last few ranges of numbers.
 REPORTS_PER_SHARD = 1000
@@ -29,9 +33,12 @@ ARRIVAL = {"page_id": "bigint", "resent": "boolean", "position": "int"}
 
 # Each stored line remembers its arrival, so that an old page loaded late cannot undo a correction.
 FULL_LEDGER = TableSpec(
-    "fin_reports_full", {**LEDGER_COLUMNS, **ARRIVAL}, LINE_KEY, f"realizationreport_id div {REPORTS_PER_SHARD}"
+    "fin_reports_full",
+    {**LEDGER_COLUMNS, **ARRIVAL},
+    LINE_KEY,
+    shard=f"realizationreport_id div {REPORTS_PER_SHARD}",
+    lookup_column="srid",
 )
-MERGED_PAGES = TableSpec("merged_ledger_pages", {name: ARRIVAL[name] for name in PAGE_KEY}, tuple(PAGE_KEY))
 
 
 def ledger_weekly_load(
@@ -44,68 +51,118 @@ def ledger_weekly_load(
 ) -> DataFrame:
     """Type the settlement pages that are not merged yet into the 82-column ledger; the last version wins.
 
-    A page that landed `weeks` weeks or more after its period is left to `ledger_backfill`, and is listed under
+    A shard that was lost or damaged since the last run is restored from the pages that fed it. A page that landed
+    `weeks` weeks or more after its period is left to `ledger_backfill`, and is listed under
     `rejects/late_ledger_pages` until that has run.
     """
-    warehouse = Warehouse(spark, output_dir, as_of)
-    pages = ledger_pages(spark, data_dir).where(landed(as_of, landed_since))
-    is_late = (F.datediff("load_date", "period_end") >= 7 * weeks).eqNullSafe(True)
-    steps = {
-        "late pages": lambda: warehouse.set_aside("late_ledger_pages", _unmerged(warehouse, pages.where(is_late))),
-        "due pages": lambda: _merge_new_pages(warehouse, pages.where(~is_late)),
-    }
-    run_side_by_side(spark, steps)
+    warehouse, pages = Warehouse(spark, output_dir, as_of), ledger_pages(spark, data_dir)
+    recent = pages.where(landed(as_of, landed_since))
+    with Load(warehouse, "ledger_weekly_load") as load:
+        merge_pages(load, recent.where(~is_late(weeks)), pages)
+    late = ledger_lineage(warehouse).unmerged(recent.where(is_late(weeks)).drop("body"))
+    warehouse.set_aside("late_ledger_pages", late)
     return read_full_ledger(warehouse)
 
 
 def ledger_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF, weeks: int = 52
 ) -> DataFrame:
-    """Load the whole weeks up to `as_of` into the 82-column ledger, however late their pages landed."""
-    warehouse = Warehouse(spark, output_dir, f"backfill-{as_of}")
-    _merge_new_pages(warehouse, ledger_pages(spark, data_dir).where(trailing_weeks(as_of, weeks).holds("period_start")))
+    """Load the whole weeks up to `as_of` into the 82-column ledger, however late their pages landed.
+
+    Pages that were merged before are merged again, which also overwrites any line that was altered since.
+    """
+    warehouse, pages = Warehouse(spark, output_dir, f"backfill-{as_of}"), ledger_pages(spark, data_dir)
+    with Load(warehouse, "ledger_backfill") as load:
+        merge_pages(load, pages.where(trailing_weeks(as_of, weeks).holds("period_start")), pages, again=True)
     return read_full_ledger(warehouse)
 
 
+def look_up_ledger_lines(spark: SparkSession, output_dir: str, srids: Sequence[str]) -> DataFrame:
+    """The stored weekly lines of one order or a list of them. Row groups without these orders are not read."""
+    wanted = filter(None, [srids] if isinstance(srids, str) else srids)
+    return read_full_ledger(Warehouse(spark, output_dir)).where(F.col("srid").isin(*wanted))
+
+
+def page_tables(spark: SparkSession, data_dir: str) -> dict[str, bool]:
+    """The input tables that hold settlement pages, and whether theirs are `resent`. The second is optional."""
+    has_resends = list_paths(spark, input_path(data_dir, "ledger_resends"))
+    return {"api_pages": False, "ledger_resends": True} if has_resends else {"api_pages": False}
+
+
 def ledger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settlement pages of `api_pages` and, if there is such a table, of `ledger_resends`."""
-    pages = read_input(spark, data_dir, "api_pages").withColumn("resent", F.lit(False))
-    if list_paths(spark, input_path(data_dir, "ledger_resends")):
-        pages = pages.union(read_input(spark, data_dir, "ledger_resends").withColumn("resent", F.lit(True)))
-    return pages.where(F.col("feed") == feeds.LEDGER.name)
+    """The settlement pages of all `page_tables`."""
+    tables = page_tables(spark, data_dir).items()
+    return union_all(*(settlement_pages(read_input(spark, data_dir, name), resent) for name, resent in tables))
+
+
+def settlement_pages(pages: DataFrame, resent: bool) -> DataFrame:
+    """The settlement pages of one table or stream."""
+    return pages.where(F.col("feed") == feeds.LEDGER.name).withColumn("resent", F.lit(resent))
+
+
+def is_late(weeks: int) -> Column:
+    """Whether a page landed too long after its period for the scheduled load."""
+    return (F.datediff("load_date", "period_end") >= 7 * weeks).eqNullSafe(True)
+
+
+def read_full_ledger(warehouse: Warehouse, shards: Collection[str] | None = None) -> DataFrame:
+    """The stored lines, or those of some shards, under the declared columns."""
+    return warehouse.table(FULL_LEDGER).read(shards).drop(*ARRIVAL)
+
+
+def ledger_lineage(warehouse: Warehouse) -> Lineage:
+    """The merged pages, with the shards and the report weeks of their lines."""
+    return Lineage(warehouse, FULL_LEDGER, PAGE_KEY, {"week_start": "date"})
 
 
-def read_full_ledger(warehouse: Warehouse) -> DataFrame:
-    """The stored lines under the declared columns."""
-    return warehouse.table(FULL_LEDGER).read().drop(*ARRIVAL)
+def ledger_changes(warehouse: Warehouse) -> ChangeFeed:
+    """The report weeks that lines have left or entered."""
+    return ChangeFeed(warehouse.spark, warehouse.path("changes", FULL_LEDGER.name), week_start("date_from"), "date")
 
 
-def merge_pages(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Upsert the last version of every line on the pages.
+def shards_of_weeks(warehouse: Warehouse, mondays: Collection[date | None]) -> list[str]:
+    """The shards that hold lines of the given report weeks, where None stands for lines without a report day."""
+    week = F.col("week_start")
+    return ledger_lineage(warehouse).fed_shards(week.isin(*filter(None, mondays)) | (week.isNull() & (None in mondays)))
+
+
+def merge_pages(load: Load, offered: DataFrame, landed_pages: DataFrame, again: bool = False) -> None:
+    """Upsert the last version of every line on the pages that `Lineage.next_batch` chooses.
 
     A value that is junk or too large for its column is stored as null and listed among the rejects. Dropping its
     line instead would lose that line's money over a stray percent. Only a line whose key or account cannot be
     stored is set aside whole, because as null it would take the place of other lines.
     """
-    problem = F.concat_ws(
-        ",",
-        F.array_intersect("unreadable.field", F.lit(list(LINE_KEY))),
-        F.nullif(FULL_LEDGER.misfits(pages), F.lit("")),
-    )
-    with cached(ledger_entries(pages).withColumn("problem", problem)) as entries:
-        lines = records_of(entries)
+    lineage, changes = ledger_lineage(load.warehouse), ledger_changes(load.warehouse)
+    batch = lineage.next_batch(offered, landed_pages, again)
+    if not batch.count:
+        return
+    load.label_rejects(batch.name)
+    with cached(checked_entries(batch.pages)) as entries:
+        lines, set_aside = records_of(entries), load.warehouse.set_aside
         latest_first = [F.desc(name) for name in ARRIVAL]
         writes = {
-            name: partial(warehouse.set_aside, name, rows)
-            for name, rows in (
-                ("ledger_pages", bad_pages_of(entries)),
-                ("ledger_values", lines.select(*ARRIVAL, *LINE_KEY, F.inline("unreadable"))),
-                ("ledger_lines", lines.where(F.col("problem") != "")),
-            )
+            "pages": lambda: load.take_pages("ledger_pages", entries, F.lit(True), is_storable()),
+            "values": lambda: set_aside("ledger_values", lines.select(*ARRIVAL, *LINE_KEY, F.inline("unreadable"))),
+            "lines": lambda: set_aside("ledger_lines", lines.where(~is_storable())),
+            FULL_LEDGER.name: lambda: load.table(FULL_LEDGER).upsert_best(
+                lines.where(is_storable()), latest_first, cache=False, damaged=batch.damaged, on_change=changes.note
+            ),
         }
-        storable = lines.where(F.col("problem") == "")
-        writes["ledger"] = partial(warehouse.table(FULL_LEDGER).upsert_best, storable, latest_first, cache=False)
-        run_side_by_side(warehouse.spark, writes)
+        run_side_by_side(load.warehouse.spark, writes)
+        lineage.record(entries.select("*", week_start("date_from")), is_storable())
+
+
+def checked_entries(pages: DataFrame) -> DataFrame:
+    """`ledger_entries` with a `problem` that names the parts of the key, or the account, that cannot be stored."""
+    lost_keys = F.array_intersect("unreadable.field", F.lit(list(LINE_KEY)))
+    problem = F.concat_ws(",", lost_keys, F.nullif(FULL_LEDGER.misfits(pages), F.lit("")))
+    return ledger_entries(pages).withColumn("problem", problem)
+
+
+def is_storable() -> Column:
+    """Whether one of the `checked_entries` is a line without a problem."""
+    return F.col("position").isNotNull() & (F.col("problem") == "")
 
 
 def ledger_entries(pages: DataFrame) -> DataFrame:
@@ -128,21 +185,3 @@ def _typed_fields() -> tuple[dict[str, Column], Column]:
         for field, text in sent.items()
     )
     return values, F.expr(f"array_compact(array({losses}))")
-
-
-def _unmerged(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    return pages.drop("body").join(warehouse.table(MERGED_PAGES).read(), PAGE_KEY, "left_anti")
-
-
-def _merge_new_pages(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Pages are noted as merged last, so a run that stops merges them again, which changes nothing."""
-    spark = warehouse.spark
-    new = checkpoint(_unmerged(warehouse, pages).select(*PAGE_KEY))
-    first_page, count = new.agg(F.min("page_id"), F.count("*")).first()
-    if not count:
-        return
-    # The bound adds nothing to the join, but it keeps the scan away from the bodies of older pages.
-    wanted = pages.where(F.col("page_id") >= first_page).join(new, PAGE_KEY, "left_semi")
-    tasks = max(spark.sparkContext.defaultParallelism, count // PAGES_PER_TASK)
-    merge_pages(Warehouse(spark, warehouse.root, f"{warehouse.run}-{first_page}"), wanted.repartition(tasks, "page_id"))
-    warehouse.table(MERGED_PAGES).append(new)

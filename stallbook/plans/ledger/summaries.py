@@ -138,7 +138,7 @@ def refresh_summaries(
     are raised together.
     """
     weeks = [week for (week,) in new_lines.select(week_start("date_from")).distinct().collect()]
-    changed = _in_weeks(old_lines, weeks).unionByName(new_lines)
+    changed = in_weeks(old_lines, weeks).unionByName(new_lines)
 
     def refresh(summary: Summary) -> None:
         table = warehouse.table(summary.spec)
@@ -149,7 +149,7 @@ def refresh_summaries(
     run_side_by_side(warehouse.spark, {summary.name: partial(refresh, summary) for summary in summaries})
 
 
-def _in_weeks(lines: DataFrame, weeks: Collection[date | None]) -> DataFrame:
+def in_weeks(lines: DataFrame, weeks: Collection[date | None]) -> DataFrame:
     """The lines of the given weeks, where None stands for lines without a report day."""
     mondays = [week for week in weeks if week]
     # The bound adds nothing to the test of the week, but unlike that test it reaches the file scan.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.defaults import AS_OF
 from stallbook.functions.periods import trailing_days
 from stallbook.operators.shaping import zero_fill
+from stallbook.plans.catalog.cards import VAT_RATES, stored_vat_rates
 from stallbook.session import list_paths
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import SCHEMAS, input_path, read_input
@@ -55,6 +56,10 @@ def register_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         if list_paths(spark, input_path(data_dir, name)):
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
     if warehouse_dir:
-        shards = list_paths(spark, Warehouse(spark, warehouse_dir).path("tables", "*", "shard=*"))
+        warehouse = Warehouse(spark, warehouse_dir)
+        shards = list_paths(spark, warehouse.path("tables", "*", "shard=*"))
         for folder in {shard.rpartition("/")[0] for shard in shards}:
             spark.read.parquet(folder).drop("shard").createOrReplaceTempView(folder.rpartition("/")[2])
+        # Their folder alone lacks the latest batches.
+        if (rates := stored_vat_rates(warehouse)).exists():
+            rates.read().createOrReplaceTempView(VAT_RATES.name)

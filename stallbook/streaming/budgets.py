@@ -13,6 +13,7 @@ from stallbook.operators.shaping import all_present
 from stallbook.plans.ads.spend import CAMPAIGN_DAY, is_cash
 from stallbook.schema import TableSpec, by_week
 from stallbook.session import checkpoint
+from stallbook.sinks.small_writes import GrowingTable
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
@@ -54,7 +55,7 @@ def stream_ad_budget_alerts(
 def apply_charges(warehouse: Warehouse, daily_limit: Decimal, charges: DataFrame, batch_id: int) -> None:
     """Go through the touched campaign-days again, since a late charge or refund can move or void an alert."""
     history = warehouse.table(CASH_CHARGES)
-    history.insert_missing(_per_moment(charges).withColumn("batch_id", F.lit(batch_id)))
+    GrowingTable(history).insert_missing(_per_moment(charges).withColumn("batch_id", F.lit(batch_id)))
 
     touched = checkpoint(charges.select(*CAMPAIGN_DAY).distinct())
     moments = _per_moment(lookup(history.read(history.shards_of(touched)), touched, CAMPAIGN_DAY, "inner"))

@@ -8,8 +8,9 @@ from stallbook.functions.text import has_order_id
 from stallbook.operators.shaping import union_all
 from stallbook.schema import TableSpec, by_week
 from stallbook.session import cached
+from stallbook.sinks.small_writes import GrowingTable
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.streaming.runner import BATCHES, catch_up, stream_input
+from stallbook.streaming.runner import BATCHES, LARGE_STATE, catch_up, stream_input
 
 # The columns of an order's version, most significant first: the greatest version counts.
 ORDER_VERSION = ("loaded_at", "date", "price_with_disc", "article_id")
@@ -42,7 +43,7 @@ def stream_daily_orders(
 ) -> DataFrame:
     """Keep order counts and revenue per product and day current while orders repeat and are corrected.
 
-    Spark's state store holds each order's greatest version and the days under which it has been sent.
+    Spark's RocksDB state store holds each order's greatest version and the days under which it has been sent.
     """
     warehouse = Warehouse(spark, output_dir)
     orders = stream_input(warehouse, data_dir, "mp_orders", batches).where(has_order_id())
@@ -50,7 +51,7 @@ def stream_daily_orders(
         F.max(F.struct(*ORDER_VERSION)).alias("version"),
         F.collect_set(warehouse.table(CURRENT_ORDERS).shard()).alias("days"),
     )
-    catch_up(warehouse, DAILY_ORDERS.name, latest, lambda changed, _: apply_orders(warehouse, changed))
+    catch_up(warehouse, DAILY_ORDERS.name, latest, lambda changed, _: apply_orders(warehouse, changed), LARGE_STATE)
     return warehouse.table(DAILY_ORDERS).read()
 
 
@@ -94,7 +95,7 @@ def match_events(warehouse: Warehouse, max_lag_days: int, events: DataFrame) ->
     An order line has at most one noted event per kind and day, however often its rows repeat.
     """
     seen = warehouse.table(EVENTS)
-    seen.insert_missing(events.distinct())
+    GrowingTable(seen).insert_missing(events.distinct())
     lags = F.sequence(F.lit(0), F.when(F.col("is_sale"), -max_lag_days).otherwise(max_lag_days))
     in_reach = events.select("date", "is_sale").distinct().withColumn("lag", F.explode(lags))
     days = seen.shards_of(in_reach.select(F.date_add("date", "lag").alias("date")))
@@ -102,4 +103,4 @@ def match_events(warehouse: Warehouse, max_lag_days: int, events: DataFrame) ->
     orders = related.where("NOT is_sale").select("srid", F.col("date").alias("order_date"))
     sales = related.where("is_sale").select("srid", F.col("date").alias("sale_date"))
     pairs = orders.join(sales, "srid").withColumn("lag_days", F.datediff("sale_date", "order_date"))
-    warehouse.table(MATCHES).insert_missing(pairs.where(F.col("lag_days").between(0, max_lag_days)))
+    GrowingTable(warehouse.table(MATCHES)).insert_missing(pairs.where(F.col("lag_days").between(0, max_lag_days)))

@@ -8,7 +8,8 @@ from stallbook.schema import TableSpec, by_month
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
-STATE_PARTITIONS = 4
+# Every partition of the state writes files in every batch, however little it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 PAYOUT_TOTALS = TableSpec(
     "payout_totals",
@@ -29,5 +30,5 @@ def stream_payout_totals(
     table = warehouse.table(PAYOUT_TOTALS)
     lines = stream_input(warehouse, data_dir, "daily_ledger", batches).where("date_from IS NOT NULL")
     totals = daily_payable(lines).fillna(0)
-    catch_up(warehouse, PAYOUT_TOTALS.name, totals, lambda changed, _: table.upsert_distinct(changed), STATE_PARTITIONS)
+    catch_up(warehouse, PAYOUT_TOTALS.name, totals, lambda changed, _: table.upsert_distinct(changed), SMALL_STATE)
     return table.read()

@@ -1,23 +1,36 @@
 """Reading input tables as streams and running streams to their current end."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from stallbook.session import checkpoint, count_files, is_file, list_paths, touch, version_of
+from stallbook.session import checkpoint, configured, count_files, is_file, list_paths, touch, version_of
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import SCHEMAS, input_path, read_input
 
 BATCHES = 3
 
+# For state that grows with the input: it lives on the executors' disks under one memory limit, and a batch
+# checkpoints only the keys that it has changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """An input table as a stream that takes about `batches` batches to catch up with it.
 
     A table that is a folder is followed where it lies, and a later run picks up only its new files. A table
     that is one file cannot be read in parts, so it is cut into pieces inside the warehouse, and whenever it has
-    changed, the rows that it has gained become further pieces.
+    changed, the rows that it has gained become further pieces. If it has also lost or altered rows, that
+    raises: a stream cannot take back what it has counted, and would count both versions.
     """
     spark, folder = warehouse.spark, input_path(data_dir, name)
     if is_file(spark, folder):
@@ -33,7 +46,13 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
 def _cut_new_rows(rows: DataFrame, folder: str, pieces: int) -> None:
     spark = rows.sparkSession
     if list_paths(spark, f"{folder}/part-*"):
-        rows = checkpoint(rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)))
+        taken = spark.read.schema(rows.schema).parquet(folder)
+        if gone := taken.exceptAll(rows).count():
+            raise ValueError(
+                f"{gone} rows already streamed through {folder} have been changed or removed in their source; "
+                "restore them, or stream into a new output folder"
+            )
+        rows = checkpoint(rows.exceptAll(taken))
     rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
 
 
@@ -42,21 +61,17 @@ def catch_up(
     name: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    state_partitions: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass everything that has arrived or changed since the last run under this name to `apply_batch`.
 
-    A stream with little state can name its `state_partitions`; each one writes files in every batch.
+    `settings` hold for this stream alone. Spark keeps the state store and its partitions as they were at the
+    stream's first start.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)
-    conf, setting = warehouse.spark.conf, "spark.sql.shuffle.partitions"
-    usual = conf.get(setting)
     # A query copies the session's settings as it starts.
-    conf.set(setting, state_partitions or usual)
-    try:
+    with configured(warehouse.spark, settings or {}):
         query = writer.start(checkpointLocation=warehouse.path("streams", "progress", name))
-    finally:
-        conf.set(setting, usual)
     try:
         query.awaitTermination()
     finally:

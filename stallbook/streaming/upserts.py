@@ -1,17 +1,18 @@
 """Streams in which each key keeps its best record, whenever that record arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallbook.plans.catalog.cards import card_entries, with_stated_rate
+from stallbook.plans.catalog.cards import VAT_RATES, card_entries, stored_vat_rates, with_stated_rate
 from stallbook.plans.funnel.records import PRODUCT_DAY, best_first, keyed_records
 from stallbook.plans.funnel.reports import ROLLUP_SUMS
-from stallbook.plans.ledger.load import FULL_LEDGER, merge_pages, read_full_ledger
-from stallbook.schema import TableSpec, by_hash, by_week
+from stallbook.plans.ledger.load import ledger_pages, merge_pages, page_tables, read_full_ledger, settlement_pages
+from stallbook.schema import TableSpec, by_week
 from stallbook.session import cached
+from stallbook.sinks.loading import Load
 from stallbook.sinks.warehouse import Warehouse
-from stallbook.sources import feeds
-from stallbook.sources.pages import bad_pages_of, latest_first
+from stallbook.sources.pages import bad_pages_of
 from stallbook.streaming.runner import BATCHES, catch_up, stream_input
 
 FUNNEL_CURRENT = TableSpec(
@@ -29,19 +30,6 @@ FUNNEL_CURRENT = TableSpec(
     PRODUCT_DAY,
     by_week("date"),
 )
-VAT_RATES = TableSpec(
-    "vat_rates",
-    {
-        "nm_id": "bigint",
-        "vat_rate": "int",
-        "account": "string",
-        "page_id": "bigint",
-        "load_date": "date",
-        "position": "int",
-    },
-    ("nm_id",),
-    by_hash("nm_id", 64),
-)
 
 
 def stream_funnel_upsert(
@@ -63,14 +51,17 @@ def stream_funnel_upsert(
 def stream_vat_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each product's VAT rate current as card pages land, in place of a periodic full refresh."""
+    """Keep each product's VAT rate current as card pages land, in place of a periodic full refresh.
+
+    The products of one page lie all over the table, so batches are appended as deltas; see `BufferedTable`.
+    """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(VAT_RATES)
+    table = stored_vat_rates(warehouse)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as entries:
             warehouse.for_batch(batch_id).set_aside("vat_rate_pages", bad_pages_of(entries))
-            table.upsert_best(entries.where("states_rate"), latest_first(), cache=False)
+            table.upsert(entries.where("states_rate"))
 
     pages = stream_input(warehouse, data_dir, "api_pages", batches)
     catch_up(warehouse, VAT_RATES.name, with_stated_rate(card_entries(pages)), apply_batch)
@@ -80,9 +71,15 @@ def stream_vat_rates(
 def stream_ledger_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the 82-column ledger current as settlement pages land, reading each page once."""
-    warehouse = Warehouse(spark, output_dir)
-    pages = stream_input(warehouse, data_dir, "api_pages", batches).where(F.col("feed") == feeds.LEDGER.name)
-    pages = pages.withColumn("resent", F.lit(False))
-    catch_up(warehouse, FULL_LEDGER.name, pages, lambda batch, number: merge_pages(warehouse.for_batch(number), batch))
+    """Keep the 82-column ledger current as settlement pages land or are resent, reading each page once."""
+    warehouse, landed_pages = Warehouse(spark, output_dir), ledger_pages(spark, data_dir)
+
+    def apply_batch(table: str, pages: DataFrame, batch_id: int) -> None:
+        with Load(Warehouse(spark, warehouse.root, f"{table}-batch-{batch_id}"), "stream_ledger_ingest") as load:
+            merge_pages(load, pages, landed_pages)
+
+    # Each table has a stream of its own, because a stream cannot gain a source that appears later.
+    for table, resent in page_tables(spark, data_dir).items():
+        pages = settlement_pages(stream_input(warehouse, data_dir, table, batches), resent)
+        catch_up(warehouse, f"ledger_from_{table}", pages, partial(apply_batch, table))
     return read_full_ledger(warehouse)

@@ -63,9 +63,9 @@ def read_cell(value, kind: str):
     return rounded if "decimal" in kind else int(rounded)
 
 
-def expected_ledger(data_dir: str, is_wanted, tables=("api_pages", "ledger_resends")) -> list[tuple]:
+def expected_ledger(data_dir: str, is_wanted) -> list[tuple]:
     lines = {}
-    for source, _, record in good_records(data_dir, feeds.LEDGER, tables):
+    for source, _, record in good_records(data_dir, feeds.LEDGER, ("api_pages", "ledger_resends")):
         line = {name: read_cell(record.get(name), kind) for name, kind in SENT_FIELDS.items()}
         key_is_lost = any(line[key] is None and record.get(key) not in (None, "") for key in LINE_KEY)
         if is_wanted(source) and not key_is_lost and len(source["account"]) <= 50:
@@ -89,8 +89,7 @@ def is_due(source: dict) -> bool:
 def test_the_full_ledger_holds_the_last_version_of_each_line(spark, data_dir, job, is_wanted):
     stored = job(spark, data_dir)
     assert stored.columns == list(LEDGER_COLUMNS) and len(stored.columns) == 82
-    tables = ["api_pages"] if job is stream_ledger_ingest else ["api_pages", "ledger_resends"]
-    assert_same_rows(tuples(stored), expected_ledger(data_dir, is_wanted, tables))
+    assert_same_rows(tuples(stored), expected_ledger(data_dir, is_wanted))
 
 
 def test_an_oversized_percent_is_reported_and_its_line_kept(spark, inputs, tmp_path):
