@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 _DIGITS = r"\A *([0-9]+) *\z"
 _DECIMAL = r"\A *(-?[0-9]+(?:[.,][0-9]+)?) *\z"
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DOTTED_DAY = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
+_PERCENT_SIGN = r"[ \u00a0]*% *\z"
 
 
 def parse_digits(text: Column | str, data_type: str = "bigint") -> Column:
@@ -18,6 +20,16 @@ def parse_number(text: Column | str, data_type: str) -> Column:
     return F.translate(F.regexp_extract(text, _DECIMAL, 1), ",", ".").try_cast(data_type)
 
 
+def parse_percent(text: Column | str, data_type: str) -> Column:
+    """A number of percent, with or without the sign: `12,5%` is 12.5."""
+    return parse_number(F.regexp_replace(text, _PERCENT_SIGN, ""), data_type)
+
+
+def parse_day(text: Column) -> Column:
+    """A date as spreadsheets save it: `2026-01-28`, with or without a time, or `28.01.2026`."""
+    return parse_local_time(F.regexp_replace(text, _DOTTED_DAY, "$3-$2-$1")).cast("date")
+
+
 def parse_local_time(text: Column) -> Column:
     """An ISO date or time as a wall-clock time. A zone offset is dropped, not converted."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("timestamp_ntz"))

@@ -5,22 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.defaults import OPEN_END
 from stallbook.functions.amounts import money, or_zero, sum_money
-from stallbook.functions.parsing import parse_local_time, parse_number, with_decimal_comma
+from stallbook.functions.parsing import with_decimal_comma
 from stallbook.operators.joins import broadcast_if_small
 from stallbook.operators.ranking import keep_best
-from stallbook.operators.shaping import all_present, require_columns, union_all
+from stallbook.operators.shaping import require_columns, union_all
 from stallbook.plans.catalog.articles import with_article
 from stallbook.plans.profit.books import ARTICLE_DAY, Books
+from stallbook.plans.profit.rate_screening import FAULTS, HEADERS, RATES, merge_workbooks
 from stallbook.plans.profit.rates import APPLIED_RATE, RATE_CARD
 from stallbook.session import checkpoint
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import read_upload
-from stallbook.sources.sheets import CSV_DIALECT, read_sheet
-
-RATES = ("fbo_individual_conditions", APPLIED_RATE)
-HEADERS = ("subject_name", "date_from", *RATES)
+from stallbook.sources.sheets import CSV_DIALECT
 
 _ENTRY = ["upload_no", *RATE_CARD.keys]
 
@@ -31,24 +28,18 @@ def rate_workbook_import(
     """Merge commission workbooks into the rate card, and show which rates each changes and what that reprices.
 
     `workbooks` are delimited files in the order of their upload. Without them, each upload of `rate_sheet` is
-    exported as such a file first. Columns are found by header, rates may have a decimal comma, and a file's last
-    row for a category and start date wins. Rows without a valid key are set aside.
+    exported as such a file first. Rows are read and judged as by `screen_rate_workbooks`, and a file's last sound
+    row for a category and start date is its entry.
 
     An entry's `action` is `new`, `same` or `changed`. It reprices the orders that fall under it just after its
     workbook and had another rate just before.
     """
     warehouse = Warehouse(spark, output_dir)
     files = dict(enumerate(workbooks, 1)) if workbooks else _export_uploads(warehouse, data_dir)
-    rows = checkpoint(_read_workbooks(spark, files))
-    is_valid = all_present(*RATE_CARD.keys) & (RATE_CARD.misfits(rows) == "")
-    warehouse.set_aside("rate_workbooks", rows.where(~is_valid))
-    entries = keep_best(rows.where(is_valid), _ENTRY, [F.desc("row_no")]).select(*_ENTRY, *RATES)
-
     # The card as it stands is like one more workbook, whose null number sorts before all others.
-    card = warehouse.table(RATE_CARD)
-    history = checkpoint(union_all(entries, card.read().drop("date_to")))
-    latest = keep_best(entries, RATE_CARD.keys, [F.desc("upload_no")])
-    card.upsert_distinct(latest.withColumn("date_to", F.lit(OPEN_END)))
+    card = checkpoint(warehouse.table(RATE_CARD).read().drop("date_to"))
+    sound = merge_workbooks(warehouse, files).where(~F.col("state").isin(*FAULTS))
+    history = checkpoint(union_all(keep_best(sound, _ENTRY, [F.desc("line_no")]).select(*_ENTRY, *RATES), card))
 
     before = F.lag(F.struct(*RATES)).over(Window.partitionBy(*RATE_CARD.keys).orderBy("upload_no"))
     action = F.when(before.isNull(), "new").when(before == F.struct(*RATES), "same").otherwise("changed")
@@ -70,17 +61,6 @@ def _export_uploads(warehouse: Warehouse, data_dir: str) -> dict[int, str]:
     return files
 
 
-def _read_workbooks(spark: SparkSession, files: dict[int, str]) -> DataFrame:
-    no_rows = spark.range(0).select(F.col("id").alias("row_no"), F.lit(0).alias("upload_no"))
-    sheets = (
-        read_sheet(spark, path, dict(zip(HEADERS, HEADERS))).withColumn("upload_no", F.lit(upload_no))
-        for upload_no, path in files.items()
-    )
-    cells = union_all(no_rows.withColumns(dict.fromkeys(HEADERS, F.lit(""))), *sheets)
-    typed = {name: parse_number(name, RATE_CARD.types[name]) for name in RATES}
-    return cells.withColumns({**typed, "date_from": parse_local_time(F.col("date_from")).cast("date")})
-
-
 def _repriced(history: DataFrame, books: Books) -> DataFrame:
     """Follow each category and order day through the workbooks. Orders are summed to that grain first."""
     products = books.dated("mp_orders").groupBy(*ARTICLE_DAY).agg(

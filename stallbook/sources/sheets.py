@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.ordered import number_rows
 from stallbook.operators.shaping import require_columns
+from stallbook.session import first_bytes, is_file, list_paths
+from stallbook.sources.dialects import LEGACY_ENCODING, detect_dialect
 
 # The dialect that spreadsheets use. Spaces, quotes, backslashes and line breaks inside cells are data.
 CSV_DIALECT = {
@@ -20,29 +22,48 @@ CSV_DIALECT = {
 # With a null marker that no cell holds, a quoted empty cell stays empty text and a bare one is null.
 CSV_READING = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\x00null"}
 
+# The header row must lie within this many bytes.
+HEAD_BYTES = 1 << 16
+
+# Spark does not know the legacy encoding, so such a file is read as this one and its upper half is translated.
+_BYTE_FOR_BYTE = "ISO-8859-1"
+_UPPER_HALF = bytes(range(128, 256))
+
 
 def read_sheet(
-    spark: SparkSession, path: str, headers: Mapping[str, str], header_row: int = 1, line_end: str = "\n"
+    spark: SparkSession, path: str, headers: Mapping[str, str], header_row: int = 1, numbered_by: str | None = "row_no"
 ) -> DataFrame:
     """The data rows of a sheet as text, with their `row_no`. Empty cells are null.
 
-    `headers` maps each wanted column to its header, wherever that stands; a missing header raises. If the
-    export has no `row_no` column, rows are numbered as they lie in the files. An export in several files
-    repeats the header row in each.
+    `headers` maps each wanted column to its header, wherever that stands; a missing header raises. Delimiter, line
+    ends and encoding are detected. Unless the export has a column `numbered_by`, rows are numbered as they lie in
+    the files. An export in a folder of several files has one dialect and repeats the header row in each.
     """
-    grid = spark.read.options(**{**CSV_READING, "lineSep": line_end}).csv(path)
-    top_rows = grid.head(header_row)
-    titles = top_rows[-1] if len(top_rows) == header_row else ()
-    column_of = {title: column for column, title in reversed(list(zip(grid.columns, titles)))}
-    require_columns(column_of, headers.values(), f"The sheet {path}")
-
-    if "row_no" in column_of:
-        numbered = grid.withColumn("row_no", F.col(column_of["row_no"]).try_cast("bigint"))
+    files = [str(path)] if is_file(spark, str(path)) else list_paths(spark, f"{path}/[^_.]*")
+    if not files:
+        raise FileNotFoundError(f"There is no sheet at {path}")
+    dialect = detect_dialect(first_bytes(spark, files[0], HEAD_BYTES), headers.values(), header_row)
+    require_columns(dialect.titles, headers.values(), f"The sheet {path}")
+
+    is_legacy = dialect.encoding == LEGACY_ENCODING
+    columns = [f"_c{place}" for place in range(len(dialect.titles))]
+    reader = spark.read.schema(", ".join(f"{column} string" for column in columns)).options(**CSV_READING)
+    encoding = _BYTE_FOR_BYTE if is_legacy else dialect.encoding
+    grid = reader.csv(files, sep=dialect.delimiter, lineSep=dialect.line_end, encoding=encoding)
+    place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+    grid = grid.withColumns(place | {column: _from_legacy(column) for column in columns if is_legacy})
+
+    column_of = {title: column for column, title in reversed(list(zip(columns, dialect.titles)))}
+    if numbered_by in column_of:
+        numbered = grid.withColumn("row_no", F.col(column_of[numbered_by]).try_cast("bigint"))
         data = numbered.where(F.col("row_no").isNotNull())
     else:
-        place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-        is_header = F.array(*grid.columns) == F.array(*(F.lit(title).cast("string") for title in titles))
-        numbered = number_rows(grid.withColumns(place).where(~is_header), list(place))
+        is_header = F.array(*(F.coalesce(column, F.lit("")) for column in columns)) == F.lit(dialect.titles)
+        numbered = number_rows(grid.where(~is_header), list(place))
         data = numbered.withColumn("row_no", F.col("row_no") + 1).where(F.col("row_no") > header_row)
     cells = (F.nullif(column_of[header], F.lit("")).alias(name) for name, header in headers.items())
     return data.select("row_no", *cells)
+
+
+def _from_legacy(column: str) -> Column:
+    return F.translate(column, _UPPER_HALF.decode(_BYTE_FOR_BYTE), _UPPER_HALF.decode(LEGACY_ENCODING, "replace"))

@@ -85,10 +85,10 @@ def test_a_json_dump_becomes_a_table(spark, tmp_path):
 def test_sheet_columns_are_found_by_header_below_a_title(spark, tmp_path):
     export = tmp_path / "sheet.csv"
     export.write_bytes('Title,,\r\nНДС,other,Артикул\r\n20,x,7\r\n,,\r\n"",y,"a\nb"\r\n'.encode())
-    sheet = read_sheet(spark, str(export), {"article": "Артикул", "vat": "НДС"}, header_row=2, line_end="\r\n")
+    sheet = read_sheet(spark, str(export), {"article": "Артикул", "vat": "НДС"}, header_row=2)
     assert tuples(sheet) == [(3, "7", "20"), (4, None, None), (5, "a\nb", None)]
     with pytest.raises(ValueError, match="Цена"):
-        read_sheet(spark, str(export), {"price": "Цена"}, header_row=2, line_end="\r\n")
+        read_sheet(spark, str(export), {"price": "Цена"}, header_row=2)
 
 
 @pytest.mark.parametrize("split_by", ["id", "day"])
