@@ -9,10 +9,16 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from stallbook.jobs import JOBS
+from stallbook.plans.ledger.load import look_up_ledger_lines
+from stallbook.plans.ledger.repair import repair_ledger
+from stallbook.plans.orders.evidence import look_up_orders
+from stallbook.plans.profit.rate_screening import screen_rate_workbooks
 from stallbook.session import build_session, temporary_tables
 from stallbook.sources.files import pack_landed_files, read_json_dump
 
-COMMANDS = JOBS | {tool.__name__: tool for tool in (pack_landed_files, read_json_dump)}
+# Unlike a job, a tool needs more than the input folder: files to read, or an output folder that is already filled.
+TOOLS = (pack_landed_files, read_json_dump, repair_ledger, screen_rate_workbooks, look_up_orders, look_up_ledger_lines)
+COMMANDS = JOBS | {tool.__name__: tool for tool in TOOLS}
 
 # A scheduled job must never fall back on the library's default day or on a throwaway folder.
 _REQUIRED = ("data_dir", "output_dir", "as_of", "refreshed_at")
@@ -23,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, master, save_to, show = (arguments.pop(name) for name in ("job", "master", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stallbook").setLevel(logging.INFO)
     spark = build_session(master)
     with temporary_tables(spark):
         result = COMMANDS[job](spark, **arguments)

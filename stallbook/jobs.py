@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stallbook.plans.ads.campaigns import ad_stats_daily, campaign_registry, campaign_request_batches
+from stallbook.plans.ads.placements import ad_placement_load
 from stallbook.plans.ads.spend import (
     ad_campaign_performance,
     ad_spend_split_by_campaign,
@@ -67,6 +68,8 @@ from stallbook.plans.operations.accounts import account_spelling_audit
 from stallbook.plans.operations.adhoc import adhoc_sql_report
 from stallbook.plans.operations.landing import landed_page_audit, reload_coverage
 from stallbook.plans.operations.nightly import nightly_run
+from stallbook.plans.operations.totals import load_control_totals
+from stallbook.plans.orders.evidence import order_evidence_lookup, stored_sales_with_order_date
 from stallbook.plans.orders.reports import (
     buyout_cohorts,
     order_lifecycle,
@@ -77,6 +80,7 @@ from stallbook.plans.orders.supplies import supply_lookup, supply_order_counts
 from stallbook.plans.profit.category_rate import pnl_category_rate, pnl_effective_rate
 from stallbook.plans.profit.comparison import pnl_model_reconciliation
 from stallbook.plans.profit.costs import cost_price_periods, database_daily_cost
+from stallbook.plans.profit.daily_close import pnl_daily_close
 from stallbook.plans.profit.exports import pnl_export, pnl_history_append, pnl_models_publish
 from stallbook.plans.profit.flat_rate import pnl_flat_rate
 from stallbook.plans.profit.mart import pnl_from_mart
@@ -97,6 +101,7 @@ _JOBS = (
     campaign_request_batches,
     ad_stats_daily,
     campaign_registry,
+    ad_placement_load,
     ad_spend_split_by_day,
     ad_spend_split_by_campaign,
     product_ad_share,
@@ -160,12 +165,15 @@ _JOBS = (
     landed_page_audit,
     reload_coverage,
     nightly_run,
+    load_control_totals,
     sales_with_order_date,
     sales_cost_carried_forward,
     order_lifecycle,
     buyout_cohorts,
     supply_order_counts,
     supply_lookup,
+    order_evidence_lookup,
+    stored_sales_with_order_date,
     pnl_category_rate,
     pnl_effective_rate,
     pnl_model_reconciliation,
@@ -177,6 +185,7 @@ _JOBS = (
     pnl_history_append,
     pnl_models_publish,
     product_mart_build,
+    pnl_daily_close,
     rate_card_load,
     rate_workbook_import,
     product_unit_economics,

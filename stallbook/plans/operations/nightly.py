@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
+from stallbook.plans.ads.placements import ad_placement_load
 from stallbook.plans.catalog.unit_sheet import vat_enrichment
 from stallbook.plans.funnel.loads import funnel_daily_load, funnel_monthly_load
 from stallbook.plans.funnel.reports import funnel_family_rollup
@@ -16,6 +17,7 @@ from stallbook.plans.ledger.close import ledger_weekly_close
 from stallbook.plans.ledger.load import ledger_weekly_load
 from stallbook.plans.ledger.payout import payout_by_account
 from stallbook.plans.ledger.summaries import ledger_summaries_refresh
+from stallbook.plans.profit.daily_close import pnl_daily_close
 from stallbook.plans.profit.exports import pnl_export
 from stallbook.plans.profit.mart import pnl_from_mart
 from stallbook.session import list_paths, run_side_by_side
@@ -30,8 +32,10 @@ CHAINS: tuple[tuple[Job, ...], ...] = (
     (ledger_weekly_load, ledger_weekly_close, ledger_summaries_refresh, payout_by_account),
     (pnl_from_mart, pnl_export),
     (vat_enrichment,),
+    (ad_placement_load,),
+    (pnl_daily_close,),
 )
-ONLY_BY_NAME = (ledger_weekly_close, ledger_summaries_refresh)
+ONLY_BY_NAME = (ledger_weekly_close, ledger_summaries_refresh, ad_placement_load, pnl_daily_close)
 
 
 class Journal:

@@ -21,8 +21,17 @@ BUYOUT_HORIZONS = (3, 7, 14)
 def sales_with_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale or return with the earliest date of its order and the days between the two."""
     sales, orders = read_inputs(spark, data_dir, "mp_sales", "mp_orders")
-    ordered = orders.where(has_order_id()).groupBy("srid").agg(F.min("date").alias("order_date"))
-    return lookup(sales, ordered, ["srid"]).select(
+    return with_order_lag(lookup(sales, first_order_dates(orders), ["srid"]))
+
+
+def first_order_dates(orders: DataFrame) -> DataFrame:
+    """The earliest date of each order line, as `order_date`."""
+    return orders.where(has_order_id()).groupBy("srid").agg(F.min("date").alias("order_date"))
+
+
+def with_order_lag(sales: DataFrame) -> DataFrame:
+    """Sales that have their `order_date`, with the buyout flag and the days since the order."""
+    return sales.select(
         "srid",
         "article_id",
         "date",

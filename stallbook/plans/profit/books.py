@@ -1,6 +1,7 @@
 """The inputs and stored layouts of the profit models."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,16 +27,21 @@ PNL_MEASURES = (
 class Books:
     """The input tables, with the dated ones limited to a period if there is one.
 
-    The date is part of every grouping and join of the models, so one plan covers any number of days.
+    The date is part of every grouping and join of the models, so one plan covers any number of days. With
+    `loaded_before`, the books know only the orders and sales that had arrived before that day.
     """
 
     spark: SparkSession
     data_dir: str
     period: Period | None = None
+    loaded_before: date | None = None
 
     def whole_table(self, name: str) -> DataFrame:
         """An input table, whatever its dates."""
-        return read_input(self.spark, self.data_dir, name)
+        rows = read_input(self.spark, self.data_dir, name)
+        if self.loaded_before and "loaded_at" in rows.columns:
+            return rows.where(f"loaded_at < TIMESTAMP_NTZ '{self.loaded_before}'")
+        return rows
 
     def dated(self, name: str) -> DataFrame:
         """The rows of an input table that have a date in the period."""

@@ -1,8 +1,9 @@
 """Profit and loss summed from the product-by-day mart."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF, MISSING_TEXT
@@ -18,8 +19,6 @@ _SUMMED_AMOUNTS = {
     "sales_sum": "sales_sum",
     "profit_by_ind_cond_orders": "profit_by_cond_orders",
     "profit_by_ind_cond_sales": "profit_by_cond_sales",
-    "adv_spend": "adv_spend",
-    "bonuses": "bonuses",
     "general_profit_orders": "profit_by_orders",
 }
 
@@ -27,15 +26,22 @@ _SUMMED_AMOUNTS = {
 def mart_pnl(books: Books) -> DataFrame:
     """The mart's own estimates per assigned account and day."""
     assigned = books.dated("product_days").where(F.col("account") != MISSING_TEXT)
-    measures = assigned.groupBy(*ACCOUNT_DAY).agg(
-        *(sum_money(source).alias(measure) for measure, source in _SUMMED_AMOUNTS.items()),
-        F.sum("orders_count").alias("order_count"),
-        F.sum("sales_count").alias("sales_count"),
-        F.sum(F.col("orders_count") * F.col("purchase_price")).alias("cost_price_orders"),
-        F.sum(F.col("sales_count") * F.col("purchase_price")).alias("cost_price_sales"),
-        (sum_money("profit_by_cond_sales") - sum_money("adv_spend")).alias("profit_cond_sales_minus_adv_spend"),
-    )
-    return finished(measures)
+    sums = (measure.alias(name) for name, measure in mart_measures().items())
+    return finished(assigned.groupBy(*ACCOUNT_DAY).agg(*sums))
+
+
+def mart_measures(sum_ads: Callable[[str], Column] = sum_money) -> dict[str, Column]:
+    """Aggregates over the rows of a mart: the measures of profit and loss, unrounded."""
+    return {
+        **{measure: sum_money(source) for measure, source in _SUMMED_AMOUNTS.items()},
+        "adv_spend": sum_ads("adv_spend"),
+        "bonuses": sum_ads("bonuses"),
+        "order_count": F.sum("orders_count"),
+        "sales_count": F.sum("sales_count"),
+        "cost_price_orders": F.sum(F.col("orders_count") * F.col("purchase_price")),
+        "cost_price_sales": F.sum(F.col("sales_count") * F.col("purchase_price")),
+        "profit_cond_sales_minus_adv_spend": sum_money("profit_by_cond_sales") - sum_ads("adv_spend"),
+    }
 
 
 def pnl_from_mart(

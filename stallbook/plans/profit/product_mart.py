@@ -58,10 +58,17 @@ def product_mart_build(
     A charge is split equally among the products that its campaign showed that day. Orders, sales and charges
     that reach no product and day are summed under `rejects/product_mart`.
     """
-    warehouse, period = Warehouse(spark, output_dir, f"{first_day}_{last_day}"), Period(first_day, last_day)
-    books = Books(spark, data_dir, period)
+    warehouse = Warehouse(spark, output_dir)
+    rebuild_mart(warehouse, Books(spark, data_dir, Period(first_day, last_day)), tax_percent)
+    return warehouse.table(PRODUCT_MART).read()
+
+
+def rebuild_mart(warehouse: Warehouse, books: Books, tax_percent: Decimal = TAX_PERCENT) -> DataFrame:
+    """Replace the days of the books' period in the stored mart, and return just those as read back."""
+    first_day, last_day = books.period
     activity = checkpoint(_activity(books))
-    warehouse.set_aside(PRODUCT_MART.name, activity.where(~all_present(*ARTICLE_DAY)))
+    rejects = Warehouse(warehouse.spark, warehouse.root, f"{first_day}_{last_day}")
+    rejects.set_aside(PRODUCT_MART.name, activity.where(~all_present(*ARTICLE_DAY)))
 
     days = with_article(activity.where(all_present(*ARTICLE_DAY)), books.whole_table("articles"))
     costed = with_same_day_cost(days, books.dated("cost_price")).withColumnRenamed("cost", "purchase_price")
@@ -78,8 +85,12 @@ def product_mart_build(
         }
     )
     mart = warehouse.table(PRODUCT_MART)
-    mart.replace(rows, [day for day in mart.shards() if first_day <= date.fromisoformat(day) <= last_day])
-    return mart.read()
+
+    def stored_days() -> list[str]:
+        return [day for day in mart.shards() if first_day <= date.fromisoformat(day) <= last_day]
+
+    mart.replace(rows, stored_days())
+    return mart.read(stored_days())
 
 
 def _activity(books: Books) -> DataFrame:

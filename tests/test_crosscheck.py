@@ -12,7 +12,12 @@ from stallbook.session import checkpoint
 from tests.helpers import assert_matches_sql
 
 # These jobs report on a fixed list of things, so they have rows even when the inputs have none.
-ROWS_WITHOUT_INPUT = {"ledger_schema_drift": 81, "ledger_summaries_refresh": 3, "nightly_run": 8}
+ROWS_WITHOUT_INPUT = {
+    "ledger_schema_drift": 81,
+    "ledger_summaries_refresh": 3,
+    "load_control_totals": 5,
+    "nightly_run": 8,
+}
 
 # As on a cluster, where nothing is small enough to be broadcast unasked.
 NO_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold", "-1"
