@@ -7,10 +7,14 @@ and sampling a few positions of the embedding is a locality-sensitive hash.
 
 The coins repeat every PERIOD steps. One walk along a text therefore holds, from every PERIOD-th step on, the
 embedding of the window that starts there. An item is embedded from each offset at which such a window may start.
+
+A short item has few windows, which one edit may all spoil. It is therefore cut into one piece more than it may
+have edits, and each piece gets the largest window that fits it for every step at which a walk may enter it. Such
+windows start more often than once per period, and one of them always survives.
 """
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -21,7 +25,10 @@ PERIOD = 32
 # An item gets the largest window that leaves SLACK characters for the first window start to fall into.
 WINDOWS = (32, 64, 128, 256)
 SLACK = 24
-MIN_ITEM_CHARS = WINDOWS[0] + SLACK
+SHORT_ITEM_CHARS = WINDOWS[0] + SLACK - 1
+
+# The steps of a piece's window, and how many steps apart such windows start.
+PIECE_WINDOWS = {24: 8, 16: 4, 12: 4, 8: 2, 4: 1, 2: 1, 1: 1}
 
 # A walk takes two steps per character on average; with a few less it stays inside its window.
 STEPS_PER_CHARACTER = 1.75
@@ -29,9 +36,9 @@ HASHES_PER_WALK = 4
 SAMPLES_PER_HASH = 10
 MAX_WALKS = 64
 
-# Recall is measured on this many edited copies. A longer item only has more windows to be found by.
+# Recall is measured on about this many edited copies of whole items, or on fewer that have this many characters.
 CALIBRATION_COPIES = 1000
-CALIBRATION_CHARS = 2000
+CALIBRATION_CHARS = 2_000_000
 
 # Texts are cut into lanes, and many lanes are walked side by side.
 LANE_CHARS = 2048
@@ -48,44 +55,90 @@ def to_symbols(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def cut_into_pieces(item: str, budget: int) -> list[str]:
+    """One piece more than the item may have edits, so that every copy holds one of them verbatim."""
+    cuts = [len(item) * number // (budget + 1) for number in range(budget + 2)]
+    return [item[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
+class Families:
+    """The sets of items that share a hash, numbered. A passage common to many items then makes one hit, not many."""
+
+    def __init__(self, items: int):
+        self.members = list(np.arange(items)[:, None])
+        self._numbers: dict[bytes, int] = {}
+
+    def number_of(self, items: np.ndarray) -> int:
+        """The family of several ascending items. A single item's family has that item's own number."""
+        number = self._numbers.setdefault(items.tobytes(), len(self.members))
+        if number == len(self.members):
+            self.members.append(items.copy())
+        return number
+
+
 class Walk:
     """One random embedding, and the hashes of the items under it."""
 
-    def __init__(self, symbols: np.ndarray, bounds: np.ndarray, generator: np.random.Generator):
+    def __init__(self, families: Families, generator: np.random.Generator):
+        self.families, self.generator = families, generator
         self.coins = generator.integers(0, 2, (PERIOD, 256))
         self.coins[:, _END] = 0
+        self.tables: list[_HashTable] = []
+
+    def add_items(self, texts: Sequence[str], numbers: np.ndarray) -> None:
+        """Hash the window at every offset of items that are not short."""
+        symbols, bounds = _from_strings(texts)
         lengths = np.diff(bounds) - 1
         window_of = np.array(WINDOWS)[np.searchsorted(WINDOWS, lengths - SLACK, side="right") - 1]
-        self.steps = int(window_of.max() * STEPS_PER_CHARACTER)
-        self.tables = []
         for window in np.unique(window_of):
             offsets = bounds_of(np.where(window_of == window, lengths - window // 2, 0))
             items, steps = owners(offsets), int(window * STEPS_PER_CHARACTER)
-            samples = np.sort([generator.permutation(steps)[:SAMPLES_PER_HASH] for _ in range(HASHES_PER_WALK)])
+            samples = np.array([self._sample(steps) for _ in range(HASHES_PER_WALK)])
             lanes = np.array_split(bounds[items] + places(offsets), len(items) // LANES_AT_ONCE + 1)
             seen = np.concatenate([self._embed(symbols, starts, steps)[samples] for starts in lanes], axis=2)
             for sampled, rows in zip(samples, seen):
                 inside = rows[-1] != _END
-                self.tables.append(_HashTable(sampled, _keys(rows)[inside], items[inside]))
+                self._add_table(sampled, PERIOD, _keys(rows)[inside], numbers[items[inside]])
+
+    def add_pieces(self, pieces: Sequence[str], numbers: np.ndarray) -> None:
+        """Hash one window of each piece, under its item's number, for every step of the period."""
+        symbols, bounds = _from_strings(pieces)
+        longest = max(map(sum, PIECE_WINDOWS.items()))
+        seen = np.array([self._embed(symbols, bounds[:-1].copy(), longest, entry) for entry in range(PERIOD)])
+        steps_inside = np.count_nonzero(seen != _END, axis=1)
+        for steps, stride in PIECE_WINDOWS.items():
+            waits, sampled = -np.arange(PERIOD) % stride, self._sample(steps)
+            entries, fitting = np.nonzero(waits[:, None] + steps <= steps_inside)
+            steps_inside[entries, fitting] = 0
+            keys = _keys([seen[entries, waits[entries] + step, fitting] for step in sampled])
+            self._add_table(sampled, stride, keys, numbers[fitting])
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of `(item, position)` for the windows of these lanes that hash like an item."""
-        pointers, window_starts, periods = starts.copy(), [], []
+        """Rows of `(family, position)` for the periods of these lanes in which a window hashes like an item."""
+        pointers, period_starts, periods = starts.copy(), [], []
         while (pointers < ends).any():
-            window_starts.append(pointers.copy())
+            period_starts.append(pointers.copy())
             periods.append(self._embed(symbols, pointers, PERIOD))
-        embedded = np.concatenate([*periods, self._embed(symbols, pointers, self.steps)])
-        window_starts = np.array(window_starts)
-        in_lane = (window_starts < ends).ravel()
+        last_steps = self._embed(symbols, pointers, max(table.sampled[-1] for table in self.tables))
+        embedded, period_starts = np.concatenate([*periods, last_steps]), np.array(period_starts)
+        in_lane = (period_starts < ends).ravel()
         for table in self.tables:
-            keys = _keys([embedded[step::PERIOD][: len(periods)] for step in table.sampled])
-            windows, items = table.find(keys.ravel())
-            yield np.column_stack([items, window_starts.ravel()[windows]])[in_lane[windows]]
+            for first_step in range(0, PERIOD, table.stride):
+                keys = _keys([embedded[first_step + step :: PERIOD][: len(periods)] for step in table.sampled])
+                windows, families = table.find(keys.ravel())
+                yield np.column_stack([families, period_starts.ravel()[windows]])[in_lane[windows]]
+
+    def _sample(self, steps: int) -> np.ndarray:
+        return np.sort(self.generator.permutation(steps)[:SAMPLES_PER_HASH])
 
-    def _embed(self, symbols: np.ndarray, pointers: np.ndarray, steps: int) -> np.ndarray:
+    def _add_table(self, sampled: np.ndarray, stride: int, keys: np.ndarray, items: np.ndarray) -> None:
+        if len(keys):
+            self.tables.append(_HashTable(sampled, stride, keys, items, self.families))
+
+    def _embed(self, symbols: np.ndarray, pointers: np.ndarray, steps: int, first_step: int = 0) -> np.ndarray:
         """Advance all `pointers`, in place, and return what they saw, one row per step."""
         embedded = np.empty((steps, len(pointers)), np.uint8)
-        for step, seen in enumerate(embedded):
+        for step, seen in enumerate(embedded, first_step):
             symbols.take(pointers, out=seen, mode="clip")
             pointers += self.coins[step % PERIOD].take(seen, mode="clip")
         return embedded
@@ -95,51 +148,61 @@ class WalkIndex:
     """As many walks as it takes to find `target_recall` of the copies that use up their item's edit budget.
 
     `recall` is measured on such copies of the items themselves, with the edits at random places. That is the
-    hard case: fewer edits, or edits that lie together as in a replaced word, are found more often.
+    hard case: fewer edits, or edits that lie together as in a replaced word, are found more often. Short items
+    are all found by the first walk, and count only if there are no others.
     """
 
-    def __init__(self, items: Mapping[int, str], budgets: Sequence[int], target_recall: float, seed: int):
-        self.numbers = np.array(list(items))
+    def __init__(self, items: Sequence[str], budgets: Sequence[int], target_recall: float, seed: int):
         chance, generator = random.Random(seed), np.random.default_rng(seed)
-        originals = generator.integers(0, len(items), CALIBRATION_COPIES)
-        copies = _from_strings([_edited(items[one], budgets[one], chance) for one in self.numbers[originals]])
-        indexed = _from_strings(list(items.values()))
-
-        self.walks, found = [], np.zeros(CALIBRATION_COPIES, bool)
-        while found.mean() < target_recall:
+        lengths = np.array(list(map(len, items)))
+        short, long = np.flatnonzero(lengths <= SHORT_ITEM_CHARS), np.flatnonzero(lengths > SHORT_ITEM_CHARS)
+        tested = generator.permutation(long if len(long) else short)[:CALIBRATION_COPIES]
+        repeats = np.maximum(np.minimum(CALIBRATION_CHARS // lengths[tested], CALIBRATION_COPIES) // len(tested), 1)
+        originals, weights = np.repeat(tested, repeats), np.repeat(1 / repeats, repeats)
+        copies = _from_strings([_edited(items[one], budgets[one], chance) for one in originals])
+
+        self.families, self.walks, self.recall = Families(len(items)), [], 0.0
+        found = np.zeros(len(originals), bool)
+        while self.recall < target_recall:
             if len(self.walks) == MAX_WALKS:
-                raise ValueError(f"{MAX_WALKS} walks reach a recall of {found.mean():.2f} only; allow fewer edits")
-            self.walks.append(Walk(*indexed, generator))
-            copy, item, _ = _search(self.walks[-1:], *copies)
-            found[copy[originals[copy] == item]] = True
-        self.recall = float(found.mean())
-
-    def candidates(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The `(text, item, position)` of each window that may lie in a copy of that item."""
-        texts, items, positions = _search(self.walks, symbols, bounds)
-        return zip(texts.tolist(), self.numbers[items].tolist(), positions.tolist())
+                raise ValueError(f"{MAX_WALKS} walks reach a recall of {self.recall:.2f} only; allow fewer edits")
+            walk = Walk(self.families, generator)
+            walk.add_items([items[one] for one in long], long)
+            if not self.walks:
+                pieces = [piece for one in short for piece in cut_into_pieces(items[one], budgets[one])]
+                walk.add_pieces(pieces, np.repeat(short, np.array(budgets)[short] + 1))
+            self.walks.append(walk)
+            for copy, family, _ in _search([walk], *copies):
+                found[copy] |= originals[copy] in self.families.members[family]
+            self.recall = float(np.average(found, weights=weights))
+
+    def candidates(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of `(text, family, position)`, by text. A copy may cover one of the next PERIOD characters."""
+        return _search(self.walks, symbols, bounds)
 
 
 class _HashTable:
-    """The items by their symbols at the `sampled` steps. A bitmap turns most other keys away."""
+    """The families by their symbols at the `sampled` steps of a window. A bitmap turns most other keys away."""
 
-    def __init__(self, sampled: np.ndarray, keys: np.ndarray, items: np.ndarray):
-        order = np.argsort(keys, kind="stable")
+    def __init__(self, sampled: np.ndarray, stride: int, keys: np.ndarray, items: np.ndarray, families: Families):
+        order = np.lexsort((items, keys))
         keys, items = keys[order], items[order]
         is_new = (np.diff(items, prepend=-1) != 0) | (keys != np.roll(keys, 1))
-        self.sampled, self.keys, self.items = sampled, keys[is_new], items[is_new].astype(np.int32)
+        self.keys, firsts, sizes = np.unique(keys[is_new], return_index=True, return_counts=True)
+        items = items[is_new]
+        self.sampled, self.stride, self.families = sampled, stride, items[firsts].astype(np.int32)
+        for shared in np.flatnonzero(sizes > 1):
+            self.families[shared] = families.number_of(items[firsts[shared] : firsts[shared] + sizes[shared]])
         self.shift = 64 - max(16, len(self.keys).bit_length() + 4)
         self.occupied = np.zeros(1 << 64 - self.shift, bool)
         self.occupied[self.keys >> self.shift] = True
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a position in `keys` and an item that has this key."""
+        """The positions in `keys` of those that items have, and the family of each."""
         asked = np.flatnonzero(self.occupied.take((keys >> self.shift).view(np.int64), mode="clip"))
-        first = np.searchsorted(self.keys, keys[asked])
-        present = self.keys.take(first, mode="clip") == keys[asked]
-        asked, first = asked[present], first[present]
-        matches = bounds_of(np.searchsorted(self.keys, keys[asked], side="right") - first)
-        return asked[owners(matches)], self.items[first[owners(matches)] + places(matches)]
+        found = np.searchsorted(self.keys, keys[asked])
+        present = self.keys.take(found, mode="clip") == keys[asked]
+        return asked[present], self.families[found[present]]
 
 
 def _keys(samples: Sequence[np.ndarray]) -> np.ndarray:
@@ -156,21 +219,22 @@ def _keys(samples: Sequence[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def _search(walks: Sequence[Walk], symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _search(walks: Sequence[Walk], symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Lanes depend on their own text alone, so a text has the same candidates wherever it is stored."""
     lane_bounds = bounds_of(-(-(np.diff(bounds) - 1) // LANE_CHARS))
     text_of_lane = owners(lane_bounds)
     starts = bounds[text_of_lane] + places(lane_bounds) * LANE_CHARS
-    ends = np.minimum(starts + LANE_CHARS, bounds[text_of_lane + 1] - 1)
+    # Lanes overlap, so that the one that enters a piece also reaches the start of its window.
+    ends = np.minimum(starts + LANE_CHARS + max(PIECE_WINDOWS.values()), bounds[text_of_lane + 1] - 1)
     hits = [np.empty((0, 2), np.int64)]
     by_length = np.argsort(starts - ends, kind="stable")
     for first in range(0, len(by_length), LANES_AT_ONCE):
         lanes = np.sort(by_length[first : first + LANES_AT_ONCE])
         for walk in walks:
             hits.extend(walk.collisions(symbols, starts[lanes], ends[lanes]))
-    items, positions = np.concatenate(hits).T
+    families, positions = np.concatenate(hits).T
     texts = np.searchsorted(bounds, positions, side="right") - 1
-    return texts, items, positions - bounds[texts]
+    return np.column_stack([texts, families, positions - bounds[texts]])[np.argsort(texts)]
 
 
 def _from_strings(texts: Sequence[str]) -> Ragged:
@@ -180,8 +244,8 @@ def _from_strings(texts: Sequence[str]) -> Ragged:
 
 def _edited(item: str, edits: int, chance: random.Random) -> str:
     """The item with random insertions, substitutions and deletions, amid other characters."""
-    copy = list(item[:CALIBRATION_CHARS])
-    for _ in range(edits * len(copy) // len(item)):
+    copy = list(item)
+    for _ in range(edits):
         place, (removed, added) = chance.randrange(len(copy)), chance.choice([(0, 1), (1, 1), (1, 0)])
         copy[place : place + removed] = chance.choices(item, k=added)
     return "".join([*chance.choices(item, k=chance.randrange(2 * PERIOD)), *copy, *chance.choices(item, k=PERIOD)])

@@ -1,18 +1,16 @@
 """Benchmark decontamination: documents that hold a benchmark item, verbatim or lightly edited."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import SLAB_BYTES, WHOLE_BATCH, Columns, map_slabs
-from stallbook.llm.cgk import MIN_ITEM_CHARS, WalkIndex, to_symbols
+from stallbook.llm.cgk import PERIOD, WalkIndex, cut_into_pieces, to_symbols
 from stallbook.llm.corpus import store, text_of, texts_by_id
 from stallbook.llm.text_arrays import Ragged, bounds_of, plain_characters
 
@@ -21,13 +19,15 @@ LEAKS = "doc_id long, item_id long, edit_distance int, item_chars int"
 # Letters, marks and numbers.
 _WORD_CATEGORIES = "LMN"
 
+_GRAM_CHARS = 4
+_GRAM_BITS = 16
+
 
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     max_edit_rate: float = 0.05,
     target_recall: float = 0.95,
-    min_item_chars: int = 20,
     block_chars: int = 400_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -37,88 +37,114 @@ def find_leaks(
     digits. An item is in a document if some stretch of it is at most ⌊`max_edit_rate` × `item_chars`⌋ edits away.
     Every row is verified, and `target_recall` of the copies at that very limit are found (see `WalkIndex`).
 
-    Items under `min_item_chars`, null and empty ones included, would match innocent text and are ignored.
-    Items with equal text or a null id are each reported, and repeated item rows once. Null and empty documents
-    are clean, and long ones are searched whole. Null and repeated document ids, extra columns and empty tables
-    follow the rules of `corpus`.
+    Every item that has a letter or digit is searched, however short; `item_chars` lets the caller discount those
+    that innocent text may hold by chance. Items with equal text or a null id are each reported, and repeated item
+    rows once. Null and empty documents are clean, and long ones are searched whole. Null and repeated document
+    ids, extra columns and empty tables follow the rules of `corpus`.
 
     The items are indexed and broadcast in blocks of about `block_chars` characters. Each block takes one pass
     over the documents, which are never shuffled.
     """
-    if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1 and min_item_chars > 0):
-        raise ValueError("Expected 0 <= max_edit_rate < 0.5, 0 < target_recall <= 1 and min_item_chars > 0")
+    if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1):
+        raise ValueError("Expected 0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1")
     texts = texts_by_id(docs)
     items = items.select(F.col("item_id").cast("long"), text_of().alias("text"))
     blocks = ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
     leaks = []
     for number in range(blocks):
-        in_block = (F.length("text") >= min_item_chars) & (F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
+        in_block = (F.col("text") != "") & (F.pmod(F.xxhash64("item_id", "text"), blocks) == number)
         block = items.where(in_block).distinct().toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
-        leaks.append(_search(texts, _Matcher(block, max_edit_rate, target_recall, min_item_chars, seed)))
+        leaks.append(_search(texts, _Matcher(block, max_edit_rate, target_recall, seed)))
     return reduce(DataFrame.union, leaks)
 
 
-def distance_within(item: str, text: str) -> int:
-    """The least edit distance between `item` and any stretch of `text`, by bit vectors (Myers, 1999)."""
-    if item in text:
-        return 0
-    occurs: dict[str, int] = defaultdict(int)
-    for place, character in enumerate(item):
-        occurs[character] |= 1 << place
-    every, last = (1 << len(item)) - 1, 1 << len(item) - 1
-    rises, falls, distance, least = every, 0, len(item), len(item)
+def distances_within(items: Sequence[str], text: str) -> np.ndarray:
+    """The least edit distance between each item and any stretch of `text`, by bit vectors (Myers, 1999).
+
+    The items lie side by side in one integer and advance together. Each ends on the lowest bit of a byte, whose
+    other bits keep carries from the next item.
+    """
+    distances = np.array([0 if item in text else len(item) for item in items], np.int64)
+    edited = np.flatnonzero(distances)
+    if not len(edited):
+        return distances
+    fields = ["\0" * ((1 - len(items[one])) % 8) + items[one] + "\0" * 7 for one in edited]
+    characters, last_bytes = _code_points("".join(fields)), np.cumsum(list(map(len, fields))) // 8 - 1
+
+    def as_bits(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+    every = as_bits(characters != 0)
+    occurs = cache(lambda character: as_bits(characters == ord(character)) & every)
+    last, rises, falls = every & ~(every >> 1), every, 0
+    running, least = distances[edited], distances[edited]
     for character in text:
-        equal = occurs[character]
+        equal = occurs(character)
         diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
-        distance += bool(grows & last) - bool(shrinks & last)
-        least = min(least, distance)
+        grows, shrinks = (falls | ~(diagonal | rises)) & every, rises & diagonal
+        changes = (last + (grows & last) - (shrinks & last)).to_bytes(len(characters) // 8, "little")
+        running = running + np.frombuffer(changes, np.uint8).take(last_bytes) - 1
+        np.minimum(least, running, out=least)
         rises, falls = (shrinks << 1 | ~(diagonal | grows << 1)) & every, grows << 1 & diagonal & every
-    return least
+    distances[edited] = least
+    return distances
 
 
 class _Matcher:
     """One block of items, ready to be looked for.
 
-    An item is cut into one piece more than it may have edits, so a copy holds one of its pieces verbatim. That
-    spares most false candidates the edit distance, and finds the items too short for a window without fail.
+    Two tests that lose no copy spare most false candidates the edit distance. A copy holds one of its item's
+    pieces verbatim, and of the item's grams that it lacks, each that overlaps no other takes an edit. All
+    candidates of a stretch take the second test at once; it rules out items that share only a preamble with it.
     """
 
-    def __init__(self, block: pa.Table, max_edit_rate: float, target_recall: float, min_item_chars: int, seed: int):
-        self.item_ids = block["item_id"].to_pylist()
-        self.items = [text.strip() for text in _plain_texts(block["text"].combine_chunks())]
-        self.budgets = [int(len(item) * max_edit_rate + 1e-9) for item in self.items]
-        self.pieces = [_cut(item, budget + 1) for item, budget in zip(self.items, self.budgets)]
-        wanted = {number: item for number, item in enumerate(self.items) if len(item) >= min_item_chars}
-        embeddable = {number: item for number, item in wanted.items() if len(item) >= MIN_ITEM_CHARS}
-        self.walks = WalkIndex(embeddable, self.budgets, target_recall, seed) if embeddable else None
-        self.short_pieces = ahocorasick.Automaton()
-        for number in wanted.keys() - embeddable.keys():
-            for piece in self.pieces[number]:
-                self.short_pieces.add_word(piece, {number, *self.short_pieces.get(piece, ())})
-        self.short_pieces.make_automaton()
+    def __init__(self, block: pa.Table, max_edit_rate: float, target_recall: float, seed: int):
+        plain = [text.strip() for text in _plain_texts(block["text"].combine_chunks())]
+        self.items = list(filter(None, plain))
+        self.item_ids = [item_id for item_id, text in zip(block["item_id"].to_pylist(), plain) if text]
+        lengths = np.array(list(map(len, self.items)), np.int64)
+        self.budgets = (lengths * max_edit_rate + 1e-9).astype(np.int64)
+        self.pieces = list(map(cut_into_pieces, self.items, self.budgets))
+        self.grams = list(map(_grams, self.items))
+        self.index = WalkIndex(self.items, self.budgets, target_recall, seed) if self.items else None
+        longest_copies = lengths + self.budgets
+        families = self.index.families.members if self.index else ()
+        self.reaches = [int(longest_copies[members].max()) + PERIOD for members in families]
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """The number of a text, and the id, edit distance and length of an item in it."""
-        suspects = defaultdict(lambda: defaultdict(set))
-        for row, number, position in self._candidates(texts):
-            suspects[row][number].add(position)
-        for row, text in zip(suspects, _plain_texts(texts.take(pa.array(list(suspects), pa.int64())))):
-            for number, positions in suspects[row].items():
-                item, budget = self.items[number], self.budgets[number]
-                stretches = (text[start:end] for start, end in _around(sorted(positions), len(item) + budget))
-                close = (stretch for stretch in stretches if any(piece in stretch for piece in self.pieces[number]))
-                distance = min((distance_within(item, stretch) for stretch in close), default=len(item))
-                if distance <= budget:
-                    yield row, self.item_ids[number], distance, len(item)
-
-    def _candidates(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
-        if self.walks:
-            symbols, sizes = zip(*((to_symbols(*part), np.diff(part[1])) for part in _plain_parts(texts)))
-            yield from self.walks.candidates(np.concatenate(symbols), bounds_of(np.concatenate(sizes)))
-        if len(self.short_pieces):
-            for row, text in enumerate(_plain_texts(texts)):
-                yield from ((row, number, end) for end, numbers in self.short_pieces.iter(text) for number in numbers)
+        if not self.index:
+            return
+        symbols, sizes = zip(*((to_symbols(*part), np.diff(part[1])) for part in _plain_parts(texts)))
+        hits = self.index.candidates(np.concatenate(symbols), bounds_of(np.concatenate(sizes)))
+        rows, firsts = np.unique(hits[:, 0], return_index=True)
+        for row, text, own in zip(rows.tolist(), _plain_texts(texts.take(rows)), np.split(hits[:, 1:], firsts[1:])):
+            for number, distance in self._verified(text, own.tolist()).items():
+                yield row, self.item_ids[number], distance, len(self.items[number])
+
+    def _verified(self, text: str, hits: list[list[int]]) -> dict[int, int]:
+        found: dict[int, int] = {}
+        for start, end, families in _stretches(hits, self.reaches):
+            suspects = {number for family in families for number in self.index.families.members[family].tolist()}
+            stretch, numbers = text[max(0, start) : end], [number for number in suspects if found.get(number) != 0]
+            if not any(piece in stretch for number in numbers for piece in self.pieces[number]):
+                continue
+            close = self._with_enough_grams(numbers, stretch)
+            for number, distance in zip(close, distances_within([self.items[one] for one in close], stretch)):
+                if distance <= found.get(number, self.budgets[number]):
+                    found[number] = int(distance)
+        return found
+
+    def _with_enough_grams(self, numbers: list[int], stretch: str) -> list[int]:
+        absent = np.ones(1 << _GRAM_BITS, bool)
+        absent[_grams(stretch)] = False
+        grams = [self.grams[number] for number in numbers]
+        bounds, edits_left = bounds_of(list(map(len, grams))), self.budgets[numbers]
+        lacking, places = np.append(np.flatnonzero(absent.take(np.concatenate(grams))), bounds[-1]), bounds[:-1]
+        for _ in range(edits_left.max() + 1):
+            next_lacking = lacking.take(lacking.searchsorted(places), mode="clip")
+            edits_left, places = edits_left - (next_lacking < bounds[1:]), next_lacking + _GRAM_CHARS
+        return np.compress(edits_left >= 0, numbers).tolist()
 
 
 def _search(texts: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -148,16 +174,25 @@ def _plain_texts(texts: pa.Array) -> Iterator[str]:
         yield from (joined[start:end] for start, end in zip(bounds[:-1], bounds[1:]))
 
 
-def _cut(item: str, pieces: int) -> list[str]:
-    return [item[len(item) * number // pieces : len(item) * (number + 1) // pieces] for number in range(pieces)]
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _grams(text: str) -> np.ndarray:
+    characters = _code_points(text)
+    hashes = np.zeros(max(0, len(text) - _GRAM_CHARS + 1), np.uint32)
+    for place in range(_GRAM_CHARS):
+        hashes = (hashes + characters[place : place + len(hashes)]) * 0x9E3779B1
+    return (hashes >> 32 - _GRAM_BITS).astype(np.uint16)
 
 
-def _around(positions: Sequence[int], reach: int) -> list[list[int]]:
-    """The stretches within `reach` of ascending positions, merged so that no character is verified twice."""
-    stretches: list[list[int]] = []
-    for position in positions:
-        if stretches and position - reach <= stretches[-1][1]:
-            stretches[-1][1] = position + reach
-        else:
-            stretches.append([max(0, position - reach), position + reach])
+def _stretches(hits: list[list[int]], reaches: Sequence[int]) -> list[list]:
+    """The `start, end, families` around hits, merged while they stay short enough to lack the grams of most items."""
+    spans = sorted((position - reaches[family], position + reaches[family], family) for family, position in hits)
+    stretches: list[list] = []
+    for start, end, family in spans:
+        if not stretches or start > min(stretches[-1][1], stretches[-1][0] + end - start):
+            stretches.append([start, end, set()])
+        stretches[-1][1] = max(stretches[-1][1], end)
+        stretches[-1][2].add(family)
     return stretches

@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallbook.llm.decontamination import distance_within, find_leaks
+from stallbook.llm import decontamination
+from stallbook.llm.decontamination import distances_within, find_leaks
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -26,9 +28,41 @@ def benchmark(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
-@given(st.text("abé", min_size=1, max_size=80), st.text("abé", max_size=100))
-def test_bit_vectors_equal_the_table_of_distances(item, text):
-    assert distance_within(item, text) == table_distance(item, text)
+def leaks_in_one_task(items, texts):
+    matcher = decontamination._Matcher(pa.table({"item_id": range(len(items)), "text": items}), 0.05, 0.95, seed=0)
+    return sorted(matcher.leaks(pa.array(texts)))
+
+
+@given(st.lists(st.text("abé", min_size=1, max_size=80), max_size=5), st.text("abé", max_size=100))
+def test_bit_vectors_equal_the_table_of_distances(items, text):
+    assert distances_within(items, text).tolist() == [table_distance(item, text) for item in items]
+
+
+@settings(deadline=None, max_examples=10)
+@given(st.integers(0, 10**6))
+def test_every_copy_of_a_short_item_is_found_wherever_lanes_meet(seed):
+    chance = random.Random(seed)
+    items = [plain(prose(chance, 30))[1 : 1 + size].strip() for size in (1, 2, 3, 5, 8, 13, 19, 21, 39, 41, 55)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(len(item) // 20):
+            copy[chance.randrange(len(copy))] = chance.choice(["", "x"])
+        texts.append("".join([*chance.choices("bcfjkqvz", k=chance.randrange(1995, 2055)), *copy]))
+    pairs = [(doc, number, item, plain(text)) for doc, text in enumerate(texts) for number, item in enumerate(items)]
+    distances = [(doc, number, table_distance(item, text[1900:]), len(item)) for doc, number, item, text in pairs]
+    assert leaks_in_one_task(items, texts) == [row for row in distances if row[2] <= row[3] // 20]
+
+
+def test_a_preamble_that_all_items_share_sends_only_real_copies_to_verification(monkeypatch):
+    chance, verified = random.Random(27), []
+    preamble = "Read the following question carefully and choose the single best answer."
+    items = [f"{preamble} {prose(chance, 30)}" for _ in range(400)]
+    texts = [f"{prose(chance, 150)} {inside} {prose(chance, 150)}" for inside in [items[7][:-3], *[preamble] * 20]]
+    monkeypatch.setattr(
+        decontamination, "distances_within", lambda close, text: verified.extend(close) or distances_within(close, text)
+    )
+    assert [row[:2] for row in leaks_in_one_task(items, texts)] == [(0, 7)] and len(verified) <= 2
 
 
 def test_recall_at_the_edit_limit_and_no_false_leaks(spark):
@@ -43,7 +77,7 @@ def test_recall_at_the_edit_limit_and_no_false_leaks(spark):
         texts.append(f"{prose(chance, chance.randrange(400))} {''.join(copy)} {prose(chance, chance.randrange(9))}")
     planted = [(number, number % 50, items[number % 50], text) for number, text in enumerate(texts)]
     distances = {(doc, number, table_distance(item, plain(text)), len(item)) for doc, number, item, text in planted}
-    expected = {row for row in distances if row[2] <= row[3] // 20 and row[3] >= 20}
+    expected = {row for row in distances if row[2] <= row[3] // 20}
 
     clean = [prose(chance, 300) for _ in range(100)]
     found = set(find_leaks(documents(spark, texts + clean), benchmark(spark, items)).collect())
@@ -63,9 +97,12 @@ def test_verbatim_copies_are_found_at_every_offset_and_in_every_block(spark):
 
 def test_case_punctuation_and_odd_items(spark):
     item = "Which of the following rivers does not flow into the Mediterranean Sea?"
-    texts = [item.upper().replace(" ", ",\n"), item[:40], "yes, it does", *ODD_TEXTS]
-    items = benchmark(spark, [item, item, "yes", "?!" * 30, *ODD_TEXTS])
-    assert sorted(find_leaks(documents(spark, texts), items.union(items)).collect()) == [(0, 0, 0, 70), (0, 1, 0, 70)]
+    question, formula = "世界上最长的河流是哪一条它流经哪些国", "(a+b)*(c-d)/(e^2) == [x] + {y} ???"
+    texts = [item.upper().replace(" ", ",\n"), item[:40], "yes, it does", f"请问{question}家 {formula}", *ODD_TEXTS]
+    items = benchmark(spark, [item, item, "yes", question, formula, "?!" * 30, *ODD_TEXTS[:4]])
+    assert sorted(find_leaks(documents(spark, texts), items.union(items)).collect()) == [
+        (0, 0, 0, 70), (0, 1, 0, 70), (2, 2, 0, 3), (3, 3, 0, 18), (3, 4, 0, 15),
+    ]
     assert find_leaks(documents(spark, texts), items.limit(0)).collect() == []
 
 
