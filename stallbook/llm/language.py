@@ -7,6 +7,7 @@ narrows from the whole corpus to the address suffix, the domain, the site and th
 towards the one above, and leaves out the document's own vote so that its text is not counted twice.
 """
 
+import html
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,16 +28,33 @@ DECLARED_TRUST = 0.9
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _DECLARED = r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?\s*([a-z_-]+)"""
-_NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[^<>]*+>)|&#?[a-z0-9]++;"
+_NOT_CONTENT = "(?is)<(?:{})".format(
+    "|".join(
+        [
+            r"!--.*?(?:-->|\z)",
+            r"(script|style)[\s/>].*?(?:</\1\s*>|\z)",
+            # The search for an end tag gives up at the next start tag, which keeps the time linear.
+            r"(nav|footer)[\s>](?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>",
+            r"[a-z/!?][^<>]*+>",
+        ]
+    )
 )
 
+# Numeric references with needless digits, which Python would refuse beyond a few thousand.
+_OVERLONG_REFERENCE = r"&#(?=[0-9]{9})0*+([0-9]{0,8}+)[0-9]*+"
+
 
 def web_documents(pages: DataFrame) -> DataFrame:
-    """Pages (`page_id, url, html`) as `doc_id, text, declared, host`. Scripts, menus and footers are not text."""
+    """Pages (`page_id, url, html`) as `doc_id, text, declared, host`, with character references decoded.
+
+    Comments, scripts and styles are not text, and neither is a menu or footer that has an end tag. A null page has
+    an empty text, a long one is read whole in linear time, and rows that share an id stay as they are.
+    """
+    decoded = F.pandas_udf(lambda texts: texts.map(html.unescape), "string")
+    visible = F.regexp_replace(F.regexp_replace(text_of("html"), _NOT_CONTENT, " "), _OVERLONG_REFERENCE, "&#0$1")
     return pages.select(
         F.col("page_id").alias("doc_id"),
-        F.regexp_replace(text_of("html"), _NOT_CONTENT, " ").alias("text"),
+        decoded(visible).alias("text"),
         F.regexp_extract("html", _DECLARED, 1).alias("declared"),
         F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"),
     )
@@ -66,7 +84,9 @@ def identify_languages(
         votes_by_declared[declared] = votes
 
     rows = _with_prior(evidence, votes_by_declared.sum(axis=0), smoothing)
-    by_declared = F.lit(_declared_likelihoods(votes_by_declared, smoothing).ravel())
+    # As one text the matrix takes one call into the JVM, and not one per pair of languages.
+    matrix = " ".join(map(str, _declared_likelihoods(votes_by_declared, smoothing).flat))
+    by_declared = F.split(F.lit(matrix), " ").cast("array<double>")
     declared = F.slice(by_declared, F.col("declared") * count + 1, count)
     joint = F.zip_with(F.zip_with("likelihood", "prior", lambda a, b: a * b), declared, lambda a, b: a * b)
 

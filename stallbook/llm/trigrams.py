@@ -14,7 +14,6 @@ from stallbook.llm.corpus import text_of
 from stallbook.llm.text_arrays import Ragged, bounds_of, plain_characters, run_sums
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 200
 BUCKET_BITS = 16
 
 # Every language is taken to hold at least this share of alien trigrams, as in names and quotations.
@@ -43,11 +42,15 @@ class TrigramModel:
     log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "TrigramModel":
-        """Count all of every `text` that has a `lang`, for the MAX_LANGUAGES most common languages."""
+    def fit(cls, labelled: DataFrame, max_languages: int = 1000) -> "TrigramModel":
+        """Count all of every `text` that has a `lang`.
+
+        The model is broadcast, at a quarter megabyte per language, so more than `max_languages` raise.
+        """
         labelled = labelled.select(language_code(F.col("lang")).alias("lang"), text_of().alias("text"))
-        common = labelled.dropna().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-        languages = sorted(row.lang for row in common.collect())
+        languages = sorted(row.lang for row in labelled.select("lang").dropna().distinct().take(max_languages + 1))
+        if len(languages) > max_languages:
+            raise ValueError(f"The texts are in more than max_languages = {max_languages} languages")
 
         def count(slab: pa.RecordBatch) -> Iterator[Columns]:
             numbers = pc.index_in(slab["lang"], pa.array(languages, slab["lang"].type)).fill_null(-1).to_numpy()

@@ -1,5 +1,9 @@
 import random
+import string
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stallbook.llm.language import identify_languages, web_documents
@@ -69,3 +73,52 @@ def test_pages_give_their_text_markup_and_host(spark):
     found = by_id(web_documents(spark.createDataFrame(pages, "page_id long, url string, html string")))
     assert (found[1].text.split(), found[1].declared, found[1].host) == (["Grüß", "dich"], "de-AT", "www.example.at")
     assert [tuple(found[2]), tuple(found[3])] == [(2, "", None, None), (3, "1 < 2", "", "")]
+
+
+def test_only_closed_menus_are_dropped_and_references_are_decoded(spark):
+    greeting = "Grüße für dich"
+    bodies = [
+        f"<nav-bar></nav-bar>{greeting}<nav>menu</nav>",
+        f"<footer-links>{greeting}</footer-links><FOOTER class=x><a>legal</a></footer >",
+        f"<nav><p>{greeting}",
+        "".join(f"&#{ord(character)};" for character in greeting),
+        "Gr&uuml;&szlig;e f&#xFC;r &#" + "0" * 5000 + "100;ich",
+        "<nav>" * 50_000 + greeting,
+    ]
+    pages = spark.createDataFrame([(1, None, body) for body in bodies], "page_id long, url string, html string")
+    assert [row.text.strip() for row in web_documents(pages).collect()] == [greeting] * len(bodies)
+
+
+def test_the_rarest_of_many_languages_is_learned_too(spark):
+    codes = list(map("".join, product(string.ascii_lowercase, repeat=2)))[:201]
+    rows = [(chr(0x4E00 + number) * 30, code, None) for number, code in enumerate(codes)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, host string").coalesce(1)
+    found = identify(spark, TrigramModel.fit(labelled), rows)
+    assert [(found[number].language, found[number].accepted) for number in range(201)] == [(c, True) for c in codes]
+    with pytest.raises(ValueError, match="max_languages"):
+        TrigramModel.fit(labelled, max_languages=200)
+
+
+def test_posteriors_equal_those_worked_out_one_document_at_a_time(spark, model):
+    chance, hosts = random.Random(28), [None, "de", "a.de", "b.a.de", "x.y.b.a.de", "a.com"]
+    choices = ["", "th", "ge", "os", "ab", AMBIGUOUS], [None, "fr", *SYLLABLES], hosts
+    rows = [tuple(map(chance.choice, choices)) for _ in range(80)]
+    texts, declared, hosts = zip(*rows)
+    likelihoods = np.exp(model.log_likelihoods(pa.array(texts))[0])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * np.array(list(map(bool, texts)))[:, None]
+    believed = np.column_stack([0.9 * np.eye(3) + 0.1 / 3, np.full(3, 1 / 3)])
+    counts = np.array([votes[np.array(declared) == code].sum(axis=0) for code in SYLLABLES]) + 10 * believed
+    by_declared = dict(zip(SYLLABLES, counts / counts.sum(axis=0)))
+
+    def ending(host, labels):
+        return (host or "").split(".")[::-1][:labels] if host else []
+
+    found = identify(spark, model, rows)
+    for number, host in enumerate(hosts):
+        prior, above = np.full(4, 1 / 4), None
+        for labels in (0, 1, 2, 3, 99):
+            if (name := ending(host, labels)) != above:
+                weights = votes[[ending(other, labels) == name for other in hosts]].sum(axis=0) - votes[number]
+                prior, above = (weights + 10 * prior) / (weights.sum() + 10), name
+        joint = likelihoods[number] * prior * by_declared.get(declared[number], 1)
+        assert found[number][1:3] == (model.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum(), 1e-4))
