@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import text_of
+from stallbook.llm.corpus import texts_by_id
 
 # Words that are common in the names of variables, settings and files.
 CODE_WORDS = """
@@ -22,19 +22,27 @@ CODE_WORDS = """
     version view widget window worker write your
 """.split()
 
+_THREE_WORDS = "(?:[a-z]{2,24}+[^a-z]*+){3}"
 
-def labelled_strings(docs: DataFrame, generated: int = 20_000) -> DataFrame:
+# Three words and their gaps seldom take more, so thinning by this figure leaves enough identifiers to choose from.
+_BYTES_PER_IDENTIFIER = 40
+
+
+def labelled_strings(docs: DataFrame, generated: int = 20_000, max_training_rows: int = 100_000) -> DataFrame:
     """`text, is_random`: identifiers and keys, the same ones on every run.
 
-    Each document gives one identifier, of three words at a place that its hash picks, so the ordinary model
-    knows the corpus's languages. There are `generated` more made of CODE_WORDS, and as many random keys in the
-    usual alphabets.
+    Every three words in a row, anywhere in a whole text, can make an identifier, so that the ordinary model knows
+    the corpus's languages. At most `max_training_rows` of those are drawn, evenly, by a hash of their place. There
+    are `generated` more made of CODE_WORDS, and as many random keys in the usual alphabets.
     """
-    numbers = docs.sparkSession.range(generated)
+    numbers, texts = docs.sparkSession.range(generated), texts_by_id(docs)
     code_words = F.array(*(_pick(F.lit(CODE_WORDS), F.xxhash64("id", F.lit(place))) for place in range(3)))
-    place = F.pmod(F.hash(text_of()), F.greatest(F.length(text_of()) - 100, F.lit(1))) + 1
-    nearby_words = F.regexp_extract_all(F.lower(F.substring(text_of(), place, 100)), F.lit("[a-z]{2,}"), F.lit(0))
-    words = docs.select(F.slice(nearby_words, 2, 3).alias("words")).union(numbers.select(code_words))
+    share = max_training_rows * _BYTES_PER_IDENTIFIER / (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    runs = texts.select("doc_id", F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(_THREE_WORDS), F.lit(0))))
+    lots = runs.withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "pos"), 11) / 2.0**53)
+    drawn = lots.where(F.col("lot") < share).orderBy("lot").limit(max_training_rows)
+    words = drawn.select(F.regexp_extract_all("col", F.lit("[a-z]+"), F.lit(0)).alias("words"))
+    words = words.union(numbers.select(code_words))
 
     ordinary = words.select(_identifier(F.col("words")).alias("text"), F.lit(False).alias("is_random"))
     return ordinary.union(numbers.select(_random_key(F.col("id")), F.lit(True)))

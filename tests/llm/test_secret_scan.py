@@ -70,3 +70,25 @@ def test_the_ratio_is_the_sum_over_transitions_and_follows_the_samples(spark):
     assert long == pytest.approx(2999 * model.log_ratios[ord("a"), ord("a")], rel=2e-4)
     assert alternating < 0 < repeating
     assert repeating == pytest.approx(np.sum(model.log_ratios[list(b"aab"), list(b"abb")]), abs=0.01)
+
+
+def test_added_spans_equal_a_plain_scan_with_the_same_model(spark, model):
+    chance = random.Random(29)
+    pieces = [*" é_", "Token=", "manager", "Service", "0123456789abcdef" * 2, "x7Qp9ZkT", "B2vW8rJ"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(14))) for _ in range(300)]
+    found, expected = find_secrets(documents(spark, texts), model).collect(), []
+    for number, text in enumerate(texts):
+        by_rule = [row for row in found if row.doc_id == number and row.by_rule]
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            codes = list(token[0].encode())
+            is_covered = any(row.start <= token.start() and token.end() <= row.end for row in by_rule)
+            if model.log_ratios[codes[:-1], codes[1:]].sum() >= 16 and not is_covered:
+                expected.append((number, "random", *token.span()))
+    assert len(expected) > 20 and sorted(row[:4] for row in found if not row.by_rule) == expected
+
+
+def test_identifiers_are_drawn_from_whole_texts_up_to_the_bound(spark):
+    docs = documents(spark, ["aa " * 3000 + "zz " * 3000])
+    drawn = [row.text[0].lower() for row in labelled_strings(docs.union(docs), 0, max_training_rows=100).collect()]
+    assert len(drawn) == 100 and 30 < drawn.count("z") < 70
+    assert labelled_strings(docs.union(docs), generated=0).count() == 2000
