@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, map_partitions
@@ -31,6 +31,9 @@ from stallbook.operators.joins import broadcast_if_small
 SHINGLES_PER_BUCKET = 1_000_000
 SHINGLES_PER_BLOCK = 1 << 17
 
+# Blocks meet in tiles of about this many on each side, so no task makes all the pairs of a large group.
+TILE_BLOCKS = 8
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -156,25 +159,55 @@ def _blocks(sets: DataFrame, block_sets: int, prefixes: list[str]) -> DataFrame:
 
 def _candidates(blocks: DataFrame, similarity: Fraction, prefixes: list[str]) -> DataFrame:
     """The members, `left` and `right`, of blocks that pass every filter. A block meets itself with a null `right`."""
-    index = blocks.select("block", "smallest", "largest", "weight", F.explode(prefixes[0]).alias("shingle"))
+
+    def fetch(pairs: DataFrame, content: Column) -> DataFrame:
+        # The lighter block is fetched first, because its content is shuffled once more for each partner.
+        for side, name in (("light", "left"), ("heavy", "right")):
+            copies = blocks.join(tiles, "block", "left").select("block", _every_tile("tiles"), content)
+            pairs = pairs.join(copies.toDF(side, f"{side}_tile", name), [side, f"{side}_tile"])
+        return pairs
+
+    pairs = store(_block_pairs(blocks, similarity, prefixes[0]))
+    # A block with many partners is sent to one task per tile of them.
+    partners = pairs.select(F.explode(F.array("light", "heavy")).alias("block")).groupBy("block").count()
+    crowded = partners.select("block", F.ceil(F.col("count") / TILE_BLOCKS).alias("tiles")).where("tiles > 1")
+    tiles = broadcast_if_small(store(crowded))
+    for side, partner in (("light", "heavy"), ("heavy", "light")):
+        sized = pairs.join(tiles.toDF(side, "tiles"), side, "left")
+        pairs = sized.withColumn(f"{side}_tile", _tile_of(partner, "tiles")).drop("tiles")
+
+    filtered = fetch(pairs, F.struct(*prefixes[1:]))
+    for name in prefixes[1:]:
+        filtered = filtered.where(F.arrays_overlap(f"left.{name}", f"right.{name}"))
+    across = fetch(filtered.drop("left", "right"), F.col("members")).select("left", "right")
+    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"))
+    return across.unionByName(within, allowMissingColumns=True)
+
+
+def _block_pairs(blocks: DataFrame, similarity: Fraction, prefix: str) -> DataFrame:
+    """Each pair `light, heavy` of blocks that share a shingle of this prefix and whose sizes allow a link."""
+    index = blocks.select("block", "smallest", "largest", "weight", F.explode(prefix).alias("shingle"))
+    holders = index.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor("block").alias("digest"))
+    # Shingles that the very same blocks hold would all give the same pairs, so one stands for the rest.
+    meeting_points = holders.where("holders > 1").groupBy("holders", "digest").agg(F.min("shingle").alias("shingle"))
+    tiled = index.join(meeting_points, "shingle").withColumn("tiles", F.ceil(F.col("holders") / TILE_BLOCKS))
+    rows = tiled.withColumns({"row": _tile_of("block", "tiles"), "column": _every_tile("tiles")})
+    columns = tiled.withColumns({"column": _tile_of("block", "tiles"), "row": _every_tile("tiles")})
     may_link = (
         (F.struct("a.weight", "a.block") < F.struct("b.weight", "b.block"))
         & (F.col("a.largest") * similarity.denominator >= F.col("b.smallest") * similarity.numerator)
         & (F.col("b.largest") * similarity.denominator >= F.col("a.smallest") * similarity.numerator)
     )
-    meetings = index.alias("a").join(index.alias("b"), "shingle").where(may_link)
-    pairs = meetings.select(F.col("a.block").alias("light"), F.col("b.block").alias("heavy")).distinct()
+    meetings = rows.alias("a").join(columns.alias("b"), ["shingle", "row", "column"]).where(may_link)
+    return meetings.select(F.col("a.block").alias("light"), F.col("b.block").alias("heavy")).distinct()
 
-    def fetch(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        # The lighter block is fetched first, because its content is shuffled once more for each partner.
-        return pairs.join(table.toDF("light", "left"), "light").join(table.toDF("heavy", "right"), "heavy")
 
-    filtered = fetch(pairs, blocks.select("block", F.struct(*prefixes[1:])))
-    for name in prefixes[1:]:
-        filtered = filtered.where(F.arrays_overlap(f"left.{name}", f"right.{name}"))
-    across = fetch(filtered.select("light", "heavy"), blocks.select("block", "members")).select("left", "right")
-    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"))
-    return across.unionByName(within, allowMissingColumns=True)
+def _tile_of(block: str, tiles: str) -> Column:
+    return F.pmod(block, F.coalesce(tiles, F.lit(1)))
+
+
+def _every_tile(tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(tiles, F.lit(1)) - 1))
 
 
 def _verify(candidates: DataFrame, similarity: Fraction, prefixes: list[str]) -> DataFrame:

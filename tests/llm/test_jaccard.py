@@ -3,8 +3,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from stallbook.llm.jaccard import jaccard_groups
+from stallbook.llm.corpus import store
+from stallbook.llm.jaccard import _candidates, jaccard_groups
 from stallbook.llm.shingles import deliver, parcel_schema
 from tests.helpers import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, mutate, prose
@@ -67,6 +69,15 @@ def test_a_template_that_fills_the_corpus_is_one_group(spark):
     assert jaccard_groups(docs).groupBy("component_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
 
 
+def test_no_task_makes_all_the_block_pairs_of_a_large_group(spark, spread_out):
+    shingles = F.lit(list(range(20))).cast("array<long>")
+    blocks = spark.range(60).select(F.xxhash64("id").alias("block"), F.array("id").alias("members"))
+    sizes, prefixes = dict.fromkeys(["smallest", "largest", "weight"], F.lit(1)), ["first", "second"]
+    blocks = store(blocks.withColumns(sizes | dict.fromkeys(prefixes, shingles)))
+    per_task = _candidates(blocks, Fraction(4, 5), prefixes).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(pairs for _, pairs in per_task) == 60 * 59 // 2 > 5 * max(pairs for _, pairs in per_task)
+
+
 def test_parcels_of_more_buckets_than_tasks_are_shuffled_once(spark):
     sent = spark.createDataFrame([(number % 20, [number]) for number in range(40)], parcel_schema("value"))
     received = deliver(sent, lambda value: {"total": [value.sum()]}, "total long")
