@@ -28,10 +28,11 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def unique_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per non-null id, with all its columns. Of rows that share an id the longest stays, then the greatest.
+def unique_documents(docs: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """One row per non-null id, with all its columns.
 
-    Only the ids are read to find repeats, and a table without any is not shuffled.
+    Of rows that share an id, that with the longest `content` stays, then the greatest. Other columns decide only
+    between equal contents. Only the ids are read to find repeats, and a table without any is not shuffled.
     """
     named = docs.where(F.col(key).isNotNull())
     repeated = named.groupBy(key).count().where(F.col("count") > 1).select(key)
@@ -39,7 +40,8 @@ def unique_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         return named
     repeated = store(repeated)
     rivals = join_by_id(named, repeated, "left_semi", key).select(key, F.struct("*").alias("row"))
-    longest = F.max_by("row", F.struct(F.length(F.to_json("row")), F.to_json("row")))
+    text, whole = text_of(f"row.{content}"), F.to_json("row")
+    longest = F.max_by("row", F.struct(F.length(text), text, F.length(whole), whole))
     chosen = rivals.groupBy(key).agg(longest.alias("row")).select("row.*")
     return join_by_id(named, repeated, "left_anti", key).unionByName(chosen)
 

@@ -2,6 +2,9 @@
 
 Only the histogram of piece lengths is planned on. Its size, and the plan's, depend on the sequence length and
 not on the corpus. Each piece then finds its slot in the plan by its rank among the pieces of its length.
+
+Some histograms, such as one of 1,100-token documents alone, have no good packing. The packs that stay poorly filled
+are laid end to end and cut into full sequences, which splits one piece per sequence at most.
 """
 
 import heapq
@@ -11,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import HALF_BATCH, Columns, map_slabs
@@ -26,7 +29,10 @@ ID_TYPE = np.dtype("<u4")
 MIN_SLICES = 256
 PIECES_PER_SLICE = 10_000
 
-_SLOT = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
+MIN_FILL = 0.98
+
+# A place counts the tokens before it, padding included, in all sequences laid end to end.
+_SLOT = ["length", "first_rank", "end_rank", "repeats", "first_place", "pack_tokens"]
 
 
 class Pattern(NamedTuple):
@@ -39,7 +45,14 @@ class Pattern(NamedTuple):
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Tokenize, cut and place: the columns of `cut_documents`, then `sequence_id` and `offset`."""
-    return place_pieces(cut_documents(docs, tokenizer_path, end_id, capacity), capacity)
+    placed = place_pieces(cut_documents(docs, tokenizer_path, end_id, capacity), capacity)
+    return placed.withColumn("ids", own_ids()).drop("skipped", "is_split")
+
+
+def own_ids() -> Column:
+    """Of the `ids` of a piece, those that belong to the part that `place_pieces` made of it."""
+    own = F.substring("ids", F.col("skipped") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+    return F.when(F.col("is_split"), own).otherwise(F.col("ids"))
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -74,10 +87,13 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are ranked by a hash of
     their key, so the result does not depend on partitioning and neighbouring documents are spread out.
+
+    A piece that `is_split` over two sequences gives two rows, each with its own `start` and `length` and the
+    number of the piece's ids that it has `skipped`.
     """
     pieces = store(pieces)
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
-    plan = np.array(list(_slots(plan_packs(histogram, capacity))), np.int64).reshape(-1, len(_SLOT))
+    plan = np.array(list(_slots(plan_packs(histogram, capacity), capacity)), np.int64).reshape(-1, len(_SLOT))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=_SLOT))
 
     slices = max(MIN_SLICES, max(histogram.values(), default=0) // PIECES_PER_SLICE)
@@ -88,15 +104,27 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     rank = F.col("running_total") - 1
     in_slot = ranked.join(F.broadcast(slots), "length").where(rank.between(F.col("first_rank"), F.col("end_rank") - 1))
     turn = rank - F.col("first_rank")
-    return in_slot.select(
-        *pieces.columns,
-        (F.col("first_sequence") + F.call_function("div", turn, F.col("repeats"))).alias("sequence_id"),
-        (F.col("first_offset") + turn % F.col("repeats") * F.col("length")).alias("offset"),
+    pack, repeat, length = F.call_function("div", turn, F.col("repeats")), turn % F.col("repeats"), F.col("length")
+    placed = in_slot.withColumn("_place", F.col("first_place") + pack * F.col("pack_tokens") + repeat * length)
+
+    room, skipped = capacity - F.col("_place") % capacity, F.col("skipped")
+    parts = placed.withColumn("skipped", F.explode(F.array_compact(F.array(F.lit(0), F.when(length > room, room)))))
+    own_length = F.when(skipped == 0, F.least(length, room)).otherwise(length - room)
+    own = {"start": F.col("start") + skipped, "length": own_length}
+    return parts.select(
+        *(own[name].alias(name) if name in own else name for name in pieces.columns),
+        F.expr(f"(_place + skipped) div {capacity:d} AS sequence_id"),
+        F.expr(f"(_place + skipped) % {capacity:d} AS offset"),
+        "skipped",
+        (length > room).alias("is_split"),
     )
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One training row per sequence: `sequence_id`, its pieces' `doc_ids` and `lengths`, and the padded `ids`."""
+    """One training row per sequence: `sequence_id`, its pieces' `doc_ids` and `lengths`, and the padded `ids`.
+
+    A sequence whose length is a power of two is not padded, since it can be batched as it is.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
@@ -104,7 +132,7 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
-        padded.alias("ids"),
+        F.when(F.bit_count(F.length(ids)) == 1, ids).otherwise(padded).alias("ids"),
     )
 
 
@@ -132,15 +160,20 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(patterns, reverse=True)
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
-    """One row per pattern and distinct length in it, of which a pattern has fewer than √(2 × capacity)."""
+def _slots(patterns: list[Pattern], capacity: int) -> Iterator[tuple[int, ...]]:
+    """One row per pattern and distinct length in it, of which a pattern has fewer than √(2 × capacity).
+
+    The patterns come fullest first. Those under MIN_FILL lose their padding if that saves a sequence.
+    """
+    spare = sum((capacity - one.used) * one.sequences for one in patterns if one.used < MIN_FILL * capacity)
     next_rank: dict[int, int] = {}
-    sequence = 0
+    first_place = 0
     for pattern in patterns:
-        offset = 0
+        pack_tokens = pattern.used if pattern.used < MIN_FILL * capacity and spare >= capacity else capacity
+        place = first_place
         for length, run in groupby(pattern.lengths):
             repeats, first_rank = len(list(run)), next_rank.get(length, 0)
             next_rank[length] = first_rank + repeats * pattern.sequences
-            yield length, first_rank, next_rank[length], repeats, sequence, offset
-            offset += repeats * length
-        sequence += pattern.sequences
+            yield length, first_rank, next_rank[length], repeats, place, pack_tokens
+            place += repeats * length
+        first_place += pattern.sequences * pack_tokens

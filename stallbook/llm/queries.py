@@ -3,19 +3,20 @@
 import hashlib
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import personal_data_rules, secret_scan
 from stallbook.llm.best_fit import fit_pieces
-from stallbook.llm.corpus import join_by_group, read_corpus, store, texts_by_id
+from stallbook.llm.corpus import join_by_group, join_by_id, read_corpus, store, texts_by_id, unique_documents
 from stallbook.llm.decontamination import find_leaks
 from stallbook.llm.exact_dedup import exact_duplicates, without_white_space
 from stallbook.llm.jaccard import jaccard_groups
 from stallbook.llm.language import identify_languages, web_documents
 from stallbook.llm.lm_scoring import context_tree_scores, unigram_scores
-from stallbook.llm.packing import cut_documents, place_pieces
+from stallbook.llm.packing import cut_documents, own_ids, place_pieces
 from stallbook.llm.personal_data import find_personal_data
 from stallbook.llm.quality import score_quality
 from stallbook.llm.resampling import resample
@@ -48,7 +49,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each web page. The text model learns from all documents and their `lang`."""
-    model = TrigramModel.fit(read_corpus(spark, data_dir, "documents"))
+    model = TrigramModel.fit(unique_documents(read_corpus(spark, data_dir, "documents")))
     pages = web_documents(read_corpus(spark, data_dir, "pages"))
     return identify_languages(pages, model).withColumnRenamed("doc_id", "page_id")
 
@@ -102,9 +103,17 @@ def token_counts(
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     docs = read_corpus(spark, data_dir, "documents")
-    pieces = cut_documents(docs, tokenizer_path(tokenizer_dir), END_ID, SEQUENCE_TOKENS)
-    checksummed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(checksummed, SEQUENCE_TOKENS)
+    cut = partial(cut_documents, tokenizer_path=tokenizer_path(tokenizer_dir), end_id=END_ID, capacity=SEQUENCE_TOKENS)
+    checksummed = cut(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    placed = store(place_pieces(checksummed, SEQUENCE_TOKENS))
+
+    # Encoding the documents of the pieces that were split once more is cheaper than carrying all ids along.
+    parts = placed.where("is_split")
+    again = cut(join_by_id(docs, store(parts.select("doc_id").distinct()), "left_semi"))
+    sources = again.select("doc_id", F.col("start").alias("source_start"), "ids")
+    with_ids = parts.withColumn("source_start", F.col("start") - F.col("skipped")).join(sources, sources.columns[:2])
+    rechecked = with_ids.withColumn("ids_crc32", F.crc32(own_ids())).select(placed.columns)
+    return placed.where("NOT is_split").union(rechecked).drop("skipped", "is_split")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.batches import HALF_BATCH, Columns, map_slabs
 from stallbook.llm.corpus import join_by_group, join_by_id, store, texts_by_id
-from stallbook.llm.tokenizer import Encoder, Vocabulary, encoder_for
+from stallbook.llm.tokenizer import Vocabulary, encoder_for
 from stallbook.session import list_paths
 
 CACHE_SCHEMA = "content_digest binary, n_tokens long"
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     cache = f"{cache_dir.rstrip('/')}/tokenizer_digest={vocabulary.digest}"
 
     content = F.col("text")
-    if Encoder(vocabulary).ignores_spacing:
+    if vocabulary.ignores_spacing:
         content = F.trim(F.regexp_replace(content, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     texts = texts.withColumn("content_digest", F.unhex(F.sha2(content, 256)))
     digests = store(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content_digest"))

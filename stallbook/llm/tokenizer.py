@@ -1,7 +1,9 @@
 """Public tokenizers, applied to many texts at once."""
 
 import hashlib
+import json
 import os
+import re
 from dataclasses import dataclass, field
 from importlib.metadata import version
 from itertools import chain
@@ -21,12 +23,19 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MAX_REMEMBERED_BYTES = 1 << 26
 
 _IDS = pa.list_(pa.uint32())
-_SPACING_PROBE = " One\ttwo,  it's\n\nNew York\r\n12 34 .\x0b! \u0301e\x0cÉté ΟΔΟΣ 中 文 "
 _WORDS_PER_TEXT = 25
 _WORDS_PER_CALL = 1000
 _WORDS_PER_PART = 1 << 16
 _SEPARATOR = "~"
 
+# Steps of a `tokenizers` configuration that treat each word alike, wherever it stands.
+_LOCAL_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
+_SQUEEZING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOCAL_SPLITTERS = {"ByteLevel", "Digits", "Punctuation", "Split", "Whitespace", "WhitespaceSplit"}
+
+# A branch of a splitting pattern that cannot match white space: a literal, letters or numbers, or "anything else".
+_SOLID_BRANCH = re.compile(r"['\w]+|\[?\\p\{[LN]\}\]?\+?|\[\^\\s(\\p\{[LN]\})*\]\+?")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -34,6 +43,7 @@ class Vocabulary:
 
     library: str
     digest: str
+    ignores_spacing: bool
     content: bytes = field(compare=False, repr=False)
 
     @classmethod
@@ -42,7 +52,8 @@ class Vocabulary:
         if (library := LIBRARIES.get(Path(path).suffix)) is None:
             raise ValueError(f"Not a tokenizer file ({', '.join(LIBRARIES)}): {path}")
         content = Path(path).read_bytes()
-        return cls(library, hashlib.sha256(f"{library} {version(library)} ".encode() + content).hexdigest(), content)
+        digest = hashlib.sha256(f"{library} {version(library)} ".encode() + content).hexdigest()
+        return cls(library, digest, library == "tokenizers" and _encodes_word_by_word(content), content)
 
 
 class Encoder:
@@ -62,8 +73,7 @@ class Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._ask = lambda texts: [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        whole, *words = self._ask([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.ignores_spacing = whole == sum(words, [])
+        self.ignores_spacing = vocabulary.ignores_spacing
         self._separator = self._ask([_SEPARATOR])[0]
         self._memory = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
@@ -110,6 +120,26 @@ class Encoder:
         return as_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
 
 
+def _encodes_word_by_word(configuration: bytes) -> bool:
+    """Whether white space is dropped before any token can span it. A step that is not known counts against that."""
+    settings = json.loads(configuration)
+
+    def steps(part: str, members: str) -> list[dict]:
+        return settings[part].get(members, [settings[part]]) if settings.get(part) else []
+
+    first, *later = steps("pre_tokenizer", "pretokenizers") or [{"type": None}]
+    if first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]:
+        drops_white_space = all(map(_SOLID_BRANCH.fullmatch, first["pattern"].get("Regex", " ").split("|")))
+    else:
+        drops_white_space = first["type"] in ("Whitespace", "WhitespaceSplit")
+    return (
+        drops_white_space
+        and all(step["type"] in _LOCAL_SPLITTERS for step in later)
+        and all(step["type"] in _LOCAL_NORMALIZERS or step == _SQUEEZING for step in steps("normalizer", "normalizers"))
+        and not any(re.search(r"\s", token["content"]) for token in settings.get("added_tokens", ()))
+    )
+
+
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """This worker's encoder, which its tasks share."""
     if vocabulary not in KEPT_BETWEEN_TASKS:

@@ -68,7 +68,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         {"vec_id": F.col("vec_id").cast("long"), "embedding": F.col("embedding").cast("array<double>")}
     )
     # Spark orders NaN above infinity, and a null component makes the test null.
-    return unique_documents(typed.where(F.forall("embedding", lambda one: F.abs(one) < float("inf"))), "vec_id")
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
+    return unique_documents(typed.where(is_finite), "vec_id", "embedding")
 
 
 def _cut(vectors: pa.ListArray, parts: int, width: int) -> np.ndarray:

@@ -27,7 +27,13 @@ EVERY_ID = list(range(12))
 
 
 def leaks(docs):
-    return find_leaks(docs, docs.where("doc_id <= 9").withColumn("item_id", F.col("doc_id")))
+    return find_leaks(docs, docs.where("doc_id <= 9").withColumn("item_id", F.col("doc_id"))).where("item_chars > 3")
+
+
+def with_spans(docs):
+    """The address and the password are made up for the test. Id 9 has a repeated row."""
+    ending = F.lit(" Write to jo@example.org with password=notarealone")
+    return docs.withColumn("text", F.when(docs.doc_id.isin(9, 11), F.concat("text", ending)).otherwise(docs.text))
 
 
 def languages(docs):
@@ -35,20 +41,20 @@ def languages(docs):
 
 
 def secrets(docs):
-    return find_secrets(docs, RandomnessModel.fit(labelled_strings(docs, generated=2000)), min_bits=40)
+    return find_secrets(with_spans(docs), RandomnessModel.fit(labelled_strings(docs, generated=2000)), min_bits=40)
 
 
 OPERATORS = {
-    "leaks": (leaks, [9, 10]),
+    "leaks": (leaks, [5, 6, 8, 9, 10]),
     "jaccard": (jaccard_groups, EVERY_ID),
     "languages": (languages, EVERY_ID),
     "quality": (lambda docs: score_quality(docs, docs.where("doc_id IS NULL OR doc_id > 8")), EVERY_ID),
     "context_tree": (lambda docs: context_tree_scores(docs, docs.lang == "en"), EVERY_ID),
     "unigram": (lambda docs: unigram_scores(docs, docs.lang == "en"), EVERY_ID),
-    "personal_data": (find_personal_data, []),
+    "personal_data": (lambda docs: find_personal_data(with_spans(docs)), [9, 11]),
     "tokens": (lambda docs: count_tokens(docs, tokenizer_path(), scratch_folder(docs.sparkSession)), EVERY_ID),
     "packing": (lambda docs: pack_documents(docs, tokenizer_path(), 1).where("start = 0"), EVERY_ID),
-    "secrets": (secrets, []),
+    "secrets": (secrets, [9, 11]),
     "exact": (exact_duplicates, EVERY_ID),
     "resampling": (lambda docs: resample(docs, docs, share=1, min_words=0), EVERY_ID),
     "best_fit": (lambda docs: pack_best_fit(docs, tokenizer_path(), 0).where("piece = 0"), EVERY_ID),
@@ -76,6 +82,11 @@ def test_the_longest_row_of_an_id_stays_with_all_its_columns(spark):
     assert rows[10].text == rows[9].text and rows[10]["row"] == {"row": 1}
 
 
+def test_extra_columns_do_not_decide_which_text_stays(spark):
+    rows = [(1, "x", "a much longer extra column than the text"), (1, "the long real text", "")]
+    assert texts_by_id(spark.createDataFrame(rows, ["doc_id", "text", "note"])).collect() == [rows[1][:2]]
+
+
 def test_bytes_that_are_not_text_are_replaced(spark):
     # Deliberately corrupted for the test.
     docs = spark.createDataFrame([(1, b"a\xffb")], "doc_id int, text binary")

@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from stallbook.llm import tokenizer
 from stallbook.llm.packing import assemble_sequences, pack_documents, plan_packs
-from stallbook.llm.queries import TOKENIZER_FILE, tokenizer_path
+from stallbook.llm.queries import TOKENIZER_FILE, packing_manifest, tokenizer_path
 from stallbook.llm.token_counts import count_tokens
 from stallbook.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -51,6 +52,14 @@ def test_remembered_words_give_the_ids_of_the_library(texts):
     assert shared_encoder().ignores_spacing and encode(texts) == list(map(library(), texts))
 
 
+def test_a_token_that_spans_a_space_keeps_texts_whole(tmp_path):
+    extended, text = Tokenizer.from_file(tokenizer_path()), "deep machine learning rocks"
+    extended.add_tokens(["machine learning"])
+    extended.save(str(tmp_path / "extended.json"))
+    ids, _ = Encoder(Vocabulary.load(str(tmp_path / "extended.json"))).encode(pa.array([text]))
+    assert ids.tolist() == extended.encode(text, add_special_tokens=False).ids
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_BYTES", 2000)
     chance = random.Random(17)
@@ -113,5 +122,28 @@ def test_packed_sequences_give_every_document_back(spark):
 
     assert sorted(sequences) == list(range(len(sequences))) and sum(map(len, restored)) > 0.98 * 64 * len(sequences)
     for row in sequences.values():
-        assert np.frombuffer(row.ids, "<u4")[sum(row.lengths) :].tolist() == [7] * (64 - sum(row.lengths))
+        used = sum(row.lengths)
+        assert np.frombuffer(row.ids, "<u4")[used:].tolist() == [7] * (0 if used.bit_count() == 1 else 64 - used)
     assert sorted(pack_documents(documents(spark, texts).repartition(5), tokenizer_path(), 1, 64).collect()) == pieces
+
+
+def test_documents_of_just_over_half_a_sequence_are_split_rather_than_padded(spark, tmp_path):
+    texts = [" ".join(random.Random(seed).choices("abcdefg", k=1099)) for seed in range(100)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    manifest = sorted(packing_manifest(spark, str(tmp_path)).collect(), key=lambda part: part[-2:])
+    parts = sorted(pack_documents(documents(spark, texts), tokenizer_path(), 1).collect(), key=lambda part: part[-2:])
+    assert [(*part[:3], zlib.crc32(part.ids), 1100, *part[-2:]) for part in parts] == manifest
+
+    restored, place = [[] for _ in texts], 0
+    for part in parts:
+        assert (part.sequence_id, part.offset) == divmod(place, 2048) and part.offset + part.length <= 2048
+        assert part.start == len(restored[part.doc_id])
+        restored[part.doc_id] += np.frombuffer(part.ids, "<u4").tolist()
+        place += part.length
+    assert restored == [[*library()(text), 1] for text in texts]
+
+
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(length, 0, 0, length, bytes(4 * length)) for length in (1, 3, 32, 33, 64)]
+    placed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    assert [len(row.ids) // 4 for row in sorted(assemble_sequences(placed, 7, 64).collect())] == [1, 64, 32, 64, 64]
