@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [LANGUAGE ...]
 
 Each stage takes the documents that the one before kept. All but the last return them with their columns
 unchanged, extra ones included. Rows without a `doc_id` go, rows that share one become one, and an empty table
@@ -8,6 +8,7 @@ stays empty. The operators state what becomes of null, empty and very long texts
 """
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,22 @@ from stallbook.llm.language import identify_languages
 from stallbook.llm.packing import pack_documents
 from stallbook.llm.queries import END_ID, SEQUENCE_TOKENS, tokenizer_path
 from stallbook.llm.trigrams import TrigramModel
-from stallbook.session import build_session, scratch_folder, temporary_tables
+from stallbook.session import build_session, temporary_tables, touch
+from stallbook.sinks.warehouse import Warehouse
 
+_FINISHED = "_FINISHED"
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language of the corpus; `lang` declares and `source` is the host."""
+
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop documents without letters or in none of the `languages`, by default those of the corpus.
+
+    `lang` is the declared language and `source` the host.
+    """
     docs = unique_documents(docs)
     evidence = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    return _without(docs, identify_languages(evidence, TrigramModel.fit(docs)).where(~F.col("accepted")))
+    return _without(docs, identify_languages(evidence, TrigramModel.fit(docs), languages).where(~F.col("accepted")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +51,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _without(docs, jaccard_groups(docs, width=5, threshold=0.8).where("doc_id != component_id"))
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table `benchmark`."""
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, min_item_chars: int = 0) -> DataFrame:
+    """Drop documents that hold an item of the table `benchmark`, unless the caller discounts it as too short."""
     docs = unique_documents(docs)
-    return _without(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")).where(F.col("item_chars") >= min_item_chars)
+    return _without(docs, leaks.select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +72,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written to a new folder `output_dir/<name>` and read back."""
-    output_dir = output_dir or scratch_folder(spark)
-    docs = read_corpus(spark, sf_dir, "documents")
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    languages: Sequence[str] | None = None,
+    min_item_chars: int = 0,
+) -> DataFrame:
+    """Apply the stages to the table `documents`. Each is written to `output_dir/<name>` and read back.
+
+    A stage's folder appears only when it is complete, and a run into the same `output_dir` goes on after the last
+    such one. Other input or options therefore need another folder.
+    """
+    output, docs = Warehouse(spark, output_dir), read_corpus(spark, sf_dir, "documents")
+    options = {keep_known_languages: (languages,), drop_benchmark_leaks: (min_item_chars,)}
     for name, stage in STAGES:
-        with temporary_tables(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+
+        def write(staged: str) -> None:
+            with temporary_tables(spark):
+                stage(spark, docs, sf_dir, *options.get(stage, ())).write.parquet(staged)
+            touch(spark, f"{staged}/{_FINISHED}")
+
+        folder = output.staged(name)
+        if not folder.marks(_FINISHED):
+            folder.publish(write)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
@@ -78,4 +105,4 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(build_session(), *sys.argv[1:])
+    run(build_session(), *sys.argv[1:3], languages=sys.argv[3:] or None)

@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, keep_known_languages, run
 from tests.llm.corpora import awkward_documents, mutate, prose
 
 ITEM = "Which of the following rivers does not flow into the Mediterranean Sea, and where does it end?"
@@ -18,7 +19,7 @@ def ids(docs):
     return sorted(row.doc_id for row in docs.select("doc_id").collect())
 
 
-def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, folder):
+def test_each_stage_drops_its_own_cases_and_keeps_clean_documents_across_a_stop(spark, folder, monkeypatch):
     chance = random.Random(20)
     texts = [(prose(chance, 200, language), language) for language in ["en", "de", "es"] * 10]
     first = texts[0][0]
@@ -27,7 +28,15 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, folder)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
 
+    def broken(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'power cut') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*STAGES[:2], (STAGES[2][0], broken)])
+    with pytest.raises(Exception, match="power cut"):
+        run(spark, folder, f"{folder}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in STAGES[:2]), *STAGES[2:]])
     assert ids(run(spark, folder, f"{folder}/out")) == list(range(30))
+    assert ids(keep_known_languages(spark, docs, folder, languages=["de"])) == list(range(1, 30, 3))
     for place, (name, _) in enumerate(STAGES[:-1]):
         assert sorted(spark.read.parquet(f"{folder}/out/{name}").collect()) == rows[:30] + rows[31 + place :]
 
