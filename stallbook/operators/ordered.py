@@ -5,6 +5,7 @@ work inside the slices in parallel, and bring together only one or two rows per
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def number_rows(rows: DataFrame, order: Order, per: Sequence[str] = ()) -> DataF
     return counted.select(F.col("running_total").alias("row_no"), *rows.columns)
 
 
+def in_numbered_order(rows: DataFrame, order: Order) -> DataFrame:
+    """`number_rows` over all rows, which also leaves them in that order, so that writing them needs no second sort."""
+    # A generated id is the partition's number followed by 33 bits that count the partition's rows.
+    place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % (1 << 33)}
+    ordered = checkpoint(rows.orderBy(*order).withColumns(place))
+    sizes = dict(ordered.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = F.split(F.lit(" ".join(map(str, firsts))), " ").cast("array<bigint>")[F.col("_slice")]
+    return ordered.select((first + F.col("_place")).alias("row_no"), *rows.columns)
+
+
 def with_previous(
     rows: DataFrame, value: Column, order: Order, per: Sequence[str], slice_by: Column
 ) -> DataFrame:

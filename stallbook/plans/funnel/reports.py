@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.defaults import AS_OF, REFRESHED_AT
 from stallbook.functions.amounts import PRICE, mean, ratio, total
 from stallbook.functions.periods import week_start, year_to_date
-from stallbook.operators.ordered import number_rows
+from stallbook.operators.ordered import in_numbered_order
 from stallbook.operators.shaping import zero_fill
 from stallbook.plans.funnel.loads import FUNNEL_DAILY, FUNNEL_MONTH, snapshots_on
 from stallbook.plans.funnel.records import read_current_funnel
@@ -42,7 +42,7 @@ def funnel_family_rollup(
     """
     warehouse = Warehouse(spark, output_dir)
     funnel = warehouse.table(FUNNEL_DAILY).read() if from_stored_funnel else read_current_funnel(spark, data_dir)
-    return warehouse.report("funnel_family_rollup").replace(family_rollup(funnel), ["row_no"], refreshed_at)
+    return warehouse.report("funnel_family_rollup").replace(family_rollup(funnel), refreshed_at=refreshed_at)
 
 
 def family_rollup(funnel: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def family_rollup(funnel: DataFrame) -> DataFrame:
         mean("avg_price").cast(PRICE).alias("avg_price"),
     )
     order = ["month", F.desc_nulls_first("orders_sum"), "account", F.asc_nulls_last("wild")]
-    return zero_fill(number_rows(sums, order))
+    return zero_fill(in_numbered_order(sums, order))
 
 
 def funnel_year_to_date(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.defaults import AS_OF, MISSING_TEXT
 from stallbook.functions.amounts import or_zero, whole
 from stallbook.functions.periods import trailing_days
-from stallbook.operators.ordered import number_rows
+from stallbook.operators.ordered import in_numbered_order
 from stallbook.plans.profit.books import ACCOUNT_DAY, PNL_MEASURES, Books, pnl_table
 from stallbook.plans.profit.exports import PUBLISHED_SINCE
 from stallbook.plans.profit.mart import mart_measures
@@ -51,7 +51,7 @@ def pnl_daily_close(
         table.upsert_distinct(restated(as_of))
 
     figures = table.read().where(F.col("date") >= since).select(*ACCOUNT_DAY, *_FIGURES)
-    return warehouse.report(PNL_CLOSED.name).replace(number_rows(figures, ["date", "account"]), ["row_no"])
+    return warehouse.report(PNL_CLOSED.name).replace(in_numbered_order(figures, ["date", "account"]))
 
 
 def own_mart_pnl(mart: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ class Report:
         self.path = folder.path
         self.headers = dict(headers or {})
 
-    def replace(self, rows: DataFrame, order: Order, refreshed_at: datetime | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, order: Order = (), refreshed_at: datetime | None = None) -> DataFrame:
         """Publish `rows` in place of all earlier ones, and return them as read back.
 
-        Each file starts with the header and holds one range of `order`. If the write fails, the earlier report
-        stays as it is.
+        Each file starts with the header and holds one range of `order`; without one, the rows are in order
+        already. If the write fails, the earlier report stays as it is.
         """
-        stamped = _stamped(rows.orderBy(*order), refreshed_at)
+        stamped = _stamped(rows.orderBy(*order) if order else rows, refreshed_at)
         self.folder.publish(lambda staged: self._write(stamped, staged, header=True))
         return self._read_back(rows, refreshed_at, self.path, header=True)
 
