@@ -14,7 +14,7 @@ from stallbook.operators.shaping import union_all
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY, SENT_FIELDS
 from stallbook.schema import TableSpec
 from stallbook.session import cached, list_paths, run_side_by_side
-from stallbook.sinks.lineage import Lineage
+from stallbook.sinks.lineage import Lineage, PageBatch
 from stallbook.sinks.loading import Load
 from stallbook.sinks.logs import ChangeFeed
 from stallbook.sinks.warehouse import Warehouse
@@ -56,11 +56,14 @@ def ledger_weekly_load(
     `rejects/late_ledger_pages` until that has run.
     """
     warehouse, pages = Warehouse(spark, output_dir, as_of), ledger_pages(spark, data_dir)
-    recent = pages.where(landed(as_of, landed_since))
+    lineage, recent = ledger_lineage(warehouse), pages.where(landed(as_of, landed_since))
+    late = recent.where(is_late(weeks)).drop("body")
+    steps = {
+        "late pages": lambda: warehouse.set_aside("late_ledger_pages", lineage.unmerged(late)),
+        "due pages": lambda: lineage.next_batch(recent.where(~is_late(weeks)), pages),
+    }
     with Load(warehouse, "ledger_weekly_load") as load:
-        merge_pages(load, recent.where(~is_late(weeks)), pages)
-    late = ledger_lineage(warehouse).unmerged(recent.where(is_late(weeks)).drop("body"))
-    warehouse.set_aside("late_ledger_pages", late)
+        merge_pages(load, run_side_by_side(spark, steps)["due pages"])
     return read_full_ledger(warehouse)
 
 
@@ -72,8 +75,9 @@ def ledger_backfill(
     Pages that were merged before are merged again, which also overwrites any line that was altered since.
     """
     warehouse, pages = Warehouse(spark, output_dir, f"backfill-{as_of}"), ledger_pages(spark, data_dir)
+    wanted = pages.where(trailing_weeks(as_of, weeks).holds("period_start"))
     with Load(warehouse, "ledger_backfill") as load:
-        merge_pages(load, pages.where(trailing_weeks(as_of, weeks).holds("period_start")), pages, again=True)
+        merge_pages(load, ledger_lineage(warehouse).next_batch(wanted, pages, again=True))
     return read_full_ledger(warehouse)
 
 
@@ -126,17 +130,16 @@ def shards_of_weeks(warehouse: Warehouse, mondays: Collection[date | None]) -> l
     return ledger_lineage(warehouse).fed_shards(week.isin(*filter(None, mondays)) | (week.isNull() & (None in mondays)))
 
 
-def merge_pages(load: Load, offered: DataFrame, landed_pages: DataFrame, again: bool = False) -> None:
-    """Upsert the last version of every line on the pages that `Lineage.next_batch` chooses.
+def merge_pages(load: Load, batch: PageBatch) -> None:
+    """Upsert the last version of every line on the pages, and note which shards each page fed.
 
     A value that is junk or too large for its column is stored as null and listed among the rejects. Dropping its
     line instead would lose that line's money over a stray percent. Only a line whose key or account cannot be
     stored is set aside whole, because as null it would take the place of other lines.
     """
-    lineage, changes = ledger_lineage(load.warehouse), ledger_changes(load.warehouse)
-    batch = lineage.next_batch(offered, landed_pages, again)
     if not batch.count:
         return
+    lineage, changes = ledger_lineage(load.warehouse), ledger_changes(load.warehouse)
     load.label_rejects(batch.name)
     with cached(checked_entries(batch.pages)) as entries:
         lines, set_aside = records_of(entries), load.warehouse.set_aside

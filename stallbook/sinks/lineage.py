@@ -83,7 +83,7 @@ class Lineage:
 
     def unmerged(self, pages: DataFrame) -> DataFrame:
         """Those of the pages that no load has merged."""
-        return pages.join(self.pages_behind(), self.page_key, "left_anti")
+        return pages.join(self.links.read(), self.page_key, "left_anti")
 
     def pages_behind(self, shards: Collection[str] | None = None) -> DataFrame:
         """The keys of the pages that fed the given shards, or of all merged pages."""

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.plans.catalog.cards import VAT_RATES, card_entries, stored_vat_rates, with_stated_rate
 from stallbook.plans.funnel.records import PRODUCT_DAY, best_first, keyed_records
 from stallbook.plans.funnel.reports import ROLLUP_SUMS
-from stallbook.plans.ledger.load import ledger_pages, merge_pages, page_tables, read_full_ledger, settlement_pages
+from stallbook.plans.ledger.load import (
+    ledger_lineage,
+    ledger_pages,
+    merge_pages,
+    page_tables,
+    read_full_ledger,
+    settlement_pages,
+)
 from stallbook.schema import TableSpec, by_week
 from stallbook.session import cached
 from stallbook.sinks.loading import Load
@@ -76,7 +83,7 @@ def stream_ledger_ingest(
 
     def apply_batch(table: str, pages: DataFrame, batch_id: int) -> None:
         with Load(Warehouse(spark, warehouse.root, f"{table}-batch-{batch_id}"), "stream_ledger_ingest") as load:
-            merge_pages(load, pages, landed_pages)
+            merge_pages(load, ledger_lineage(warehouse).next_batch(pages, landed_pages))
 
     # Each table has a stream of its own, because a stream cannot gain a source that appears later.
     for table, resent in page_tables(spark, data_dir).items():
