@@ -41,7 +41,9 @@ def languages(docs):
 
 
 def secrets(docs):
-    return find_secrets(with_spans(docs), RandomnessModel.fit(labelled_strings(docs, generated=2000)), min_bits=40)
+    """A span found by rule is not scored, so it has no `bits`."""
+    model = RandomnessModel.fit(labelled_strings(docs, generated=2000))
+    return find_secrets(with_spans(docs), model, min_bits=40).drop("bits")
 
 
 OPERATORS = {

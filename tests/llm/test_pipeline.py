@@ -35,7 +35,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents_across_a_stop(
     with pytest.raises(Exception, match="power cut"):
         run(spark, folder, f"{folder}/out")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in STAGES[:2]), *STAGES[2:]])
-    assert ids(run(spark, folder, f"{folder}/out")) == list(range(30))
+    assert ids(run(spark, folder, f"{folder}/out").where("start = 0")) == list(range(30))
     assert ids(keep_known_languages(spark, docs, folder, languages=["de"])) == list(range(1, 30, 3))
     for place, (name, _) in enumerate(STAGES[:-1]):
         assert sorted(spark.read.parquet(f"{folder}/out/{name}").collect()) == rows[:30] + rows[31 + place :]
