@@ -73,7 +73,9 @@ def test_a_lookup_in_the_weekly_ledger_reads_one_row_group_of_many(spark, tmp_pa
     monkeypatch.setattr(tables, "LOOKUP_ROW_GROUP_BYTES", 50_000)
     lines = spark.range(30_000).selectExpr("id % 3 * 1000 AS realizationreport_id", "md5(string(id)) AS srid")
     Warehouse(spark, tmp_path).table(FULL_LEDGER).append(lines)
-    found = look_up_ledger_lines(spark, tmp_path, lines.first().srid)
     footers = [pq.read_metadata(file).to_dict() for file in data_files(tmp_path)]
     sizes = [group["num_rows"] for footer in footers for group in footer["row_groups"]]
-    assert found.count() == 1 and len(sizes) > 10 and scan_metrics(found)["numOutputRows"] <= max(sizes)
+    lookups = [look_up_ledger_lines(spark, tmp_path, line.srid).select("srid") for line in lines.take(10)]
+    assert len(sizes) > 10 and all(len(found.collect()) == 1 for found in lookups)
+    # Sorting alone would leave one row group in each of the three shards. A Bloom filter errs now and then.
+    assert sum(scan_metrics(found.select("*"))["numOutputRows"] for found in lookups) <= 12 * max(sizes)

@@ -72,8 +72,9 @@ def test_a_backfill_merges_pages_again_and_its_late_lines_are_restored_too(spark
 def test_without_its_pages_a_damaged_shard_stops_the_load_until_a_repair_accepts_it(spark, inputs, ledger, tmp_path):
     ledger.overwrite_shards(ledger.read(["0"]).where("rrd_id = 1"))
     purged = inputs(api_pages=[one for one in PAGES if one["page_id"] != 3])
-    with pytest.raises(RuntimeError, match="1 of their pages gone"):
+    with pytest.raises(ExceptionGroup) as failure:
         ledger_weekly_load(spark, purged, tmp_path)
+    assert failure.group_contains(RuntimeError, match="1 of their pages gone")
     repaired = repair_ledger(spark, purged, tmp_path).where("realizationreport_id = 1")
     assert shown(repaired, "penalty", "action") == ["11.00 intact", "20.00 restored"]
     assert ledger_weekly_load(spark, purged, tmp_path).count() == 4
