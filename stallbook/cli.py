@@ -74,7 +74,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"type": _converter(typing.get_args(kind)[0]), "nargs": "+"}
     else:
         reading = {"type": _converter(kind)}
-    required = parameter.name in _REQUIRED
+    required = parameter.name in _REQUIRED or parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,
