@@ -1,53 +1,49 @@
 """Personal data by fixed rules and weak supervision, in Spark's own functions."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import store, texts_by_id
-from stallbook.llm.personal_data_rules import LOOSE_PATTERNS, RULES, is_valid, labelers, span_features
-from stallbook.llm.spans import by_kind, find_matches, rules_first
-from stallbook.llm.weak_supervision import AGAINST, FOR, LabelModel, fit_logistic
+from stallbook.llm.personal_data_rules import LOOSE_PATTERNS, RULES, context_labelers, is_valid, spelling_labelers
+from stallbook.llm.span_classifier import SpanClassifier
+from stallbook.llm.spans import find_matches, rules_first
 
 
-def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame,
+    min_probability: float = 0.5,
+    max_training_rows: int = 5_000,
+    classifier: SpanClassifier | None = None,
+) -> DataFrame:
     """Spans `doc_id, kind, start, end, by_rule, probability` of personal data in every whole text.
 
     Valid e-mail addresses, IPv4 addresses, card numbers and international phone numbers are found `by_rule`
     and always reported. On the candidates of the looser kinds, pattern, gazetteer and context labelers vote.
     Expectation-maximisation over all of them estimates each labeler's reliability per kind, and its posteriors
-    train the classifier that decides. A span that lies inside one found by rule is not reported again.
+    train the classifier that decides, also on candidates without a vote. A span that lies inside one found by
+    rule is not reported again.
+
+    Unless a `classifier` is given, one is fitted to at most `max_training_rows` favoured, as many opposed and as
+    many unlabelled candidates of each kind.
 
     Null and empty texts have no spans, and time is linear in the length of a text. Spans of different kinds may
     overlap. Null and repeated ids, extra columns and empty tables follow the rules of `corpus`.
     """
+    candidates = store(find_candidates(docs))
+    classifier = classifier or SpanClassifier.fit(candidates.where("NOT by_rule"), max_training_rows)
+    probability = F.when(F.col("by_rule"), 1.0).otherwise(classifier.probability())
+    scored = candidates.select("doc_id", "kind", "start", "end", "by_rule", probability.alias("probability"))
+    return rules_first(scored.where(F.col("probability") >= min_probability))
+
+
+def find_candidates(docs: DataFrame) -> DataFrame:
+    """The columns of `find_matches` and `by_rule`; the looser kinds also have `spelling_votes` and `context_votes`."""
     by_rule = F.col("kind").isin(*RULES)
     matches = find_matches(texts_by_id(docs), RULES | LOOSE_PATTERNS).where(~by_rule | is_valid())
-    candidates = store(
-        matches.select(
-            *["doc_id", "kind", "start", "end"],
-            by_rule.alias("by_rule"),
-            F.when(~by_rule, F.array(*labelers().values())).alias("votes"),
-            F.when(~by_rule, F.array(*span_features().values())).alias("traits"),
-        )
+    return matches.withColumns(
+        {
+            "by_rule": by_rule,
+            "spelling_votes": F.when(~by_rule, F.array(*spelling_labelers().values())),
+            "context_votes": F.when(~by_rule, F.array(*context_labelers().values())),
+        }
     )
-    cast = [F.transform("votes", lambda vote: vote == side) for side in (FOR, AGAINST)]
-    candidates = candidates.withColumn("features", F.concat(*cast, "traits").cast("array<int>"))
-
-    classifiers = {kind: _probability(weights) for kind, weights in _train(candidates.where(~by_rule)).items()}
-    scored = candidates.withColumn("probability", by_kind(dict.fromkeys(RULES, F.lit(1.0)) | classifiers))
-    return rules_first(scored.where(F.col("probability") >= min_probability).drop("votes", "traits", "features"))
-
-
-def _train(candidates: DataFrame) -> dict[str, np.ndarray]:
-    tallies = sorted(candidates.groupBy("kind", "votes", "features").count().collect())
-    weights = {}
-    for kind in dict.fromkeys(row.kind for row in tallies):
-        _, votes, features, counts = map(np.array, zip(*(row for row in tallies if row.kind == kind)))
-        weights[kind] = fit_logistic(features, LabelModel.fit(votes, counts).posterior(votes), counts)
-    return weights
-
-
-def _probability(weights: np.ndarray) -> Column:
-    terms = F.zip_with("features", F.lit(weights[1:]), lambda feature, weight: feature * weight)
-    return (1 + F.tanh(F.aggregate(terms, F.lit(float(weights[0])), lambda a, b: a + b) / 2)) / 2

@@ -16,7 +16,7 @@ RULES = {
 }
 
 # Gazetteers: common given names, street types, large mail providers, countries that use IBANs,
-# and words that start a sentence or name an organisation or place.
+# and words that start a sentence or name an organisation, role or place.
 GIVEN_NAMES = """
     alexander alice ana andrea andreas anna anne antonio barbara bob carlos carmen catherine charles christian
     claire claudia daniel david elena elizabeth emily emma francisco françois george hans isabel isabelle jacques
@@ -28,10 +28,13 @@ STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web yahoo".split()
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE".split()
 NOT_NAMES = """
-    and bank city company das der des die el for gmbh group in inc la las le les license los ltd new north of
-    public san south that the this to university with
+    and bank city company customer das department der des die el for gmbh group in inc la las le les license los
+    ltd manager member new north of office public san service south support team that the this to university with
 """.split()
 
+# What follows the capital in one word of a name, as in Smith, O'Brien, McDonald and Jean-Luc.
+_NAME_TAIL = r"(?:['’]\p{Lu})?+\p{Ll}{1,20}+(?:-?\p{Lu}\p{Ll}{1,20}+)?+"
+
 # Matches of these are only candidates.
 LOOSE_PATTERNS = {
     "spelled_email": r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(](?i:at)[\])] ?| (?i:at) )[\w-]{1,63}+"
@@ -41,8 +44,8 @@ LOOSE_PATTERNS = {
     "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "birth_date": r"[0-9](?<![\w./-].)[0-9]{0,3}[./-][0-9]{1,2}[./-][0-9]{1,4}(?!\w|[./-][0-9])",
     "address": r"[0-9](?<![\w.,-].)[0-9]{0,4}+(?: \p{Lu}\p{Ll}{1,20}+){2,3}",
-    "name": r"(?!(?:Dear|Hi|Hello|Contact|Call|Mrs?|Ms|Dr|Herr|Frau) )\p{Lu}(?<!\p{L}.)\p{Ll}{1,20}+"
-    r" \p{Lu}\p{Ll}{1,20}+(?!\p{L})",
+    "name": rf"\p{{Lu}}(?<!\p{{L}}.){_NAME_TAIL}(?<!Dear|Hi|Hello|Contact|Call|Mrs?|Ms|Dr|Herr|Frau)"
+    rf" \p{{Lu}}{_NAME_TAIL}(?!\p{{L}})",
 }
 
 # Words just before a candidate that speak for its kind, and words that speak against any kind.
@@ -70,8 +73,8 @@ def is_valid() -> Column:
     return by_kind(checks)
 
 
-def labelers() -> dict[str, Column]:
-    """The vote of each labeler on a match of the LOOSE_PATTERNS."""
+def spelling_labelers() -> dict[str, Column]:
+    """The votes on a match of the LOOSE_PATTERNS of the labelers that read the match itself."""
     value, words = F.col("value"), F.split(F.lower("value"), r"[^\p{L}0-9]+")
     usual_layout = {
         "spelled_email": value.rlike(r"(?i)[\[(]at[\])]|\Wdot\W+(com|org|net|edu|gov|[a-z]{2})$"),
@@ -98,22 +101,16 @@ def labelers() -> dict[str, Column]:
         "check": _vote(by_kind({"iban": _passes_mod_97(value)}), by_kind(impossible)),
         "placeholder": _vote(None, value.rlike(r"^(\S+) \1$") | _digits().rlike(r"^(\d)\1{6,}$")),
         "gazetteer": _vote(by_kind(listed) & ~not_a_name, not_a_name),
-        "cue": _vote(by_kind({kind: _follows(cues) for kind, cues in CUES.items()}), None),
-        "counter_cue": _vote(None, _follows(COUNTER_CUES) | F.col("after").rlike(r"^ ?(%|€|(kg|km|mm|MB|GB)\b)")),
     }
 
 
-def span_features() -> dict[str, Column]:
-    """What the classifier sees of a candidate besides the votes."""
-    value = F.col("value")
+def context_labelers() -> dict[str, Column]:
+    """The votes of the labelers that read what stands around a match."""
+    among_capitals = F.col("before").rlike(r"(^|\p{Lu}\p{L}*) \z") & F.col("after").rlike(r"^ (\z|\p{Lu})")
     return {
-        "is_long": F.length(value) >= 12,
-        "has_brackets": value.rlike(r"[(\[]"),
-        "has_spaces": value.contains(" "),
-        "starts_sentence": F.col("before").rlike(r"(^|[.!?\n])\s*$"),
-        "after_colon": F.col("before").rlike(r"[:=]\s*$"),
-        "ends_clause": F.col("after").rlike(r"^($|[.,;\n])"),
-        "among_numbers": F.col("before").rlike(r"\d\W{0,2}$") | F.col("after").rlike(r"^\W{0,2}\d"),
+        "cue": _vote(by_kind({kind: _follows(cues) for kind, cues in CUES.items()}), None),
+        "counter_cue": _vote(None, _follows(COUNTER_CUES) | F.col("after").rlike(r"^ ?(%|€|(kg|km|mm|MB|GB)\b)")),
+        "heading": _vote(None, (F.col("kind") == "name") & among_capitals),
     }
 
 

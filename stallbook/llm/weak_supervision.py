@@ -1,10 +1,13 @@
 """Learning a classifier from the votes of unreliable labelers.
 
-Both steps work on counts of distinct rows, which Spark gathers over all candidates. Votes and features take a
-few values each, so the number of distinct rows does not grow with the corpus.
+Reliabilities are estimated from counts of distinct rows of votes, which Spark gathers over all candidates. A vote
+takes three values, so the number of those rows does not grow with the corpus.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,7 +21,8 @@ BELIEF_WEIGHT = 50.0
 
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-8
-RIDGE = 0.1
+DESCENT_STEPS = 300
+RIDGE = 2.0
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,17 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Expectation-maximisation (Dawid and Skene, 1979) on rows of votes that each occur `counts` times."""
+        """Expectation-maximisation (Dawid and Skene, 1979) on rows of votes that each occur `counts` times.
+
+        Rows without a vote are unlabelled and take no part. Those whose votes agree anchor the two classes, which
+        could otherwise come to stand for two labelers that seldom speak together.
+        """
         cast = votes[:, :, None] == [AGAINST, ABSTAIN, FOR]
+        is_opposed, _, is_favoured = cast.any(axis=1).T
+        counts = counts * (is_opposed | is_favoured)
         model = cls(BELIEVED_SHARE, np.tile(BELIEVED_VOTES, (votes.shape[1], 1, 1)))
         for _ in range(MAX_ITERATIONS):
-            true = model.posterior(votes)
+            true = np.where(is_opposed, model.posterior(votes), 1.0)
             weights = np.array([1 - true, true]) * counts
             tallies = np.einsum("tr,rlv->ltv", weights, cast) + BELIEF_WEIGHT * BELIEVED_VOTES
             share = (weights[1].sum() + BELIEF_WEIGHT * BELIEVED_SHARE) / (counts.sum() + BELIEF_WEIGHT)
@@ -44,21 +54,35 @@ class LabelModel:
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """P(true | votes). A candidate that nobody is for is false, which keeps the classes from trading places."""
+        """P(true | votes) of candidates that have a vote. One with votes against it only is false."""
         false, true = self.reliabilities[np.arange(votes.shape[1]), :, votes - AGAINST].prod(axis=1).T
         return (votes == FOR).any(axis=1) * self.share * true / (self.share * true + (1 - self.share) * false)
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The intercept and weights of a ridge logistic regression on soft `targets`, by damped Newton steps."""
-    rows = np.column_stack([np.ones(len(features)), features])
-    weights = np.zeros(rows.shape[1])
-    for _ in range(MAX_ITERATIONS):
-        scores = (1 + np.tanh(rows @ weights / 2)) / 2
-        gradient = counts * (scores - targets) @ rows + RIDGE * weights
-        curvature = rows.T * (counts * scores * (1 - scores)) @ rows + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < TOLERANCE:
-            break
+class Example(NamedTuple):
+    """The `buckets` in which a training row has the `value`, with its soft `target` and its `weight`."""
+
+    buckets: Sequence[int]
+    target: float
+    weight: float
+    value: float = 1.0
+
+
+def fit_logistic(examples: Sequence[Example], width: int, intercept: float) -> np.ndarray:
+    """The `width` weights of a sparse ridge logistic regression with a given intercept.
+
+    Accelerated gradient steps are divided by a bound on each weight's curvature, so there is no rate to tune.
+    """
+    weights = ahead = np.zeros(width)
+    if not examples:
+        return weights
+    lists, *numbers = zip(*examples)
+    (targets, masses, values), lengths = np.array(numbers, float), np.array(list(map(len, lists)))
+    rows, buckets = np.repeat(np.arange(len(lists)), lengths), np.fromiter(chain(*lists), np.int64)
+    curvature = np.bincount(buckets, (masses * values**2 * lengths / 4)[rows], width) + RIDGE
+    for step in range(DESCENT_STEPS):
+        margins = intercept + values * np.bincount(rows, ahead[buckets], len(lists))
+        errors = masses * values * ((1 + np.tanh(margins / 2)) / 2 - targets)
+        moved = ahead - (np.bincount(buckets, errors[rows], width) + RIDGE * ahead) / curvature
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights

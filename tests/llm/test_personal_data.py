@@ -9,7 +9,7 @@ import pytest
 
 from stallbook.llm.personal_data import find_personal_data
 from stallbook.llm.queries import personal_data_report
-from stallbook.llm.weak_supervision import LabelModel, fit_logistic
+from stallbook.llm.weak_supervision import Example, LabelModel, fit_logistic
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -86,6 +86,7 @@ def test_reliabilities_are_recovered_without_labels_and_beat_the_majority():
     model = LabelModel.fit(distinct, counts)
     assert model.share == pytest.approx(0.4, abs=0.02)
     assert model.reliabilities[:, 1, 2] / 0.9 == pytest.approx(accuracies, abs=0.03)
-    weights = fit_logistic(distinct, model.posterior(distinct), counts)
-    predicted = np.sign(weights[0] + distinct @ weights[1:])[row_of]
+    buckets = 3 * np.arange(5) + distinct + 1
+    weights = fit_logistic(list(map(Example, buckets, model.posterior(distinct), counts)), width=15, intercept=0)
+    predicted = np.sign(weights[buckets].sum(axis=1))[row_of]
     assert np.mean(predicted == truth) > np.mean(np.sign(votes.sum(axis=1) - 0.5) == truth) + 0.05
