@@ -1,6 +1,6 @@
 """Loads of the daily and monthly funnel tables."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,10 +154,18 @@ def restate(table: Table, records: DataFrame, days: int = RELOAD_DAYS) -> None:
     A load ignores corrections older than `days` days. One that a key has already seen changes nothing.
     """
     in_reach = keyed_records(records).where(F.datediff("load_date", "date").between(1, days))
-    stored = table.read(table.shards_of(in_reach) if table.exists() else None)
+    stored = table.read(_weeks_in_reach(table, records, days) if table.exists() else None)
     table.overwrite_shards(_apply_loads(stored, in_reach))
 
 
+def _weeks_in_reach(table: Table, records: DataFrame, days: int) -> list[str]:
+    """The stored weeks that the loads can change. Only the records' load dates are read."""
+    first, last = records.agg(F.min("load_date"), F.max("load_date")).first()
+    if first is None:
+        return []
+    return [monday for monday in table.shards() if first - timedelta(days + 6) <= date.fromisoformat(monday) < last]
+
+
 def _apply_loads(stored: DataFrame, records: DataFrame) -> DataFrame:
     """One aggregate per key finds its best row and its loads, of which there is at most one per trailing day."""
     is_stored = F.col("load_count").isNotNull()
