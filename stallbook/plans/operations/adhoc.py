@@ -57,6 +57,8 @@ def register_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
             read_input(spark, data_dir, name).createOrReplaceTempView(name)
     if warehouse_dir:
         warehouse = Warehouse(spark, warehouse_dir)
+        for editions in list_paths(spark, warehouse.path("editions", "tables", "*")):
+            warehouse.staged("tables", editions.rpartition("/")[2]).recover()
         shards = list_paths(spark, warehouse.path("tables", "*", "shard=*"))
         for folder in {shard.rpartition("/")[0] for shard in shards}:
             spark.read.parquet(folder).drop("shard").createOrReplaceTempView(folder.rpartition("/")[2])

@@ -68,7 +68,7 @@ class Load:
     def table(self, spec: TableSpec) -> Table:
         """A table whose writes count their new rows as saved."""
         watch = partial(self._observed, saved_rows=F.col(IS_NEW))
-        return Table(self.warehouse.spark, self.warehouse.table(spec).path, spec, watch)
+        return Table(self.warehouse.table(spec).staging, spec, watch)
 
     def take_pages(self, name: str, entries: DataFrame, is_wanted: Column, is_valid: Column) -> None:
         """Set the bad pages aside under a name, and on the way count them and the records of the others."""

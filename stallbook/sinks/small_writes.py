@@ -28,7 +28,7 @@ class GrowingTable:
 
     def __init__(self, table: Table):
         self.table = table
-        self._spare = Table(table.spark, f"{table.path}_spare", table.spec)
+        self._spare = table.beside("spare", table.spec)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows, which have distinct keys, unless their keys are stored."""
@@ -63,7 +63,7 @@ class BufferedTable:
 
     def __init__(self, table: Table, order: Order):
         every_version = replace(table.spec, keys=tuple(table.spec.columns), shard=UNSHARDED)
-        self.table, self.deltas = table, Table(table.spark, f"{table.path}_deltas", every_version)
+        self.table, self.deltas = table, table.beside("deltas", every_version)
         self.order = order
 
     def exists(self) -> bool:

@@ -1,16 +1,23 @@
-"""Folders that are replaced as a whole or not at all.
+"""Folders, or sets of their subfolders, that are replaced as a whole or not at all.
 
-A new edition is written to a numbered folder of its own. Only when that has succeeded is the published folder
-moved aside and the new one moved into its place. Nothing is deleted: what an edition replaced stays beside its
-number, as `replaced`, for whoever needs the earlier figures.
+A new edition is written to a numbered folder of its own. Only when that has succeeded is what it replaces moved
+aside and the new content moved into its place; if that is cut short, the next job finishes it. Nothing is deleted:
+what an edition replaced stays beside its number, as `replaced`, for whoever needs the earlier figures.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from stallbook.session import last_path, list_paths, move, touch
 
+_READY = "_READY"
+_READY_IN_PARTS = "_READY_IN_PARTS"
+
+# By path, so that a thread which reads does not take another's swap for one that was cut short.
+_SWAPS: dict[str, Lock] = {}
+
 
 class StagedFolder:
     """The published `path`, whose editions are prepared under `editions` on the same file system."""
@@ -19,31 +26,54 @@ class StagedFolder:
         self.spark = spark
         self.path = path
         self.editions = editions
+        self._swapping = _SWAPS.setdefault(path, Lock())
+
+    def publish(self, write: Callable[[str], None], in_parts: bool = False) -> None:
+        """Have `write` create a folder, which then takes the published one's place. It may read that one.
 
-    def publish(self, write: Callable[[str], None]) -> None:
-        """Have `write` create a folder, which then takes the published one's place. It may read that one."""
+        With `in_parts`, each of its `name=value` subfolders takes the place of its namesake, and the others stay.
+        """
         self.recover()
         latest = self._latest_edition()
         edition = f"{self.editions}/{int(latest.rpartition('/')[2]) + 1 if latest else 1:08d}"
         write(f"{edition}/staged")
-        touch(self.spark, f"{edition}/_READY")
-        self._swap_in(edition)
+        with self._swapping:
+            touch(self.spark, f"{edition}/{_READY_IN_PARTS if in_parts else _READY}")
+            self._swap_in(edition, in_parts)
 
     def recover(self) -> None:
         """Finish the swap of an edition that was completely written when its job stopped."""
-        latest = self._latest_edition()
-        if latest and len(list_paths(self.spark, f"{latest}/{{_READY,staged}}")) == 2:
-            self._swap_in(latest)
+        with self._swapping:
+            latest = self._latest_edition()
+            held = self._names(f"{latest}/*") if latest else []
+            if "staged" in held and (_READY in held or _READY_IN_PARTS in held):
+                self._swap_in(latest, _READY_IN_PARTS in held)
 
     def marks(self, pattern: str) -> list[str]:
-        """The names of the files in the published edition that match a glob."""
+        """The names in the published folder that match a glob."""
         self.recover()
-        return [file.rpartition("/")[2] for file in list_paths(self.spark, f"{self.path}/{pattern}")]
+        return self._names(f"{self.path}/{pattern}")
+
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in list_paths(self.spark, pattern)]
 
     def _latest_edition(self) -> str | None:
         return last_path(self.spark, f"{self.editions}/[0-9]*")
 
-    def _swap_in(self, edition: str) -> None:
-        if list_paths(self.spark, self.path):
+    def _swap_in(self, edition: str, in_parts: bool) -> None:
+        if not list_paths(self.spark, self.path):
+            move(self.spark, f"{edition}/staged", self.path)
+        elif in_parts:
+            self._swap_parts(edition)
+        else:
             move(self.spark, self.path, f"{edition}/replaced")
-        move(self.spark, f"{edition}/staged", self.path)
+            move(self.spark, f"{edition}/staged", self.path)
+
+    def _swap_parts(self, edition: str) -> None:
+        """A part that is published while its namesake is still staged can only be the old one."""
+        published = set(self._names(f"{self.path}/*=*"))
+        for part in self._names(f"{edition}/staged/*=*"):
+            if part in published:
+                move(self.spark, f"{self.path}/{part}", f"{edition}/replaced/{part}")
+            move(self.spark, f"{edition}/staged/{part}", f"{self.path}/{part}")
+        move(self.spark, f"{edition}/staged", f"{edition}/swapped")

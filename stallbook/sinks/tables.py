@@ -1,20 +1,21 @@
 """Keyed tables on plain Parquet.
 
-A change rewrites only the shards it touches, through Spark's dynamic partition overwrite: new files are
-staged and swapped in when the whole write has succeeded, so a failed write leaves the table as it was.
-The swap is not atomic across shards, and a table has one writer at a time.
+A change rewrites only the shards it touches. They are staged, and swapped in when the whole write has succeeded,
+so a failed write leaves the table as it was. A swap that is cut short is finished before the table is next read
+or written, so no stop loses a shard or leaves old ones among the new. A table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import join_null_safe
 from stallbook.operators.ranking import Order, keep_best
 from stallbook.schema import TableSpec
 from stallbook.session import cached, folder_size, list_paths, touch
+from stallbook.sinks.staging import StagedFolder
 
 NULL_SHARD = "none"
 _COMPLETE_MARK = "_COMPLETE"
@@ -47,25 +48,30 @@ def lookup_options(column: str) -> dict[str, object]:
 
 
 class Table:
-    """The rows of one `TableSpec` under one path. The first write creates it.
+    """The rows of one `TableSpec` in one folder. The first write creates it.
 
     `watch` wraps every write and may observe its rows, with IS_NEW, after their last shuffle.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        staging: StagedFolder,
         spec: TableSpec,
         watch: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
     ):
-        self.spark = spark
-        self.path = path
+        self.staging = staging
+        self.spark = staging.spark
+        self.path = staging.path
         self.spec = spec
         self.watch = watch
 
+    def beside(self, suffix: str, spec: TableSpec) -> "Table":
+        """A table that serves this one and is named after it."""
+        return Table(StagedFolder(self.spark, f"{self.path}_{suffix}", f"{self.staging.editions}_{suffix}"), spec)
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
+        self.staging.recover()
         return bool(list_paths(self.spark, self.path))
 
     def is_complete(self) -> bool:
@@ -90,7 +96,7 @@ class Table:
 
     def shards(self) -> list[str]:
         """The names of the shards that have been written."""
-        return [folder.rpartition("shard=")[2] for folder in list_paths(self.spark, f"{self.path}/shard=*")]
+        return [folder.removeprefix("shard=") for folder in self.staging.marks("shard=*")]
 
     def shards_of(self, rows: DataFrame) -> list[str]:
         """The shards that the rows belong to: one name per folder, however many rows there are."""
@@ -103,17 +109,20 @@ class Table:
 
     def sealed_shards(self) -> list[str]:
         """The shards that have been neither rewritten nor changed in size since they were sealed."""
+        self.staging.recover()
         seals = (mark.split(f"/{_SEAL_MARK}") for mark in list_paths(self.spark, f"{self.folder('*')}/{_SEAL_MARK}*"))
         intact = (folder for folder, size in seals if folder_size(self.spark, folder).bytes == int(size))
         return [folder.rpartition("shard=")[2] for folder in intact]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at keys."""
-        self._write(rows, "append")
+        self.staging.recover()
+        self._write(rows, self.path)
 
     def clear(self) -> None:
         """Leave the table without rows and shards."""
-        self.spec.conform(self.spark.range(0, numPartitions=1).select()).write.mode("overwrite").parquet(self.path)
+        self.staging.publish(self._write_nothing)
+        self.spark.catalog.refreshByPath(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace stored ones whole, nulls included. A key repeated in `rows` fails."""
@@ -192,14 +201,8 @@ class Table:
 
     def replace(self, rows: DataFrame, shards: Collection[str] | None = None) -> None:
         """Make `rows` the whole content of the table, or of the given shards."""
-        scope = "*" if shards is None else "{" + ",".join(shards) + "}"
-        files = f"{self.path}/shard={scope}/part-*"
-        files_before = set(list_paths(self.spark, files))
-        self.overwrite_shards(rows)
-        # A shard that kept its files got no rows from the write, so what it holds is out of date.
-        kept_files = files_before and files_before.intersection(list_paths(self.spark, files))
-        for folder in {file.rpartition("/")[0] for file in kept_files}:
-            self.read().limit(0).write.mode("overwrite").parquet(folder)
+        stored = set(self.shards())
+        self.overwrite_shards(rows, stored if shards is None else stored.intersection(shards))
         if shards is None:
             touch(self.spark, f"{self.path}/{_COMPLETE_MARK}")
 
@@ -208,9 +211,17 @@ class Table:
         if shards := self.shards_of(keys):
             self.replace(self.without_keys(self.read(shards), keys).unionByName(self.spec.conform(rows)), shards)
 
-    def overwrite_shards(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the shards they belong to."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def overwrite_shards(self, rows: DataFrame, outdated: Collection[str] = ()) -> None:
+        """Make `rows` the whole content of the shards they belong to, and empty any other `outdated` shards."""
+
+        def write(staged: str) -> None:
+            self._write(rows, staged)
+            for folder in (f"{staged}/shard={shard}" for shard in outdated):
+                if not list_paths(self.spark, folder):
+                    self._write_nothing(folder)
+
+        self.staging.publish(write, in_parts=True)
+        self.spark.catalog.refreshByPath(self.path)
 
     def without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key is not among the distinct keys of `others`. Null keys equal each other."""
@@ -222,12 +233,16 @@ class Table:
         stored = self.spark.read.schema(f"{self.spec.ddl}, shard string").options(**options).parquet(self.path)
         return stored if shards is None else stored.where(F.col("shard").isin(*shards))
 
-    def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
+    def _write_nothing(self, folder: str) -> None:
+        self.spec.conform(self.spark.range(0, numPartitions=1).select()).write.parquet(folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         """Rebalancing merges small shards into few files and splits a large one over many tasks."""
         marked = self.spec.conform(rows, IS_NEW if IS_NEW in rows.columns else f"true AS {IS_NEW}")
         writer = F.pmod(F.hash(*self.spec.keys or self.spec.columns), WRITERS_PER_SHARD)
         sharded = marked.withColumns({"shard": self.shard(), "writer": writer}).hint("rebalance", "shard", "writer")
+        options = {}
         if column := self.spec.lookup_column:
-            sharded, options = sharded.sortWithinPartitions("shard", column), options | lookup_options(column)
+            sharded, options = sharded.sortWithinPartitions("shard", column), lookup_options(column)
         with self.watch(sharded) as watched:
-            watched.drop("writer", IS_NEW).write.options(**options).parquet(self.path, mode, partitionBy="shard")
+            watched.drop("writer", IS_NEW).write.options(**options).parquet(folder, "append", partitionBy="shard")

@@ -33,7 +33,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table that `spec` declares."""
-        return Table(self.spark, self.path("tables", spec.name), spec)
+        return Table(self.staged("tables", spec.name), spec)
 
     def staged(self, *parts: str) -> StagedFolder:
         """A folder that is replaced as a whole. Its earlier content moves to the same place under `editions/`."""
