@@ -1,10 +1,13 @@
+import math
 import random
+from statistics import fmean
 
 import numpy as np
 import pytest
 
-from stallbook.llm.quality import non_negative_risk, score_quality
-from tests.llm.corpora import by_id, documents, prose
+from stallbook.llm.quality import SCORE_BINS, Basis, non_negative_risk, score_quality
+from stallbook.llm.text_features import BYTE_KINDS, PASSAGE_WORDS
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
 def junk(chance):
@@ -28,6 +31,53 @@ def test_held_out_accuracy_and_class_prior_without_any_negative_label(spark, goo
     assert rows[1500].score >= 0.5
 
 
+def plain_features(text):
+    content = text.encode() + b" "
+    words = content.lower().split()
+    pairs = list(zip([None, *words], words))
+
+    def repeated(items):
+        return 1 - len({(place // PASSAGE_WORDS, item) for place, item in enumerate(items)}) / len(items)
+
+    shares = [len(words) / (len(words) + PASSAGE_WORDS)]
+    shares += [fmean(byte in members for byte in content) for members in BYTE_KINDS.values()]
+    shares += [fmean(before == word for before, word in pairs), repeated(words), repeated(pairs)]
+    return list(map(math.sqrt, shares))
+
+
+def plain_score(features, basis, weights):
+    standard = [(value - centre) / scale for value, centre, scale in zip(features, basis.centre, basis.scale)]
+    terms = zip([1, *standard, *map(abs, standard)], weights, strict=True)
+    return 1 / (1 + math.exp(-sum(value * weight for value, weight in terms)))
+
+
+def plain_prior(scores, trusted):
+    bins = {number: math.floor(score * SCORE_BINS) for number, score in scores.items()}
+    doubt = sum(math.sqrt(math.log(40) / (2 * len(group))) for group in (bins, trusted))
+    kept = [[fmean(bins[number] >= cut for number in group) for group in (bins, trusted)] for cut in set(bins.values())]
+    return min(((of_all + doubt) / of_trusted, of_all / of_trusted) for of_all, of_trusted in kept if of_trusted)[1]
+
+
+def plain_risk(scores, trusted, prior):
+    accepted = fmean(scores[number] for number in trusted)
+    return prior * (1 - accepted) + max(0, fmean(scores.values()) - prior * accepted)
+
+
+def test_scores_and_class_prior_equal_plain_python_and_training_lowers_the_risk(spark, monkeypatch):
+    chance, trusted, models, as_column = random.Random(10), range(0, 200, 3), [], Basis.probability
+    texts = [prose(chance, chance.randrange(40, 600)) if number < 200 else junk(chance) for number in range(300)]
+    texts += ODD_TEXTS
+    monkeypatch.setattr(Basis, "probability", lambda *model: models.append(model) or as_column(*model))
+    rows = by_id(score_quality(documents(spark, texts), spark.range(0, 200, 3).toDF("doc_id")))
+
+    features = {number: plain_features(text) for number, text in enumerate(texts) if (text or "").encode().split()}
+    first, *_, earlier, last = ({n: plain_score(row, *model) for n, row in features.items()} for model in models)
+    expected, prior = dict.fromkeys(range(len(texts)), 0.0) | last, plain_prior(earlier, trusted)
+    assert {number: row.score for number, row in rows.items()} == pytest.approx(expected, abs=1e-5)
+    assert rows[0].class_prior == pytest.approx(prior)
+    assert plain_risk(last, trusted, prior) < plain_risk(first, trusted, prior) / 2
+
+
 def test_scores_when_nothing_can_be_learned(spark):
     trusted = spark.createDataFrame([(None,), (0,), (99,)], "doc_id long")
     found = score_quality(documents(spark, [None, " ", "some words"]), trusted)
