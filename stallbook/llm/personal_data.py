@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import store, texts_by_id
-from stallbook.llm.personal_data_rules import LOOSE_PATTERNS, RULES, context_labelers, is_valid, spelling_labelers
+from stallbook.llm.personal_data_rules import LOOSE_PATTERNS, MARKS, RULES, context_labelers, is_valid, spelling_labelers
 from stallbook.llm.span_classifier import SpanClassifier
 from stallbook.llm.spans import find_matches, rules_first
 
@@ -39,7 +39,7 @@ def find_personal_data(
 def find_candidates(docs: DataFrame) -> DataFrame:
     """The columns of `find_matches` and `by_rule`; the looser kinds also have `spelling_votes` and `context_votes`."""
     by_rule = F.col("kind").isin(*RULES)
-    matches = find_matches(texts_by_id(docs), RULES | LOOSE_PATTERNS).where(~by_rule | is_valid())
+    matches = find_matches(texts_by_id(docs), RULES | LOOSE_PATTERNS, MARKS).where(~by_rule | is_valid())
     return matches.withColumns(
         {
             "by_rule": by_rule,

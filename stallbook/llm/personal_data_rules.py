@@ -48,6 +48,13 @@ LOOSE_PATTERNS = {
     rf" \p{{Lu}}{_NAME_TAIL}(?!\p{{L}})",
 }
 
+# What every match of a kind contains. The e-mail patterns are dear, since any word may start a match.
+MARKS = {
+    "email": "@",
+    "spelled_email": r"[ \[(](?i:at)[ \])]",
+    **dict.fromkeys(["ip", "card", "phone", "local_phone", "national_id", "iban", "birth_date", "address"], "[0-9]"),
+}
+
 # Words just before a candidate that speak for its kind, and words that speak against any kind.
 CUES = {
     "spelled_email": "contact|correo|courriel|e-?mail|reach|write",

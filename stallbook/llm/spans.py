@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 CONTEXT_CHARS = 40
 
 
-def find_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def find_matches(texts: DataFrame, patterns: Mapping[str, str], marks: Mapping[str, str] | None = None) -> DataFrame:
     """The leftmost non-overlapping matches of each kind: `doc_id, kind, start, end, value, before, after`.
 
     Offsets are the running lengths of the matches and the gaps between them, so the cost is linear in the text.
     The context `before` and `after` a match stops at the next match of its kind. No pattern may match nothing.
+
+    `marks` may give a kind a cheap pattern that each of its matches contains, which spares the search of texts
+    without it. A mark that several kinds share is looked for once.
     """
-    searches = [
-        F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values"))
-        for kind, pattern in patterns.items()
-    ]
-    found = texts.select("doc_id", "text", F.inline(F.array(*searches))).where(F.size("values") > 0)
+    marks = marks or {}
+    flags = {mark: f"has_mark_{number}" for number, mark in enumerate(dict.fromkeys(marks.values()))}
+
+    def search(kind: str) -> Column:
+        values = F.regexp_extract_all("text", F.lit(patterns[kind]), F.lit(0))
+        guarded = F.when(F.col(flags[marks[kind]]), values) if kind in marks else values
+        return F.struct(F.lit(kind).alias("kind"), guarded.alias("values"))
+
+    marked = texts.select("doc_id", "text", *(F.col("text").rlike(mark).alias(flag) for mark, flag in flags.items()))
+    found = marked.select("doc_id", "text", F.inline(F.array(*map(search, patterns)))).where(F.size("values") > 0)
     gaps = by_kind({kind: F.split("text", pattern) for kind, pattern in patterns.items()})
     pieces = F.arrays_zip("values", "gaps", F.slice("gaps", 2, F.size("gaps")).alias("next_gaps"))
     matches = (

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from stallbook.llm.personal_data import find_personal_data
+from stallbook.llm.personal_data_rules import LOOSE_PATTERNS, MARKS, RULES
 from stallbook.llm.queries import personal_data_report
+from stallbook.llm.spans import find_matches
 from stallbook.llm.weak_supervision import Example, LabelModel, fit_logistic
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
@@ -47,6 +49,17 @@ def test_rules_equal_plain_regular_expressions(spark, tmp_path):
         assert rows[number].spans.startswith(listed)
 
 
+def test_marks_lose_no_match(spark):
+    chance, patterns = random.Random(14), RULES | LOOSE_PATTERNS
+    pieces = [*"a@. ([])\n", "at", "AT", " at ", " At ", "[at]", "(aT)", " [AT) ", "b dot c", "b.c", "Ann Lee"]
+    rare = [" 1.2.3.4 ", " +49 30 123456 ", " 123-45-6789 ", " DE89 3704 0044 0532 ", " 1/2/1990 ", " 5 Elm Road "]
+    weights = [10] * len(pieces) + [1] * len(rare)
+    texts = documents(spark, [*ODD_TEXTS, *("".join(chance.choices(pieces + rare, weights, k=6)) for _ in range(3000))])
+    expected = sorted(find_matches(texts, patterns).collect())
+    assert {row.kind for row in expected} == set(patterns)
+    assert sorted(find_matches(texts, patterns, MARKS).collect()) == expected
+
+
 def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark):
     personal = {
         "Please call {} today.": ("local_phone", "(415) 555-0134"),
