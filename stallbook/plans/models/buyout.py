@@ -31,10 +31,10 @@ class BuyoutModel:
     overall_rate: float
 
     def save(self, path: str) -> None:
-        """Store the model under `path`."""
-        self.products.write.mode("overwrite").parquet(f"{path}/products")
+        """Store the model in the new folder `path`."""
+        self.products.write.parquet(f"{path}/products")
         overall = self.products.sparkSession.range(1, numPartitions=1).select(F.lit(self.overall_rate))
-        overall.toDF("rate").write.mode("overwrite").parquet(f"{path}/overall")
+        overall.toDF("rate").write.parquet(f"{path}/overall")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BuyoutModel":
@@ -52,8 +52,8 @@ def buyout_probability(
     """Learn from the orders before a day how likely an order is to be bought, and score the later ones."""
     orders, sales, articles = read_inputs(spark, data_dir, "mp_orders", "mp_sales", "articles")
     outcomes = checkpoint(order_outcomes(orders, sales).select("srid", "article_id", "date", "bought"))
-    path = Warehouse(spark, output_dir).path("models", "buyout_probability")
-    fit_buyout(outcomes.where(F.col("date") < score_from), articles).save(path)
+    model = fit_buyout(outcomes.where(F.col("date") < score_from), articles)
+    path = Warehouse(spark, output_dir).save_model("buyout_probability", model.save)
     scored = BuyoutModel.load(spark, path).score(outcomes.where(F.col("date") >= score_from))
     return scored.select(*outcomes.columns, "baseline", "probability")
 

@@ -31,8 +31,7 @@ def order_demand_forecast(
     """Learn from all earlier orders to forecast a week ahead, and test that on the held-out week before `as_of`."""
     cutoff = as_of - timedelta(WEEK + 1)
     demand = checkpoint(daily_demand(read_input(spark, data_dir, "mp_orders").where(F.col("date") < as_of)))
-    path = Warehouse(spark, output_dir).path("models", "order_demand_forecast")
-    fit_forecast(demand, cutoff).write().overwrite().save(path)
+    path = Warehouse(spark, output_dir).save_model("order_demand_forecast", fit_forecast(demand, cutoff).save)
     return forecast_week(LinearRegressionModel.load(path), demand, cutoff)
 
 

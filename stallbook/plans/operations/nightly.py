@@ -43,16 +43,17 @@ class Journal:
 
     def __init__(self, warehouse: Warehouse, as_of: date):
         self.spark = warehouse.spark
-        self.path = warehouse.path("journal", f"as_of={as_of}")
+        self.folder = warehouse.staged("journal", f"as_of={as_of}")
+        self.path = self.folder.path
 
     def record(self, job: str, status: str, row_count: int | None = None, error: str | None = None) -> None:
-        """Note an outcome in place of the job's earlier one."""
+        """Note an outcome in place of the job's earlier one, which is kept under `editions/`."""
         outcome = self.spark.range(1, numPartitions=1).select(
             F.lit(status).alias("status"),
             F.lit(row_count).cast("bigint").alias("row_count"),
             F.lit(error).cast("string").alias("error"),
         )
-        outcome.write.mode("overwrite").parquet(f"{self.path}/job={job}")
+        self.folder.inside(f"job={job}").publish(outcome.write.parquet)
 
     def read(self) -> DataFrame:
         """One row per job that has an outcome."""

@@ -55,9 +55,10 @@ def _export_uploads(warehouse: Warehouse, data_dir: str) -> dict[int, str]:
     cells = sheet.withColumns({name: with_decimal_comma(F.col(name)) for name in RATES})
     files = {}
     for (upload_no,) in sheet.select("upload_no").distinct().collect():
-        files[upload_no] = warehouse.path("sheets", f"rate_workbook_{upload_no}")
+        folder = warehouse.staged("sheets", f"rate_workbook_{upload_no}")
         workbook = cells.where(F.col("upload_no") == upload_no).orderBy("row_no").select(*HEADERS)
-        workbook.write.mode("overwrite").options(**CSV_DIALECT).csv(files[upload_no], header=True)
+        folder.publish(workbook.write.options(**CSV_DIALECT).option("header", True).csv)
+        files[upload_no] = folder.path
     return files
 
 

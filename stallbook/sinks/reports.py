@@ -37,27 +37,28 @@ class Report:
         """Publish `rows` after all earlier ones, duplicates included, and return them as read back.
 
         Section 0 holds the header and each call adds a section without one, so the files join into one CSV.
+        A section appears whole or not at all.
         """
         stamped = _stamped(rows.orderBy(*order), refreshed_at)
         titles = [self.headers.get(column, column) for column in stamped.columns]
-        if not list_paths(self.spark, f"{self._section(0)}/part-*"):
-            self._write(stamped.limit(0), self._section(0), header=True)
+        if not self._section(0).marks("part-*"):
+            self._section(0).publish(lambda staged: self._write(stamped.limit(0), staged, header=True))
         elif (published := self._titles()) != titles:
             raise ValueError(f"The report {self.path} has the columns {published}, not {titles}")
         last_section = list_paths(self.spark, f"{self.path}/section-*")[-1]
         section = self._section(int(last_section.rpartition("-")[2]) + 1)
-        self._write(stamped, section, header=False)
-        return self._read_back(rows, refreshed_at, section, header=False)
+        section.publish(lambda staged: self._write(stamped, staged, header=False))
+        return self._read_back(rows, refreshed_at, section.path, header=False)
 
-    def _section(self, number: int) -> str:
-        return f"{self.path}/section-{number:06d}"
+    def _section(self, number: int) -> StagedFolder:
+        return self.folder.inside(f"section-{number:06d}")
 
     def _titles(self) -> list[str]:
-        return list(self.spark.read.options(**CSV_READING).csv(self._section(0)).first())
+        return list(self.spark.read.options(**CSV_READING).csv(self._section(0).path).first())
 
     def _write(self, rows: DataFrame, path: str, header: bool) -> None:
         titled = rows.withColumnsRenamed(self.headers)
-        titled.write.mode("overwrite").options(**CSV_DIALECT).csv(path, header=header)
+        titled.write.options(**CSV_DIALECT).csv(path, header=header)
 
     def _read_back(self, rows: DataFrame, refreshed_at: datetime | None, path: str, header: bool) -> DataFrame:
         stamped = _stamped(rows, refreshed_at)

@@ -15,8 +15,9 @@ from stallbook.session import last_path, list_paths, move, touch
 _READY = "_READY"
 _READY_IN_PARTS = "_READY_IN_PARTS"
 
-# By path, so that a thread which reads does not take another's swap for one that was cut short.
-_SWAPS: dict[str, Lock] = {}
+# A thread which reads must not take another's swap for one that was cut short. Paths share a fixed number of
+# locks, since a stream publishes under a new path with every batch.
+_SWAPS = tuple(Lock() for _ in range(64))
 
 
 class StagedFolder:
@@ -26,7 +27,11 @@ class StagedFolder:
         self.spark = spark
         self.path = path
         self.editions = editions
-        self._swapping = _SWAPS.setdefault(path, Lock())
+        self._swapping = _SWAPS[hash(path) % len(_SWAPS)]
+
+    def inside(self, name: str) -> "StagedFolder":
+        """A subfolder with editions of its own. Its name must not start with a digit."""
+        return StagedFolder(self.spark, f"{self.path}/{name}", f"{self.editions}/{name}")
 
     def publish(self, write: Callable[[str], None], in_parts: bool = False) -> None:
         """Have `write` create a folder, which then takes the published one's place. It may read that one.

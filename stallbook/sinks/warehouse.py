@@ -1,6 +1,6 @@
 """The output folder of the jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,12 @@ class Warehouse:
         """A folder that is replaced as a whole. Its earlier content moves to the same place under `editions/`."""
         return StagedFolder(self.spark, self.path(*parts), self.path("editions", *parts))
 
+    def save_model(self, name: str, save: Callable[[str], None]) -> str:
+        """Have `save` write a model to a new folder, and return where it is published. All its parts change at once."""
+        folder = self.staged("models", name)
+        folder.publish(save)
+        return folder.path
+
     def report(self, name: str, headers: Mapping[str, str] | None = None) -> Report:
         """A published report."""
         return Report(self.staged("reports", name), headers)
@@ -63,6 +69,9 @@ class Warehouse:
         return self.spark.read.schema(sheet.schema).parquet(folder.path)
 
     def set_aside(self, name: str, rows: DataFrame, gather: bool = True) -> None:
-        """Keep rows that need a person's attention under `rejects/<name>/run=<run>`, in few files if `gather`."""
-        writer = (rows.hint("rebalance") if gather else rows).write.mode("overwrite")
-        writer.parquet(self.path("rejects", name, f"run={self.run}"))
+        """Keep rows that need a person's attention under `rejects/<name>/run=<run>`, in few files if `gather`.
+
+        Those of an earlier attempt at the same run stay until the write has succeeded, and then move to `editions/`.
+        """
+        writer = (rows.hint("rebalance") if gather else rows).write
+        self.staged("rejects", name, f"run={self.run}").publish(writer.parquet)

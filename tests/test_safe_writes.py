@@ -1,16 +1,19 @@
 """Staged publishing, deltas and compaction, with failures made up at every step."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.plans.models.buyout import BuyoutModel
+from stallbook.plans.operations.nightly import Journal
 from stallbook.schema import TableSpec, by_hash
 from stallbook.sinks import small_writes, staging
 from stallbook.sinks.small_writes import BufferedTable, GrowingTable
 from stallbook.sinks.tables import Table
 from stallbook.sinks.warehouse import Warehouse
-from tests.helpers import data_files, frame, power_cut, published_lines, tuples
+from tests.helpers import data_files, frame, power_cut, published_lines, rejects, tuples
 
 VERSIONS = TableSpec("versions", {"id": "bigint", "version": "int"}, ("id",), by_hash("id", 4))
 
@@ -38,6 +41,55 @@ def test_a_failed_write_leaves_the_earlier_report_and_sheet(spark, warehouse, tm
     assert published_lines(tmp_path / "editions") == [["row_no", "cell"], ["2", "good"]]
 
 
+def test_rejects_outlive_a_failed_attempt_and_are_kept_by_the_next(spark, warehouse, tmp_path):
+    warehouse.set_aside("cells", sheet(spark, "first"))
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.set_aside("cells", sheet(spark, F.raise_error("power cut")), gather=False)
+    assert tuples(rejects(spark, tmp_path, "cells"), "cell") == [("first",)]
+
+    warehouse.set_aside("cells", sheet(spark, "second"))
+    assert tuples(rejects(spark, tmp_path, "cells"), "cell") == [("second",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/editions/rejects/cells/*/*/replaced"), "cell") == [("first",)]
+
+
+def test_a_model_is_replaced_in_all_its_parts_or_in_none(spark, warehouse):
+    def save_one_part(path: str) -> None:
+        sheet(spark, "new").write.parquet(f"{path}/products")
+        power_cut()
+
+    def stored() -> tuple:
+        model = BuyoutModel.load(spark, warehouse.path("models", "m"))
+        return tuples(model.products, "cell"), model.overall_rate
+
+    warehouse.save_model("m", BuyoutModel(sheet(spark, "old"), 0.25).save)
+    with pytest.raises(RuntimeError, match="power cut"):
+        warehouse.save_model("m", save_one_part)
+    assert stored() == ([("old",)], 0.25)
+    warehouse.save_model("m", BuyoutModel(sheet(spark, "new"), 0.5).save)
+    assert stored() == ([("new",)], 0.5)
+
+
+def test_the_error_of_a_job_is_kept_after_it_has_succeeded(spark, warehouse, tmp_path):
+    journal = Journal(warehouse, date(2026, 1, 28))
+    journal.record("load", "failed", error="power cut")
+    journal.record("load", "done", 3)
+    assert tuples(journal.read(), "job", "status") == [("load", "done")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/editions/journal/*/*/*/replaced"), "error") == [("power cut",)]
+
+
+def test_a_section_that_was_stopped_is_appended_once_by_the_next_attempt(spark, warehouse, tmp_path, monkeypatch):
+    report = warehouse.report("r")
+    report.append(sheet(spark, "first"), ["row_no"])
+    with pytest.raises(Exception, match="power cut"):
+        report.append(sheet(spark, F.raise_error("power cut")), ["row_no"])
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="power cut"):
+        stopping.setattr(staging, "move", power_cut)
+        report.append(sheet(spark, "second"), ["row_no"])
+    report.append(sheet(spark, "second"), ["row_no"])
+    assert published_lines(tmp_path / "reports") == [["row_no", "cell"], ["2", "first"], ["2", "second"]]
+    assert len(report.folder.marks("section-*")) == 3
+
+
 @pytest.mark.parametrize("moves_done", [0, 1])
 def test_a_stop_in_the_middle_of_a_swap_is_finished_by_the_next_job(spark, warehouse, monkeypatch, moves_done):
     warehouse.write_sheet("s", sheet(spark, "old"), "v1")
