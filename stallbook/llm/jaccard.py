@@ -8,6 +8,7 @@ only counted.
 Equal sets are joined once, and so are *twins*: sets of one size that differ only in private shingles, like the
 pages of a template. The rest are gathered into blocks of bounded size, and blocks are joined rather than
 documents. A pair of blocks reports one row per linked document, so the pairs within a group never become rows.
+A large group is surrounded by small blocks of looser variants, which meet each of its blocks in bundles.
 """
 
 from collections.abc import Iterator
@@ -71,8 +72,8 @@ def jaccard_groups(
     shared = shared_shingles(join_by_id(texts, later_copies, "left_anti"), width, hot, buckets)
     ordered = store(_ordered_sets(distinct, shared, buckets, similarity, prefixes))
     twins = store(_twins(ordered, similarity))
-    blocks = store(_blocks(_first_twins(ordered, twins), block_sets, prefixes))
-    links = store(_verify(_candidates(blocks, similarity, prefixes), similarity, prefixes))
+    blocks = store(_blocks(_first_twins(ordered, twins), block_sets, similarity, prefixes))
+    links = store(_verify(_candidates(blocks, similarity, prefixes, block_sets), similarity, prefixes))
     return _label(sets, distinct, links.union(store(_links_of_twins(twins, links))))
 
 
@@ -143,50 +144,70 @@ def _links_of_twins(twins: DataFrame, links: DataFrame) -> DataFrame:
     return found.toDF(*links.columns).where(F.col("links") > 0)
 
 
-def _blocks(sets: DataFrame, block_sets: int, prefixes: list[str]) -> DataFrame:
-    """Deal the sets of each anchor into blocks of about `block_sets` sets or SHINGLES_PER_BLOCK shingles at most."""
+def _blocks(sets: DataFrame, block_sets: int, similarity: Fraction, prefixes: list[str]) -> DataFrame:
+    """Deal the sets of each anchor into blocks of about `block_sets` sets or SHINGLES_PER_BLOCK shingles at most.
+
+    A set of n shingles, p of them private, can link with one of m only if n − p·(1 + t) ≥ t·m. So `largest` is
+    the greatest size after that deduction, while `smallest` is a whole size.
+    """
+    deduction = F.expr(f"private + private * {similarity.numerator} div {similarity.denominator}")
     parts = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / SHINGLES_PER_BLOCK))
     crowded = sets.groupBy("anchor").agg(parts.alias("parts")).where(F.col("parts") > 1)
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
     blocks = sets.join(broadcast_if_small(crowded), "anchor", "left").groupBy(block.alias("block")).agg(
         F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
+        F.max(F.col("size") - deduction).alias("largest"),
         F.sum("size").alias("weight"),
         F.collect_list(F.struct("doc_id", "size", "copies", "shared", *prefixes)).alias("members"),
     )
     return blocks.withColumns({name: F.array_distinct(F.flatten(f"members.{name}")) for name in prefixes})
 
 
-def _candidates(blocks: DataFrame, similarity: Fraction, prefixes: list[str]) -> DataFrame:
-    """The members, `left` and `right`, of blocks that pass every filter. A block meets itself with a null `right`."""
+def _candidates(blocks: DataFrame, similarity: Fraction, prefixes: list[str], block_sets: int = 1) -> DataFrame:
+    """The members, `left` and `right`, of blocks that pass every filter. A block meets itself with a null `right`.
 
-    def fetch(pairs: DataFrame, content: Column) -> DataFrame:
-        # The lighter block is fetched first, because its content is shuffled once more for each partner.
-        for side, name in (("light", "left"), ("heavy", "right")):
-            copies = blocks.join(tiles, "block", "left").select("block", _every_tile("tiles"), content)
-            pairs = pairs.join(copies.toDF(side, f"{side}_tile", name), [side, f"{side}_tile"])
-        return pairs
+    Blocks far below `block_sets` sets and SHINGLES_PER_BLOCK shingles are bundled into one `left` of about that
+    size, so that a heavy block is sent and unpacked once per bundle rather than once per partner.
+    """
 
-    pairs = store(_block_pairs(blocks, similarity, prefixes[0]))
+    def fetch(pairs: DataFrame, side: str, content: Column) -> DataFrame:
+        tile = f"{side}_tile"
+        copies = blocks.select(F.col("block").alias(side), content).join(tiles[side], side, "left")
+        return pairs.join(copies.withColumn(tile, _every_tile("tiles")).drop("tiles"), [side, tile])
+
+    fill = F.greatest(F.size("members") / block_sets, F.col("weight") / SHINGLES_PER_BLOCK)
+    pairs = store(_block_pairs(blocks.withColumn("fill", fill), similarity, prefixes[0]))
     # A block with many partners is sent to one task per tile of them.
-    partners = pairs.select(F.explode(F.array("light", "heavy")).alias("block")).groupBy("block").count()
-    crowded = partners.select("block", F.ceil(F.col("count") / TILE_BLOCKS).alias("tiles")).where("tiles > 1")
-    tiles = broadcast_if_small(store(crowded))
+    whole = F.lit(1 / TILE_BLOCKS)
+    tiles = {"light": _tiles(pairs, "light", whole), "heavy": _tiles(pairs, "heavy", F.least("fill", whole))}
     for side, partner in (("light", "heavy"), ("heavy", "light")):
-        sized = pairs.join(tiles.toDF(side, "tiles"), side, "left")
-        pairs = sized.withColumn(f"{side}_tile", _tile_of(partner, "tiles")).drop("tiles")
+        pairs = pairs.join(tiles[side], side, "left").withColumn(f"{side}_tile", _tile_of(partner, "tiles"))
+        pairs = pairs.drop("tiles")
 
-    filtered = fetch(pairs, F.struct(*prefixes[1:]))
+    # The lighter block is fetched first, because its content is shuffled once more for each partner.
+    later_prefixes = F.struct(*prefixes[1:])
+    filtered = fetch(fetch(pairs, "light", later_prefixes.alias("left")), "heavy", later_prefixes.alias("right"))
     for name in prefixes[1:]:
         filtered = filtered.where(F.arrays_overlap(f"left.{name}", f"right.{name}"))
-    across = fetch(filtered.drop("left", "right"), F.col("members")).select("left", "right")
-    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("left"))
+    members, alone = F.col("members"), F.when(F.col("fill") >= whole, F.col("light"))
+    lights = fetch(filtered.drop("left", "right"), "light", members.alias("left")).repartition("heavy", "heavy_tile")
+    bundles = lights.groupBy("heavy", "heavy_tile", alone).agg(F.flatten(F.collect_list("left")).alias("left"))
+    across = fetch(bundles, "heavy", members.alias("right")).select("left", "right")
+    within = blocks.where(F.size(members) > 1).select(members.alias("left"))
     return across.unionByName(within, allowMissingColumns=True)
 
 
+def _tiles(pairs: DataFrame, side: str, share: Column) -> DataFrame:
+    """The number of `tiles` of each block that needs several on this side, if a pair takes that `share` of one."""
+    return broadcast_if_small(store(pairs.groupBy(side).agg(F.ceil(F.sum(share)).alias("tiles")).where("tiles > 1")))
+
+
 def _block_pairs(blocks: DataFrame, similarity: Fraction, prefix: str) -> DataFrame:
-    """Each pair `light, heavy` of blocks that share a shingle of this prefix and whose sizes allow a link."""
-    index = blocks.select("block", "smallest", "largest", "weight", F.explode(prefix).alias("shingle"))
+    """Each pair `light, heavy` of blocks that share a shingle of this prefix and whose sizes allow a link.
+
+    `fill` is that of the light one.
+    """
+    index = blocks.select("block", "smallest", "largest", "weight", "fill", F.explode(prefix).alias("shingle"))
     holders = index.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor("block").alias("digest"))
     # Shingles that the very same blocks hold would all give the same pairs, so one stands for the rest.
     meeting_points = holders.where("holders > 1").groupBy("holders", "digest").agg(F.min("shingle").alias("shingle"))
@@ -199,7 +220,7 @@ def _block_pairs(blocks: DataFrame, similarity: Fraction, prefix: str) -> DataFr
         & (F.col("b.largest") * similarity.denominator >= F.col("a.smallest") * similarity.numerator)
     )
     meetings = rows.alias("a").join(columns.alias("b"), ["shingle", "row", "column"]).where(may_link)
-    return meetings.select(F.col("a.block").alias("light"), F.col("b.block").alias("heavy")).distinct()
+    return meetings.select(F.col("a.block").alias("light"), F.col("b.block").alias("heavy"), "a.fill").distinct()
 
 
 def _tile_of(block: str, tiles: str) -> Column:
@@ -240,7 +261,7 @@ def _similar(left: pa.StructArray, right: pa.StructArray, similarity: Fraction,
         passed &= ours.astype(np.float32) @ theirs.T.astype(np.float32) > 0
         if not passed.any():
             return passed
-    ours, theirs = (np.packbits(side, axis=1) for side in _incidence(left.field("shared"), right.field("shared")))
+    ours, theirs = map(_bit_rows, _incidence(left.field("shared"), right.field("shared")))
     our_sizes, their_sizes = left.field("size").to_numpy(), right.field("size").to_numpy()
     for row in np.flatnonzero(passed.any(axis=1)):
         others = np.flatnonzero(passed[row])
@@ -265,6 +286,13 @@ def _incidence(*sides: pa.ListArray) -> list[np.ndarray]:
     return matrices
 
 
+def _bit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row of flags as 64-bit words."""
+    words = np.zeros((len(matrix), ceil(matrix.shape[1] / 64)), np.uint64)
+    words.view(np.uint8)[:, : ceil(matrix.shape[1] / 8)] = np.packbits(matrix, axis=1)
+    return words
+
+
 def _smallest_reached(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spread the smallest id along the links between two blocks."""
     rows, columns = np.nonzero(linked)

@@ -24,9 +24,19 @@ MAX_HOT_SHINGLES = 1 << 20
 # Only slabs in which this many documents hold a shingle count towards finding it hot.
 _MIN_HOLDERS_IN_SLAB = 4
 
+# Hashing makes dozens of passes over its arrays. For this much text they stay in the processor's cache.
+_HASHED_AT_ONCE = 1 << 17
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct shingles of `width` words, sorted. Fewer words make one shingle, no words none."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    runs = zip(*np.unique(starts // _HASHED_AT_ONCE, return_index=True, return_counts=True)[1:])
+    shingles, sizes = zip(*(_shingles_and_sizes(texts.slice(first, count), width) for first, count in runs))
+    return np.concatenate(shingles), bounds_of(np.concatenate(sizes))
+
+
+def _shingles_and_sizes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     words, word_bounds = word_hashes(texts)
     counts = np.diff(word_bounds)
     spaced = np.zeros(len(words) + width * len(texts), np.uint64)
@@ -42,7 +52,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     for start, end in zip(bounds[:-1], bounds[1:]):
         shingles[start:end].sort()
     is_new = (place == 0) | (shingles != np.roll(shingles, 1))
-    return shingles[is_new], bounds_of(run_sums(is_new, bounds))
+    return shingles[is_new], run_sums(is_new, bounds)
 
 
 def describe_sets(texts: DataFrame, width: int, hot_holders: int) -> tuple[DataFrame, pd.Series]:

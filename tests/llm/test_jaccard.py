@@ -2,12 +2,14 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.llm import jaccard
 from stallbook.llm.corpus import store
 from stallbook.llm.jaccard import _candidates, jaccard_groups
-from stallbook.llm.shingles import deliver, parcel_schema
+from stallbook.llm.shingles import deliver, parcel_schema, shingle_sets
 from tests.helpers import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, mutate, prose
 
@@ -78,6 +80,29 @@ def test_no_task_makes_all_the_block_pairs_of_a_large_group(spark, spread_out):
     assert sum(pairs for _, pairs in per_task) == 60 * 59 // 2 > 5 * max(pairs for _, pairs in per_task)
 
 
+def test_loose_variants_meet_a_large_block_in_one_bundle(spark, monkeypatch):
+    base, texts, meetings, verify = " ".join(f"w{number}" for number in range(40)), [], [], jaccard._verify
+    for number in range(60):
+        loose = " ".join([base, f"edit{number}", *(f"extra{number}-{place}" for place in range(10))])
+        texts += [f"{base} edit{number}", loose, f"{loose} private{number}"]
+
+    def watched(candidates, *settings):
+        meetings.extend(candidates.where("right IS NOT NULL").select(F.size("left"), F.size("right")).collect())
+        return verify(candidates, *settings)
+
+    monkeypatch.setattr(jaccard, "_verify", watched)
+    assert sorted(jaccard_groups(documents(spark, texts), 1, 0.8).collect()) == brute_force(texts, 1, 0.8)
+    assert meetings == [(120, 60)]
+
+
+def test_a_text_has_the_same_shingles_alone_and_among_long_ones():
+    chance = random.Random(5)
+    texts = ["", *(prose(chance, words) for words in (3, 60_000, 0, 20_000, 20_000, 50)), ""]
+    shingles, bounds = shingle_sets(pa.array(texts), 4)
+    together = [shingles[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert together == [shingle_sets(pa.array([text]), 4)[0].tolist() for text in texts]
+
+
 def test_parcels_of_more_buckets_than_tasks_are_shuffled_once(spark):
     sent = spark.createDataFrame([(number % 20, [number]) for number in range(40)], parcel_schema("value"))
     received = deliver(sent, lambda value: {"total": [value.sum()]}, "total long")
