@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from stallbook.functions.parsing import parse_flag, parse_local_time
 
 _DECIMAL_TEXT = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
+_TIMES = ("date", "timestamp_ntz")
 
 # JSON parsers normalise numbers (1.50 becomes 1.5). To keep the spelling, such a number is rewritten
 # as {"<key>": "1.50"} before parsing. Plain integers survive parsing and are left alone. The key is drawn
@@ -59,22 +60,30 @@ def strictly_typed(value: str, data_type: T.DataType) -> str:
     raise ValueError(f"JSON has no values of type {data_type.simpleString()}")
 
 
-def leniently_typed(value: Column, data_type: str) -> Column:
+def text_for(value: Column, data_type: str) -> Column:
+    """The text from which `leniently_typed` reads a VARIANT. For numbers it is JSON, which is far cheaper to get."""
+    return value.cast("string") if data_type in ("string", "boolean", *_TIMES) else F.to_json(value)
+
+
+def leniently_typed(value: Column, data_type: str, text: Column | None = None) -> Column:
     """Convert a VARIANT however it was sent: numbers as decimal text with a comma or point, flags as numbers.
 
-    Arrays and objects become null; text that merely looks like them does not.
+    Arrays and objects become null; text that merely looks like them does not. The value's `text_for` this type is
+    needed several times, so a caller with many values selects it first and passes it as `text`.
     """
-    text, kind = value.cast("string"), F.schema_of_variant(value)
+    text, kind = text_for(value, data_type) if text is None else text, F.schema_of_variant(value)
     if data_type == "string":
         # VARIANT shows 2.0 as 2, but its type still tells the two apart.
         with_point = F.when(kind.endswith(",0)") & (F.length(text) < 19), F.concat(text, F.lit(".0")))
         return F.when(kind == "STRING", text).when(~kind.contains("<"), F.coalesce(with_point, text))
     if data_type == "boolean":
         return parse_flag(text)
-    if data_type in ("date", "timestamp_ntz"):
+    if data_type in _TIMES:
         return parse_local_time(text).cast(data_type)
-    is_number = text.rlike(_DECIMAL_TEXT) | (kind != "STRING")
-    digits = F.when(is_number, F.replace(text, F.lit(","), F.lit(".")))
+    # Of all JSON values, only numbers start with a minus or a digit, and so sort between these two characters.
+    is_bare_number, unquoted = text.between("-", ":"), value.cast("string")
+    is_number = unquoted.rlike(_DECIMAL_TEXT) | (kind != "STRING")
+    digits = F.when(is_bare_number, text).when(is_number, F.replace(unquoted, F.lit(","), F.lit(".")))
     return (digits.try_cast("decimal(19,0)") if data_type.endswith("int") else digits).try_cast(data_type)
 
 

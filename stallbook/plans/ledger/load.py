@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
-from stallbook.functions.json_values import leniently_typed
+from stallbook.functions.json_values import leniently_typed, text_for
 from stallbook.functions.periods import trailing_weeks, week_start
 from stallbook.operators.shaping import union_all
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY, SENT_FIELDS
@@ -158,9 +158,8 @@ def merge_pages(load: Load, batch: PageBatch) -> None:
 
 def checked_entries(pages: DataFrame) -> DataFrame:
     """`ledger_entries` with a `problem` that names the parts of the key, or the account, that cannot be stored."""
-    lost_keys = F.array_intersect("unreadable.field", F.lit(list(LINE_KEY)))
-    problem = F.concat_ws(",", lost_keys, F.nullif(FULL_LEDGER.misfits(pages), F.lit("")))
-    return ledger_entries(pages).withColumn("problem", problem)
+    problem = F.concat_ws(",", "lost_keys", F.nullif(FULL_LEDGER.misfits(pages), F.lit("")))
+    return ledger_entries(pages).withColumn("problem", problem).drop("lost_keys")
 
 
 def is_storable() -> Column:
@@ -171,20 +170,25 @@ def is_storable() -> Column:
 def ledger_entries(pages: DataFrame) -> DataFrame:
     """Entries of the settlement pages with every field read leniently as its declared type.
 
-    `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large.
+    `unreadable` lists the `field` and `text` of each value that was sent but is junk or too large. `lost_keys` holds,
+    for each part of the key, its name if it is among them; a filter on it need not type the other fields.
     """
-    values, unreadable = _typed_fields()
-    typed = unpack_loosely(pages, feeds.LEDGER, SENT_FIELDS).withColumns(values)
-    return typed.withColumn("unreadable", unreadable).drop("record")
+    texts, values, losses = _typed_fields()
+    typed = unpack_loosely(pages, feeds.LEDGER, SENT_FIELDS).withColumns(texts).withColumns(values)
+    return typed.withColumns(losses).drop("record", *texts)
 
 
 @cache
-def _typed_fields() -> tuple[dict[str, Column], Column]:
+def _typed_fields() -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
     """Built once, because that takes a thousand calls into the JVM and a stream needs them for every batch."""
-    values = {field: leniently_typed(F.expr(f"record.{field}"), kind) for field, kind in SENT_FIELDS.items()}
-    sent = {field: f"cast(record.{field} AS string)" for field in SENT_FIELDS}
-    losses = ", ".join(
-        f"if({field} IS NULL AND {text} != '', struct('{field}' AS field, {text} AS text), NULL)"
-        for field, text in sent.items()
-    )
-    return values, F.expr(f"array_compact(array({losses}))")
+    texts, values, is_lost, losses = {}, {}, {}, []
+    for field, kind in SENT_FIELDS.items():
+        value, sent = F.expr(f"record.{field}"), f"cast(record.{field} AS string)"
+        texts[f"_{field}"] = text_for(value, kind)
+        values[field] = leniently_typed(value, kind, F.col(f"_{field}"))
+        is_lost[field] = f"{field} IS NULL AND {sent} != ''"
+        losses.append(f"if({is_lost[field]}, array(struct('{field}' AS field, {sent} AS text)), array())")
+    lost_keys = ", ".join(f"if({is_lost[field]}, '{field}', NULL)" for field in LINE_KEY)
+    # Spark compiles `flatten`, whereas it would interpret `array_compact` and everything inside it.
+    unreadable = F.expr(f"flatten(array({', '.join(losses)}))")
+    return texts, values, {"unreadable": unreadable, "lost_keys": F.expr(f"array({lost_keys})")}

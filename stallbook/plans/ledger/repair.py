@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +70,9 @@ def repair_ledger(
 
     due = pages.where(landed(as_of) & ~is_late(reload_weeks)).select(*PAGE_KEY)
     sources = lineage.pick(pages, lineage.unmerged(due).union(lineage.pages_behind(traced)))
-    with cached(checked_entries(PageBatch.of(sources).pages)) as entries:
+    entries = checked_entries(PageBatch.of(sources).pages)
+    # Only a repair of some weeks reads the entries twice, first to find their shards.
+    with nullcontext() if traced is None else cached(entries):
         sent = FULL_LEDGER.conform(entries.where(is_storable())).withColumn("shard", table.shard())
         shards = None if traced is None else [*traced, *table.shards_of(sent.where(is_checked("date_from")))]
         sent = sent if shards is None else sent.where(F.col("shard").isin(shards))

@@ -7,6 +7,7 @@ next load merges that shard's pages again. Merging a page twice changes nothing,
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,10 @@ class PageBatch(NamedTuple):
 
     @classmethod
     def of(cls, pages: DataFrame, damaged: Sequence[str] = ()) -> "PageBatch":
-        """Measure the pages. Their lengths vary a thousandfold, so tasks are sized by bytes."""
+        """Measure the pages. Their lengths vary a thousandfold, so tasks are sized by bytes, as many for each core."""
         first, count, size = pages.agg(F.min("page_id"), F.count("*"), F.sum(F.octet_length("body"))).first()
-        tasks = max(pages.sparkSession.sparkContext.defaultParallelism, (size or 0) // BODY_BYTES_PER_TASK)
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * ceil((size or 1) / (cores * BODY_BYTES_PER_TASK))
         return cls(pages.repartition(tasks, "page_id"), count, f"{count}-from-{first}", damaged)
 
 

@@ -5,7 +5,8 @@ import pytest
 from stallbook.plans.ledger import load
 from stallbook.plans.ledger.close import ledger_weekly_close
 from stallbook.plans.ledger.load import ledger_backfill, ledger_weekly_load
-from tests.helpers import data_files, listed, page, rejects, shown
+from stallbook.sinks import lineage
+from tests.helpers import data_files, listed, page, plan_of, rejects, shown
 
 
 def test_text_that_looks_like_json_stays_and_nested_values_do_not(spark, inputs):
@@ -16,6 +17,26 @@ def test_text_that_looks_like_json_stays_and_nested_values_do_not(spark, inputs)
     assert shown(stored, "rrd_id", "bonus_type_name") == expected
 
 
+def test_choosing_the_storable_lines_types_no_other_field_twice(spark, inputs, configure):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    values = [-1.005, 900, 1e-7, "12,5", "1e2", 1e30, True, [1], "", None]
+    data_dir = inputs(api_pages=[page(1, "ledger", listed("rrd_id payment_schedule", *enumerate(values)))])
+    lines = load.checked_entries(load.ledger_pages(spark, data_dir)).where(load.is_storable())
+    assert plan_of(lines).count("as decimal(10,2)") == 1
+    assert shown(lines, "rrd_id", "payment_schedule") == [
+        "0 -1.01", "1 900.00", "2 0.00", "3 12.50", "4 -", "5 -", "6 -", "7 -", "8 -", "9 -",
+    ]
+    lost = lines.selectExpr("rrd_id", "inline(unreadable)")
+    assert shown(lost, "rrd_id", "text") == ["4 1e2", "5 1.0E30", "6 true", "7 [1]"]
+
+
+def test_a_batch_leaves_no_last_task_to_run_alone(spark, monkeypatch):
+    monkeypatch.setattr(lineage, "BODY_BYTES_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    pages = spark.range(2 * cores + 1).selectExpr("id AS page_id", "repeat(' ', 10) AS body")
+    assert lineage.PageBatch.of(pages).pages.rdd.getNumPartitions() == 3 * cores
+
+
 def test_lines_whose_key_or_account_cannot_be_stored_are_set_aside(spark, inputs, tmp_path):
     lines = listed("realizationreport_id rrd_id penalty", (3 * 10**9, 1, 10), (3 * 10**9 + 1, 1, 20), ("5", "x", 30))
     good = {"realizationreport_id": "5", "rrd_id": "6", "penalty": 40}
