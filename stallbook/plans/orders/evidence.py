@@ -1,18 +1,20 @@
 """Orders, sales and settlement lines stored by order id, and the evidence that a dispute needs from them."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.shaping import union_all
 from stallbook.plans.orders.reports import first_order_dates, with_order_lag
-from stallbook.session import folder_size, materialize, version_of
-from stallbook.sinks.buckets import BucketedTables
+from stallbook.session import materialize, version_of
+from stallbook.sinks.buckets import BucketedTables, unpacked_bytes
 from stallbook.sinks.warehouse import Warehouse
 from stallbook.sources.inputs import SCHEMAS, input_path, read_input
 
-BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket, so this is a size in memory. The same rows take far less in a file.
+BUCKET_BYTES = 64 << 20
 MIN_BUCKETS = 8
 
 # Each table under its name as a source of evidence, with the columns that it contributes.
@@ -57,12 +59,12 @@ def order_records(warehouse: Warehouse) -> BucketedTables:
 def store_order_records(warehouse: Warehouse, data_dir: str) -> BucketedTables:
     """Store the three tables whole, unless their files have not changed since they were last stored."""
     spark, records = warehouse.spark, order_records(warehouse)
-    paths = [input_path(data_dir, name) for name in _SOURCES]
-    origin = "".join(version_of(spark, path) for path in paths)
+    origin = "".join(version_of(spark, input_path(data_dir, name)) for name in _SOURCES)
     if not records.is_from(origin):
-        wanted = max(MIN_BUCKETS, *(folder_size(spark, path).bytes // BUCKET_BYTES for path in paths))
+        tables = {name: read_input(spark, data_dir, name) for name in _SOURCES}
+        wanted = max(MIN_BUCKETS, *(ceil(unpacked_bytes(rows) / BUCKET_BYTES) for rows in tables.values()))
         buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        records.replace({name: read_input(spark, data_dir, name) for name in _SOURCES}, buckets, origin)
+        records.replace(tables, buckets, origin)
     return records
 
 

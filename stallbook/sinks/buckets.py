@@ -18,6 +18,17 @@ from stallbook.session import full_path, run_side_by_side, touch
 from stallbook.sinks.staging import StagedFolder
 from stallbook.sinks.tables import lookup_options
 
+# What a sort holds for each row and each of its fields, besides the bytes of texts.
+_ROW_BYTES = 64
+_FIELD_BYTES = 8
+
+
+def unpacked_bytes(rows: DataFrame) -> int:
+    """About how much memory it takes to sort these flat rows, however well their files are compressed."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    return rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+
 
 class BucketedTables:
     """The tables that `schemas` declares. They are published together, so all agree on buckets and hot keys."""

@@ -69,6 +69,17 @@ def test_lookups_match_exactly_and_storing_again_doubles_nothing(spark, inputs,
     assert tuples(look_up_orders(spark, output_dir, [])) == []
 
 
+def test_buckets_stay_small_in_memory_however_well_the_input_is_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallbook.plans.orders.evidence.BUCKET_BYTES", 1_000_000)
+    rows = spark.range(16_000).selectExpr("concat('s', id) AS srid", "repeat('x', 1000) AS bonus_type_name")
+    for name in ("mp_orders", "mp_sales", "daily_ledger"):
+        rows.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    order_evidence_lookup(spark, tmp_path / "in", tmp_path / "out")
+    buckets = data_files(tmp_path / "out/lookups/orders/daily_ledger/bucketed")
+    sizes = [pq.read_metadata(file).num_rows for file in buckets]
+    assert sum(sizes) == 16_000 and max(sizes) * 1000 <= 1_000_000
+
+
 def test_a_lookup_in_the_weekly_ledger_reads_one_row_group_of_many(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "LOOKUP_ROW_GROUP_BYTES", 50_000)
     lines = spark.range(30_000).selectExpr("id % 3 * 1000 AS realizationreport_id", "md5(string(id)) AS srid")
