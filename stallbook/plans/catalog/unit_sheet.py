Parse pages once in the loads of nightly_run

Symptom: The ledger, funnel, rate card and VAT jobs started several writes at once on a cache that was still empty, so executors parsed the same pages again or sat waiting for each other.
Evidence: At ten times sf0.1 on three executors, nightly_run parsed 18,936 ledger pages for 12,598 due ones, in 60 + 24 CPU seconds, and read 234 MB of shuffle where it had written 200 MB.
Fix: The write of the rejects now runs alone and fills the cache; the other writes then run side by side as before. Every write still runs to its end if another fails.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 1703 s, shuffle 2.18 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 4.13 GB, longest task 24 -> 34 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4832 -> 3606 s, shuffle 13.36 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 30.88 -> 25.13 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1741 -> 1497 s, shuffle 2.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 4.09 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -48,7 +48,7 @@ def vat_enrichment(
             "rejects": lambda: warehouse.set_aside("card_pages", bad_pages_of(entries)),
             "sheet": lambda: warehouse.write_sheet(SHEET, patch_by_article(blanked, rates, article_column), origin),
         }
-        return run_side_by_side(spark, writes)["sheet"]
+        return run_side_by_side(spark, writes, first_alone=True)["sheet"]
 
 
 def unit_sheet_column_patch(

@@ -108,7 +108,7 @@ def _merge_snapshots(load: Load, lineage: Lineage, batch: PageBatch) -> None:
             "conflicts": lambda: load.warehouse.set_aside("funnel_month_conflicts", conflicts),
             FUNNEL_MONTH.name: lambda: load.save_preferred(FUNNEL_MONTH, records, latest_first(), has_key, merge),
         }
-        run_side_by_side(load.warehouse.spark, writes)
+        run_side_by_side(load.warehouse.spark, writes, first_alone=True)
         lineage.record(entries, _is_due_snapshot() & has_key)
 
 

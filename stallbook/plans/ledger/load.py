@@ -152,7 +152,7 @@ def merge_pages(load: Load, batch: PageBatch) -> None:
                 lines.where(is_storable()), latest_first, cache=False, damaged=batch.damaged, on_change=changes.note
             ),
         }
-        run_side_by_side(load.warehouse.spark, writes)
+        run_side_by_side(load.warehouse.spark, writes, first_alone=True)
         lineage.record(entries.select("*", week_start("date_from")), is_storable())
 
 

@@ -4,7 +4,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -122,10 +122,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
-    """Run independent steps at once, each to its end. Return their results, or raise all failures together."""
+def run_side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Any]], first_alone: bool = False
+) -> dict[str, Any]:
+    """Run independent steps at once, each to its end. Return their results, or raise all failures together.
+
+    Steps that share a `cached` frame need `first_alone`, so that the first has filled it before the others start.
+    Executors do not wait for each other's blocks: each one that is asked for a missing block computes it again.
+    """
+    runs = {}
     with ThreadPoolExecutor(len(steps)) as threads:
-        runs = {name: threads.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        for name, step in steps.items():
+            runs[name] = threads.submit(inheritable_thread_target(spark)(step))
+            if first_alone and len(runs) == 1:
+                wait(runs.values())
     if failures := {name: run.exception() for name, run in runs.items() if run.exception()}:
         raise ExceptionGroup(f"Failed: {', '.join(failures)}", list(failures.values()))
     return {name: run.result() for name, run in runs.items()}

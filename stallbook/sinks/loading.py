@@ -102,7 +102,8 @@ class Load:
 
         with cached(screen(spec, rows, prefer, is_valid)) as checked:
             save = partial(write, self.table(spec), checked.where(~has_problem))
-            run_side_by_side(self.warehouse.spark, {"rejects": partial(set_aside, checked), spec.name: save})
+            writes = {"rejects": partial(set_aside, checked), spec.name: save}
+            run_side_by_side(self.warehouse.spark, writes, first_alone=True)
 
     @contextmanager
     def _observed(self, rows: DataFrame, **tests: Column) -> Iterator[DataFrame]:
