@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import AS_OF
 from stallbook.functions.periods import week_start
-from stallbook.operators.joins import join_null_safe
-from stallbook.operators.shaping import union_all
+from stallbook.operators.joins import broadcast_if_small, join_null_safe
+from stallbook.operators.shaping import all_present, union_all
 from stallbook.plans.ledger.fields import LEDGER_COLUMNS, LINE_KEY
 from stallbook.plans.ledger.load import (
     ARRIVAL,
@@ -28,7 +28,7 @@ from stallbook.plans.ledger.load import (
     shards_of_weeks,
 )
 from stallbook.session import cached, checkpoint
-from stallbook.sinks.lineage import PageBatch
+from stallbook.sinks.lineage import Lineage, PageBatch
 from stallbook.sinks.logs import RunLog
 from stallbook.sinks.tables import Table
 from stallbook.sinks.warehouse import Warehouse
@@ -68,15 +68,19 @@ def repair_ledger(
     def is_checked(day: str) -> Column:
         return F.lit(True) if mondays is None else week_start(day).isin(mondays).eqNullSafe(True)
 
-    due = pages.where(landed(as_of) & ~is_late(reload_weeks)).select(*PAGE_KEY)
-    sources = lineage.pick(pages, lineage.unmerged(due).union(lineage.pages_behind(traced)))
+    is_due_page = landed(as_of) & ~is_late(reload_weeks)
+    if traced is None:
+        sources, unparsed = _all_sources(lineage, pages, is_due_page)
+    else:
+        due = pages.where(is_due_page).select(*PAGE_KEY)
+        sources = lineage.pick(pages, lineage.unmerged(due).union(lineage.pages_behind(traced)))
+        unparsed = lineage.pages_behind().join(sources, PAGE_KEY, "left_anti")
     entries = checked_entries(PageBatch.of(sources).pages)
     # Only a repair of some weeks reads the entries twice, first to find their shards.
     with nullcontext() if traced is None else cached(entries):
         sent = FULL_LEDGER.conform(entries.where(is_storable())).withColumn("shard", table.shard())
         shards = None if traced is None else [*traced, *table.shards_of(sent.where(is_checked("date_from")))]
         sent = sent if shards is None else sent.where(F.col("shard").isin(shards))
-        unparsed = lineage.pages_behind().join(sources, PAGE_KEY, "left_anti")
         faults = checkpoint(_faults(table, sent, table.salvage(shards), unparsed))
 
     is_due = is_checked("true_line.date_from") | is_checked("found.date_from") | (F.col("shard") != table.shard())
@@ -104,6 +108,24 @@ def repairs_journal(warehouse: Warehouse) -> RunLog:
     return RunLog(warehouse.spark, warehouse.path("repairs", FULL_LEDGER.name), columns)
 
 
+def _all_sources(lineage: Lineage, pages: DataFrame, is_due: Column) -> tuple[DataFrame, DataFrame]:
+    """The pages that are due or were ever merged, and the keys of the merged ones that are no longer landed.
+
+    A filter takes the due pages, so that their bodies pass through no join. One grouping of the keys finds the others.
+    """
+    due = is_due.eqNullSafe(True)
+    landings = pages.select(*PAGE_KEY, due.alias("is_wanted"), due.alias("is_due"))
+    merges = lineage.pages_behind().withColumn("is_wanted", F.lit(True))
+    keys = union_all(landings, merges).groupBy(*PAGE_KEY).agg(
+        F.bool_or("is_wanted").alias("is_wanted"), F.bool_and("is_due").alias("is_due")
+    )
+    # `is_due` is false for a page that landed but is not due, and null for one that is gone.
+    others = checkpoint(keys.where("is_wanted AND is_due IS NOT TRUE"))
+    not_due, gone = (others.where(test).select(*PAGE_KEY) for test in ("NOT is_due", "is_due IS NULL"))
+    sources = pages.where(is_due & all_present(*PAGE_KEY)).unionByName(lineage.pick(pages.where(~due), not_due))
+    return sources, broadcast_if_small(gone)
+
+
 def _faults(table: Table, sent: DataFrame, stored: DataFrame, unparsed_pages: DataFrame) -> DataFrame:
     """The `true_line`, the one `found` and the `action` of each faulty key. One grouping both ranks and compares."""
     line = F.struct(*FULL_LEDGER.columns)

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from stallbook.plans.ledger.load import FULL_LEDGER, ledger_weekly_load
+from stallbook.plans.ledger import load, repair
+from stallbook.plans.ledger.load import FULL_LEDGER, ledger_backfill, ledger_weekly_load
+from stallbook.plans.ledger.repair import repair_ledger
 from stallbook.plans.operations.nightly import nightly_run
 from stallbook.sinks.tables import Table
 from stallbook.sinks.warehouse import Warehouse
-from tests.helpers import funnel_record, listed, page, power_cut, shown
+from tests.helpers import funnel_record, listed, page, plan_of, power_cut, shown, watch_parsing
 from tests.test_funnel import month_page
 
 LINE = "realizationreport_id rrd_id penalty"
@@ -45,3 +47,35 @@ def test_a_failure_of_the_first_write_does_not_hold_back_the_others(spark, input
     with pytest.raises(ExceptionGroup, match="Failed: pages"):
         ledger_weekly_load(spark, inputs(api_pages=[page(1, "ledger", listed(LINE, (1, 1, 10)))]), tmp_path)
     assert shown(Warehouse(spark, tmp_path).table(FULL_LEDGER).read(), "penalty") == ["10.00"]
+
+
+def test_a_whole_repair_scans_due_pages_once_and_joins_no_bodies(spark, inputs, tmp_path, monkeypatch):
+    plans, find_faults = [], repair._faults
+
+    def noted(table: Table, sent: DataFrame, stored: DataFrame, unparsed: DataFrame) -> DataFrame:
+        plans.extend(map(plan_of, (sent, unparsed)))
+        return find_faults(table, sent, stored, unparsed)
+
+    monkeypatch.setattr(repair, "_faults", noted)
+    data_dir = inputs(api_pages=[page(1, "ledger", listed(LINE, (1, 1, 10)))])
+    assert shown(repair_ledger(spark, data_dir, tmp_path), "penalty", "action") == ["10.00 restored"]
+    sent, unparsed = plans
+    assert sent.count("FileScan") == 2 and "Join" not in sent and "FileScan" not in unparsed
+
+
+def test_a_whole_repair_tells_due_late_gone_and_odd_pages_apart(spark, inputs, tmp_path, monkeypatch):
+    def line_page(page_id: int | None, rrd_id: int, **columns) -> dict:
+        return page(page_id, "ledger", listed(LINE, (1, rrd_id, 10)), period_start="2026-01-05", **columns)
+
+    late = {"period_end": "2026-01-11"}
+    merged = [line_page(1, 1), line_page(2, 2, **late), line_page(3, 3, load_date=None)]
+    ledger_backfill(spark, inputs(api_pages=[*merged, line_page(4, 4)]), tmp_path)
+    never_due = [line_page(5, 5, **late), line_page(6, 6, load_date="2026-01-29"), line_page(None, 7)]
+    repeated_ids = [line_page(8, 8), line_page(8, 8), line_page(9, 9), line_page(9, 10, **late)]
+    resends = [line_page(4, 11), line_page(1, 12, **late)]
+    data_dir = inputs(api_pages=[*merged, *never_due, *repeated_ids], ledger_resends=resends)
+
+    parsed = watch_parsing(monkeypatch, load, "ledger_entries")
+    actions = shown(repair_ledger(spark, data_dir, tmp_path), "rrd_id", "action")
+    assert actions == [*(f"{line} intact" for line in (1, 2, 3, 4)), *(f"{line} restored" for line in (8, 9, 10, 11))]
+    assert parsed == [1, 2, 3, 4, 8, 8, 9, 9]
