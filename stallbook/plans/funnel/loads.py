@@ -99,7 +99,7 @@ def funnel_monthly_load(
 def _merge_snapshots(load: Load, lineage: Lineage, batch: PageBatch) -> None:
     load.label_rejects(batch.name)
     has_key = all_present(*FUNNEL_MONTH.keys)
-    merge = partial(Table.upsert_best, order=latest_first(), cache=False, damaged=batch.damaged)
+    merge = partial(Table.upsert_best, order=latest_first(), cache=False, damaged=batch.damaged, distinct=True)
     with cached(monthly_entries(batch.pages)) as entries:
         records = records_of(entries).where(_is_due_snapshot())
         conflicts = _keys_sent_in_several_versions(records)

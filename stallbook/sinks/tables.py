@@ -143,16 +143,20 @@ class Table:
         cache: bool = True,
         damaged: Collection[str] = (),
         on_change: Callable[[DataFrame, DataFrame], None] | None = None,
+        distinct: bool = False,
     ) -> None:
         """Keep each key's first row in `order`, the new one of a tie. The order of batches does not matter.
 
         Before anything is written, `on_change` gets the stored rows that the batch competes with, and the batch.
+        Rows that are known to have `distinct` keys go into a new table without being ranked.
         """
         keys = self.spec.keys
 
         def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
             if on_change:
                 on_change(join_null_safe(stored, batch.select(*keys).distinct(), keys, "left_semi"), batch)
+            if distinct and not self.exists():
+                return batch
             return keep_best(stored.unionByName(batch), keys, [*order, F.desc(IS_NEW)])
 
         self.merge(rows, combine, cache, damaged)

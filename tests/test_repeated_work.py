@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from stallbook.plans.funnel.loads import funnel_monthly_load
 from stallbook.plans.ledger import load, repair
 from stallbook.plans.ledger.load import FULL_LEDGER, ledger_backfill, ledger_weekly_load
 from stallbook.plans.ledger.repair import repair_ledger
 from stallbook.plans.operations.nightly import nightly_run
+from stallbook.sinks.loading import COUNTS, totals_journal
 from stallbook.sinks.tables import Table
 from stallbook.sinks.warehouse import Warehouse
 from tests.helpers import funnel_record, listed, page, plan_of, power_cut, shown, watch_parsing
@@ -79,3 +81,20 @@ def test_a_whole_repair_tells_due_late_gone_and_odd_pages_apart(spark, inputs, t
     actions = shown(repair_ledger(spark, data_dir, tmp_path), "rrd_id", "action")
     assert actions == [*(f"{line} intact" for line in (1, 2, 3, 4)), *(f"{line} restored" for line in (8, 9, 10, 11))]
     assert parsed == [1, 2, 3, 4, 8, 8, 9, 9]
+
+
+def test_monthly_snapshots_are_ranked_again_only_against_stored_ones(spark, inputs, tmp_path, monkeypatch):
+    rankings, overwrite = [], Table.overwrite_shards
+
+    def noted(table: Table, rows: DataFrame, *arguments) -> None:
+        rankings.append(rows._jdf.queryExecution().analyzed().toString().count("Window [row_number()"))
+        overwrite(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "overwrite_shards", noted)
+    newer = month_page(5, (7, "2026-01-27", 50), (7, "2026-01-27", 51), (None, "2026-01-27", 52), (7, None, 53))
+    older = month_page(1, (7, "2026-01-27", 10), (8, "2026-01-27", 11))
+    for pages, stored in (([newer, newer, month_page(6)], ["7 51"]), ([newer, older], ["7 51", "8 11"])):
+        assert shown(funnel_monthly_load(spark, inputs(api_pages=pages), tmp_path), "nm_id", "orders_sum") == stored
+    totals = totals_journal(Warehouse(spark, tmp_path), "funnel_monthly_load").read()
+    assert shown(totals, "run_no", *COUNTS) == ["1 0 8 0 4 3 1", "2 0 2 0 0 1 1"]
+    assert rankings == [1, 2]
